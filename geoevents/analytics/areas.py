@@ -10,6 +10,7 @@ from geoevents.operators.containment import Layer, ShapeIndex
 from geoevents.operators.enrichment import MATCHED, borough_index, enrich_flagged
 from geoevents.operators.measures import surfaces
 from geoevents.operators.nearest import nearest_shapes
+from geoevents.operators.repair import repair_shapes
 from geoevents.operators.scoring import event_counts
 from geoevents.sources.boundaries import area_numbers
 
@@ -131,6 +132,27 @@ def assign_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     return matched.select("*", "_zone.*").drop("_zone")
 
 
+def repaired_zones(zones: DataFrame) -> DataFrame:
+    """Every parsed zone with valid `polygons` and the `repair` that this took.
+
+    That is 'tidied' for a simple ring, which at most gets closed and turned, and 'rebuilt' for other
+    shapes. A zone with 'no_surface' has no polygons left, and an 'unusable' one has null.
+    """
+    repaired = repair_shapes(zones.where("usable"), "zone_id")
+    return (
+        zones.drop("polygons")
+        .join(repaired, "zone_id", "left")
+        .selectExpr(
+            "zone_id",
+            "zone_code",
+            "zone_name",
+            """CASE WHEN NOT usable THEN 'unusable' WHEN polygons IS NULL THEN 'no_surface'
+                    WHEN rebuilt THEN 'rebuilt' ELSE 'tidied' END AS repair""",
+            "if(usable, coalesce(polygons, array()), NULL) AS polygons",
+        )
+    )
+
+
 def zone_parents(zones: DataFrame, index: ShapeIndex) -> DataFrame:
     """Each zone's surface and centroid, and the code of the borough in which that centroid lies."""
     measured = surfaces(zones, "zone_id")

@@ -46,9 +46,18 @@ def explode_rings(shapes: DataFrame, *kept: str) -> DataFrame:
 
 def ring_edges(ring: str = "ring") -> Column:
     """A ring's edges (`x1`, `y1`, `x2`, `y2`), the closing one included."""
+    return F.expr(_edges_of(ring))
+
+
+def shape_edges() -> Column:
+    """The edges of all rings of a row's `polygons`, in one array."""
+    return F.expr(f"flatten(transform(flatten(polygons), ring -> {_edges_of('ring')}))")
+
+
+def _edges_of(ring: str) -> str:
     following = f"{ring}[(i + 1) % size({ring})]"
     edge = f"struct(p.x AS x1, p.y AS y1, {following}.x AS x2, {following}.y AS y2)"
-    return F.expr(f"transform({ring}, (p, i) -> {edge})")
+    return f"transform({ring}, (p, i) -> {edge})"
 
 
 def ring_moments(ring: str = "ring") -> Column:

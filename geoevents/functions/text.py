@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 import re
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -32,19 +32,22 @@ def normalized_name(name: Column) -> Column:
 
 def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """Read yyyy, yyyy-M or yyyy-M-d, ignoring a time after a full date; then `extra_formats`."""
-    iso = F.when(text.rlike(ISO_LIKE_DATE), text.try_cast("date"))
+    # The cast alone would also take signed and longer years. Most rows skip the slow pattern.
+    starts_with_year = text.between("0001", "9999") & (F.substring(text, 5, 1) == "-")
+    iso = F.when(starts_with_year | text.rlike(ISO_LIKE_DATE), text.try_cast("date"))
     return F.coalesce(iso, *[F.try_to_date(strip(text), pattern) for pattern in extra_formats])
 
 
 def parse_number(text: Column) -> Column:
-    """Read a finite decimal number, with an optional exponent."""
-    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return finite(number)
+    """Read a decimal number. An exponent is allowed, and a huge one gives an infinity."""
+    # The cast alone would also take NaN, 4.5d and 0x1p3. Most rows skip the slow pattern.
+    is_plain = F.substring(text, -1, 1).between("0", "9") & ~text.contains("x") & ~text.contains("X")
+    return F.when(is_plain | text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
-    return number * F.when(F.abs(number) <= sys.float_info.max, 1.0)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def url_file_name(url: Column) -> Column:

@@ -5,14 +5,17 @@ Each export returns the rows that it wrote, without computing them again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.analytics import layers
-from geoevents.analytics.areas import area_dimension
+from geoevents.analytics.areas import area_dimension, repaired_zones
 from geoevents.functions.geojson import multi_polygon
 from geoevents.operators.cleaning import as_events
 from geoevents.operators.containment import Layer
+from geoevents.operators.tiling import assemble_tiles, event_features, shape_features
 from geoevents.profiles import ACCIDENTS, CRIME, EventProfile
 from geoevents.sinks.served import write_feature_collection, write_features, write_json
 from geoevents.sinks.tables import Table
@@ -21,6 +24,9 @@ from geoevents.workspace import materialize
 # Each dataset's table in the data model, and that table's name for an event's kind.
 MODEL_TABLES = {CRIME.name: ("incidents", "category"), ACCIDENTS.name: ("accidents", "severity")}
 
+# From the whole city on one screen down to single streets.
+MAP_ZOOMS = (10, 12, 14)
+
 
 def export_events(enriched: DataFrame, profile: EventProfile, output: str) -> DataFrame:
     """Replace the dataset's monthly table below `output` by its canonical events."""
@@ -60,6 +66,29 @@ def export_weekly_series(events: DataFrame, boroughs: Layer, folder: str) -> Dat
     return series
 
 
+def export_map_tiles(
+    events: DataFrame,
+    boroughs: Layer,
+    zones: DataFrame,
+    output: str,
+    zooms: Sequence[int] = MAP_ZOOMS,
+) -> DataFrame:
+    """Replace `output` by a table of vector tiles with the layers boroughs, zones and events.
+
+    `zones` are parsed zones, which are repaired before they are drawn.
+    """
+    outlines = boroughs.shapes.selectExpr("borough_code AS code", "borough_name AS name", "polygons")
+    patches = repaired_zones(materialize(zones)).selectExpr(
+        "zone_id AS id", "zone_code AS code", "zone_name AS name", "polygons"
+    )
+    features = event_features(events, "events", zooms)
+    for name, shapes in (("boroughs", outlines), ("zones", patches)):
+        features = features.unionByName(shape_features(shapes, name, zooms), allowMissingColumns=True)
+    table = Table(events.sparkSession, output, partition_by=("zoom",))
+    table.replace(assemble_tiles(features))
+    return table.read()
+
+
 def export_history(history: DataFrame, folder: str) -> DataFrame:
     """Replace `folder` by one JSON document {areaId, items} per row of `score_history`."""
     stored = materialize(history)

@@ -5,19 +5,22 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoevents.functions.binding import with_columns_once
 from geoevents.functions.text import parse_date
 from geoevents.workspace import materialize, materialize_measured
 
 SEVERE = ("grave", "fatal")
 
+# Each feature is cut into at most this many classes, the last of which stands for "unknown".
+CLASSES = 32
+
 
 def _circumstances() -> dict[str, Column]:
-    """The features, each cut into a few classes. Missing or absurd values are null."""
+    """The class of each feature; null where the value is missing or absurd."""
 
     def capped(name: str, greatest: int) -> Column:
         return F.when(F.col(name) >= 0, F.least(F.col(name), F.lit(greatest)))
@@ -28,52 +31,59 @@ def _circumstances() -> dict[str, Column]:
         "vehicles": capped("nb_vehicules", 4),
         "pedestrians": capped("nb_pietons", 2),
         "time_of_day": F.floor(hour / 2),
-        "road": F.pmod(F.xxhash64(F.lower(F.trim("surface"))), F.lit(64)),
+        "road": F.crc32(F.lower(F.trim("surface"))) % (CLASSES - 1),
     }
 
 
 def labelled_accidents(raw: DataFrame) -> DataFrame:
-    """One row per `record_id` with a date and a severity: its label and its circumstances."""
+    """One row per `record_id` with a date and a severity.
+
+    `traits` holds, for each circumstance, the place of its class in a one-hot vector.
+    """
     severity = F.lower(F.trim("gravite"))
-    features = [
-        F.coalesce(F.max(value), F.lit(-1)).alias(name) for name, value in _circumstances().items()
+    places = [
+        (F.coalesce(F.max(value), F.lit(CLASSES - 1)) + feature_no * CLASSES).cast("int")
+        for feature_no, value in enumerate(_circumstances().values())
     ]
     return (
-        raw.withColumn("event_date", parse_date(F.col("dt_accdn")))
-        .where(F.col("event_date").isNotNull() & (severity != ""))
+        with_columns_once(raw.where(severity != ""), event_date=parse_date(F.col("dt_accdn")))
+        .where(F.col("event_date").isNotNull())
         .groupBy("record_id")
         .agg(
             F.min("event_date").alias("event_date"),
             F.bool_or(severity.isin(*SEVERE)).alias("is_severe"),
-            *features,
+            F.array(*places).alias("traits"),
         )
     )
 
 
 def score_severity(raw: DataFrame, held_out_from: date) -> DataFrame:
-    """Learn from the accidents before a day, and give each later one its `probability`.
-
-    The classes allow under half a million distinct examples however many accidents there are. The
-    model is fitted to those, weighted and in a fixed order, which makes it fast and repeatable.
-    """
-    features = list(_circumstances())
+    """Learn from the accidents before a day, and give each later one its `probability`."""
     accidents = materialize(labelled_accidents(raw))
     is_held_out = F.col("event_date") >= held_out_from
-    counted = accidents.where(~is_held_out).groupBy(*features, F.expr("int(is_severe) AS label"))
-    examples, classes = materialize_measured(
-        counted.count().repartition(1).sortWithinPartitions(*features, "label"),
+    probability = _fit(accidents.where(~is_held_out)).alias("probability")
+    return accidents.where(is_held_out).select("record_id", "event_date", "is_severe", probability)
+
+
+def _fit(accidents: DataFrame) -> Column:
+    """The fitted model, as an expression over `traits`.
+
+    The classes allow at most 300,000 distinct examples however many accidents there are. The model
+    is fitted to those, weighted and in a fixed order, which makes it fast and repeatable.
+    """
+    counted = accidents.groupBy("traits", F.expr("int(is_severe) AS label")).count()
+    examples, totals = materialize_measured(
+        counted.repartition(1).sortWithinPartitions("traits", "label"),
         severe=F.expr("zeroifnull(sum(count * label))"),
-        total=F.expr("zeroifnull(sum(count))"),
+        all=F.expr("zeroifnull(sum(count))"),
     )
+    if totals["severe"] in (0, totals["all"]):
+        return F.lit((totals["severe"] + 1) / (totals["all"] + 2))
 
-    scored = accidents.where(is_held_out)
-    if 0 < classes["severe"] < classes["total"]:
-        hasher = FeatureHasher(
-            inputCols=features, categoricalCols=features, outputCol="features", numFeatures=2**13
-        )
-        learner = LogisticRegression(weightCol="count", regParam=3e-3, maxIter=20, tol=1e-4)
-        scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(scored))
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit((classes["severe"] + 1) / (classes["total"] + 2))
-    return scored.select("record_id", "event_date", "is_severe", probability.alias("probability"))
+    one_hot = F.expr(f"""transform(sequence(0, size(traits) * {CLASSES} - 1),
+                                   place -> double(array_contains(traits, place)))""")
+    learner = LogisticRegression(weightCol="count", regParam=3e-3, maxIter=20, tol=1e-4)
+    model = learner.fit(examples.withColumn("features", array_to_vector(one_hot)))
+    effects = F.lit(model.coefficients.toArray())
+    log_odds = F.aggregate("traits", F.lit(model.intercept), lambda sum_, place: sum_ + effects[place])
+    return 1 / (1 + F.exp(-log_odds))

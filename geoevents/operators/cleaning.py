@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.binding import with_columns_once
 from geoevents.functions.calendar import month_columns
-from geoevents.functions.text import normalize_name, parse_date, parse_number
+from geoevents.functions.text import finite, normalize_name, parse_date, parse_number
 from geoevents.profiles import PROFILES, EventProfile
 
 
@@ -42,12 +42,13 @@ def parse_records(raw: DataFrame, profile: EventProfile) -> DataFrame:
         name: F.trim(text[name]) if profile.trims_text else text[name]
         for name in (profile.kind, profile.unit, profile.detail)
     }
-    return with_columns_once(
+    parsed = with_columns_once(
         records.withColumns(labels),
         event_date=parse_date(text[profile.date_field], profile.extra_date_formats),
         lat=parse_number(text[profile.lat_field]),
         lon=parse_number(text[profile.lon_field]),
     )
+    return parsed.withColumns({name: finite(F.col(name)) for name in ("lat", "lon")})
 
 
 def _requirements(profile: EventProfile) -> dict[str, Column]:

@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.binding import quoted, with_columns_once
 from geoevents.functions.geometry import bounds, explode_rings, ring_edges
-from geoevents.workspace import materialize_measured
+from geoevents.workspace import materialize, materialize_measured
 
-# A layer within all three limits makes a broadcast of at most about 100 MB.
+# A layer is broadcast only within both limits. An entry is a ring or an edge in one cell, and a
+# million of them take some 150 MB. The number of polygons bounds the work for one point.
 MAX_BROADCAST_POLYGONS = 2_000
-MAX_BROADCAST_VERTICES = 250_000
 MAX_BROADCAST_ENTRIES = 1_000_000
+# Cutting is slow for the bytes it moves, so adaptive execution would give it too few tasks.
+BROADCAST_BUILD_TASKS = 8
 
 # Cell sizes in degrees run from about 3 m upwards, each this many times the one before.
 FINEST_CELL = 2.0**-15
@@ -44,25 +46,38 @@ _CELL = ["_cell_x", "_cell_y"]
 
 @dataclass(frozen=True)
 class Layer:
-    """Materialized shapes with their bounds, and the measures that decide how to index them."""
+    """Materialized shapes with their bounds, and the measures that decide how to index them.
+
+    `box_count`, `box_sides` and `box_areas` are sums over the bounding boxes of all rings and edges.
+    """
 
     shapes: DataFrame
     shape_count: int
     polygon_count: int
-    vertex_count: int
-    squared_extents: float
+    box_count: int
+    box_sides: float
+    box_areas: float
 
     @classmethod
     def of(cls, shapes: DataFrame) -> Layer:
         """Store and measure rows that have a `polygons` column."""
-        stored, measures = materialize_measured(
-            shapes.withColumns(bounds("flatten(flatten(polygons))")),
-            polygons=F.expr("sum(size(polygons))"),
-            vertices=F.expr("sum(size(flatten(flatten(polygons))))"),
-            extents=F.sum(_extent() * _extent()),
+        boxes = F.expr("""flatten(transform(flatten(polygons), ring -> array_append(
+            transform(ring, (p, i) -> (abs(p.x - ring[(i + 1) % size(ring)].x) AS width,
+                                       abs(p.y - ring[(i + 1) % size(ring)].y) AS height)),
+            (zeroifnull(array_max(ring.x) - array_min(ring.x)) AS width,
+             zeroifnull(array_max(ring.y) - array_min(ring.y)) AS height))))""")
+        sums = F.expr("""aggregate(_boxes, (0L AS count, 0D AS sides, 0D AS areas), (sum, box) -> (
+            sum.count + 1 AS count,
+            sum.sides + box.width + box.height AS sides,
+            sum.areas + box.width * box.height AS areas))""")
+        measured = shapes.withColumns({"_positions": F.flatten(F.flatten("polygons")), "_boxes": boxes})
+        stored, totals = materialize_measured(
+            measured.withColumns({**bounds("_positions"), "_boxes": sums}).drop("_positions"),
+            polygons=F.sum(F.size("polygons")),
+            **{name: F.sum(f"_boxes.{name}") for name in ("count", "sides", "areas")},
         )
-        totals = [measures[name] or 0 for name in ("row_count", "polygons", "vertices", "extents")]
-        return cls(stored, *totals)
+        names = ("row_count", "polygons", "count", "sides", "areas")
+        return cls(stored.drop("_boxes"), *[totals[name] or 0 for name in names])
 
     def index(self, *fields: str) -> ShapeIndex:
         """Prepare the layer for joins. Matches carry `fields`, and the least one comes first.
@@ -70,21 +85,24 @@ class Layer:
         The fields together must tell the shapes apart.
         """
         shapes = self.shapes.withColumn("shape", F.struct(*fields))
+        # About as many cells as edges leaves a handful of edges in a border cell.
+        count = max(self.box_count, 1)
+        size = max(math.sqrt(self.box_areas / count), self.box_sides / count / 4, FINEST_CELL)
         if (
             self.polygon_count <= MAX_BROADCAST_POLYGONS
-            and self.vertex_count <= MAX_BROADCAST_VERTICES
+            and self.most_entries(size) <= MAX_BROADCAST_ENTRIES
         ):
-            # About as many cells as vertices leaves a handful of edges in a border cell.
-            size = max(math.sqrt(self.squared_extents / max(self.vertex_count, 1)), FINEST_CELL)
-            cells, entries = _packed_cells(shapes, size)
-            if entries <= MAX_BROADCAST_ENTRIES:
-                return BroadcastIndex(cells, size)
+            return BroadcastIndex(_packed_cells(shapes, size), size)
+        edges = _edges_by_column(shapes.withColumn("_cell_size", _own_cell_size()))
         pieces, measures = materialize_measured(
-            _pieces(shapes.withColumn("_cell_size", _own_cell_size()), ["shape", "_cell_x"]),
-            sizes=F.collect_set("_cell_size"),
+            _pieces(edges.repartition("shape", "_cell_x")), sizes=F.collect_set("_cell_size")
         )
         return ShuffledIndex(pieces, sorted(measures["sizes"]))
 
+    def most_entries(self, size: float) -> float:
+        """An upper bound: a box of w by h touches at most (w / size + 2) * (h / size + 2) cells."""
+        return self.box_areas / size**2 + 2 * self.box_sides / size + 4 * self.box_count
+
 
 @dataclass(frozen=True)
 class BroadcastIndex:
@@ -93,6 +111,10 @@ class BroadcastIndex:
     cells: DataFrame
     cell_size: float
 
+    def materialized(self) -> BroadcastIndex:
+        """The index computed now, for use in many actions. Otherwise each builds it on the side."""
+        return BroadcastIndex(materialize(self.cells), self.cell_size)
+
     def with_first_match(self, points: DataFrame, name: str) -> DataFrame:
         """Add the least shape that contains (`lon`, `lat`), or null. Every row stays, once."""
         matched = with_columns_once(self._probe(points), **{name: F.get(self._matches(), 0)})
@@ -120,6 +142,10 @@ class ShuffledIndex:
     pieces: DataFrame
     cell_sizes: Sequence[float]
 
+    def materialized(self) -> ShuffledIndex:
+        """The index itself, whose pieces are always stored."""
+        return self
+
     def with_first_match(self, points: DataFrame, name: str) -> DataFrame:
         """Add the least shape that contains (`lon`, `lat`), or null. Every row stays, once."""
         # Of pieces that are alike, such as all that cover a whole cell, only the least can win.
@@ -165,22 +191,27 @@ def _cell_of_point(size: Column) -> dict[str, Column]:
     return {"_cell_x": F.floor(F.col("lon") / size), "_cell_y": F.floor(F.col("lat") / size)}
 
 
-def _packed_cells(shapes: DataFrame, size: float) -> tuple[DataFrame, int]:
-    """The rows of a `BroadcastIndex`, and the number of rings and edges that they hold."""
-    cells = (
-        _pieces(shapes.withColumn("_cell_size", F.lit(size)), ["_cell_x"])
+def _packed_cells(shapes: DataFrame, size: float) -> DataFrame:
+    edges = _edges_by_column(shapes.withColumn("_cell_size", F.lit(size)))
+    return (
+        _pieces(edges.repartition(BROADCAST_BUILD_TASKS, "_cell_x"))
         .groupBy(_CELL)
-        .agg(F.sort_array(F.collect_list(F.struct("shape", "rings"))).alias("_pieces"))
-    )
-    rings = "flatten(_pieces.rings)"
-    stored, measures = materialize_measured(
-        cells, entries=F.expr(f"sum(size({rings}) + size(flatten({rings}.edges)))")
+        .agg(F.expr("sort_array(collect_list((shape, rings))) AS _pieces"))
     )
-    return stored, measures["entries"] or 0
 
 
-def _pieces(shapes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Cut shapes into pieces, in one shuffle on `spread_by`. No group exceeds one polygon.
+def _edges_by_column(shapes: DataFrame) -> DataFrame:
+    """One row per edge and column of cells (`_cell_x`) that it touches."""
+    columns_touched = F.expr(f"""
+        explode(sequence(floor((least(x1, x2) - {EDGE_MARGIN}) / _cell_size),
+                         floor((greatest(x1, x2) + {EDGE_MARGIN}) / _cell_size)))
+    """)
+    edges = explode_rings(shapes, "shape", "_cell_size").select("*", F.inline(ring_edges()))
+    return edges.drop("ring").withColumn("_cell_x", columns_touched)
+
+
+def _pieces(edges: DataFrame) -> DataFrame:
+    """Build pieces from edges that are already partitioned by column. No group exceeds a polygon.
 
     Call a vertex *beyond* a point if it lies north of the point and east of the point's column of
     cells. A closed ring enters and leaves that region equally often, so the parity of its crossings
@@ -189,11 +220,6 @@ def _pieces(shapes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     the same for every point of the cell. The latter are folded into the bit `passes`.
     """
     ring_in_column = ["shape", "polygon_no", "ring_no", "_cell_size", "_cell_x"]
-    edges = explode_rings(shapes, "shape", "_cell_size").select("*", F.inline(ring_edges()))
-    columns_touched = F.expr(f"""
-        explode(sequence(floor((least(x1, x2) - {EDGE_MARGIN}) / _cell_size),
-                         floor((greatest(x1, x2) + {EDGE_MARGIN}) / _cell_size)))
-    """)
     edges_in_column = F.expr("""
         collect_list(struct(
             floor(least(y1, y2) / _cell_size) AS low,
@@ -203,10 +229,7 @@ def _pieces(shapes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
                    floor(x2 / _cell_size) > _cell_x AS east2) AS edge)) AS spans
     """)
     rings_in_cells = (
-        edges.drop("ring")
-        .withColumn("_cell_x", columns_touched)
-        .repartition(*spread_by)
-        .groupBy(ring_in_column)
+        edges.groupBy(ring_in_column)
         .agg(edges_in_column)
         .selectExpr("*", "explode(sequence(array_min(spans.low), array_max(spans.high))) _cell_y")
         .selectExpr(

@@ -34,7 +34,7 @@ def simplify_rings(shapes: DataFrame, key: str, tolerance_m: float = 10.0) -> Da
 def kept_indexes(ring: Column, tolerance_m: float) -> Column:
     """The indexes that stay of a non-empty ring that does not repeat its first position."""
 
-    @F.arrow_udf("array<int>", F.ArrowUDFType.SCALAR)
+    @F.arrow_udf("array<int>")
     def thin_out(lons: pa.Array, lats: pa.Array) -> pa.Array:
         points = lons.flatten().to_numpy() * METRES_PER_LON
         points = points + 1j * lats.flatten().to_numpy() * METRES_PER_LAT

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geoevents.analytics import areas
 from geoevents.functions.calendar import MONTH_COLUMNS
+from geoevents.functions.geojson import multi_polygon
 from geoevents.jobs.exports import export_areas
 from geoevents.operators.enrichment import borough_index
 from geoevents.operators.measures import cell_shares
@@ -57,6 +58,14 @@ def validate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.select("zone_id", "zone_code", "zone_name", "status", "usable", vertices)
 
 
+def repair_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone as a valid GeoJSON MultiPolygon over the same ground, and what repair it needed."""
+    zones = materialize(parse_zones(Inputs(spark, data_dir).zone_features()))
+    geometry = F.when(F.col("polygons").isNotNull(), F.to_json(multi_polygon()))
+    shape = {"geometry": geometry, "polygons": F.array_size("polygons").cast("bigint")}
+    return areas.repaired_zones(zones).withColumns(shape)
+
+
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crime with its zone, from a layer that grows with the data."""
     inputs = Inputs(spark, data_dir)

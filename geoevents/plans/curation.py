@@ -89,9 +89,9 @@ def incremental_curated_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched crime table after its newest snapshot was merged in, with what that changed."""
     inputs = Inputs(spark, data_dir)
     earlier, newest = inputs.split_newest(CRIME)
-    output = scratch_path(spark, "enriched")
-    table = enrich_points(clean(earlier, CRIME), inputs.path("raw_crime"), inputs.index, output)
-    added = merge_snapshot(table, newest, CRIME, inputs.index)
+    index, output = inputs.index.materialized(), scratch_path(spark, "enriched")
+    table = enrich_points(clean(earlier, CRIME), inputs.path("raw_crime"), index, output)
+    added = merge_snapshot(table, newest, CRIME, index)
 
     new_rows = added.select(*CRIME.key, F.lit(True).alias("is_new"))
     new_months = added.select(*MONTH_COLUMNS, F.lit(True).alias("month_changed")).distinct()

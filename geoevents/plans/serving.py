@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.jobs import exports
 from geoevents.plans.inputs import Inputs
+from geoevents.sources.zones import parse_zones
 from geoevents.workspace import scratch_path
 
 
@@ -25,3 +26,10 @@ def served_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free weekly series of crimes and accidents per borough."""
     inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "weekly-series")
     return exports.export_weekly_series(inputs.enriched_events(), inputs.boroughs, folder)
+
+
+def served_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boroughs, zones and event markers cut into Mapbox vector tiles at three zoom levels."""
+    inputs, output = Inputs(spark, data_dir), scratch_path(spark, "tiles")
+    zones = parse_zones(inputs.zone_features())
+    return exports.export_map_tiles(inputs.events(), inputs.boroughs, zones, output)

@@ -30,7 +30,8 @@ def stream_clean_crime(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid accident report, labelled on arrival with its borough and grid cell."""
     inputs = Inputs(spark, data_dir)
-    job = LabelledReports(spark, scratch_path(spark, "stream"), ACCIDENTS, inputs.index)
+    index = inputs.index.materialized()
+    job = LabelledReports(spark, scratch_path(spark, "stream"), ACCIDENTS, index)
     catch_up(job.follow(inputs.raw_stream(ACCIDENTS)))
     return job.reports.read().drop("batch")
 

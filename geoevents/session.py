@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are narrow but costly to parse and locate, so even small inputs should use every core.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and iterations repeat their plans; keep the code that was compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every Column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,6 +43,27 @@ class PortalScan:
     problems: DataFrame
 
 
+@dataclass(frozen=True)
+class RecordedPortal:
+    """Stands in for a `PortalClient` by giving the answers last recorded for each resource."""
+
+    pulls: DataFrame
+    pages: DataFrame
+
+    def fetch_pages(self, requests: DataFrame) -> DataFrame:
+        return self._answers_to(requests, self.pages)
+
+    def with_files(self, requests: DataFrame) -> DataFrame:
+        files = self.pulls.select("pull_id", "show_status", "show_body", "file_content")
+        return requests.join(self._answers_to(requests, files), "pull_id", "left")
+
+    def _answers_to(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
+        last = self.pulls.groupBy("resource_id").agg(F.max("pull_id").alias("recording"))
+        wanted = requests.join(last, "resource_id").select("pull_id", "recording")
+        recorded = answers.withColumnRenamed("pull_id", "recording")
+        return wanted.join(recorded, "recording").drop("recording")
+
+
 def record_fields() -> list[Column]:
     """The raw fields of a row's `record`, which the portal spells in upper case."""
     return [plain_text(F.col("record")[name.upper()]).alias(name) for name in RECORD_FIELDS]

@@ -75,7 +75,7 @@ class RawZoneLoader(TableKeeper):
         records = materialize(file_records(checked))
 
         def records_of(profile: EventProfile) -> DataFrame:
-            return records.where(F.col("dataset") == profile.name)
+            return records.where(F.col("dataset") == profile.name).drop("dataset")
 
         def load(profile: EventProfile) -> None:
             self.curated(profile).append_missing(clean(records_of(profile), profile), profile.key)

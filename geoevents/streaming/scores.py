@@ -37,7 +37,7 @@ class AreaScores(TableKeeper):
 
     @cached_property
     def _index(self) -> ShapeIndex:
-        return borough_index(self.boroughs)
+        return borough_index(self.boroughs).materialized()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = self.table("events")
