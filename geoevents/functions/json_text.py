@@ -36,9 +36,9 @@ def members(value: Column) -> Column:
     return F.from_json(value, "map<string,string>")
 
 
-def members_or_empty(value: Column) -> Column:
-    """As `members`, with an empty map for a value that is not an object."""
-    return F.coalesce(members(value), F.create_map())
+def object_or_empty(value: Column) -> Column:
+    """The value if it is an object, and an empty object otherwise."""
+    return bind(value, lambda known: F.when(is_object(known), known).otherwise("{}"))
 
 
 def elements(value: Column) -> Column:

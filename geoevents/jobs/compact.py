@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.binding import quoted
-from geoevents.sinks.tables import Table
+from geoevents.sinks.tables import FILE_NO, Table
 
 TARGET_FILE_BYTES = 2**30
 
@@ -38,8 +40,9 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> dict[st
     )
     wanted = {row.label: row.wanted for row in partitions if row.files > row.wanted}
     if wanted:
-        rows = table.read(list(wanted))
-        file_count = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))
-        content = F.xxhash64(*map(quoted, rows.columns))
-        table.rewrite_partitions(rows, file_no=F.pmod(content, file_count[table.label()]))
+        rows, counts = table.read(list(wanted)), list(wanted.values())
+        place = F.array_position(F.lit(list(wanted)), table.label()).cast("int") - 1
+        first_file = F.lit([0, *accumulate(counts)])[place]
+        own_file = F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(counts)[place])
+        table.rewrite_partitions(rows.withColumn(FILE_NO, first_file + own_file), sum(counts))
     return {row.label: row.files for row in partitions}

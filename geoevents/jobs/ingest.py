@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoevents.functions.binding import with_columns_once
-from geoevents.functions.json_text import members, parse_json, plain_text
+from geoevents.functions.json_text import parse_json, plain_text
+from geoevents.profiles import RECORD_FIELDS
 from geoevents.sinks.snapshots import read_snapshots, snapshot_path, write_snapshots
 from geoevents.sources import portal
 from geoevents.workspace import materialize, observed
@@ -79,12 +79,10 @@ def report_problems(problems: DataFrame, path: str) -> dict[str, int]:
 
 def landed_records(spark: SparkSession, raw_root: str) -> DataFrame:
     """What `ingest` left below `raw_root`: each record's snapshot, lineage and raw fields."""
-    lines = read_snapshots(spark, raw_root)
-    records = with_columns_once(lines, record=members(parse_json(F.col("value"))))
-    lineage = F.from_json(plain_text(F.col("record")[LINEAGE_FIELD]), LINEAGE_SCHEMA)
-    return records.withColumn("lineage", lineage).select(
-        "snapshot_path", "lineage.*", *portal.record_fields()
-    )
+    lines = read_snapshots(spark, raw_root).withColumn("record", parse_json(F.col("value")))
+    lineage = F.from_json(LINEAGE_FIELD, LINEAGE_SCHEMA)
+    records = portal.with_fields(lines, LINEAGE_FIELD).withColumn("lineage", lineage)
+    return records.select("snapshot_path", "lineage.*", *RECORD_FIELDS)
 
 
 def archive_records(records: DataFrame, raw_root: str, prefix: str, dataset_name: str) -> int:
@@ -101,8 +99,8 @@ def _lines(records: DataFrame, origin: str) -> DataFrame:
 
 def _line(origin: str) -> Column:
     lineage = F.to_json(F.struct("record_no", "pull_id", F.lit(origin).alias("origin")))
-    comma = F.when(F.size("record") > 0, ",").otherwise("")
-    fields = F.substr(F.to_json("record"), F.lit(2))
+    comma = F.when(F.col("record") != "{}", ",").otherwise("")
+    fields = F.substr("record", F.lit(2))
     return plain_text(F.concat(F.lit(f'{{"{LINEAGE_FIELD}":'), lineage, comma, fields))
 
 

@@ -85,5 +85,6 @@ def _cluster(profiles: DataFrame, k: int) -> DataFrame:
     # The seeded start samples by partition, so the layout must follow from the data alone.
     tasks = measures["row_count"] // CELLS_PER_TASK + 1
     laid_out = materialize(vectors.repartition(tasks, "bin_id").sortWithinPartitions("bin_id"))
-    model = KMeans(k=k, seed=SEED, maxIter=15, predictionCol="cluster_no").fit(laid_out)
-    return model.transform(laid_out).drop("features")
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    learner = KMeans(k=k, seed=SEED, maxIter=15, solver="row", predictionCol="cluster_no")
+    return learner.fit(laid_out).transform(laid_out).drop("features")

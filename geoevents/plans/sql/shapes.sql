@@ -21,7 +21,7 @@ SELECT layer, source,
        coalesce(truthy[4], truthy[5], truthy[6], name) AS code,
        feature ->> '$.properties.parent' AS parent,
        coalesce(json_type(feature) = 'OBJECT', false) AS readable,
-       TRY_CAST(CASE kind WHEN 'Polygon' THEN '[' || nested || ']'
-                          WHEN 'MultiPolygon' THEN nested END::JSON AS DOUBLE[][][][]) AS polygons
+       TRY(CASE kind WHEN 'Polygon' THEN '[' || nested || ']'
+                     WHEN 'MultiPolygon' THEN nested END::JSON::DOUBLE[][][][]) AS polygons
 FROM parts
 WHERE layer = 'zones' OR (kind IN ('Polygon', 'MultiPolygon') AND nested IS NOT NULL)

@@ -21,8 +21,26 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=12",
+)
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources come from `spark-submit` or `settings`."""
     merged = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+def local_settings(cores: int | str, memory: str) -> dict[str, str]:
+    """Further settings for a session on one machine, where tasks are many and short."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }

@@ -24,6 +24,7 @@ from geoevents.workspace import materialize_measured, observed
 SCHEMA_FILE = "_schema.json"
 METRICS_FILE = "_metrics/metrics.json"
 PENDING_FOLDER = "_pending"
+FILE_NO = "_file_no"
 
 
 @dataclass(frozen=True)
@@ -70,18 +71,17 @@ class Table:
         self.create_if_absent(rows.schema)
         self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="dynamic")
 
-    def rewrite_partitions(self, rows: DataFrame, file_no: Column | None = None) -> None:
+    def rewrite_partitions(self, rows: DataFrame, file_count: int | None = None) -> None:
         """Replace the partitions that `rows` fall in; for rows derived from this very table.
 
         Spark drops a partition before it moves the new one in, and a stop in between would lose
         rows. They are therefore staged in full first, and `recover` finishes from that copy.
-        Rows of a partition that share a `file_no` share a file; without it Spark sizes the files.
+        Spark sizes the files, unless there is a `file_count` and each row has a `FILE_NO` below it.
         """
-        numbered = rows if file_no is None else rows.withColumn("_file_no", file_no)
         with self._files.staging_folder(f"{self.path}/{PENDING_FOLDER}") as staged:
-            numbered.write.parquet(f"{staged}/rows")
-            self._files.write_text(f"{staged}/{SCHEMA_FILE}", numbered.schema.json())
-            self._files.write_text(f"{staged}/ready", "")
+            rows.write.parquet(f"{staged}/rows")
+            manifest = {"schema": rows.schema.jsonValue(), "file_count": file_count}
+            self._files.write_text(f"{staged}/ready.json", json.dumps(manifest))
             self._apply(staged)
 
     def append(self, rows: DataFrame) -> None:
@@ -114,8 +114,7 @@ class Table:
     def recover(self) -> None:
         """Finish what a stopped job left half done. Call it before deriving a change."""
         for staged in self._files.children(f"{self.path}/{PENDING_FOLDER}"):
-            if self._files.exists(f"{staged}/ready"):
-                self._apply(staged)
+            self._apply(staged)
         if self._files.exists(f"{self.path}/_temporary"):
             # The next commit would adopt the finished tasks of a killed append. An empty append
             # does so now, while their rows can still be recognized as present.
@@ -160,11 +159,15 @@ class Table:
         rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
 
     def _apply(self, staged: str) -> None:
-        schema = StructType.fromJson(self._files.read_json(f"{staged}/{SCHEMA_FILE}"))
+        """Move staged rows into the table, unless they are incomplete or were moved before."""
+        manifest = self._files.read_json(f"{staged}/ready.json")
+        if manifest is None:
+            return
+        schema = StructType.fromJson(manifest["schema"])
         rows = self.spark.read.schema(schema).parquet(f"{staged}/rows")
-        if "_file_no" in schema.names:
-            rows = rows.repartition(*self.partition_by, "_file_no").drop("_file_no")
+        if manifest["file_count"]:
+            rows = rows.repartitionById(manifest["file_count"], FILE_NO).drop(FILE_NO)
         else:
             rows = self._balanced(rows)
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        self._files.move(f"{staged}/ready", f"{staged}/applied")
+        self._files.move(f"{staged}/ready.json", f"{staged}/applied.json")

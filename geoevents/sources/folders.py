@@ -41,11 +41,10 @@ def read_raw(
     else:
         paths_by_format = {file_format: [path]}
 
-    csv = {"header": True, "enforceSchema": False, "escape": '"', "sep": separator}
     json = {"primitivesAsString": True, "allowSingleQuotes": False, "mode": "DROPMALFORMED"}
     readers = {
         "parquet": lambda paths: spark.read.parquet(*paths),
-        "csv": lambda paths: _recursive(spark.read).csv(paths, multiLine=quoted_line_breaks, **csv),
+        "csv": lambda paths: _read_csv(spark, paths, separator, quoted_line_breaks),
         "ndjson": lambda paths: _recursive(spark.read).json(paths, **json),
         "json": lambda paths: _flatten(_recursive(spark.read).json(paths, multiLine=True, **json)),
     }
@@ -85,6 +84,13 @@ def _recursive(reader: DataFrameReader | DataStreamReader) -> DataFrameReader |
     return reader.option("recursiveFileLookup", "true")
 
 
+def _read_csv(spark: SparkSession, paths: list[str], separator: str, multiline: bool) -> DataFrame:
+    dialect = {"header": True, "enforceSchema": False, "escape": '"', "sep": separator}
+    # In multi-line mode, Spark's search for the header takes file names for glob patterns.
+    header = _recursive(spark.read).csv(paths, **dialect).schema
+    return _recursive(spark.read).csv(paths, header, multiLine=multiline, **dialect)
+
+
 def _with_path(texts: DataFrame) -> DataFrame:
     return texts.select("_metadata.file_path", F.col("value").alias("file_content"))
 

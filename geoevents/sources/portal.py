@@ -3,7 +3,7 @@
 A *pull* asks for one resource. Its records come from the portal's pages or, failing that, from the
 resource's downloadable file. `pulls` and `pages` have the schemas `PORTAL_PULLS` and
 `PORTAL_PAGES`; they are either recorded or fetched by `portal_client`. Records are returned as rows
-of `pull_id`, `record_no` (from 1) and `record`, a map of marked values (see `json_text`).
+of `pull_id`, `record_no` (from 1) and `record`, a marked JSON object (see `json_text`).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from geoevents.functions.json_text import (
     elements,
     is_true,
     members,
-    members_or_empty,
+    object_or_empty,
     parse_json,
     plain_text,
 )
@@ -64,9 +64,12 @@ class RecordedPortal:
         return wanted.join(recorded, "recording").drop("recording")
 
 
-def record_fields() -> list[Column]:
-    """The raw fields of a row's `record`, which the portal spells in upper case."""
-    return [plain_text(F.col("record")[name.upper()]).alias(name) for name in RECORD_FIELDS]
+def with_fields(records: DataFrame, *further: str) -> DataFrame:
+    """Replace `record` by its raw fields, which the portal spells in upper case, and any others."""
+    spellings = {**{name: name for name in further}, **{name: name.upper() for name in RECORD_FIELDS}}
+    fields = {name: plain_text(F.col("record")[key]) for name, key in spellings.items()}
+    parsed = with_columns_once(records, record=members(F.col("record")))
+    return parsed.withColumns(fields).drop("record")
 
 
 def api_result(status: Column, body: Column) -> Column:
@@ -124,7 +127,7 @@ def scan_pages(pages: DataFrame, pulls: DataFrame | None = None) -> PortalScan:
             "cap",
             F.col("result").isNull().alias("failed"),
             (F.size("listed") == 0).alias("ends"),
-            _passing(F.transform("listed", members_or_empty)).alias("records"),
+            _passing(F.transform("listed", object_or_empty)).alias("records"),
         )
     )
     needed = with_earlier_totals(
@@ -173,10 +176,10 @@ def complete_records(paged: PortalScan) -> DataFrame:
 
 def _passing(records: Column) -> Column:
     def passes(record: Column) -> Column:
-        return F.forall(
-            F.map_entries("conditions"),
-            lambda wanted: plain_text(record[wanted["key"]]).eqNullSafe(wanted["value"]),
-        )
+        def is_met(wanted: Column) -> Column:
+            return bind(members(record)[wanted["key"]], plain_text).eqNullSafe(wanted["value"])
+
+        return F.forall(F.map_entries("conditions"), is_met)
 
     return F.filter(records, passes)
 
