@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from geoevents.functions.binding import with_columns_once
@@ -12,8 +12,8 @@ from geoevents.functions.calendar import month_number, period_of
 from geoevents.functions.geometry import METRES_PER_LAT, METRES_PER_LON, squared_metres
 from geoevents.functions.grid import CELL_COLUMNS, CITY_GRID, Grid, bin_id, block_offsets, hexagon
 from geoevents.operators.components import with_components
-from geoevents.operators.scoring import event_counts, grade, summed_counts
-from geoevents.workspace import materialize, materialize_measured
+from geoevents.operators.scoring import event_counts, score_active_places, summed_counts
+from geoevents.workspace import materialize_measured
 
 # A z-score beyond this is significant at the two-sided 5% level.
 SIGNIFICANT_Z = 1.96
@@ -25,23 +25,9 @@ def by_cell(events: DataFrame, grid: Grid, *keys: Column | str) -> GroupedData:
 
 
 def cell_scores(events: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
-    """A monthly score and color for each active cell, and the share of cells that are safer.
-
-    A month may have millions of cells but few distinct risks, so only those pass through a window.
-    """
-    counts = by_cell(events, grid, period_of(F.col("event_date")).alias("period"))
-    cells = materialize(counts.agg(*event_counts()).withColumn("risk", F.expr("crimes + accidents")))
-    month = Window.partitionBy("period")
-    safer = F.sum("count").over(month.orderBy("risk")) - F.col("count")
-    grades = (
-        cells.groupBy("period", "risk")
-        .count()
-        .withColumns(grade(F.col("risk"), F.max("risk").over(month)))
-        .withColumn("safer_share", safer / F.sum("count").over(month))
-    )
-    return cells.join(grades, ["period", "risk"]).select(
-        bin_id(), "period", "crimes", "accidents", "safety_score", "color", "safer_share"
-    )
+    """A monthly score and color for each active cell, and the share of cells that are safer."""
+    scores = score_active_places(grid.with_cells(events), CELL_COLUMNS)
+    return scores.select(bin_id(), "*").drop(*CELL_COLUMNS)
 
 
 def hotspot_zscores(crimes: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:

@@ -58,9 +58,9 @@ def near_repeats(crimes: DataFrame, metres: float = 200.0, days: int = 14) -> Da
         neighbours(probes, sites, reach, find_nearest=True)
         .groupBy(probes.columns)
         .agg(
-            F.sum("near.weight").alias("forerunners"),
-            F.min(F.datediff("event_date", "near.event_date")).alias("days_since"),
-            F.min("near.distance_m").alias("nearest_m"),
+            F.sum("near_weight").alias("forerunners"),
+            F.min(F.datediff("event_date", "near_event_date")).alias("days_since"),
+            F.min("distance_m").alias("nearest_m"),
         )
     )
     matched = keyed.join(found, probes.columns, "left").fillna({"forerunners": 0})
@@ -75,9 +75,9 @@ def crimes_near_accidents(
     probes = keyed.select(*PLACE, "event_date").distinct()
     sites = weighted_sites(crimes, "event_date", "categorie")
     counts = {
-        "nearby_crimes": F.sum("near.weight"),
-        "same_day_crimes": F.expr("sum(if(near.event_date = event_date, near.weight, 0))"),
-        "categories": F.count_distinct("near.categorie"),
+        "nearby_crimes": F.sum("near_weight"),
+        "same_day_crimes": F.expr("sum(if(near_event_date = event_date, near_weight, 0))"),
+        "categories": F.count_distinct("near_categorie"),
     }
     found = (
         neighbours(probes, sites, Reach(metres, days=(-days, days)))
@@ -96,16 +96,9 @@ def blackspots(accidents: DataFrame, metres: float = 50.0, min_accidents: int =
     """
     sites = weighted_sites(accidents).withColumn("clique", _clique(metres))
     reach = Reach(metres)
-    cores = materialize(
-        neighbours(sites, sites.drop("clique"), reach)
-        .groupBy(sites.columns)
-        .agg(F.sum("near.weight").alias("within_reach"))
-        .where(F.col("within_reach") >= min_accidents)
-        .drop("within_reach")
-    )
-    reached = materialize(
-        neighbours(sites.select(PLACE), cores, reach).select(*PLACE, "near.clique").distinct()
-    )
+    cores = materialize(_cores(sites, reach, min_accidents))
+    met = neighbours(sites.select(PLACE), cores, reach)
+    reached = materialize(met.selectExpr(*PLACE, "near_clique AS clique").distinct())
     links = reached.withColumnRenamed("clique", "b").join(cores, PLACE).selectExpr("clique a", "b")
     cliques = cores.groupBy("clique").agg(F.min(F.struct(*PLACE)).alias("first"))
     clustered = with_components(cliques, "clique", links)
@@ -128,6 +121,18 @@ def blackspots(accidents: DataFrame, metres: float = 50.0, min_accidents: int =
     )
 
 
+def _cores(sites: DataFrame, reach: Reach, min_weight: int) -> DataFrame:
+    """The sites with enough weight within reach. Those in a heavy clique need no search."""
+    is_enough = F.col("total") >= min_weight
+    heavy = sites.groupBy("clique").agg(F.sum("weight").alias("total")).where(is_enough)
+    searched = (
+        neighbours(sites.join(heavy, "clique", "left_anti"), sites.drop("clique"), reach)
+        .groupBy(sites.columns)
+        .agg(F.sum("near_weight").alias("total"))
+    )
+    return sites.join(heavy, "clique").unionByName(searched.where(is_enough)).drop("total")
+
+
 def crime_series(crimes: DataFrame, metres: float = 100.0, days: int = 7) -> DataFrame:
     """Chains of at least two crimes of one category, each close to the next in place and time."""
     span = F.floor(F.unix_date("event_date") / (days + 1))
@@ -135,7 +140,7 @@ def crime_series(crimes: DataFrame, metres: float = 100.0, days: int = 7) -> Dat
     sites = sites.withColumn("clique", _clique(metres, span, F.col("categorie")))
     # Looking back in time finds every link, from its later end.
     reach = Reach(metres, days=(-days, 0), same=("categorie",))
-    links = neighbours(sites.drop("weight"), sites, reach).selectExpr("clique a", "near.clique b")
+    links = neighbours(sites.drop("weight"), sites, reach).selectExpr("clique a", "near_clique b")
     return (
         with_components(sites, "clique", links)
         .groupBy("component", "categorie", *PLACE)

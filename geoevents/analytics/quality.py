@@ -99,11 +99,12 @@ def near_duplicates(curated: DataFrame, profile: EventProfile, metres: float = 1
     """
     sites = materialize(curated.select(*profile.key, F.lit(1).cast("bigint").alias("weight")))
     reach = Reach(metres, same=("event_date", profile.unit, profile.kind), earlier_only=True)
+    first = F.expr("min((near_lat AS twin_lat, near_lon AS twin_lon))")
     return (
         neighbours(sites.drop("weight"), sites, reach)
         .groupBy(profile.key)
-        .agg(F.sum("near.weight").alias("twins"), F.expr("min((near.lat, near.lon)) AS first"))
-        .selectExpr(*profile.key, "twins", "first.lat AS twin_lat", "first.lon AS twin_lon")
+        .agg(F.sum("near_weight").alias("twins"), first.alias("first"))
+        .select(*profile.key, "twins", "first.*")
     )
 
 

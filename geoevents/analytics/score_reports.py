@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.calendar import month_number
 from geoevents.operators.containment import Layer
-from geoevents.operators.scoring import SCORE_KEY, Weights, grade, monthly_totals, period_peak
+from geoevents.operators.scoring import (
+    SCORE_KEY,
+    Weights,
+    grade,
+    monthly_totals,
+    period_peak,
+    plain_risk,
+)
 
 SEVERITY_WEIGHTS = Weights(by_severity={"fatal": 10, "grave": 5})
 
 
-def _plain_risk() -> Column:
-    return F.col("crimes") + F.col("accidents")
-
-
 def compare_weights(events: DataFrame, boroughs: Layer, weights: Weights) -> DataFrame:
     """Risk, score and color under `weights`, beside the `plain_color` that equal weights give."""
     totals = monthly_totals(events, boroughs, risk=weights.of_event())
     return (
-        totals.withColumn("plain", _plain_risk())
+        totals.withColumn("plain", plain_risk())
         .withColumns(grade(F.col("risk"), period_peak("risk")))
         .withColumn("plain_color", grade(F.col("plain"), period_peak("plain"))["color"])
         .select(*SCORE_KEY, "risk", "safety_score", "color", "plain_color")
@@ -39,7 +42,7 @@ def risk_trends(monthly: DataFrame) -> DataFrame:
         return F.sum("risk").over(timeline.rangeBetween(first, last))
 
     year_ago = risk_between(-12, -12)
-    return monthly.withColumn("risk", _plain_risk()).select(
+    return monthly.withColumn("risk", plain_risk()).select(
         *SCORE_KEY,
         "risk",
         risk_between(-1, -1).alias("prev_month_risk"),
@@ -52,7 +55,7 @@ def risk_trends(monthly: DataFrame) -> DataFrame:
 
 def compare_with_neighbors(scores: DataFrame, adjacency: DataFrame) -> DataFrame:
     """Each score with the number of bordering areas, their mean score and how many are safer."""
-    own = scores.select(*SCORE_KEY, "safety_score", _plain_risk().alias("risk"))
+    own = scores.select(*SCORE_KEY, "safety_score", plain_risk().alias("risk"))
     theirs = own.toDF("neighbor_id", "period", "their_score", "their_risk")
     return (
         own.join(theirs.join(adjacency, "neighbor_id"), list(SCORE_KEY), "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -29,12 +29,18 @@ class FileSystem:
         """Bytes in a file, or in all files below a folder."""
         return self._store.getContentSummary(self._path(path)).getLength()
 
-    def children(self, folder: str) -> list[str]:
-        """Sorted paths of the entries of `folder`; none if it does not exist."""
+    def names_in(self, folder: str) -> list[str]:
+        """Sorted names of the entries of `folder`; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._store.listStatus(self._path(folder))
-        return sorted(entry.getPath().toString() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path(folder)))
+
+    def require_replaceable(self, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Fail unless `folder` holds only an earlier output, so that a wrong path costs no data."""
+        written_by_spark = ("_", ".", "part-", *[f"{name}=" for name in partition_by])
+        others = [name for name in self.names_in(folder) if not name.startswith(written_by_spark)]
+        if others:
+            raise FileExistsError(f"will not replace {folder}, which holds other data: {others[:5]}")
 
     def read_json(self, path: str) -> Any:
         """A small JSON file's value; None if it is absent or its writer was stopped midway."""
@@ -55,11 +61,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def make_folder(self, folder: str) -> None:
+        self._store.mkdirs(self._path(folder))
+
     def move(self, source: str, target: str) -> None:
-        """Rename `source` to `target`, which must not exist yet."""
-        destination = self._path(target)
-        self._store.mkdirs(destination.getParent())
-        if not self._store.rename(self._path(source), destination):
+        """Rename `source` to `target`, which must be a new name in an existing folder."""
+        if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
     @contextmanager
@@ -69,6 +76,6 @@ class FileSystem:
         After a failure the folder stays, so that a later run can finish the work from it.
         """
         folder = f"{parent}/{uuid.uuid4().hex}"
-        self._store.mkdirs(self._path(folder))
+        self.make_folder(folder)
         yield folder
         self._store.delete(self._path(folder), True)

@@ -10,7 +10,6 @@ from geoevents.functions.grid import CITY_GRID, Grid
 from geoevents.operators.cleaning import clean, require_columns
 from geoevents.operators.containment import ShapeIndex
 from geoevents.operators.enrichment import MATCHED, enrich, enrich_flagged, usable_points
-from geoevents.operators.keys import without_keys_of
 from geoevents.profiles import EventProfile
 from geoevents.sinks.tables import Table
 from geoevents.workspace import materialize_measured
@@ -48,9 +47,7 @@ def merge_snapshot(
     rewritten, a stop loses nothing, and a rerun adds just what is still missing.
     """
     batch = table.prepare(enrich(clean(raw, profile), index, grid))
-    added, counts = materialize_measured(
-        without_keys_of(batch.rows, table.read(batch.partitions), profile.key)
-    )
+    added, counts = materialize_measured(table.missing(batch, profile.key))
     table.append(added)
 
     metrics, rows_joined = table.read_metrics(), table.read().count()

@@ -19,6 +19,7 @@ from geoevents.operators.scoring import (
     SCORE_KEY,
     Weights,
     period_peak,
+    plain_risk,
     score_areas,
     stamp,
 )
@@ -120,7 +121,7 @@ def changed_scores(old: DataFrame, new: DataFrame) -> DataFrame:
     """The new scores whose counts or whose period's peak moved, with the old score and color."""
     basis = F.struct("crimes", "accidents", period_peak("risk").alias("peak"))
     old, new = (
-        scores.withColumn("risk", F.expr("crimes + accidents")).withColumn("basis", basis)
+        scores.withColumn("risk", plain_risk()).withColumn("basis", basis)
         for scores in (old, new)
     )
     before = old.selectExpr(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geoevents.analytics.cells import by_cell
 from geoevents.functions.calendar import month_number
 from geoevents.functions.grid import CELL_COLUMNS, CITY_GRID, Grid, bin_id, block_offsets
+from geoevents.operators.scoring import plain_risk
 from geoevents.workspace import materialize, materialize_measured
 
 HISTORY_MONTHS = 36
@@ -35,7 +36,7 @@ def forecast_areas(monthly: DataFrame, year: int) -> DataFrame:
         monthly.select(
             "area_id",
             (month_number(F.col("period")) - year * 12).cast("int").alias("t"),
-            (F.col("crimes") + F.col("accidents")).alias("events"),
+            plain_risk().alias("events"),
         )
     )
     t, events = F.col("t"), F.col("events")

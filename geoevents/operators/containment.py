@@ -20,7 +20,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.binding import quoted, with_columns_once
@@ -41,7 +41,12 @@ CELL_GROWTH = 8
 # An edge this close to a cell is tested in full, so that rounding acts as it would without cells.
 EDGE_MARGIN = 1e-9
 
+# How many pieces of a cell the shuffle join tries at first, and how fast that number grows.
+FIRST_WAVE = 64
+WAVE_GROWTH = 15
+
 _CELL = ["_cell_x", "_cell_y"]
+_PLACE = ["lat", "lon"]
 
 
 @dataclass(frozen=True)
@@ -106,7 +111,10 @@ class Layer:
 
 @dataclass(frozen=True)
 class BroadcastIndex:
-    """One row per cell, holding the cell's pieces in order of priority."""
+    """One row per cell, holding the cell's `_pieces` in order of priority.
+
+    If the first piece covers the whole cell, its shape is the cell's `_owner` and needs no test.
+    """
 
     cells: DataFrame
     cell_size: float
@@ -117,7 +125,8 @@ class BroadcastIndex:
 
     def with_first_match(self, points: DataFrame, name: str) -> DataFrame:
         """Add the least shape that contains (`lon`, `lat`), or null. Every row stays, once."""
-        matched = with_columns_once(self._probe(points), **{name: F.get(self._matches(), 0)})
+        first = F.coalesce("_owner", F.get(self._matches(), 0))
+        matched = with_columns_once(self._probe(points), **{name: first})
         return matched.select(*map(quoted, points.columns), name)
 
     def all_matches(self, points: DataFrame, name: str) -> DataFrame:
@@ -148,29 +157,49 @@ class ShuffledIndex:
 
     def with_first_match(self, points: DataFrame, name: str) -> DataFrame:
         """Add the least shape that contains (`lon`, `lat`), or null. Every row stays, once."""
-        # Of pieces that are alike, such as all that cover a whole cell, only the least can win.
-        contenders = self.pieces.groupBy("_cell_size", *_CELL, "rings").agg(
-            F.min("shape").alias("shape")
-        )
-        matches = self._matches(points.select("lat", "lon").distinct(), contenders)
-        winners = matches.groupBy("lat", "lon").agg(F.min("_shape").alias(name))
-        matched = points.join(winners, ["lat", "lon"], "left")
+        stored = materialize(points)
+        winners = self._winners(stored.select(_PLACE).distinct(), FIRST_WAVE)
+        matched = stored.join(winners.withColumnRenamed("winner", name), _PLACE, "left")
         return matched.select(*map(quoted, points.columns), name)
 
     def all_matches(self, points: DataFrame, name: str) -> DataFrame:
         """One row per point and shape that contains it. The points must be distinct rows."""
-        matches = self._matches(points, self.pieces)
+        matches = self._candidates(points, self.pieces).where(_contains_point("_rings"))
         return matches.select(*map(quoted, points.columns), F.col("_shape").alias(name)).distinct()
 
-    def _matches(self, points: DataFrame, pieces: DataFrame) -> DataFrame:
+    def _winners(self, places: DataFrame, depth: int) -> DataFrame:
+        """The least shape around each place, trying the `depth` least pieces of each cell first.
+
+        Where shapes pile up, that settles nearly all places. Only those for which a piece further
+        down could still win go on to a deeper wave.
+        """
+        in_order = Window.partitionBy("_cell_size", *_CELL).orderBy("shape")
+        ranked = self.pieces.withColumn("rank", F.row_number().over(in_order))
+        is_open = F.expr("winner IS NULL OR winner > horizon") & F.isnotnull("horizon")
+        tried, measures = materialize_measured(
+            with_columns_once(
+                self._candidates(places, ranked.where(F.col("rank") <= depth)),
+                inside=F.expr(_contains_point("_rings")),
+            )
+            .where(f"inside OR rank = {depth}")
+            .groupBy(_PLACE)
+            .agg(
+                F.expr("min(_shape) FILTER (WHERE inside) AS winner"),
+                F.expr(f"min(_shape) FILTER (WHERE rank = {depth}) AS horizon"),
+            ),
+            open=F.count_if(is_open),
+        )
+        settled = tried.where(~is_open).drop("horizon")
+        if measures["open"] == 0:
+            return settled
+        return settled.union(self._winners(tried.where(is_open).select(_PLACE), depth * WAVE_GROWTH))
+
+    def _candidates(self, points: DataFrame, pieces: DataFrame) -> DataFrame:
         sizes = F.lit(list(self.cell_sizes)).cast("array<double>")
         probes = points.withColumn("_cell_size", F.explode(sizes))
         candidates = pieces.withColumnsRenamed({"shape": "_shape", "rings": "_rings"})
-        return (
-            probes.withColumns(_cell_of_point(F.col("_cell_size")))
-            .join(candidates.hint("merge"), ["_cell_size", *_CELL])
-            .where(_contains_point("_rings"))
-        )
+        located = probes.withColumns(_cell_of_point(F.col("_cell_size")))
+        return located.join(candidates.hint("merge"), ["_cell_size", *_CELL])
 
 
 ShapeIndex = BroadcastIndex | ShuffledIndex
@@ -197,6 +226,7 @@ def _packed_cells(shapes: DataFrame, size: float) -> DataFrame:
         _pieces(edges.repartition(BROADCAST_BUILD_TASKS, "_cell_x"))
         .groupBy(_CELL)
         .agg(F.expr("sort_array(collect_list((shape, rings))) AS _pieces"))
+        .selectExpr("*", "if(size(flatten(_pieces[0].rings.edges)) = 0, _pieces[0].shape, NULL) _owner")
     )
 
 
@@ -245,10 +275,11 @@ def _pieces(edges: DataFrame) -> DataFrame:
         rings_in_cells.groupBy("shape", "polygon_no", "_cell_size", *_CELL)
         .agg(
             F.expr(f"any(ring_no = 0 AND ({touches})) AS has_shell"),
+            F.expr("any(ring_no > 0 AND odd AND size(edges) = 0) AS is_hollow"),
             F.expr(f"""collect_list(struct(odd != (ring_no > 0) AS passes, edges))
                        FILTER (WHERE {touches}) AS rings"""),
         )
-        .where("has_shell")
+        .where("has_shell AND NOT is_hollow")
         .select("_cell_size", *_CELL, "shape", "rings")
     )
 

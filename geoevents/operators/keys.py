@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoevents.workspace import MAX_BROADCAST_ROWS
+
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null equals null. The key columns appear once."""
@@ -20,6 +22,18 @@ def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return join_on_key(rows, others.select(*key), key, "left_anti")
 
 
+def new_rows(batch: DataFrame, batch_size: int, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`without_keys_of` for a materialized batch against far more known rows.
+
+    An anti-join cannot broadcast its left side. A small batch therefore broadcasts hashes of its
+    keys, and only the known rows that match one are shuffled.
+    """
+    if batch_size <= MAX_BROADCAST_ROWS:
+        hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_key_hash")))
+        known = known.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+    return without_keys_of(batch, known, key)
+
+
 def with_earlier_totals(
     rows: DataFrame, group: str, order: str, block_size: int, **amounts: Column
 ) -> DataFrame:

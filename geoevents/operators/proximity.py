@@ -4,11 +4,12 @@ Probes meet sites in an equi-join on a grid cell, a span of days and any further
 is quadratic where many sites crowd into one cell. A crowded cell therefore joins as a single row
 that sums up its sites. A probe takes the summary if all the sites are within reach, drops it if
 none is, and only otherwise looks at its sixteen sub-cells, which are treated the same way. The
-result is exact, and a probe is compared one by one only with sites near the rim of its circle.
+result is exact, and in a crowd a probe is compared singly only with sites near the rim of its circle.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,15 +17,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoevents.functions.geometry import METRES_PER_LAT, METRES_PER_LON
-from geoevents.workspace import materialize, materialize_measured
+from geoevents.functions.geometry import METRES_PER_LAT, METRES_PER_LON, gap_to_range, squared_metres
+from geoevents.workspace import materialize, materialize_measured, sized_for_join
 
-CROWD_SIZE = 256
+CROWD_SIZE = 24
 SPLITS_PER_SIDE = 4
+# Crowds are left as they are once they hold no more pairs than this per site of the whole input.
+PAIRS_PER_SITE = 100
 
 # Widens the search by a hair, so that rounding cannot hide a site exactly on the rim.
 _SLACK = 1 + 1e-6
-_NODE = ["traits", "cell_x", "cell_y", "path"]
 
 
 @dataclass(frozen=True)
@@ -44,158 +46,163 @@ class Reach:
     earlier_only: bool = False
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The `singles` that are compared one by one at some depth, and summaries of the `crowds`."""
+
+    singles: DataFrame
+    crowds: DataFrame | None = None
+
+
 def weighted_sites(points: DataFrame, *traits: str) -> DataFrame:
     """The distinct (`lat`, `lon`, traits) of points with their number as `weight`, materialized."""
     return materialize(points.groupBy("lat", "lon", *traits).agg(F.count("*").alias("weight")))
 
 
 def neighbours(
-    probes: DataFrame,
-    sites: DataFrame,
-    reach: Reach,
-    find_nearest: bool = False,
-    crowd_size: int = CROWD_SIZE,
+    probes: DataFrame, sites: DataFrame, reach: Reach, find_nearest: bool = False
 ) -> DataFrame:
-    """Each probe's columns with `near`, a group of its neighbours. Every neighbour is in one group.
+    """One row per probe and group of its neighbours. Every neighbour is in exactly one group.
 
     `sites` are distinct, materialized rows of `lat`, `lon`, `weight` and any traits, and `probes`
-    are distinct rows too. A group's sites share their traits. `near` holds those traits, the summed
-    `weight`, and the `lat`, `lon` and `distance_m` of the group's least site in (lat, lon) order.
-    With `find_nearest`, the least `distance_m` of a probe is that of its nearest neighbour.
+    are distinct rows too. A row has the probe's columns and the site's, the latter prefixed with
+    `near_`. A group's sites share their traits and have their weights summed. One of them gives the
+    position and `distance_m`; with `earlier_only` that is the least in (lat, lon) order. With
+    `find_nearest`, the least `distance_m` of a probe is that of its nearest neighbour.
     """
-    traits = [name for name in sites.columns if name not in ("lat", "lon", "weight")]
-    top, *deeper = _levels(sites, traits, reach, crowd_size)
-    reachable, covered = _tests(reach)
+    traits = [f"near_{name}" for name in sites.drop("lat", "lon", "weight").columns]
+    near = sites.toDF(*[f"near_{name}" for name in sites.columns])
+    opened = None
 
-    met = _meet_top_level(probes.select(F.struct("*").alias("probe")), top, reach).where(reachable)
-    found = []
-    for level in deeper:
-        judged = materialize(met.withColumn("settled", _is_settled(covered, find_nearest)))
-        found.append(judged.where("settled"))
-        opened = judged.where("NOT settled").select("probe", *_NODE[:-1], F.col("path").alias("parent"))
-        met = opened.join(level, [*_NODE[:-1], "parent"]).where(reachable)
-    found.append(met)
-
-    near = F.struct(
-        *[F.col("traits")[name].alias(name) for name in traits],
-        "weight",
-        "first.lat",
-        "first.lon",
-        F.expr(f"sqrt({_TO_FIRST}) AS distance_m"),
-    )
-    return reduce(DataFrame.union, [part.select("probe.*", near.alias("near")) for part in found])
+    def meet(others: DataFrame) -> DataFrame:
+        if opened is None:
+            return _meet_in_cells(probes, others, reach)
+        return opened.join(others, "parent")
 
+    found = []
+    for level in _levels(near, traits, reach):
+        found.append(meet(level.singles).where(_is_neighbour(reach)))
+        if level.crowds is not None:
+            judged = materialize(_judge(meet(level.crowds), reach, probes.columns, find_nearest))
+            found.append(judged.where("settled"))
+            opened = judged.where("NOT settled").selectExpr(*probes.columns, "best", "cell AS parent")
+    distance = F.sqrt(_to_site()).alias("distance_m")
+    return reduce(DataFrame.union, [met.select(*probes.columns, *near.columns, distance) for met in found])
 
-def _squared(lon_gap: str, lat_gap: str) -> str:
-    east, north = f"(({lon_gap}) * {METRES_PER_LON}D)", f"(({lat_gap}) * {METRES_PER_LAT}D)"
-    return f"{east} * {east} + {north} * {north}"
 
+def _to_site() -> Column:
+    return squared_metres(F.expr("near_lon - lon"), F.expr("near_lat - lat"))
 
-_TO_FIRST = _squared("first.lon - probe.lon", "first.lat - probe.lat")
-_TO_NEAREST_CORNER = _squared(
-    "greatest(west - probe.lon, probe.lon - east, 0D)",
-    "greatest(first.lat - probe.lat, probe.lat - last.lat, 0D)",
-)
-_TO_FARTHEST_CORNER = _squared(
-    "greatest(probe.lon - west, east - probe.lon)",
-    "greatest(probe.lat - first.lat, last.lat - probe.lat)",
-)
 
+def _is_in_order(reach: Reach, lat: str, lon: str) -> Column:
+    return F.expr(f"{lat} < lat OR ({lat} = lat AND {lon} < lon)" if reach.earlier_only else "true")
 
-def _tests(reach: Reach) -> tuple[str, str]:
-    """SQL for whether any site of a group may be a neighbour, and for whether all of them are."""
-    limit = f"{float(reach.metres) ** 2!r}D"
-    some, every = f"{_TO_NEAREST_CORNER} <= {limit}", f"{_TO_FARTHEST_CORNER} <= {limit}"
-    if reach.earlier_only:
-        some += " AND first < struct(probe.lat, probe.lon)"
-        every += " AND last < struct(probe.lat, probe.lon)"
-    return some, every
 
+def _is_neighbour(reach: Reach) -> Column:
+    return (_to_site() <= reach.metres**2) & _is_in_order(reach, "near_lat", "near_lon")
 
-def _is_settled(covered: str, find_nearest: bool) -> Column:
-    """Whether a group can be reported whole, as a single site always can."""
-    if not find_nearest:
-        return F.expr(covered)
-    best_known = F.min(F.when(F.expr(covered), F.expr(_TO_FIRST))).over(Window.partitionBy("probe"))
-    return F.expr(covered) & (F.expr(_TO_NEAREST_CORNER) >= best_known)
 
+def _judge(met: DataFrame, reach: Reach, probe: Sequence[str], find_nearest: bool) -> DataFrame:
+    """Keep the crowds that may hold a neighbour; those that need not be opened are `settled`.
 
-def _cell_position(reach: Reach, point: str = "") -> tuple[Column, Column]:
-    """A position in units of cells as wide as the circle, which thus touches four of them."""
-    side = 2 * reach.metres * _SLACK
+    `best` is the squared distance of the nearest neighbour that is known so far.
+    """
+    to_nearest_corner = squared_metres(
+        gap_to_range(F.col("lon"), F.col("west"), F.col("east")),
+        gap_to_range(F.col("lat"), F.col("south"), F.col("north")),
+    )
+    to_farthest_corner = squared_metres(
+        F.expr("greatest(lon - west, east - lon)"), F.expr("greatest(lat - south, north - lat)")
+    )
+    touched = (to_nearest_corner <= reach.metres**2) & _is_in_order(reach, "near_lat", "near_lon")
+    covered = (to_farthest_corner <= reach.metres**2) & _is_in_order(reach, "north", "east")
+    best = F.lit(0.0)
+    if find_nearest:
+        best = F.min(F.when(covered, _to_site())).over(Window.partitionBy(*probe))
+        best = F.least(best, "best") if "best" in met.columns else best
     return (
-        F.col(f"{point}lon") * (METRES_PER_LON / side),
-        F.col(f"{point}lat") * (METRES_PER_LAT / side),
+        met.where(touched)
+        .withColumn("best", best)
+        .withColumn("settled", covered & (to_nearest_corner >= F.col("best")))
+        .drop("west", "south", "east", "north", "parent")
     )
 
 
-def _meet_top_level(probes: DataFrame, top: DataFrame, reach: Reach) -> DataFrame:
-    key = ["cell_x", "cell_y"]
-    for name, position in zip(key, _cell_position(reach, "probe.")):
-        lower = F.floor(position - 0.5)
-        probes = probes.withColumn(name, F.explode(F.array(lower, lower + 1)))
-    if reach.same:
-        key.append("same")
-        probes = probes.withColumn("same", F.struct(*[f"probe.{name}" for name in reach.same]))
-        top = top.withColumn("same", F.struct(*[f"traits.{name}" for name in reach.same]))
-    if reach.days is None:
-        return probes.join(top, key)
-
-    low, high = reach.days
-    probe_day, site_day = F.unix_date("probe.event_date"), F.unix_date("traits.event_date")
-    spans = [F.floor(day / (high - low + 1)) for day in (probe_day + low, probe_day + high, site_day)]
-    probes = probes.withColumn("span", F.explode(F.sequence(spans[0], spans[1])))
-    met = probes.join(top.withColumn("span", spans[2]), [*key, "span"])
-    return met.where((site_day - probe_day).between(low, high))
-
-
-def _levels(
-    sites: DataFrame, traits: Sequence[str], reach: Reach, crowd_size: int
-) -> Iterator[DataFrame]:
-    """Per depth, a row for each crowded cell and for each site of the other cells.
-
-    `path` names a cell within its top-level one, and `parent` the cell one level up. The last level
-    has no crowded cell, and on evenly spread data it is also the first.
+def _cell_position(reach: Reach, prefix: str) -> list[Column]:
+    """A position in units of cells as wide as the circle, which thus touches four of them."""
+    side = 2 * reach.metres * _SLACK
+    return [
+        F.col(f"{prefix}lon") * (METRES_PER_LON / side),
+        F.col(f"{prefix}lat") * (METRES_PER_LAT / side),
+    ]
+
+
+def _meet_in_cells(probes: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
+    """Join on one number that is hashed from the cell, the span of days and the equal columns."""
+    lowest = [F.floor(position - 0.5) for position in _cell_position(reach, "")]
+    wanted = [F.array(cell, cell + 1) for cell in lowest]
+    actual = [F.floor(position) for position in _cell_position(reach, "near_")]
+    conditions = [F.expr(f"{name} <=> near_{name}") for name in reach.same]
+    if reach.days is not None:
+        low, high = reach.days
+        day, their_day = F.unix_date("event_date"), F.unix_date("near_event_date")
+        first, last, span = (F.floor(d / (high - low + 1)) for d in (day + low, day + high, their_day))
+        wanted.append(F.sequence(first, last))
+        actual.append(span)
+        conditions.insert(0, (their_day - day).between(low, high))
+
+    slots = probes.withColumn("slot", F.xxhash64(F.lit(0), *reach.same))
+    slot = F.xxhash64(F.lit(0), *[f"near_{name}" for name in reach.same])
+    for choices, value in zip(wanted, actual):
+        slots = slots.select("*", F.explode(choices).alias("choice"))
+        slots = slots.withColumn("slot", F.xxhash64("slot", "choice")).drop("choice")
+        slot = F.xxhash64(slot, value)
+    # Compared as one value, so that Spark does not add the equal columns to the join key.
+    is_match = reduce(operator.and_, conditions, F.lit(True)).cast("int") > 0
+    return slots.join(others.withColumn("slot", slot), "slot").where(is_match).drop("slot")
+
+
+def _levels(sites: DataFrame, traits: Sequence[str], reach: Reach) -> Iterator[_Level]:
+    """Split crowded cells until few pairs are left; evenly spread sites make a single level.
+
+    `cell` is a hash of the traits and of the way down to a cell, and `parent` that of the cell above.
     """
-    x, y = _cell_position(reach)
-    remaining = sites.select(
-        F.struct(F.lit(0).alias("_"), *traits).alias("traits"),
-        F.floor(x).alias("cell_x"),
-        F.floor(y).alias("cell_y"),
-        F.lit("").alias("path"),
-        F.lit("").alias("parent"),
-        "weight",
-        F.struct("lat", "lon").alias("first"),
-        F.struct("lat", "lon").alias("last"),
-        F.col("lon").alias("west"),
-        F.col("lon").alias("east"),
-    )
+    top_cell = F.xxhash64(*map(F.floor, _cell_position(reach, "near_")), F.to_json(F.struct(*traits)))
+    remaining = sites.withColumn("cell", top_cell)
+    box = [
+        F.min("near_lon").alias("west"),
+        F.min("near_lat").alias("south"),
+        F.max("near_lon").alias("east"),
+        F.max("near_lat").alias("north"),
+    ]
+    order = (F.struct if reach.earlier_only else F.xxhash64)("near_lat", "near_lon")
+    member = [F.min_by(name, order).alias(name) for name in ("near_lat", "near_lon")]
+    site_count = None
     while True:
         crowded, measures = materialize_measured(
-            remaining.groupBy(_NODE)
-            .agg(
-                F.count("*").alias("sites"),
-                F.expr("struct(min(west) AS low, max(west) AS high) AS lon_range"),
-                F.expr("struct(min(first.lat) AS low, max(first.lat) AS high) AS lat_range"),
-            )
-            .where(F.col("sites") > crowd_size)
+            remaining.groupBy("cell").agg(F.count("*").alias("size"), *box).where(f"size > {CROWD_SIZE}"),
+            pairs=F.expr("sum(double(size) * size)"),
         )
-        if measures["row_count"] == 0:
-            yield remaining
+        if measures["pairs"]:
+            site_count = site_count or sites.count()
+        if not measures["pairs"] or measures["pairs"] <= PAIRS_PER_SITE * site_count:
+            yield _Level(remaining)
             return
-        in_crowds = materialize(remaining.join(crowded, _NODE))
-        summaries = in_crowds.groupBy(*_NODE, "parent").agg(
-            F.sum("weight").alias("weight"),
-            *[F.min(name).alias(name) for name in ("first", "west")],
-            *[F.max(name).alias(name) for name in ("last", "east")],
+
+        crowded = sized_for_join(crowded, measures["row_count"])
+        in_crowds = materialize(remaining.join(crowded, "cell"))
+        crowds = in_crowds.groupBy(remaining.drop("near_lat", "near_lon", "near_weight").columns)
+        yield _Level(
+            remaining.join(crowded, "cell", "left_anti"),
+            crowds.agg(F.sum("near_weight").alias("near_weight"), *member, *box),
+        )
+        slices = _slice("near_lon", "west", "east"), _slice("near_lat", "south", "north")
+        remaining = in_crowds.select(
+            *sites.columns, F.col("cell").alias("parent"), F.xxhash64("cell", *slices).alias("cell")
         )
-        yield remaining.join(crowded, _NODE, "left_anti").unionByName(summaries)
-        sub_cell = F.concat("path", _split("first.lon", "lon_range"), _split("first.lat", "lat_range"))
-        descended = in_crowds.withColumns({"parent": F.col("path"), "path": sub_cell})
-        remaining = descended.select(*remaining.columns)
 
 
-def _split(value: str, extent: str) -> Column:
-    """The digit of the slice of a crowd's actual extent that holds the value."""
-    share = f"try_divide({value} - {extent}.low, {extent}.high - {extent}.low)"
-    return F.expr(f"string(least(floor({share} * {SPLITS_PER_SIDE}), {SPLITS_PER_SIDE - 1}))")
+def _slice(value: str, low: str, high: str) -> Column:
+    """Which slice of its crowd's actual extent holds a value."""
+    share = f"try_divide({value} - {low}, {high} - {low})"
+    return F.expr(f"least(floor({share} * {SPLITS_PER_SIDE}), {SPLITS_PER_SIDE - 1})")

@@ -6,7 +6,7 @@ compares areas with one another and says nothing about absolute safety.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.calendar import period_of
 from geoevents.operators.containment import Layer
 from geoevents.profiles import ACCIDENTS, CRIME
-from geoevents.workspace import materialize_measured
+from geoevents.workspace import materialize, materialize_measured
 
 SCORE_KEY = ("area_id", "period")
 SCORE_VALUES = ("safety_score", "color", "crimes", "accidents")
@@ -61,6 +61,11 @@ def summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("crimes", "accidents")]
 
 
+def plain_risk() -> Column:
+    """The risk of a row's `crimes` and `accidents` under equal weights."""
+    return F.col("crimes") + F.col("accidents")
+
+
 def grade(risk: Column, peak: Column) -> dict[str, Column]:
     """`safety_score`, from 0 at the peak risk to 100 at none, and `color` by thirds of the peak."""
     return {
@@ -108,6 +113,27 @@ def score_areas(events: DataFrame, boroughs: Layer, weights: Weights = EQUAL_WEI
     return totals.withColumns(grade(F.col("risk"), period_peak("risk"))).select(*SCORE_COLUMNS)
 
 
+def score_active_places(events: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Scores for places too many to list in full, such as cells: one per place and active month.
+
+    `safer_share` is the share of the month's places with fewer events. A month may have millions of
+    places but has few distinct counts, so only those pass through a window.
+    """
+    counts = events.groupBy(*place, period_of(F.col("event_date")).alias("period")).agg(*event_counts())
+    risks = materialize(counts.withColumn("risk", plain_risk()))
+    month = Window.partitionBy("period")
+    safer = F.sum("count").over(month.orderBy("risk")) - F.col("count")
+    grades = (
+        risks.groupBy("period", "risk")
+        .count()
+        .withColumns(grade(F.col("risk"), period_peak("risk")))
+        .withColumn("safer_share", safer / F.sum("count").over(month))
+    )
+    return risks.join(grades, ["period", "risk"]).select(
+        *counts.columns, "safety_score", "color", "safer_share"
+    )
+
+
 def stamp(scores: DataFrame, run_id: str, updated_at: datetime) -> DataFrame:
     """Mark scores with the run that computed them and its time."""
     return scores.withColumns({"updated_at": F.lit(updated_at), "run_id": F.lit(run_id)})

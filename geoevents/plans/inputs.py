@@ -43,8 +43,8 @@ class Inputs:
             return rows
         return rows.repartition(self.spark.sparkContext.defaultParallelism, *key)
 
-    def stream(self, name: str, order: str) -> DataFrame:
-        return replay(self.spark, self.path(name), INPUT_TABLES[name], order)
+    def stream(self, name: str) -> DataFrame:
+        return replay(self.spark, self.path(name), INPUT_TABLES[name])
 
     def pulls(self) -> DataFrame:
         return self.texts("portal_pulls", "pull_id")
@@ -59,7 +59,7 @@ class Inputs:
         return self.table(f"raw_{profile.name}")
 
     def raw_stream(self, profile: EventProfile) -> DataFrame:
-        return self.stream(f"raw_{profile.name}", "snapshot_date")
+        return self.stream(f"raw_{profile.name}")
 
     def split_newest(self, profile: EventProfile) -> tuple[DataFrame, DataFrame]:
         """A dataset's raw records before its newest snapshot, and those of that snapshot."""

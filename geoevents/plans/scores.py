@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.analytics import score_reports, score_store
-from geoevents.analytics.areas import adjacency
+from geoevents.analytics.areas import adjacency, assign_zones
 from geoevents.functions.calendar import partition_period
 from geoevents.jobs import score as score_jobs
 from geoevents.jobs.end_to_end import Lake, run_all_stages
@@ -22,6 +22,7 @@ from geoevents.operators.keys import without_keys_of
 from geoevents.plans.curation import enriched_tables
 from geoevents.plans.inputs import Inputs
 from geoevents.profiles import EVENT_KEY, PROFILES
+from geoevents.sources.zones import parse_zones
 from geoevents.workspace import materialize, materialize_measured, scratch_path
 
 NEW_RUN_ID = "run-new"
@@ -122,6 +123,14 @@ def severity_weighted_scores(
     return score_reports.compare_weights(inputs.enriched_events(), inputs.boroughs, weights)
 
 
+def zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly safety score and color for every zone with an event, for neighbourhood maps."""
+    inputs = Inputs(spark, data_dir)
+    points = inputs.events().select("dataset", "event_date", "lat", "lon")
+    zoned = assign_zones(points, parse_zones(inputs.zone_features()))
+    return scoring.score_active_places(zoned.where("zone_id IS NOT NULL"), ["zone_id", "zone_code"])
+
+
 def area_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's monthly risk against its own past, with its rank among the boroughs."""
     return score_reports.risk_trends(Inputs(spark, data_dir).monthly_totals())

@@ -16,7 +16,7 @@ from geoevents.workspace import scratch_path
 def stream_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after raw files were cleaned as they landed: one row per file."""
     job = RawZoneLoader(spark, scratch_path(spark, "stream"))
-    catch_up(job.follow(Inputs(spark, data_dir).stream("raw_files", "file_path")))
+    catch_up(job.follow(Inputs(spark, data_dir).stream("raw_files")))
     return job.load_log.read().drop("batch")
 
 
@@ -62,5 +62,5 @@ def stream_crime_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each area's latest score, from writes that arrive out of order."""
     job = LatestScores(spark, scratch_path(spark, "stream"))
-    catch_up(job.follow(Inputs(spark, data_dir).stream("stored_scores", "run_id")))
+    catch_up(job.follow(Inputs(spark, data_dir).stream("stored_scores")))
     return job.serving.read().drop("bucket")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,8 @@ LOCAL_JVM_OPTIONS = (
     "-XX:+UseParallelGC",
     "-XX:+UseTransparentHugePages",
     "-XX:InitialRAMPercentage=12",
+    # Without its native library, Hadoop starts a process for every file that it creates.
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
 )
 
 
@@ -42,5 +45,6 @@ def local_settings(cores: int | str, memory: str) -> dict[str, str]:
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
         "spark.buffer.pageSize": "2m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.artifact.isolation.enabled": "false",
     }

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.filesystem import FileSystem
@@ -17,25 +17,14 @@ POINTER_FILE = "current.json"
 
 def write_json(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace `folder` by the rows as JSON lines, nulls included."""
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .options(ignoreNullFields="false", partitionOverwriteMode="static")
-        .partitionBy(*partition_by)
-        .json(folder)
-    )
+    balanced = rows.hint("rebalance", *partition_by)
+    _replacing(balanced, folder, partition_by).json(folder, ignoreNullFields=False)
 
 
 def write_features(features: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Replace `folder` by the `feature` texts, one per line; for layers of any size."""
-    (
-        features.select(*partition_by, "feature")
-        .hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .text(folder)
-    )
+    balanced = features.select(*partition_by, "feature").hint("rebalance", *partition_by)
+    _replacing(balanced, folder, partition_by).text(folder)
 
 
 def write_feature_collection(features: DataFrame, folder: str) -> None:
@@ -45,7 +34,13 @@ def write_feature_collection(features: DataFrame, folder: str) -> None:
     """
     listed = F.array_join(F.sort_array(F.collect_list("feature")), ",")
     document = F.format_string('{"type":"FeatureCollection","features":[%s]}', listed)
-    features.agg(document).write.mode("overwrite").text(folder)
+    _replacing(features.agg(document), folder).text(folder)
+
+
+def _replacing(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    FileSystem(rows.sparkSession, folder).require_replaceable(folder, partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)
 
 
 @contextmanager

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,18 +42,27 @@ def write_snapshots(lines: DataFrame, root: str) -> int:
 
     with files.staging_folder(f"{root}/{STAGING_FOLDER}") as staging:
         balanced.write.partitionBy("to").text(f"{staging}/snapshots")
-        archive = f"{root}/{SUPERSEDED_FOLDER}/{posixpath.basename(staging)}"
+        _publish(files, f"{staging}/snapshots", root)
+    return observation.get["row_count"]
 
-        def publish(staged: str) -> None:
-            relative = unquote(staged.rpartition("/to=")[2])
-            if files.exists(f"{root}/{relative}"):
-                files.move(f"{root}/{relative}", f"{archive}/{relative}")
-            files.move(staged, f"{root}/{relative}")
 
-        written = files.children(f"{staging}/snapshots")
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(publish, [name for name in written if not name.endswith("/_SUCCESS")]))
-    return observation.get["row_count"]
+def _publish(files: FileSystem, staged: str, root: str) -> None:
+    """Rename each staged partition to the snapshot path that its escaped name spells."""
+    arrivals = defaultdict(dict)
+    for entry in files.names_in(staged):
+        if entry.startswith("to="):
+            month, name = posixpath.split(unquote(entry.removeprefix("to=")))
+            arrivals[month][name] = entry
+
+    archive = f"{root}/{SUPERSEDED_FOLDER}/{uuid.uuid4().hex}"
+    for month, entries in arrivals.items():
+        files.make_folder(f"{root}/{month}")
+        present = set(files.names_in(f"{root}/{month}"))
+        for name, entry in entries.items():
+            if name in present:
+                files.make_folder(f"{archive}/{month}")
+                files.move(f"{root}/{month}/{name}", f"{archive}/{month}/{name}")
+            files.move(f"{staged}/{entry}", f"{root}/{month}/{name}")
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from geoevents.filesystem import FileSystem
 from geoevents.functions.binding import quoted
 from geoevents.functions.calendar import MONTH_COLUMNS
-from geoevents.operators.keys import without_keys_of
+from geoevents.operators.keys import new_rows, without_keys_of
 from geoevents.workspace import materialize_measured, observed
 
 SCHEMA_FILE = "_schema.json"
@@ -32,6 +32,7 @@ class Batch:
     """Materialized rows bound for a table, and the labels of the partitions that they fall in."""
 
     rows: DataFrame
+    row_count: int
     partitions: list[str]
 
 
@@ -60,6 +61,7 @@ class Table:
 
         The `unstored` columns only serve the measures.
         """
+        self._files.require_replaceable(self.path, self.partition_by)
         watched, observation = observed(self._balanced(rows), **measures)
         stored = watched.drop(*unstored)
         self._write(stored, "overwrite", partitionOverwriteMode="static")
@@ -93,17 +95,20 @@ class Table:
         stored, measures = materialize_measured(rows, partitions=F.collect_set(self.label()))
         self.create_if_absent(rows.schema)
         self.recover()
-        return Batch(stored, sorted(measures["partitions"]))
+        return Batch(stored, measures["row_count"], sorted(measures["partitions"]))
+
+    def missing(self, batch: Batch, key: Sequence[str]) -> DataFrame:
+        """The rows of a batch whose key the table lacks. A key must always have the same partition."""
+        return new_rows(batch.rows, batch.row_count, self.read(batch.partitions), key)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> Batch:
-        """Append the rows whose key the table lacks. Doing it again adds nothing.
+        """Append the `missing` ones of rows that are distinct on `key`.
 
-        `rows` must be distinct on `key`, and a key must always fall in the same partition. Only
-        the key columns of those partitions are read, and no existing file is rewritten.
+        Doing it again adds nothing, and no existing file is rewritten.
         """
         batch = self.prepare(rows)
         if batch.partitions:
-            self.append(without_keys_of(batch.rows, self.read(batch.partitions), key))
+            self.append(self.missing(batch, key))
         return batch
 
     def upsert(self, updates: Batch, key: Sequence[str]) -> None:
@@ -113,8 +118,9 @@ class Table:
 
     def recover(self) -> None:
         """Finish what a stopped job left half done. Call it before deriving a change."""
-        for staged in self._files.children(f"{self.path}/{PENDING_FOLDER}"):
-            self._apply(staged)
+        pending = f"{self.path}/{PENDING_FOLDER}"
+        for name in self._files.names_in(pending):
+            self._apply(f"{pending}/{name}")
         if self._files.exists(f"{self.path}/_temporary"):
             # The next commit would adopt the finished tasks of a killed append. An empty append
             # does so now, while their rows can still be recognized as present.

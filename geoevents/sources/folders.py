@@ -6,14 +6,16 @@ from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from geoevents.operators.cleaning import normalize_columns
 from geoevents.sources.documents import detected_format, format_of_path
-from geoevents.sources.raw_files import check_files, check_lines
+from geoevents.sources.raw_files import check_cells, check_files, check_lines
+
+WHOLE_CSV_BYTES = 16 * 2**20
 
 
 def read_raw(
@@ -70,14 +72,40 @@ def read_zone(
 ) -> DataFrame:
     """The mixed files of one dataset, each checked on its own as by `check_files`.
 
-    NDJSON is read line by line, so a large snapshot is spread over many tasks.
+    NDJSON is read line by line, so a large snapshot is spread over many tasks, and a large CSV file
+    is streamed record by record. Only JSON documents and small CSV files are held whole.
     """
-    chosen = F.lit(file_format) if file_format else detected_format(F.col("file_path"))
-    documents = read_documents(spark.read, path).where(chosen != "ndjson")
-    lines = _with_path(_recursive(spark.read).text(path, lineSep="\n")).where(chosen == "ndjson")
-    return check_files(as_raw_files(documents, dataset, separator), file_format).unionByName(
-        check_lines(as_raw_files(lines, dataset))
-    )
+    chosen = F.lit(file_format) if file_format else detected_format(F.col("_metadata.file_path"))
+    is_large_csv = (chosen == "csv") & (F.col("_metadata.file_size") > WHOLE_CSV_BYTES)
+    by_line = _recursive(spark.read).text(path, lineSep="\n")
+    whole = _recursive(spark.read).text(path, wholetext=True)
+
+    def files(texts: DataFrame, condition: Column) -> DataFrame:
+        return as_raw_files(_with_path(texts.where(condition)), dataset, separator)
+
+    def cells(width: int) -> DataFrame:
+        schema = ", ".join(f"cell{place} string" for place in range(width))
+        rows = _recursive(spark.read).csv(path, schema, multiLine=True, **_csv_dialect(separator))
+        return rows.where(is_large_csv).select("_metadata.file_path", F.array("*").alias("cells"))
+
+    starts_file = F.col("_metadata.file_block_start") == 0
+    parts = [
+        check_files(files(whole, (chosen != "ndjson") & ~is_large_csv), file_format),
+        check_lines(files(by_line, chosen == "ndjson")),
+        check_cells(_first_lines(files(by_line, is_large_csv & starts_file)), cells),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    filled = lines.where(F.col("file_content").rlike("[^\r]"))
+    numbered = filled.withColumn("place", F.monotonically_increasing_id())
+    first = F.concat(F.min_by("file_content", "place"), F.lit("\n")).alias("file_content")
+    return numbered.groupBy("file_path", "dataset", "sep").agg(first)
+
+
+def _csv_dialect(separator: str) -> dict[str, object]:
+    return {"header": True, "escape": '"', "sep": separator}
 
 
 def _recursive(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
@@ -85,7 +113,7 @@ def _recursive(reader: DataFrameReader | DataStreamReader) -> DataFrameReader |
 
 
 def _read_csv(spark: SparkSession, paths: list[str], separator: str, multiline: bool) -> DataFrame:
-    dialect = {"header": True, "enforceSchema": False, "escape": '"', "sep": separator}
+    dialect = {**_csv_dialect(separator), "enforceSchema": False}
     # In multi-line mode, Spark's search for the header takes file names for glob patterns.
     header = _recursive(spark.read).csv(paths, **dialect).schema
     return _recursive(spark.read).csv(paths, header, multiLine=multiline, **dialect)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,25 +11,25 @@ from geoevents.filesystem import FileSystem
 from geoevents.workspace import scratch_path
 
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 128 * 2**20
+REPLAY_TASK_BYTES = 8 * 2**20
 
 
-def replay(
-    spark: SparkSession, path: str, schema: str, order: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A Parquet table as a stream of about `batches` micro-batches, to backfill a streaming job.
 
-    The table is streamed where it lies. Only if it has too few files for that is it first split,
-    by ranges of the column `order`, into the shared folder.
+    The table is streamed where it lies. Only if it has too few files for that is it first copied,
+    in smaller files, to the shared folder.
     """
     rows = spark.read.schema(schema).parquet(path)
-    file_count = len(rows.inputFiles())
-    if file_count < batches:
-        file_count = max(batches, FileSystem(spark, path).size(path) // REPLAY_FILE_BYTES)
+    if len(rows.inputFiles()) < batches:
+        tasks = FileSystem(spark, path).size(path) // REPLAY_TASK_BYTES + 1
+        rows_per_file = math.ceil(rows.count() / batches)
+        writer = rows.coalesce(tasks).write.option("maxRecordsPerFile", rows_per_file)
         path = scratch_path(spark, "replay")
-        rows.repartitionByRange(file_count, order).write.parquet(path)
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", file_count // batches).parquet(path)
+        writer.parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+    files_per_batch = max(round(len(rows.inputFiles()) / batches), 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def catch_up(job: DataStreamWriter) -> None:

@@ -19,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +59,11 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(watched), observation.get
 
 
+def sized_for_join(rows: DataFrame, row_count: int) -> DataFrame:
+    """Counted rows of a few numbers each, to be broadcast if they are few and shuffled if not."""
+    return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -17,6 +17,7 @@ from geoevents.schemas import INPUT_TABLES
 def run_statement(name: str, folder: str) -> pa.Table:
     """The result of the named SQL statement on the input tables in a folder."""
     with duckdb.connect() as connection:
+        connection.execute("SET enable_progress_bar = false")
         for table in INPUT_TABLES:
             path = Path(folder, f"{table}.parquet")
             if path.exists():

@@ -11,6 +11,7 @@ from geoevents.jobs.clean import clean_zone
 from geoevents.operators.cleaning import clean, normalize_columns
 from geoevents.profiles import ACCIDENTS, CRIME
 from geoevents.sinks.tables import Table
+from geoevents.sources import folders
 from geoevents.sources.folders import read_raw, read_zone
 from tests.builders import accident, collection, crime, feature, raw_accidents, raw_crimes
 
@@ -94,7 +95,12 @@ def test_csv_files_with_different_headers_are_not_silently_mixed(spark, tmp_path
         read_raw(spark, str(tmp_path)).collect()
 
 
-def test_a_zone_on_disk_sets_bad_files_and_lines_aside(spark, mixed_zone, tmp_path):
+@pytest.mark.parametrize("whole_csv_bytes", [folders.WHOLE_CSV_BYTES, 0])
+def test_a_zone_on_disk_sets_bad_files_and_lines_aside(
+    spark, mixed_zone, tmp_path, monkeypatch, whole_csv_bytes
+):
+    monkeypatch.setattr(folders, "WHOLE_CSV_BYTES", whole_csv_bytes)
+    (mixed_zone / "2024-04/twice.csv").write_bytes(f"\r\n{HEADER},PDQ\r\n1,2".encode())
     (mixed_zone / "2024-04/other_order.csv").write_text("pdq,quart,date,categorie,longitude,latitude\n8,,2024,,-74,46")
     (mixed_zone / "2024-04/cut.json").write_text("[{")
     (mixed_zone / "2024-04/clash.ndjson").write_text(json.dumps(record(9)) + '\n{"pdq": 9}')
@@ -108,4 +114,5 @@ def test_a_zone_on_disk_sets_bad_files_and_lines_aside(spark, mixed_zone, tmp_pa
         ("b.jsonl", "malformed_line", "<html>"),
         ("clash.ndjson", "collision", None),
         ("cut.json", "unreadable", None),
+        ("twice.csv", "collision", None),
     ]

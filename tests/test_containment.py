@@ -17,6 +17,7 @@ from tests.builders import boroughs_of, collection, feature, square
 def index_type(request, monkeypatch):
     if request.param is ShuffledIndex:
         monkeypatch.setattr(containment, "MAX_BROADCAST_ENTRIES", 0)
+        monkeypatch.setattr(containment, "FIRST_WAVE", 1)
     return request.param
 
 
@@ -87,6 +88,14 @@ def test_the_index_agrees_with_testing_every_edge(spark, index_type):
     assert sorted(winners) == [(x, y, first.get((x, y))) for x, y in points.tolist()]
 
 
+def test_cells_wholly_inside_a_hole_belong_to_the_shape_below(spark, index_type):
+    circle = np.exp(2j * np.pi * np.arange(500) / 500)
+    shell, hole = ([(p.real, p.imag) for p in (circle * radius).tolist()] for radius in (1, 0.8))
+    points = spark.sql("VALUES (0D, 0D), (0.9D, 0D) AS points(lon, lat)")
+    matched = layer_of(spark, [[[shell, hole]], [[shell]]]).index("id").with_first_match(points, "hit")
+    assert sorted(matched.select("lon", "hit.id").collect()) == [(0, 1), (0.9, 0)]
+
+
 def test_the_bound_on_a_broadcast_holds(spark):
     layer = layer_of(spark, tangled_shapes(40))
     index = layer.index("id")

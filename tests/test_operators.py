@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from geoevents.analytics.sketches import frequent_points
 from geoevents.functions.geometry import POLYGONS_TYPE
+from geoevents.operators import proximity
 from geoevents.operators.components import connected_components
 from geoevents.operators.proximity import Reach, neighbours, weighted_sites
 from geoevents.operators.repair import repair_shapes
@@ -27,7 +28,9 @@ from tests.plain_tiles import decode_tile
     [Reach(50.0, days=(-2, -1), same=("kind",)), Reach(30.0, earlier_only=True)],
     ids=["same kind on earlier days", "earlier places"],
 )
-def test_crowded_neighbours_are_counted_exactly(spark, reach):
+def test_crowded_neighbours_are_counted_exactly(spark, reach, monkeypatch):
+    monkeypatch.setattr(proximity, "CROWD_SIZE", 8)
+    monkeypatch.setattr(proximity, "PAIRS_PER_SITE", 0)
     chance = np.random.default_rng(2)
     offsets = chance.normal(size=(900, 2)) * chance.choice([0, 1e-5, 3e-4, 1e-3], (900, 1))
     points = (offsets + (-73.6, 45.5)).round(6)
@@ -49,15 +52,15 @@ def test_crowded_neighbours_are_counted_exactly(spark, reach):
 
     events = spark.createDataFrame(rows, "lat double, lon double, event_date date, kind string")
     sites = weighted_sites(events, "event_date", "kind")
-    met = neighbours(sites.drop("weight"), sites, reach, find_nearest=True, crowd_size=8)
-    totals = met.groupBy(events.columns).agg(F.sum("near.weight"), F.min("near.distance_m"))
+    met = neighbours(sites.drop("weight"), sites, reach, find_nearest=True)
+    totals = met.groupBy(events.columns).agg(F.sum("near_weight"), F.min("distance_m"))
     assert_same_rows(totals.collect(), expected)
 
 
 def test_a_tight_crowd_is_not_paired_off(spark):
     crowd = spark.range(20_000).selectExpr("45.5 + id % 141 * 1e-8 lat", "-73.6 + id * 1e-10 lon")
     sites = weighted_sites(crowd)
-    groups, pairs = neighbours(sites, sites, Reach(10.0)).selectExpr("count(*)", "sum(near.weight)").first()
+    groups, pairs = neighbours(sites, sites, Reach(10.0)).selectExpr("count(*)", "sum(near_weight)").first()
     assert pairs == 20_000**2
     assert groups <= 4 * 20_000
 

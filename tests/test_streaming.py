@@ -62,7 +62,7 @@ def stop_and_resume(monkeypatch) -> Callable[[TableKeeper, DataFrame], None]:
 def test_a_single_file_is_replayed_in_several_batches(spark, tmp_path):
     spark.range(0, 90, 1, 1).write.parquet(f"{tmp_path}/table")
     sizes = []
-    stream = replay(spark, f"{tmp_path}/table", "id bigint", "id").writeStream
+    stream = replay(spark, f"{tmp_path}/table", "id bigint").writeStream
     catch_up(stream.foreachBatch(lambda batch, _: sizes.append(batch.count())))
     assert len(sizes) == 3 and sum(sizes) == 90
 

@@ -51,6 +51,13 @@ def test_replacing_leaves_nothing_of_the_earlier_table(spark, table):
     assert contents(table) == []
 
 
+def test_a_folder_of_other_data_is_never_replaced(spark, tmp_path):
+    (tmp_path / "crime.csv").write_text("pdq")
+    with pytest.raises(FileExistsError, match="crime.csv"):
+        Table(spark, str(tmp_path)).replace(spark.createDataFrame(ROWS, SCHEMA))
+    assert (tmp_path / "crime.csv").exists()
+
+
 def test_months_of_a_foreign_table_keep_two_digits(spark, tmp_path):
     path = str(tmp_path / "foreign")
     spark.createDataFrame(ROWS, SCHEMA).write.partitionBy("year", "month").parquet(path)
