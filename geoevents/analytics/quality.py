@@ -98,7 +98,7 @@ def near_duplicates(curated: DataFrame, profile: EventProfile, metres: float = 1
     events leaves no pair of twins.
     """
     sites = materialize(curated.select(*profile.key, F.lit(1).cast("bigint").alias("weight")))
-    reach = Reach(metres, same=("event_date", profile.unit, profile.kind), earlier_only=True)
+    reach = Reach(metres, same=("event_date", profile.unit, profile.kind), earlier_only=True, cell_radii=32)
     first = F.expr("min((near_lat AS twin_lat, near_lon AS twin_lon))")
     return (
         neighbours(sites.drop("weight"), sites, reach)

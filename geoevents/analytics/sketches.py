@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.calendar import period_of
-from geoevents.workspace import materialize_measured
 
 # 2^14 registers give HyperLogLog a standard error of 0.8% in at most 16 kB.
 LOCATION_SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 5_000
 DELAY_PERCENTILES = (50, 90, 99)
+SKETCH_GROUPS = 512
 
 
 def location_sketches(crimes: DataFrame) -> DataFrame:
@@ -52,34 +50,25 @@ def delay_quantiles(events: DataFrame) -> DataFrame:
 
 
 def frequent_points(points: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every location with at least `share` of the rows, and none with under three quarters of it.
+    """Every location with at least `share` of the rows, and none with under half of that.
 
-    Each task keeps one Misra-Gries summary, so only a few thousand counters per task are shuffled.
-    `estimated_rows` falls short of the truth by at most `share` / 4 of `total_rows`.
+    One pass feeds frequent-items sketches, which are merged in two steps so that no task gets all of
+    them. `estimated_rows` is off by less than a quarter of `share` times `total_rows`.
     """
-    counters = math.ceil(4 / share)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept, seen = [], 0
-        for batch in batches:
-            seen += len(batch)
-            merged = pd.concat([*kept, batch.assign(rows=1)]).groupby(["lat", "lon"]).sum()
-            if len(merged) > counters:
-                merged -= merged["rows"].nlargest(counters + 1).iloc[-1]
-            kept = [merged[merged["rows"] > 0].reset_index()]
-        for summary in kept:
-            yield summary
-            # The rows that no counter holds, so that the total stays exact.
-            yield pd.DataFrame({"lat": [None], "lon": [None], "rows": seen - summary["rows"].sum()})
-
-    summaries, measures = materialize_measured(
-        points.select("lat", "lon").mapInPandas(summarize, "lat double, lon double, rows bigint"),
-        total=F.zeroifnull(F.sum("rows")),
-    )
+    # Such a sketch errs by at most 3.5 rows in as many as it has counters.
+    counters, most_reported = math.ceil(16 / share), math.ceil(2 / share)
+    # Adding zero turns -0.0 into 0.0.
+    place = "concat(lat + 0D, ' ', lon + 0D)"
     return (
-        summaries.dropna()
-        .groupBy("lat", "lon")
-        .agg(F.sum("rows").alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= 0.75 * share * measures["total"])
-        .withColumn("total_rows", F.lit(measures["total"]).cast("bigint"))
+        points.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate({place}, {counters}) AS sketch"), F.count("*").alias("rows"))
+        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(rows) AS total_rows")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
+        .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
+        .selectExpr(
+            "double(split_part(item, ' ', 1)) AS lat",
+            "double(split_part(item, ' ', 2)) AS lon",
+            "count AS estimated_rows",
+            "total_rows",
+        )
     )

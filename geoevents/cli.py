@@ -188,6 +188,7 @@ def _reader_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--single-line", action="store_true", help="no CSV cell holds a line break, so files can split"
     )
+    command.add_argument("--infer-types", action="store_true", help="read the code 007 as 7")
 
 
 def _borough_options(command: argparse.ArgumentParser) -> None:
@@ -211,7 +212,8 @@ def _profile(options: Options) -> EventProfile:
 
 
 def _raw(spark: SparkSession, options: Options) -> DataFrame:
-    return read_raw(spark, options.raw, options.format, options.sep, not options.single_line)
+    dialect = (options.format, options.sep, not options.single_line, options.infer_types)
+    return read_raw(spark, options.raw, *dialect)
 
 
 def _boroughs(spark: SparkSession, options: Options) -> Layer:

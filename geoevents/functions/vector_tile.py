@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from geoevents.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -13,16 +16,33 @@ ship_with_tasks(__name__)
 # Positions run from 0 to this number across a tile, with y growing southwards.
 EXTENT = 4096
 
-# Geometry types and drawing commands of the format.
+# Geometry types and drawing commands of the format. A command is stored as its id plus 8 per repetition.
 POINT, POLYGON = 1, 3
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 
 
-def encode_tile(features: Iterable[Mapping[str, Any]], properties: Sequence[str]) -> bytes:
-    """Features have a `layer`, the named text or count properties, and `rings` of {x, y}.
+def point_commands(x: str, y: str) -> Column:
+    """The drawing commands for a point, given as SQL for its integer position in the tile."""
+    return F.expr(f"array({MOVE_TO} + 8, {_zigzag(x)}, {_zigzag(y)})")
+
+
+def polygon_commands(rings: str) -> Column:
+    """The drawing commands for open rings of integer positions. Each step starts where the last ended."""
+    before = f"coalesce(get(r, i - 1), try_element_at(get({rings}, n - 1), -1), (0 AS x, 0 AS y))"
+    step = f"array({_zigzag(f'p.x - {before}.x')}, {_zigzag(f'p.y - {before}.y')})"
+    command = f"""CASE i WHEN 0 THEN array({MOVE_TO} + 8)
+                         WHEN 1 THEN array({LINE_TO} + 8 * (size(r) - 1)) ELSE array() END"""
+    ring = f"array_append(flatten(transform(r, (p, i) -> concat({command}, {step}))), {CLOSE_PATH} + 8)"
+    return F.expr(f"flatten(transform({rings}, (r, n) -> {ring}))")
+
 
-    A single ring of one position is a point. Properties that are None are left out.
-    """
+def _zigzag(number: str) -> str:
+    """SQL that maps 0, -1, 1, -2, ... to 0, 1, 2, 3, ..."""
+    return f"int(abs(4 * int({number}) + 1) div 2)"
+
+
+def encode_tile(features: Iterable[Mapping[str, Any]], properties: Sequence[str]) -> bytes:
+    """Features have a `layer`, drawing `commands` and the named text or integer properties, or None."""
     layers = defaultdict(list)
     for feature in features:
         layers[feature["layer"]].append(feature)
@@ -33,32 +53,18 @@ def _layer(name: str, features: Iterable[Mapping[str, Any]], properties: Sequenc
     values: dict[str | int, int] = {}
     fields = [_field(15, 2), _field(1, name.encode()), _field(5, EXTENT)]
     for feature in features:
-        tags = []
+        tags, commands = [], feature["commands"]
         for key_no, key in enumerate(properties):
             if feature[key] is not None:
                 tags += key_no, values.setdefault(feature[key], len(values))
-        kind = POINT if len(feature["rings"][0]) == 1 else POLYGON
-        geometry = _varints(_commands(feature["rings"]))
-        fields.append(_field(2, _field(2, _varints(tags)) + _field(3, kind) + _field(4, geometry)))
+        kind = POINT if len(commands) == 3 else POLYGON
+        fields.append(_field(2, _field(2, _varints(tags)) + _field(3, kind) + _field(4, _varints(commands))))
     fields += [_field(3, key.encode()) for key in properties]
     for value in values:
         fields.append(_field(4, _field(1, value.encode()) if isinstance(value, str) else _field(4, value)))
     return b"".join(fields)
 
 
-def _commands(rings: Sequence[Sequence[Mapping[str, int]]]) -> Iterator[int]:
-    x = y = 0
-    for ring in rings:
-        for place, position in enumerate(ring):
-            if place < 2:
-                yield LINE_TO | (len(ring) - 1) << 3 if place else MOVE_TO | 1 << 3
-            for step in (position["x"] - x, position["y"] - y):
-                yield step << 1 ^ step >> 63
-            x, y = position["x"], position["y"]
-        if len(ring) > 1:
-            yield CLOSE_PATH | 1 << 3
-
-
 def _field(number: int, value: int | bytes) -> bytes:
     """A Protocol Buffers field that holds a 64-bit integer or a string of bytes."""
     if isinstance(value, int):

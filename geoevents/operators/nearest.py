@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.geometry import METRES_PER_LAT, METRES_PER_LON, explode_rings, ring_edges
 from geoevents.workspace import materialize_measured
 
-EDGES_PER_STRETCH = 16
+EDGES_PER_STRETCH = 12
 SPLITS_PER_SIDE = 6
 FINEST_CELL_M = 1_000.0
 TIE_M = 0.001
@@ -41,14 +41,16 @@ def nearest_shapes(places: DataFrame, shapes: DataFrame) -> DataFrame:
         {"cell_x": F.floor(F.col("_x") / finest), "cell_y": F.floor(F.col("_y") / finest)}
     )
 
-    candidates = _stretches(shapes, origin).withColumns({"cell_x": F.lit(0), "cell_y": F.lit(0)})
+    candidates = _stretches(shapes, origin).selectExpr("*", "0 AS cell_x", "0 AS cell_y", "start AS landmark")
     for levels_below in reversed(range(depth)):
         scale = SPLITS_PER_SIDE**levels_below
         occupied = located.selectExpr(f"cell_x div {scale} AS sub_x", f"cell_y div {scale} AS sub_y")
         candidates = _narrow(candidates, occupied.distinct(), finest * scale)
 
-    measured = located.join(candidates, ["cell_x", "cell_y"], "left").select(
-        *places.columns, "shape", _distance_to_stretch().alias("_gap")
+    measured = (
+        located.join(candidates, ["cell_x", "cell_y"], "left")
+        .where(f"shape IS NULL OR {_may_be_nearest('_x', '_y', 0.0)}")
+        .select(*places.columns, "shape", _distance_to_stretch().alias("_gap"))
     )
     least_gap = F.min("_gap").over(Window.partitionBy(*places.columns))
     return (
@@ -72,6 +74,7 @@ def _stretches(shapes: DataFrame, origin: tuple[float, float]) -> DataFrame:
         )
         .selectExpr(
             "*",
+            "(edges[0].x1 AS x, edges[0].y1 AS y) AS start",
             "least(edges[0].x1, array_min(edges.x2)) AS west",
             "least(edges[0].y1, array_min(edges.y2)) AS south",
             "greatest(edges[0].x1, array_max(edges.x2)) AS east",
@@ -81,30 +84,39 @@ def _stretches(shapes: DataFrame, origin: tuple[float, float]) -> DataFrame:
 
 
 def _narrow(candidates: DataFrame, sub_cells: DataFrame, size: float) -> DataFrame:
-    """Hand each cell's stretches down to its sub-cells, dropping those that cannot be nearest."""
+    """Hand each cell's stretches down to its sub-cells, dropping those that cannot be nearest.
+
+    A sub-cell's `landmark` is the start of a stretch that is closest to its centre.
+    """
     with_parent = sub_cells.selectExpr(
         "*", f"sub_x div {SPLITS_PER_SIDE} AS cell_x", f"sub_y div {SPLITS_PER_SIDE} AS cell_y"
     )
     x, y = f"(cell_x + 0.5D) * {size!r}D", f"(cell_y + 0.5D) * {size!r}D"
-    at_least = F.expr(
-        f"hypot(greatest(west - {x}, {x} - east, 0D), greatest(south - {y}, {y} - north, 0D))"
-    )
-    at_most = F.expr(f"hypot(edges[0].x1 - {x}, edges[0].y1 - {y})")
-    # Moving from the centre to a corner changes either distance by half a diagonal at most.
-    limit = F.min(at_most).over(Window.partitionBy("cell_x", "cell_y")) + size * math.sqrt(2)
+    closest_start = F.min_by("start", F.expr(_length(f"start.x - {x}", f"start.y - {y}")))
     return (
         candidates.join(with_parent, ["cell_x", "cell_y"])
         .withColumns({"cell_x": F.col("sub_x"), "cell_y": F.col("sub_y")})
-        .withColumn("_possible", at_least <= limit + 2 * TIE_M)
-        .where("_possible")
+        .withColumn("landmark", closest_start.over(Window.partitionBy("cell_x", "cell_y")))
+        # Moving from the centre to a corner changes either distance by half a diagonal at most.
+        .where(_may_be_nearest(x, y, size * math.sqrt(2)))
         .select(*candidates.columns)
     )
 
 
+def _may_be_nearest(x: str, y: str, slack: float) -> str:
+    """SQL for whether a stretch's box is no farther from (x, y) than the landmark, give or take."""
+    to_box = _length(f"greatest(west - {x}, {x} - east, 0D)", f"greatest(south - {y}, {y} - north, 0D)")
+    to_landmark = _length(f"landmark.x - {x}", f"landmark.y - {y}")
+    return f"{to_box} <= {to_landmark} + {slack + 2 * TIE_M!r}D"
+
+
 def _distance_to_stretch() -> Column:
     dx, dy, px, py = "(e.x2 - e.x1)", "(e.y2 - e.y1)", "(_x - e.x1)", "(_y - e.y1)"
     projection = f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})"
-    along = f"least(greatest({projection}, 0D), 1D)"
-    return F.expr(
-        f"array_min(transform(edges, e -> hypot({px} - {along} * {dx}, {py} - {along} * {dy})))"
-    )
+    shares = f"transform(edges, e -> least(greatest({projection}, 0D), 1D))"
+    gap = _length(f"{px} - along * {dx}", f"{py} - along * {dy}")
+    return F.expr(f"array_min(zip_with(edges, {shares}, (e, along) -> {gap}))")
+
+
+def _length(east: str, north: str) -> str:
+    return f"sqrt(({east}) * ({east}) + ({north}) * ({north}))"

@@ -38,12 +38,15 @@ class Reach:
         days: The least and greatest value of the site's `event_date` minus the probe's.
         same: Columns that must be equal, with null equal to null.
         earlier_only: Whether a site must come before the probe in (lat, lon) order.
+        cell_radii: The side of a join cell in radii. It only affects speed: wider cells suit sparse sites,
+            since a probe is sent to fewer of them.
     """
 
     metres: float
     days: tuple[int, int] | None = None
     same: tuple[str, ...] = ()
     earlier_only: bool = False
+    cell_radii: float = 2.0
 
 
 @dataclass(frozen=True)
@@ -129,8 +132,8 @@ def _judge(met: DataFrame, reach: Reach, probe: Sequence[str], find_nearest: boo
 
 
 def _cell_position(reach: Reach, prefix: str) -> list[Column]:
-    """A position in units of cells as wide as the circle, which thus touches four of them."""
-    side = 2 * reach.metres * _SLACK
+    """A position in units of join cells."""
+    side = reach.cell_radii * reach.metres
     return [
         F.col(f"{prefix}lon") * (METRES_PER_LON / side),
         F.col(f"{prefix}lat") * (METRES_PER_LAT / side),
@@ -139,8 +142,8 @@ def _cell_position(reach: Reach, prefix: str) -> list[Column]:
 
 def _meet_in_cells(probes: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
     """Join on one number that is hashed from the cell, the span of days and the equal columns."""
-    lowest = [F.floor(position - 0.5) for position in _cell_position(reach, "")]
-    wanted = [F.array(cell, cell + 1) for cell in lowest]
+    radius = _SLACK / reach.cell_radii
+    wanted = [F.sequence(F.floor(at - radius), F.floor(at + radius)) for at in _cell_position(reach, "")]
     actual = [F.floor(position) for position in _cell_position(reach, "near_")]
     conditions = [F.expr(f"{name} <=> near_{name}") for name in reach.same]
     if reach.days is not None:

@@ -1,7 +1,7 @@
 """Cutting shapes and points into Web Mercator vector tiles.
 
-A *tile feature* is a row of `zoom`, `tile_x`, `tile_y`, `layer`, `rings` in the tile's own integer
-coordinates, and any further columns, which become its properties.
+A *tile feature* is a row of `zoom`, `tile_x`, `tile_y`, `layer`, the `commands` that draw it,
+and any further columns, which become its properties.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoevents.functions.binding import with_columns_once
-from geoevents.functions.vector_tile import EXTENT, encode_tile
+from geoevents.functions.binding import bind, with_columns_once
+from geoevents.functions.vector_tile import EXTENT, encode_tile, point_commands, polygon_commands
 from geoevents.operators.scoring import event_counts, summed_counts
 from geoevents.workspace import materialize
 
@@ -23,7 +23,7 @@ TILE = ("zoom", "tile_x", "tile_y")
 BUFFER = 64
 # Events are merged into one marker per square of this many units, two pixels on a usual screen.
 MARKER_SPACING = 32
-FEATURES_PER_PART = 50_000
+FEATURES_PER_PART = 10_000
 
 MAX_MERCATOR_LAT = 85.0511
 
@@ -36,8 +36,11 @@ def shape_features(shapes: DataFrame, layer: str, zooms: Sequence[int]) -> DataF
     properties = shapes.drop("polygons").columns
     x, y = _projected("p.x", "p.y")
     polygons = shapes.withColumn("polygon", F.explode("polygons")).where("size(get(polygon, 0)) > 0")
+    zoomed = polygons.select(*properties, "polygon", F.explode(F.lit(list(zooms))).alias("zoom"))
+    # A few large polygons are much work, so they are dealt out whatever their size in bytes.
+    tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scaled = with_columns_once(
-        polygons.select(*properties, "polygon", F.explode(F.lit(list(zooms))).alias("zoom")),
+        zoomed.repartition(tasks, "zoom", "polygon"),
         polygon=F.expr(f"transform(polygon, r -> transform(r, p -> (rint({x}) AS x, rint({y}) AS y)))"),
     )
     scaled = with_columns_once(scaled, is_speck=F.expr(f"{_twice_area('polygon[0]')} = 0"))
@@ -45,16 +48,12 @@ def shape_features(shapes: DataFrame, layer: str, zooms: Sequence[int]) -> DataF
     for axis in "xy":
         clipped = _cut_into_strips(clipped, axis)
 
-    local = f"""transform(polygon, r -> transform(r, p -> (
-        int(rint(p.x) - tile_x * {EXTENT}) AS x, int(rint(p.y) - tile_y * {EXTENT}) AS y)))"""
-    thinned = f"transform({local}, r -> filter(r, (p, i) -> p != r[(i + 1) % size(r)]))"
-    # The format tells shells from holes by the sign of their area.
-    wound = f"""transform({thinned}, (r, ring_no) ->
-        CASE sign({_twice_area("r")}) * if(ring_no = 0, 1, -1) WHEN 1 THEN r WHEN -1 THEN reverse(r) END)"""
+    speck = point_commands(f"polygon[0][0].x % {EXTENT}", f"polygon[0][0].y % {EXTENT}")
+    commands = F.when(F.col("is_speck"), speck).otherwise(polygon_commands("rings"))
     return (
-        with_columns_once(clipped, rings=F.expr(f"if(is_speck, {local}, {wound})"))
-        .where("rings[0] IS NOT NULL")
-        .select(*TILE, F.lit(layer).alias("layer"), F.array_compact("rings").alias("rings"), *properties)
+        with_columns_once(clipped, rings=_tile_rings())
+        .where("is_speck OR rings IS NOT NULL")
+        .select(*TILE, F.lit(layer).alias("layer"), commands.alias("commands"), *properties)
     )
 
 
@@ -75,8 +74,8 @@ def event_features(events: DataFrame, layer: str, zooms: Sequence[int]) -> DataF
         .groupBy("zoom", *middles)
         .agg(*summed_counts())
         .withColumns({f"tile_{axis}": F.expr(f"{axis} div {EXTENT}") for axis in "xy"})
-        .withColumn("rings", F.expr(f"array(array((int(x % {EXTENT}) x, int(y % {EXTENT}) y)))"))
-        .select(*TILE, F.lit(layer).alias("layer"), "rings", "crimes", "accidents")
+        .withColumn("commands", point_commands(f"x % {EXTENT}", f"y % {EXTENT}"))
+        .select(*TILE, F.lit(layer).alias("layer"), "commands", "crimes", "accidents")
     )
 
 
@@ -87,23 +86,19 @@ def assemble_tiles(features: DataFrame, features_per_part: int = FEATURES_PER_PA
     on top of each other. No feature is left out.
     """
     stored = materialize(features)
-    properties = stored.drop(*TILE, "layer", "rings").columns
-    key = [*TILE, "part"]
+    properties = stored.drop(*TILE, "layer", "commands").columns
 
-    def encode(part: pa.Table) -> pa.Table:
-        ordered = part.sort_by([(name, "ascending") for name in properties]).drop_columns(key)
-        tile = encode_tile(ordered.to_pylist(), properties)
-        return pa.table({**{name: part[name][:1] for name in key}, "features": [len(part)], "tile": [tile]})
+    @F.arrow_udf("binary")
+    def encode(tiles: pa.Array) -> pa.Array:
+        return pa.array([encode_tile(tile.as_py(), properties) for tile in tiles], pa.binary())
 
     parts = stored.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_part).alias("parts"))
+    part = F.pmod(F.xxhash64("commands", *properties), "parts").cast("int").alias("part")
+    listed = F.sort_array(F.collect_list(F.struct("layer", *properties, "commands")))
     return (
         stored.join(parts, list(TILE))
-        .withColumn("part", F.pmod(F.xxhash64("rings", *properties), "parts").cast("int"))
-        .drop("parts")
-        .groupBy(key)
-        .applyInArrow(
-            encode, "zoom int, tile_x bigint, tile_y bigint, part int, features bigint, tile binary"
-        )
+        .groupBy(*TILE, part)
+        .agg(F.count("*").alias("features"), encode(listed).alias("tile"))
     )
 
 
@@ -117,6 +112,17 @@ def _projected(lon: str, lat: str) -> tuple[str, str]:
     )
 
 
+def _tile_rings() -> Column:
+    """The rings of a clipped `polygon` that have a surface, in tile units; null if its shell has none."""
+    local = f"""transform(polygon, r -> transform(r, p -> (
+        int(rint(p.x) - tile_x * {EXTENT}) AS x, int(rint(p.y) - tile_y * {EXTENT}) AS y)))"""
+    thinned = f"transform({local}, r -> filter(r, (p, i) -> p != r[(i + 1) % size(r)]))"
+    # The format tells shells from holes by the sign of their area.
+    wound = F.expr(f"""transform({thinned}, (r, ring_no) ->
+        CASE sign({_twice_area("r")}) * if(ring_no = 0, 1, -1) WHEN 1 THEN r WHEN -1 THEN reverse(r) END)""")
+    return bind(wound, lambda rings: F.when(rings[0].isNotNull(), F.array_compact(rings)))
+
+
 def _twice_area(ring: str) -> str:
     following = f"{ring}[(n + 1) % size({ring})]"
     terms = f"transform({ring}, (v, n) -> (v.x + {following}.x - 2 * {ring}[0].x) * ({following}.y - v.y))"
@@ -139,4 +145,4 @@ def _cut_into_strips(polygons: DataFrame, axis: str) -> DataFrame:
                        side -> ({here} - side) * ({there} - side) < 0),
                 side -> (p.x + (q.x - p.x) * {share} AS x, p.y + (q.y - p.y) * {share} AS y))))))"""
     strips = polygons.withColumn(tile, F.expr(f"explode(sequence({reached[0]}, {reached[1]}))"))
-    return with_columns_once(strips, polygon=F.expr(clipped))
+    return with_columns_once(strips, polygon=F.expr(f"if({' = '.join(reached)}, polygon, {clipped})"))

@@ -24,32 +24,33 @@ def read_raw(
     file_format: str | None = None,
     separator: str = ",",
     quoted_line_breaks: bool = True,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """All snapshots of one dataset as one table, read by Spark's own readers with values as text.
+    """All snapshots of one dataset as one table, read by Spark's own readers.
 
-    The format is 'parquet', 'csv', 'ndjson' or 'json' (which covers GeoJSON). Unless it is given,
-    it follows from each file's path. CSV files must agree in their header; use `read_zone` where
-    they do not. Switching off `quoted_line_breaks` lets Spark split large CSV files.
+    The format is 'parquet', 'csv', 'ndjson' or 'json' (which covers GeoJSON). Unless it is given, it
+    follows from each file's path. CSV files must agree in their header, and malformed JSON is skipped;
+    `read_zone` takes any mix and reports what it skips. Switching off `quoted_line_breaks` lets Spark
+    split large CSV files. Values are text unless `infer_types` is on, which turns the code 007 into 7.
     """
-    if file_format is None:
-        paths_by_format = defaultdict(list)
-        for uri in _recursive(spark.read).text(path).inputFiles():
-            found = "parquet" if uri.endswith(".parquet") else format_of_path(uri)
-            paths_by_format[found].append(_escape_glob(unquote(uri)))
-        if not paths_by_format:
-            raise ValueError(f"there are no files at {path}")
-        if len(paths_by_format) == 1:
-            paths_by_format = dict.fromkeys(paths_by_format, [path])
-    else:
-        paths_by_format = {file_format: [path]}
-
-    json = {"primitivesAsString": True, "allowSingleQuotes": False, "mode": "DROPMALFORMED"}
+
+    def read_csv(paths: list[str]) -> DataFrame:
+        dialect = {**_csv_dialect(separator), "enforceSchema": False, "inferSchema": infer_types}
+        # In multi-line mode, Spark's search for the header takes file names for glob patterns.
+        header = None if infer_types else _recursive(spark.read).csv(paths, **dialect).schema
+        return _recursive(spark.read).csv(paths, header, multiLine=quoted_line_breaks, **dialect)
+
+    def read_json(paths: list[str], whole_files: bool = False) -> DataFrame:
+        reader = _recursive(spark.read).options(allowSingleQuotes=False, mode="DROPMALFORMED")
+        return reader.json(paths, multiLine=whole_files, primitivesAsString=not infer_types)
+
     readers = {
         "parquet": lambda paths: spark.read.parquet(*paths),
-        "csv": lambda paths: _read_csv(spark, paths, separator, quoted_line_breaks),
-        "ndjson": lambda paths: _recursive(spark.read).json(paths, **json),
-        "json": lambda paths: _flatten(_recursive(spark.read).json(paths, multiLine=True, **json)),
+        "csv": read_csv,
+        "ndjson": read_json,
+        "json": lambda paths: _flatten(read_json(paths, whole_files=True)),
     }
+    paths_by_format = {file_format: [path]} if file_format else _paths_by_format(spark, path)
     return _union([readers[name](paths) for name, paths in paths_by_format.items()])
 
 
@@ -112,11 +113,14 @@ def _recursive(reader: DataFrameReader | DataStreamReader) -> DataFrameReader |
     return reader.option("recursiveFileLookup", "true")
 
 
-def _read_csv(spark: SparkSession, paths: list[str], separator: str, multiline: bool) -> DataFrame:
-    dialect = {**_csv_dialect(separator), "enforceSchema": False}
-    # In multi-line mode, Spark's search for the header takes file names for glob patterns.
-    header = _recursive(spark.read).csv(paths, **dialect).schema
-    return _recursive(spark.read).csv(paths, header, multiLine=multiline, **dialect)
+def _paths_by_format(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    found = defaultdict(list)
+    for uri in _recursive(spark.read).text(path).inputFiles():
+        file_format = "parquet" if uri.endswith(".parquet") else format_of_path(uri)
+        found[file_format].append(_escape_glob(unquote(uri)))
+    if not found:
+        raise ValueError(f"there are no files at {path}")
+    return found if len(found) > 1 else dict.fromkeys(found, [path])
 
 
 def _with_path(texts: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from geoevents.filesystem import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -25,13 +27,14 @@ MAX_BROADCAST_ROWS = 1_000_000
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may leave the setting out."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.split("[")[0] != "local":
-                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="geoevents-")
-        context.setCheckpointDir(folder)
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (in_use or "").startswith(FileSystem(spark, configured).qualified(configured)):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.split("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="geoevents-"))
     return context.getCheckpointDir()
 
 

@@ -217,6 +217,7 @@ def served_grid_layer(result: pa.Table, folder: str) -> None:
 def served_map_tiles(result: pa.Table, folder: str) -> None:
     events = Counter(event["dataset"] for event in _rows("curated_events", folder))
     zones, boroughs = _sound_zones(folder), _shapes(folder, "current")
+    projected = [list(map(plain_geometry.mercator, part)) for shape in boroughs for part in shape["polygons"]]
     zooms = _grouped(result.to_pylist(), "zoom")
     assert sorted(zooms) == [10, 12, 14]
     for zoom, tiles in zooms.items():
@@ -227,14 +228,9 @@ def served_map_tiles(result: pa.Table, folder: str) -> None:
         assert {feature["id"] for feature in layers["zones"]} >= set(zones)
 
         scale = 4096 * 2**zoom / 360
-        projected = [
-            [[(x * scale, math.degrees(math.asinh(math.tan(math.radians(y)))) * scale) for x, y in ring] for ring in polygon]
-            for shape in boroughs
-            for polygon in shape["polygons"]
-        ]
         rings = [ring for feature in layers["boroughs"] for ring in feature["rings"]]
         drawn = sum(plain_geometry.signed_area(plain_geometry.clip(r, 0, 0, 4096, 4096)) for r in rings)
-        assert drawn == approx(plain_geometry.surface(projected), rel=1e-3)
+        assert drawn == approx(plain_geometry.surface(projected) * scale**2, rel=1e-3)
 
 
 def repair_zones(result: pa.Table, folder: str) -> None:

@@ -143,7 +143,7 @@ def _pulls() -> list[dict]:
         pull(6, dataset_name="set1", show_status=403),
         pull(7, dataset_name="set 2+é%41=[x]", show_body=shown("http://h/a+b%20%C3%A9%.csv?x=/y.json#z")),
         pull(8, show_body=shown("http://h.json/"), filters=["PDQ=2"]),
-        pull(9, show_body=shown("http://h/a.json"), file_content='{"features":[{"properties":{"PDQ":1.0}},{}]}'),
+        pull(9, show_body=shown("http://h/a.json"), file_content=collection([feature(None, PDQ=1.0), {}])),
         pull(10, show_body=shown("http://h/a.json")),
         pull(11, show_body=shown("")),
         pull(12, show_body=shown("http://h/a.csv", success="true")),
@@ -218,6 +218,8 @@ def _zones() -> list[dict]:
         feature(None),
         feature(block, code="too shallow"),
         feature([block], "polygon"),
+        {**feature([square(-73.7, 45.4, -73.69, 45.41)]), "properties": ["code"]},
+        {**feature(None, code="no geometry"), "geometry": "Polygon"},
     ]
     texts = [*map(json.dumps, features), None, "", "[]", json.dumps(features[1])[:-1]]
     return [{"zone_id": 3 * number, "feature": text} for number, text in enumerate(texts)]

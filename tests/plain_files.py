@@ -7,6 +7,8 @@ import io
 import json
 import re
 from dataclasses import dataclass
+from itertools import groupby
+from string import ascii_lowercase, digits
 from urllib.parse import unquote, urlsplit
 
 REQUIRED = {
@@ -67,8 +69,8 @@ def read_document(path: str, content: str | None, separator: str | None = None)
 
 
 def normalize(name: str) -> str:
-    kept = "".join(char if char in "abcdefghijklmnopqrstuvwxyz0123456789_" else " " for char in name.strip().lower())
-    return re.sub(" +", "_", kept)
+    runs = groupby(name.strip().lower(), lambda char: char in f"{ascii_lowercase}{digits}_")
+    return "".join("".join(run) if is_kept else "_" for is_kept, run in runs)
 
 
 def check_file(file: dict) -> tuple[tuple, str | None, list[tuple]]:

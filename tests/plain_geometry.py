@@ -48,6 +48,10 @@ def surface(polygons: Sequence[Sequence[Ring]]) -> float:
     )
 
 
+def mercator(ring: Ring) -> Ring:
+    return [(lon, math.degrees(math.log(math.tan(math.radians(45 + lat / 2))))) for lon, lat in ring]
+
+
 def clip(ring: Ring, west: float, south: float, east: float, north: float) -> Ring:
     for axis, limit, sign in ((0, west, 1), (0, east, -1), (1, south, 1), (1, north, -1)):
         kept = []

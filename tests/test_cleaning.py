@@ -86,6 +86,7 @@ def test_each_file_is_read_in_its_own_format(spark, mixed_zone):
 def test_a_given_format_and_separator_win_over_the_path(spark, tmp_path):
     (tmp_path / "a.json").write_text("pdq;quart\n07;jour\n")
     assert read_raw(spark, str(tmp_path), "csv", ";").collect() == [("07", "jour")]
+    assert read_raw(spark, str(tmp_path), "csv", ";", infer_types=True).collect() == [(7, "jour")]
 
 
 def test_csv_files_with_different_headers_are_not_silently_mixed(spark, tmp_path):
@@ -101,7 +102,8 @@ def test_a_zone_on_disk_sets_bad_files_and_lines_aside(
 ):
     monkeypatch.setattr(folders, "WHOLE_CSV_BYTES", whole_csv_bytes)
     (mixed_zone / "2024-04/twice.csv").write_bytes(f"\r\n{HEADER},PDQ\r\n1,2".encode())
-    (mixed_zone / "2024-04/other_order.csv").write_text("pdq,quart,date,categorie,longitude,latitude\n8,,2024,,-74,46")
+    reordered = "pdq,quart,date,categorie,longitude,latitude\n8,,2024,,-74,46"
+    (mixed_zone / "2024-04/reordered.csv").write_text(reordered)
     (mixed_zone / "2024-04/cut.json").write_text("[{")
     (mixed_zone / "2024-04/clash.ndjson").write_text(json.dumps(record(9)) + '\n{"pdq": 9}')
 

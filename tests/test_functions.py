@@ -32,6 +32,17 @@ def assert_maps(spark, function: Callable[[Column], Column], expected: dict) ->
     assert dict(zip(expected, evaluate(spark, function, expected))) == expected
 
 
+def member_v(document: Column) -> Column:
+    return json_text.plain_text(json_text.members(json_text.parse_json(document))["v"])
+
+
+def split_csv(spark, content: str, separator: str) -> list[list[str]]:
+    def cells(whole: Column) -> Column:
+        return F.transform(csv_lines(whole, F.lit(separator)), lambda line: csv_cells(line, F.lit(separator)))
+
+    return evaluate(spark, cells, [content])[0]
+
+
 def test_names_are_normalized_alike_in_python_and_in_spark(spark):
     expected = {
         " LOC_LAT ": "loc_lat",
@@ -91,11 +102,7 @@ def test_json_values_are_kept_as_written(spark):
     written = ["45.50", "1E3", "-0", "12345678901234567890.10", "true", '{"a":1.0,"b":"1.0"}']
     expected = {f'{{"x:1": ":2", "v" : {value}}}': value for value in written}
     expected |= {'{"v": "\\"a\\": 1.0"}': '"a": 1.0', '{"v": ""}': "", '{"v": null}': None}
-
-    def value_of(document: Column) -> Column:
-        return json_text.plain_text(json_text.members(json_text.parse_json(document))["v"])
-
-    assert_maps(spark, value_of, expected)
+    assert_maps(spark, member_v, expected)
 
 
 def test_json_must_be_valid_as_a_whole(spark):
@@ -119,19 +126,15 @@ def test_json_survives_marking_and_unmarking(spark, objects):
 def test_csv_splits_into_the_cells_that_were_written(spark, separator, rows):
     written = io.StringIO(newline="")
     csv.writer(written, delimiter=separator).writerows(rows)
-
-    def cells(content: Column) -> Column:
-        return F.transform(csv_lines(content, F.lit(separator)), lambda line: csv_cells(line, F.lit(separator)))
-
-    assert evaluate(spark, cells, [written.getvalue()]) == [rows]
+    assert split_csv(spark, written.getvalue(), separator) == rows
 
 
 def test_very_long_texts_are_parsed_whole(spark):
     remark = 'say "a, b"\n' * 100_000
-    document = json.dumps({"remark": remark, "numbers": list(range(100_000)), "last": 1.5})
-    assert evaluate(spark, lambda v: json_text.members(json_text.parse_json(v))["remark"], [document]) == [remark]
+    document = json.dumps({"numbers": list(range(100_000)), "v": remark, "last": 1.5})
+    assert evaluate(spark, member_v, [document]) == [remark]
     line = '"' + remark.replace('"', '""') + '",last'
-    assert evaluate(spark, lambda v: csv_cells(csv_lines(v, F.lit(","))[0], F.lit(",")), [line]) == [[remark, "last"]]
+    assert split_csv(spark, line, ",") == [[remark, "last"]]
 
 
 def test_labels_fall_through_falsy_properties(spark):

@@ -77,8 +77,9 @@ def test_the_stages_run_one_by_one(spark, run, tmp_path):
         run(f"ingest --recorded @ --resource-id {resource} --raw-root @ --prefix raw/{dataset}")
         run(f"clean --raw @/raw/{dataset}/* --out @/{dataset} --dataset {dataset}")
         run(f"enrich --in @/{dataset} --boroughs @/*.geojson --out @/{dataset}_areas --with-grid")
+    tables = "--crime @/crime_areas --accidents @/accidents_areas"
     for _ in range(2):
-        run("score --crime @/crime_areas --accidents @/accidents_areas --boroughs @/*.geojson --out @ --run-id a/1")
+        run(f"score {tables} --boroughs @/*.geojson --out @ --run-id a/1")
 
     assert json_lines(tmp_path, "crime/_metrics/*.json") == [{"dataset": "crime", "row_count": 4}]
     assert json_lines(tmp_path, "crime_areas/_metrics/*.json") == [
@@ -94,11 +95,14 @@ def test_the_stages_run_one_by_one(spark, run, tmp_path):
 
 
 def test_the_stages_run_as_one_command(spark, run, tmp_path):
-    run("run --recorded @ --crime resource-1 --accidents resource-2 --boroughs @/*.geojson --lake @/lake --run-id 1")
+    resources = "--crime resource-1 --accidents resource-2"
+    run(f"run --recorded @ {resources} --boroughs @/*.geojson --lake @/lake --run-id 1")
     assert served(Lake(spark, f"{tmp_path}/lake").scores) == SCORES
 
 
-def test_a_stopped_run_resumes_and_a_failed_one_serves_nothing_new(spark, portal, boroughs, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_a_failed_one_serves_nothing_new(
+    spark, portal, boroughs, tmp_path, monkeypatch
+):
     lake = Lake(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(end_to_end, "enrich_points", fail)
@@ -108,19 +112,22 @@ def test_a_stopped_run_resumes_and_a_failed_one_serves_nothing_new(spark, portal
     monkeypatch.setattr(end_to_end, "clean_dataset", fail)
     run_all_stages(lake, fail, boroughs, "first")
     assert served(lake.scores) == SCORES
-    assert json_lines(tmp_path, "stages/run-first/clean.json") == [{"curated_crime": 4, "curated_accidents": 1}]
+    [row_counts] = json_lines(tmp_path, "stages/run-first/clean.json")
+    assert row_counts == {"curated_crime": 4, "curated_accidents": 1}
 
     monkeypatch.undo()
     monkeypatch.setattr(score, "write_json", lambda rows, folder: fail(rows.limit(1).write.json(folder)))
     with pytest.raises(OSError, match="stopped"):
         run_all_stages(lake, partial(ingest, *portal), boroughs, "second")
     assert [row.run_id for row in lake.scores.read_served().collect()] == ["first", "first"]
-    assert dict(lake.scores.ledger.read().select("run_id", "status").collect()) == {"first": "SUCCESS", "second": "FAILED"}
+    statuses = {entry.run_id: entry.status for entry in lake.scores.ledger.read().collect()}
+    assert statuses == {"first": "SUCCESS", "second": "FAILED"}
 
 
 def test_any_table_of_points_can_be_enriched(spark, boroughs, tmp_path):
     rows = [(lat, "-73.7", "stale", "kept", None, None) for lat in ("45.5", "NaN", "north", "91", None)]
-    points = spark.createDataFrame(rows, "lat string, lon string, borough_code string, `a.b` string, year string, month string")
+    schema = "lat string, lon string, borough_code string, `a.b` string, year string, month string"
+    points = spark.createDataFrame(rows, schema)
     table = enrich_points(points, "points", borough_index(boroughs), str(tmp_path), grid=None)
     assert table.read().collect() == [(45.5, -73.7, "W", "kept", None, None, "West")]
 
@@ -153,5 +160,6 @@ def test_exports_are_whole_json_documents(spark, boroughs, tmp_path):
     assert layer["type"] == "FeatureCollection"
     assert [feature["properties"]["color"] for feature in layer["features"]] == ["green", "red"]
     assert [cell["properties"]["crimes"] for cell in json_lines(tmp_path / "grid/year=2023")] == [1]
-    series = {area["areaId"]: [week["crimes"] for week in area["weeks"]] for area in json_lines(tmp_path / "weeks")}
+    documents = json_lines(tmp_path / "weeks")
+    series = {area["areaId"]: [week["crimes"] for week in area["weeks"]] for area in documents}
     assert series == {"W": [1, 0, 1], "E": [0, 0, 0]}

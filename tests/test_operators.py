@@ -91,7 +91,7 @@ def test_frequent_points_survive_a_flood_of_rare_ones(spark):
 
 def test_repair_keeps_the_ground_and_makes_shapes_valid(spark):
     chance = np.random.default_rng(4)
-    block = square(0, 0, 4, 4)
+    block, lakeside = square(0, 0, 4, 4), [square(-2, -2, 6, 6), square(-1, -1, 5, 5)]
     named = {
         "open and clockwise": ([[block[:0:-1]]], [1]),
         "bow tie": ([[[(0, 0), (4, 4), (4, 0), (0, 4)]]], [1, 1]),
@@ -100,7 +100,7 @@ def test_repair_keeps_the_ground_and_makes_shapes_valid(spark):
         "ring that touches itself": ([[[(0, 0), (2, 0), (1, 2), (3, 2), (2, 0), *block[1:]]]], [2]),
         "hole across the shell": ([[block, square(3, 1, 6, 2)]], [1]),
         "overlapping parts": ([[block], [square(2, 2, 6, 6)], [square(-4, 0, 0, 4)]], [1]),
-        "island in a lake": ([[square(-2, -2, 6, 6), square(-1, -1, 5, 5)], [block, square(1, 1, 2, 2)]], [2, 2]),
+        "island in a lake": ([lakeside, [block, square(1, 1, 2, 2)]], [2, 2]),
         "line": ([[[(0, 0), (1, 1), (2, 2)]]], []),
     }
     shapes = {name: polygons for name, (polygons, _) in named.items()}

@@ -127,7 +127,8 @@ def test_a_late_crime_joins_two_bursts(spark, crimes, tmp_path, stop_and_resume)
 
 def test_an_older_score_never_replaces_a_newer_one(spark, tmp_path, stop_and_resume):
     def write(area_id: str, period: str, day: int) -> dict:
-        return {"area_id": area_id, "period": period, "updated_at": datetime(2025, 1, day), "run_id": f"r{day}"}
+        stamp = {"updated_at": datetime(2025, 1, day), "run_id": f"r{day}"}
+        return {"area_id": area_id, "period": period, **stamp}
 
     writes = Inbox(spark, tmp_path / "writes", STORED_SCORES)
     job = LatestScores(spark, f"{tmp_path}/job", buckets=1)
