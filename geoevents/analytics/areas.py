@@ -26,7 +26,7 @@ def area_summary(boroughs: Layer) -> DataFrame:
         "borough_name",
         "bigint(size(polygons)) AS polygons",
         "bigint(size(flatten(polygons))) AS rings",
-        "bigint(size(flatten(flatten(polygons)))) AS vertices",
+        "bigint(vertices) AS vertices",
         "min_lon",
         "min_lat",
         "max_lon",

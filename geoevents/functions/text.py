@@ -50,9 +50,15 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def percent_decoded(text: Column) -> Column:
+    """Decode %-escapes as UTF-8. A '+' or a stray '%' stays as it is."""
+    strict = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
+    decoded = F.url_decode(F.replace(strict, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
+
+
 def url_file_name(url: Column) -> Column:
-    """The percent-decoded last piece of a URL's path. A '+' or a stray '%' stays as it is."""
+    """The decoded last piece of a URL's path."""
     path = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
-    piece = F.regexp_replace(F.substring_index(path, "/", -1), r"%(?!\p{XDigit}{2})", "%25")
-    name = F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.nullif(name, F.lit("")), F.lit(UNNAMED_DOWNLOAD))
+    piece = F.substring_index(path, "/", -1)
+    return F.when(piece != "", percent_decoded(piece)).otherwise(UNNAMED_DOWNLOAD)

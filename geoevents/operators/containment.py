@@ -51,9 +51,10 @@ _PLACE = ["lat", "lon"]
 
 @dataclass(frozen=True)
 class Layer:
-    """Materialized shapes with their bounds, and the measures that decide how to index them.
+    """Materialized shapes, and the measures that decide how to index them.
 
-    `box_count`, `box_sides` and `box_areas` are sums over the bounding boxes of all rings and edges.
+    Each shape has its bounds and its number of `vertices`. `box_count`, `box_sides` and `box_areas` are
+    sums over the bounding boxes of all rings and edges.
     """
 
     shapes: DataFrame
@@ -66,23 +67,17 @@ class Layer:
     @classmethod
     def of(cls, shapes: DataFrame) -> Layer:
         """Store and measure rows that have a `polygons` column."""
-        boxes = F.expr("""flatten(transform(flatten(polygons), ring -> array_append(
-            transform(ring, (p, i) -> (abs(p.x - ring[(i + 1) % size(ring)].x) AS width,
-                                       abs(p.y - ring[(i + 1) % size(ring)].y) AS height)),
-            (zeroifnull(array_max(ring.x) - array_min(ring.x)) AS width,
-             zeroifnull(array_max(ring.y) - array_min(ring.y)) AS height))))""")
-        sums = F.expr("""aggregate(_boxes, (0L AS count, 0D AS sides, 0D AS areas), (sum, box) -> (
-            sum.count + 1 AS count,
-            sum.sides + box.width + box.height AS sides,
-            sum.areas + box.width * box.height AS areas))""")
-        measured = shapes.withColumns({"_positions": F.flatten(F.flatten("polygons")), "_boxes": boxes})
+        positioned = shapes.withColumn("_positions", F.flatten(F.flatten("polygons")))
+        measures = {**bounds("_positions"), "vertices": F.size("_positions"), "_boxes": _box_sums()}
         stored, totals = materialize_measured(
-            measured.withColumns({**bounds("_positions"), "_boxes": sums}).drop("_positions"),
-            polygons=F.sum(F.size("polygons")),
-            **{name: F.sum(f"_boxes.{name}") for name in ("count", "sides", "areas")},
+            positioned.withColumns(measures).drop("_positions"),
+            polygon_count=F.sum(F.size("polygons")),
+            box_count=F.sum("_boxes.count"),
+            box_sides=F.sum("_boxes.sides"),
+            box_areas=F.sum("_boxes.areas"),
         )
-        names = ("row_count", "polygons", "count", "sides", "areas")
-        return cls(stored.drop("_boxes"), *[totals[name] or 0 for name in names])
+        shape_count = totals.pop("row_count")
+        return cls(stored.drop("_boxes"), shape_count, **{name: totals[name] or 0 for name in totals})
 
     def index(self, *fields: str) -> ShapeIndex:
         """Prepare the layer for joins. Matches carry `fields`, and the least one comes first.
@@ -205,14 +200,32 @@ class ShuffledIndex:
 ShapeIndex = BroadcastIndex | ShuffledIndex
 
 
-def _extent() -> Column:
-    return F.expr("greatest(max_lon - min_lon, max_lat - min_lat)")
+def _box_sums() -> Column:
+    """The `count` of a shape's ring and edge boxes, their summed width and height, and their summed area."""
+    following = "ring[(i + 1) % size(ring)]"
+    edge_box = f"(abs(p.x - {following}.x) AS width, abs(p.y - {following}.y) AS height)"
+    ring_box = """(zeroifnull(array_max(ring.x) - array_min(ring.x)) AS width,
+                   zeroifnull(array_max(ring.y) - array_min(ring.y)) AS height)"""
+    boxes_of_ring = f"array_append(transform(ring, (p, i) -> {edge_box}), {ring_box})"
+    return F.expr(f"""
+        aggregate(
+            flatten(transform(flatten(polygons), ring -> {boxes_of_ring})),
+            (0L AS count, 0D AS sides, 0D AS areas),
+            (sum, box) -> (
+                sum.count + 1 AS count,
+                sum.sides + box.width + box.height AS sides,
+                sum.areas + box.width * box.height AS areas))
+    """)
 
 
 def _own_cell_size() -> Column:
-    """The standard cell size nearest to one that puts about three edges in each border cell."""
-    cells_per_side = F.expr("least(greatest(size(flatten(flatten(polygons))) / 12, 1), 32)")
-    wanted = F.greatest(_extent() / cells_per_side / FINEST_CELL, F.lit(1.0))
+    """The standard cell size that best suits a shape.
+
+    That leaves about three edges in a border cell, or more where so fine a grid would be slow to build.
+    """
+    cells_per_side = F.expr("greatest(least(vertices / 12, 2 * cbrt(vertices)), 1)")
+    extent = F.expr("greatest(max_lon - min_lon, max_lat - min_lat)")
+    wanted = F.greatest(extent / cells_per_side / FINEST_CELL, F.lit(1.0))
     return F.pow(CELL_GROWTH, F.round(F.log(float(CELL_GROWTH), wanted))) * FINEST_CELL
 
 

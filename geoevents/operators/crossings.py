@@ -40,14 +40,15 @@ def close_edge_pairs(outlines: DataFrame, key: Sequence[str]) -> DataFrame:
     that shares several cells is repeated.
     """
     cells_per_side = f"ceil(size(edges) / {EDGES_PER_STRIP})"
-    edges = outlines.selectExpr(
+    gridded = outlines.selectExpr(
         *key,
+        "edges",
         "min_lon",
         "min_lat",
         f"(max_lon - min_lon) / {cells_per_side} + 1e-9 AS width",
         f"(max_lat - min_lat) / {cells_per_side} + 1e-9 AS height",
-        "inline(edges)",
-    ).where("x1 != x2 OR y1 != y2")
+    )
+    edges = gridded.select("*", F.inline("edges")).where("x1 != x2 OR y1 != y2")
     columns = edges.selectExpr(
         "*",
         """explode(sequence(floor((least(x1, x2) - min_lon) / width),

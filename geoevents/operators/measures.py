@@ -55,7 +55,8 @@ def cell_shares(shapes: DataFrame, key: str, grid: Grid = CITY_GRID) -> DataFram
     edges = (
         _signed_rings(shapes, key)
         .selectExpr(key, "sign", in_cell_units)
-        .select(key, "sign", F.expr("floor(array_min(ring.y)) AS bottom"), F.inline(ring_edges()))
+        .withColumn("bottom", F.floor(F.array_min("ring.y")))
+        .select(key, "sign", "bottom", F.inline(ring_edges()))
         .where("x1 != x2")
     )
     in_columns = (

@@ -37,6 +37,8 @@ CROSSING_DIGITS = 10
 
 _WITHOUT_REPEATS = """transform(polygons, polygon -> transform(polygon, ring ->
     filter(ring, (p, i) -> p != ring[(i + 1) % size(ring)])))"""
+_IS_ONE_LOOP = """size(flatten(polygons)) = 1
+    AND size(array_distinct(transform(positions, p -> xxhash64(p)))) = size(positions)"""
 
 
 def repair_shapes(shapes: DataFrame, key: str) -> DataFrame:
@@ -46,9 +48,8 @@ def repair_shapes(shapes: DataFrame, key: str) -> DataFrame:
     tidy = materialize(tidy.withColumns(bounds("positions")))
     cuts = materialize(_cuts(tidy, key))
 
-    is_one_ring = "size(flatten(polygons)) = 1 AND size(array_distinct(positions)) = size(positions)"
     sorted_out = tidy.join(cuts.select(key, F.lit(True).alias("is_cut")).distinct(), key, "left")
-    sorted_out = sorted_out.withColumn("is_simple", F.expr(f"is_cut IS NULL AND {is_one_ring}"))
+    sorted_out = sorted_out.withColumn("is_simple", F.expr(f"is_cut IS NULL AND {_IS_ONE_LOOP}"))
 
     is_clockwise = ring_moments("positions")["area"] < 0
     shell = F.when(is_clockwise, F.reverse("positions")).otherwise(F.col("positions"))

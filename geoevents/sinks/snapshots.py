@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from geoevents.filesystem import FileSystem
 from geoevents.functions.calendar import period_of
+from geoevents.functions.text import percent_decoded
 from geoevents.workspace import observed
 
 STAGING_FOLDER = "_staging"
 SUPERSEDED_FOLDER = "_superseded"
 
-# A relative path whose pieces neither climb out of the zone nor hide from Spark's readers.
-_SAFE_PATH = r"^(?:[^/._:][^/:]*+(?:/|\z))++\z"
+# What is percent-encoded in a stored path, so that no name can climb out of the zone, hide from Spark's
+# readers or be taken for a URI scheme.
+_ESCAPES = {"%": "%25", ":": "%3A", r"(?<![^/])\.": "%2E", "(?<![^/])_": "%5F", "(?<![^/])/": "%2F"}
 
 
 def snapshot_path(prefix: Column, dataset_name: Column, day: Column) -> Column:
@@ -35,9 +37,7 @@ def write_snapshots(lines: DataFrame, root: str) -> int:
     is kept under `_superseded`, where readers do not look; other days are not touched.
     """
     files = FileSystem(lines.sparkSession, root)
-    path = F.col("snapshot_path")
-    refusal = F.raise_error(F.format_string("unsafe snapshot path %s", path))
-    target = F.when(path.rlike(_SAFE_PATH), path).otherwise(refusal).alias("to")
+    target = _stored_path(F.col("snapshot_path")).alias("to")
     balanced, observation = observed(lines.select(target, "line").hint("rebalance", "to"))
 
     with files.staging_folder(f"{root}/{STAGING_FOLDER}") as staging:
@@ -46,6 +46,13 @@ def write_snapshots(lines: DataFrame, root: str) -> int:
     return observation.get["row_count"]
 
 
+def _stored_path(path: Column) -> Column:
+    escaped = path
+    for pattern, escape in _ESCAPES.items():
+        escaped = F.regexp_replace(escaped, pattern, escape)
+    return F.when(path.rlike("|".join(_ESCAPES)), escaped).otherwise(path)
+
+
 def _publish(files: FileSystem, staged: str, root: str) -> None:
     """Rename each staged partition to the snapshot path that its escaped name spells."""
     arrivals = defaultdict(dict)
@@ -74,6 +81,8 @@ def read_snapshots(spark: SparkSession, root: str, schema: str | None = None) ->
     records = reader.schema(schema).json(root, mode="FAILFAST") if schema else reader.text(root)
     depth = len([piece for piece in FileSystem(spark, root).qualified(root).split("/") if piece])
     folder = F.regexp_extract("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}(.*)/", 1)
-    path = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    month = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    return records.select(path.alias("snapshot_path"), month.alias("ingest_month"), "*")
+    # Spark reports a file as a URI, which encodes the stored path once more.
+    path = percent_decoded(percent_decoded(F.col("_folder")))
+    month = F.substring_index(F.substring_index("_folder", "/", -2), "/", 1)
+    located = records.withColumn("_folder", folder)
+    return located.select(path.alias("snapshot_path"), month.alias("ingest_month"), "*").drop("_folder")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.binding import bind, with_columns_once
 from geoevents.functions.json_text import (
     elements,
+    if_truthy,
     is_true,
     members,
     object_or_empty,
@@ -148,10 +149,10 @@ def scan_downloads(pulls: DataFrame) -> PortalScan:
     A pull that has no usable file has the problem 'no_file', with the reason.
     """
     shown = with_columns_once(pulls, result=api_result(F.col("show_status"), F.col("show_body")))
-    url = F.col("result")["url"]
+    url = if_truthy(F.col("result")["url"])
     named = with_columns_once(shown, file_name=url_file_name(url), **pull_rules())
     document = parse_document(F.col("file_content"), detected_format(F.col("file_name")), F.lit(","))
-    parsed = with_columns_once(named, parsed=F.when(url != "", document))
+    parsed = with_columns_once(named, parsed=F.when(url.isNotNull(), document))
     files = materialize(
         parsed.select(
             "pull_id",
@@ -160,7 +161,7 @@ def scan_downloads(pulls: DataFrame) -> PortalScan:
             F.lit(0).cast("bigint").alias("earlier_records"),
             _passing(F.col("parsed.records")).alias("records"),
             F.when(F.col("result").isNull(), "the metadata call failed")
-            .when(F.coalesce(url, F.lit("")) == "", "the metadata has no URL")
+            .when(url.isNull(), "the metadata has no URL")
             .when(F.col("parsed").isNull(), "the file is unreadable")
             .alias("failure"),
         )

@@ -13,12 +13,15 @@ from geoevents.operators.crossings import self_crossing_shapes
 from geoevents.sources.boundaries import IN_DEGREES
 from geoevents.workspace import materialize
 
+# In linear time, which `array_distinct` does not take on structs.
+_HAS_THREE_POSITIONS = """exists(array(filter(ring, p -> p != ring[0])),
+                                 others -> exists(others, p -> p != others[0]))"""
 _STATUS = f"""CASE
     WHEN NOT readable THEN 'unreadable'
     WHEN polygons IS NULL THEN 'not_polygon'
     WHEN NOT {IN_DEGREES} THEN 'out_of_range'
     WHEN size(flatten(flatten(polygons))) = 0 THEN 'empty'
-    WHEN exists(flatten(polygons), ring -> size(array_distinct(ring)) < 3) THEN 'degenerate'
+    WHEN exists(flatten(polygons), ring -> NOT {_HAS_THREE_POSITIONS}) THEN 'degenerate'
     ELSE 'ok' END"""
 _UNUSABLE = ("unreadable", "not_polygon", "out_of_range")
 

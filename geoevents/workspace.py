@@ -59,7 +59,7 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows`, computing `row_count` and the given aggregates in the same pass."""
     watched, observation = observed(rows, **measures)
-    return materialize(watched), observation.get
+    return materialize(watched), dict(observation.get)
 
 
 def sized_for_join(rows: DataFrame, row_count: int) -> DataFrame:

@@ -7,8 +7,6 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
-import pytest
-
 from geoevents.jobs.ingest import archive_records, ingest, landed_records
 from geoevents.schemas import PORTAL_PAGES, PORTAL_PULLS, PULL_REQUESTS
 from geoevents.sinks.snapshots import read_snapshots
@@ -56,10 +54,12 @@ def test_writing_a_day_again_replaces_that_day_only(spark, tmp_path):
     ]
 
 
-def test_a_snapshot_cannot_land_outside_the_zone(spark, tmp_path):
-    with pytest.raises(Exception, match="unsafe snapshot path"):
-        archive_records(raw_crimes(spark, [crime()]), str(tmp_path / "zone"), "raw/../..", "crime")
+def test_no_name_takes_a_snapshot_outside_the_zone_or_out_of_sight(spark, tmp_path):
+    root = str(tmp_path / "zone")
+    archive_records(raw_crimes(spark, [crime()]), root, "/raw/../../", "_a:b%2E")
     assert [path.name for path in tmp_path.iterdir()] == ["zone"]
+    [record] = read_snapshots(spark, root, "record_id bigint").collect()
+    assert record.snapshot_path == "/raw/../..//2024-03/_a:b%2E-2024-03-28.ndjson"
 
 
 def test_a_live_portal_is_paged_in_parallel_and_files_are_fetched_only_when_needed(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,12 +13,14 @@ from geoevents.analytics.sketches import frequent_points
 from geoevents.functions.geometry import POLYGONS_TYPE
 from geoevents.operators import proximity
 from geoevents.operators.components import connected_components
+from geoevents.operators.measures import cell_shares
 from geoevents.operators.proximity import Reach, neighbours, weighted_sites
 from geoevents.operators.repair import repair_shapes
 from geoevents.operators.smoothing import smooth
 from geoevents.operators.tiling import assemble_tiles, event_features
+from geoevents.sources.zones import check_zones
 from tests import plain_geometry
-from tests.builders import square
+from tests.builders import feature, square
 from tests.comparison import assert_same_rows
 from tests.expectations import assert_valid_repair
 from tests.plain_tiles import decode_tile
@@ -121,6 +124,14 @@ def test_repair_keeps_the_ground_and_makes_shapes_valid(spark):
         assert list(map(len, repaired.get(name, []))) == rings_per_polygon, name
 
 
+def test_a_ring_of_very_many_vertices_is_checked_and_cut_whole(spark):
+    circle = np.exp(2j * np.pi * np.arange(60_000) / 60_000) * 0.002 + complex(-73.6, 45.5)
+    text = json.dumps(feature([[(p.real, p.imag) for p in circle.tolist()]]))
+    zones = check_zones(spark.createDataFrame([(1, text)], "zone_id bigint, feature string"))
+    shares = cell_shares(zones.where("status = 'ok'"), "zone_id").where("share > 1e-6").collect()
+    assert [row.share for row in shares] == pytest.approx([0.25] * 4)
+
+
 def test_a_full_tile_is_dealt_into_parts(spark):
     events = spark.range(100).selectExpr("'crime' dataset", "45.5D lat", "-73.6 + id * 0.1D lon")
     tiles = assemble_tiles(event_features(events, "events", [3]), features_per_part=10).collect()
