@@ -135,14 +135,25 @@ def _cores(sites: DataFrame, reach: Reach, min_weight: int) -> DataFrame:
 
 def crime_series(crimes: DataFrame, metres: float = 100.0, days: int = 7) -> DataFrame:
     """Chains of at least two crimes of one category, each close to the next in place and time."""
-    span = F.floor(F.unix_date("event_date") / (days + 1))
     sites = weighted_sites(crimes.where("categorie IS NOT NULL"), "event_date", "categorie")
-    sites = sites.withColumn("clique", _clique(metres, span, F.col("categorie")))
+    placed = sites.withColumn("square", _clique(metres))
+
+    def span(date: str) -> Column:
+        return F.floor(F.unix_date(date) / (days + 1))
+
+    def name(square: Column, span_no: Column) -> Column:
+        return F.concat_ws("|", square.cast("string"), span_no.cast("string"), "categorie")
+
     # Looking back in time finds every link, from its later end.
-    reach = Reach(metres, days=(-days, 0), same=("categorie",))
-    links = neighbours(sites.drop("weight"), sites, reach).selectExpr("clique a", "near_clique b")
+    met = neighbours(sites, placed, Reach(metres, days=(-days, 0), same=("categorie",)))
+    ends = {"square": _clique(metres), "span": span("event_date"), "near_span": span("near_event_date")}
+    pairs = met.withColumns(ends).select("categorie", "near_square", *ends)
+    pairs = pairs.where("square != near_square OR span != near_span").distinct()
+    links = pairs.select(
+        name(pairs.square, pairs.span).alias("a"), name(pairs.near_square, pairs.near_span).alias("b")
+    )
     return (
-        with_components(sites, "clique", links)
+        with_components(placed.withColumn("clique", name(placed.square, span("event_date"))), "clique", links)
         .groupBy("component", "categorie", *PLACE)
         .agg(
             F.min("event_date").alias("first_date"),
@@ -161,12 +172,12 @@ def crime_series(crimes: DataFrame, metres: float = 100.0, days: int = 7) -> Dat
     )
 
 
-def _clique(metres: float, *also: Column) -> Column:
-    """The name of a square so small that all sites in it are within `metres` of one another.
+def _clique(metres: float) -> Column:
+    """The number of a square so small that all sites in it are within `metres` of one another.
 
     Clusters are built from these squares rather than from sites, which bounds the links per node.
     """
     side = metres / math.sqrt(2) * (1 - 1e-6)
     column = F.floor(F.col("lon") * (METRES_PER_LON / side))
     row = F.floor(F.col("lat") * (METRES_PER_LAT / side))
-    return F.concat_ws("|", *[part.cast("string") for part in (column, row, *also)])
+    return column * 2**32 + row

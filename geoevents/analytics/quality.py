@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.calendar import month_number, period_of
 from geoevents.operators.cleaning import (
-    clean,
     is_valid,
+    merge_duplicates,
     parse_records,
     rejection_reason,
     valid_records,
@@ -77,9 +77,14 @@ def column_profile(raw: DataFrame, profile: EventProfile) -> DataFrame:
 
 
 def merged_duplicates(raw: DataFrame, profile: EventProfile) -> DataFrame:
-    """The events made of several records. Over one `records` means separate reports were merged."""
-    merged = clean(
-        raw,
+    """The events made of several records. Over one `records` means separate reports were merged.
+
+    Distinct counts shuffle a row several times, so a first pass over hashes drops the lone records.
+    """
+    valid = valid_records(raw, profile).withColumn("key_hash", F.xxhash64(*profile.key))
+    repeated = valid.groupBy("key_hash").count().where("count > 1")
+    merged = merge_duplicates(
+        valid.join(repeated, "key_hash", "left_semi"),
         profile,
         raw_rows=F.count("*"),
         records=F.count_distinct("record_id"),

@@ -9,12 +9,13 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoevents.functions.grid import CITY_GRID, Grid
 from geoevents.jobs.clean import clean_dataset, clean_zone
-from geoevents.jobs.compact import compact
+from geoevents.jobs.compact import compact, compaction_report
 from geoevents.jobs.end_to_end import Lake, raw_prefix, run_all_stages
-from geoevents.jobs.enrich import enrich_points, merge_snapshot
+from geoevents.jobs.enrich import enrich_table, merge_snapshot
 from geoevents.jobs.ingest import IngestResult, ingest
 from geoevents.jobs.score import ScoreOutput, run_scoring
 from geoevents.operators.containment import Layer
@@ -65,8 +66,7 @@ def clean_zone_command(spark: SparkSession, options: Options) -> None:
 def enrich_command(spark: SparkSession, options: Options) -> None:
     """Give the points of a monthly table their borough and, optionally, their grid cell."""
     grid, index = _grid(options), borough_index(_boroughs(spark, options))
-    points = Table(spark, options.input).read()
-    print(enrich_points(points, options.input, index, options.out, grid).read_metrics())
+    print(enrich_table(Table(spark, options.input), index, options.out, grid).read_metrics())
 
 
 def merge_command(spark: SparkSession, options: Options) -> None:
@@ -78,7 +78,11 @@ def merge_command(spark: SparkSession, options: Options) -> None:
 
 def compact_command(spark: SparkSession, options: Options) -> None:
     """Merge the small files of a monthly table."""
-    compact(Table(spark, options.table))
+    table = Table(spark, options.table)
+    if options.report:
+        compaction_report(table).orderBy(F.desc("files_before")).show()
+    else:
+        compact(table)
 
 
 def score_command(spark: SparkSession, options: Options) -> None:
@@ -137,7 +141,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--out", required=True)
 
     add("merge", merge_command, _cleaning_options, _reader_options, _borough_options, _grid_options)
-    add("compact", compact_command).add_argument("--table", required=True)
+
+    command = add("compact", compact_command)
+    command.add_argument("--table", required=True)
+    command.add_argument("--report", action="store_true", help="show the most fragmented months of events")
 
     command = add("score", score_command, _borough_options)
     for profile in PROFILES:

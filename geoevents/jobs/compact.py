@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.binding import quoted
 from geoevents.sinks.tables import FILE_NO, Table
+from geoevents.workspace import small_table
 
 TARGET_FILE_BYTES = 2**30
 
@@ -46,3 +47,18 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> dict[st
         own_file = F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(counts)[place])
         table.rewrite_partitions(rows.withColumn(FILE_NO, first_file + own_file), sum(counts))
     return {row.label: row.files for row in partitions}
+
+
+def compaction_report(table: Table) -> DataFrame:
+    """Compact a monthly table of events; per month, its rows, dates and files before and after."""
+    files_before = small_table(table.spark, compact(table).items(), "label string, files_before bigint")
+    files = data_files(table, rows=F.count("*"), first=F.min("event_date"), last=F.max("event_date"))
+    months = files.groupBy(*table.partition_by).agg(
+        F.sum("rows").alias("row_count"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
+        F.count("*").alias("files_after"),
+    )
+    return months.join(files_before, table.label() == files_before.label).select(
+        *table.partition_by, "row_count", "first_date", "last_date", "files_before", "files_after"
+    )

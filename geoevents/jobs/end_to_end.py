@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoevents.filesystem import FileSystem
 from geoevents.jobs.clean import clean_dataset
-from geoevents.jobs.enrich import enrich_points
+from geoevents.jobs.enrich import enrich_table
 from geoevents.jobs.ingest import IngestResult, landed_records
 from geoevents.jobs.score import ScoreOutput, publish_scores
 from geoevents.operators.containment import Layer
@@ -94,8 +94,7 @@ def _enrich(lake: Lake, boroughs: Layer) -> RowCounts:
     index = borough_index(boroughs)
 
     def enrich_one(profile: EventProfile) -> tuple[str, int]:
-        curated = lake.curated(profile)
-        table = enrich_points(curated.read(), curated.path, index, lake.enriched(profile).path)
+        table = enrich_table(lake.curated(profile), index, lake.enriched(profile).path)
         return f"enriched_{profile.name}", table.read_metrics()["rows_joined"]
 
     return dict(concurrently(lake.spark, enrich_one, PROFILES))

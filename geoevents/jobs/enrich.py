@@ -8,26 +8,38 @@ from pyspark.sql import functions as F
 from geoevents.functions.calendar import MONTH_COLUMNS
 from geoevents.functions.grid import CITY_GRID, Grid
 from geoevents.operators.cleaning import clean, require_columns
-from geoevents.operators.containment import ShapeIndex
+from geoevents.operators.containment import BroadcastIndex, ShapeIndex
 from geoevents.operators.enrichment import MATCHED, enrich, enrich_flagged, usable_points
 from geoevents.profiles import EventProfile
 from geoevents.sinks.tables import Table
 from geoevents.workspace import materialize_measured
 
 
+def enrich_table(curated: Table, index: ShapeIndex, output: str, grid: Grid | None = CITY_GRID) -> Table:
+    """`enrich_points` for a monthly table, whose rows go from file to file without a shuffle."""
+    return enrich_points(curated.read(), curated.path, index, output, grid, by_month=True)
+
+
 def enrich_points(
-    points: DataFrame, source: str, index: ShapeIndex, output: str, grid: Grid | None = CITY_GRID
+    points: DataFrame,
+    source: str,
+    index: ShapeIndex,
+    output: str,
+    grid: Grid | None = CITY_GRID,
+    by_month: bool = False,
 ) -> Table:
     """Replace `output` by the points with their borough and, unless `grid` is None, their cell.
 
     Any table with `lat`, `lon`, `year` and `month` will do. Other columns pass through, and rows
     whose coordinates are not degrees are dropped. The metrics name the `source` and count the
-    `rows_joined` and, among them, the `rows_matched` by some area.
+    `rows_joined` and, among them, the `rows_matched` by some area. `by_month` says that each task
+    already holds the points of few months.
     """
     require_columns(points, ("lat", "lon", *MONTH_COLUMNS), source)
     table = Table(points.sparkSession, output)
     enriched = enrich_flagged(usable_points(points), index, grid)
-    counts = table.replace(enriched, unstored=[MATCHED], matched=F.count_if(MATCHED))
+    stays_by_month = by_month and isinstance(index, BroadcastIndex)
+    counts = table.replace(enriched, not stays_by_month, unstored=[MATCHED], matched=F.count_if(MATCHED))
     table.write_metrics(
         {"source": source, "rows_joined": counts["row_count"], "rows_matched": counts["matched"]}
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.geometry import METRES_PER_LAT, METRES_PER_LON
 from geoevents.functions.grid import CITY_GRID
 from geoevents.operators.proximity import weighted_sites
+from geoevents.workspace import small_table
 
 # Centres start in the busiest blocks of this many grid cells a side.
 SEED_BLOCK_CELLS = 16
@@ -33,7 +34,7 @@ def event_centers(points: DataFrame, k: int = 12, iterations: int = 10) -> DataF
             weights[row.center] = row.weight
     rows = [(no + 1, *centres[no].tolist(), int(weights[no])) for no in range(len(centres))]
     schema = "center_no int, center_lat double, center_lon double, crimes bigint"
-    return points.sparkSession.createDataFrame(rows, schema)
+    return small_table(points.sparkSession, rows, schema)
 
 
 def _seeds(sites: DataFrame, k: int) -> np.ndarray:

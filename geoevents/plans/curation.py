@@ -9,8 +9,7 @@ from geoevents.analytics.layers import viewport
 from geoevents.functions.calendar import MONTH_COLUMNS, month_columns
 from geoevents.functions.grid import Grid
 from geoevents.jobs.clean import clean_dataset, clean_zone
-from geoevents.jobs.compact import compact, data_files
-from geoevents.jobs.enrich import enrich_points, merge_snapshot
+from geoevents.jobs.enrich import enrich_points, enrich_table, merge_snapshot
 from geoevents.jobs.exports import export_events
 from geoevents.operators.cleaning import both_datasets, clean, parse_records
 from geoevents.operators.keys import join_on_key
@@ -99,23 +98,6 @@ def incremental_curated_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on_key(marked, new_months, MONTH_COLUMNS, "left").fillna(False)
 
 
-def compaction_report(table: Table) -> DataFrame:
-    """Compact a monthly table of events; per month, its rows, dates and files before and after."""
-    files_before = table.spark.createDataFrame(
-        list(compact(table).items()), "label string, files_before bigint"
-    )
-    files = data_files(table, rows=F.count("*"), first=F.min("event_date"), last=F.max("event_date"))
-    months = files.groupBy(*MONTH_COLUMNS).agg(
-        F.sum("rows").alias("row_count"),
-        F.min("first").alias("first_date"),
-        F.max("last").alias("last_date"),
-        F.count("*").alias("files_after"),
-    )
-    return months.join(files_before, table.label() == files_before.label).select(
-        *MONTH_COLUMNS, "row_count", "first_date", "last_date", "files_before", "files_after"
-    )
-
-
 def enriched_tables(inputs: Inputs) -> dict[str, Table]:
     """Write the enriched table of every dataset to the shared folder."""
     index = inputs.index
@@ -133,4 +115,4 @@ def _curated_table(inputs: Inputs, profile: EventProfile) -> Table:
 
 def _enrich_curated_table(inputs: Inputs, profile: EventProfile) -> DataFrame:
     curated, output = _curated_table(inputs, profile), scratch_path(inputs.spark, "enriched")
-    return enrich_points(curated.read(), curated.path, inputs.index, output).read()
+    return enrich_table(curated, inputs.index, output).read()

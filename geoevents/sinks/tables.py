@@ -55,14 +55,15 @@ class Table:
         return rows if partitions is None else rows.where(self.label().isin(list(partitions)))
 
     def replace(
-        self, rows: DataFrame, unstored: Sequence[str] = (), **measures: Column
+        self, rows: DataFrame, shuffle: bool = True, unstored: Sequence[str] = (), **measures: Column
     ) -> dict[str, Any]:
         """Replace the whole table. Returns `row_count` and the measures, taken while writing.
 
-        The `unstored` columns only serve the measures.
+        Rows that come straight from a table with the same partitions need no `shuffle`. The `unstored`
+        columns only serve the measures.
         """
         self._files.require_replaceable(self.path, self.partition_by)
-        watched, observation = observed(self._balanced(rows), **measures)
+        watched, observation = observed(self._balanced(rows) if shuffle else rows, **measures)
         stored = watched.drop(*unstored)
         self._write(stored, "overwrite", partitionOverwriteMode="static")
         self._declare(stored.schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,12 +78,14 @@ class RawZoneLoader(TableKeeper):
         def records_of(profile: EventProfile) -> DataFrame:
             return records.where(F.col("dataset") == profile.name).drop("dataset")
 
-        def load(profile: EventProfile) -> None:
-            self.curated(profile).append_missing(clean(records_of(profile), profile), profile.key)
-
-        concurrently(self.spark, load, PROFILES)
-        _store_batch(self.refused, refusals(checked), batch_id)
         valid = both_datasets(lambda profile: valid_records(records_of(profile), profile))
+        writes = [
+            partial(self.curated(profile).append_missing, clean(records_of(profile), profile), profile.key)
+            for profile in PROFILES
+        ]
+        writes.append(partial(_store_batch, self.refused, refusals(checked), batch_id))
+        concurrently(self.spark, lambda write: write(), writes)
+        # The log comes last, so that a logged file is a loaded file.
         _store_batch(self.load_log, _log_entries(checked, valid), batch_id)
 
 

@@ -11,9 +11,12 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from geoevents.filesystem import FileSystem
 
@@ -62,6 +65,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(watched), dict(observation.get)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame that, unlike one made from a list, needs no Python worker to read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def sized_for_join(rows: DataFrame, row_count: int) -> DataFrame:
     """Counted rows of a few numbers each, to be broadcast if they are few and shuffled if not."""
     return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")

@@ -105,7 +105,7 @@ def test_a_stopped_run_resumes_and_a_failed_one_serves_nothing_new(
 ):
     lake = Lake(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(end_to_end, "enrich_points", fail)
+        patch.setattr(end_to_end, "enrich_table", fail)
         run_all_stages(lake, partial(ingest, *portal), boroughs, "first")
     assert [entry.status for entry in lake.scores.ledger.read().collect()] == ["FAILED"]
 
