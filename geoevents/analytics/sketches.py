@@ -14,6 +14,7 @@ LOCATION_SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 5_000
 DELAY_PERCENTILES = (50, 90, 99)
+# The frequent-items sketches of all tasks are first merged into this many.
 SKETCH_GROUPS = 512
 
 

@@ -54,6 +54,14 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
         return rows if partitions is None else rows.where(self.label().isin(list(partitions)))
 
+    def create_or_check(self, schema: StructType) -> None:
+        """Create the table without rows, or make sure that the existing one has these columns."""
+        has_data = any(not name.startswith(("_", ".")) for name in self._files.names_in(self.path))
+        if not has_data:
+            self._declare(schema)
+        elif set(columns := self._schema().names) != set(schema.names):
+            raise ValueError(f"{self.path} has the columns {columns}, not {schema.names}")
+
     def replace(
         self, rows: DataFrame, shuffle: bool = True, unstored: Sequence[str] = (), **measures: Column
     ) -> dict[str, Any]:
@@ -71,7 +79,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in; for rows that a rerun can derive again."""
-        self.create_if_absent(rows.schema)
+        self.create_or_check(rows.schema)
         self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def rewrite_partitions(self, rows: DataFrame, file_count: int | None = None) -> None:
@@ -88,13 +96,14 @@ class Table:
             self._apply(staged)
 
     def append(self, rows: DataFrame) -> None:
-        self.create_if_absent(rows.schema)
+        """Add rows as new files."""
+        self.create_or_check(rows.schema)
         self._write(self._balanced(rows), "append")
 
     def prepare(self, rows: DataFrame) -> Batch:
         """Get ready to merge `rows`: compute them, and create or recover the table."""
         stored, measures = materialize_measured(rows, partitions=F.collect_set(self.label()))
-        self.create_if_absent(rows.schema)
+        self.create_or_check(rows.schema)
         self.recover()
         return Batch(stored, measures["row_count"], sorted(measures["partitions"]))
 
@@ -154,10 +163,6 @@ class Table:
         """Store the schema, without which a table that has no rows could not be read."""
         self._files.write_text(f"{self.path}/{SCHEMA_FILE}", schema.json())
 
-    def create_if_absent(self, schema: StructType) -> None:
-        if not self._files.read_json(f"{self.path}/{SCHEMA_FILE}"):
-            self._declare(schema)
-
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each small partition into one file and split each large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by)

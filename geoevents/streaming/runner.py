@@ -12,6 +12,8 @@ from geoevents.workspace import scratch_path
 
 REPLAY_BATCHES = 3
 REPLAY_TASK_BYTES = 8 * 2**20
+# Small row groups let a batch of one file be read by many tasks.
+REPLAY_ROW_GROUP_BYTES = 2**19
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -26,8 +28,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BA
         rows_per_file = math.ceil(rows.count() / batches)
         writer = rows.coalesce(tasks).write.option("maxRecordsPerFile", rows_per_file)
         path = scratch_path(spark, "replay")
-        # Small row groups let a batch of one file be read by many tasks.
-        writer.option("parquet.block.size", REPLAY_TASK_BYTES // 16).parquet(path)
+        writer.option("parquet.block.size", REPLAY_ROW_GROUP_BYTES).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
     files_per_batch = max(round(len(rows.inputFiles()) / batches), 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

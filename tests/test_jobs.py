@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from geoevents.operators.cleaning import as_events, clean
 from geoevents.operators.enrichment import borough_index, enrich
 from geoevents.operators.scoring import score_areas
 from geoevents.profiles import CRIME
-from geoevents.schemas import PORTAL_PAGES, PORTAL_PULLS
+from geoevents.schemas import PORTAL_PAGES, PORTAL_PULLS, STORED_SCORES
 from geoevents.sinks.tables import Table
 from tests.builders import (
     TWO_BOROUGHS,
@@ -94,6 +95,24 @@ def test_the_stages_run_one_by_one(spark, run, tmp_path):
     assert json.loads(entry.row_counts) == {"crime": 3, "accidents": 1, "scores": 2}
 
 
+def test_a_table_is_merged_into_and_compacted(spark, run, tmp_path, capsys):
+    for name, day in (("old", "2024/03/04"), ("new", "2024/03/05")):
+        (tmp_path / f"{name}.csv").write_text(f"{';'.join(CRIME.required)}\nVol;{day};jour;7;45.5;-73.7")
+    options = "--dataset crime --sep ; --date-format yyyy/MM/dd"
+    run(f"clean-zone --raw @/old.csv --out @/curated {options}")
+    run("enrich --in @/curated/crime --boroughs @/boroughs.geojson --out @/enriched")
+    run(f"merge --raw @/new.csv --boroughs @/boroughs.geojson --out @/enriched {options}")
+    run("compact --table @/enriched --report")
+
+    assert "|2024|03|2|2024-03-04|2024-03-05|2|1|" in capsys.readouterr().out.replace(" ", "")
+    assert Table(spark, f"{tmp_path}/enriched").read_metrics()["rows_matched"] == 2
+
+
+def test_a_query_is_run_by_name(spark, run, tmp_path):
+    run("query portal_page_scan --data @ --out @/result")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(CRIMES) + 1
+
+
 def test_the_stages_run_as_one_command(spark, run, tmp_path):
     resources = "--crime resource-1 --accidents resource-2"
     run(f"run --recorded @ {resources} --boroughs @/*.geojson --lake @/lake --run-id 1")
@@ -148,6 +167,32 @@ def test_a_merge_adds_late_records_once_and_repairs_its_metrics(spark, boroughs,
     assert added.parent == tmp_path / "year=2023/month=12"
 
 
+def test_rescoring_some_periods_equals_rescoring_all(spark, boroughs, tmp_path):
+    def events_of(records: list[dict]):
+        return enrich(as_events(clean(raw_crimes(spark, records), CRIME), CRIME), borough_index(boroughs))
+
+    earlier = [*CRIMES, crime(date="2024-01-01")]
+    table = score.score_table(spark, str(tmp_path))
+    table.replace(score_areas(events_of(earlier), boroughs))
+    january = set(tmp_path.glob("period=2024-01/*"))
+
+    events = events_of([*earlier, crime(longitude="-73.5"), crime(date="2024-05-01")])
+    score.rescore_periods(table, events, ["2024-03", "2024-05"], boroughs)
+
+    assert sorted(table.read().collect()) == sorted(score_areas(events, boroughs).collect())
+    assert set(tmp_path.glob("period=2024-01/*")) == january
+
+
+def test_a_rollback_stores_only_what_successful_runs_wrote(spark, tmp_path):
+    runs = spark.sql("VALUES ('a', 'SUCCESS'), ('b', 'FAILED') AS runs(run_id, status)")
+    stamp = {"period": "2024-03", "updated_at": datetime(2025, 1, 1)}
+    pairs = [("kept", "a"), ("restored", "a"), ("restored", "b"), ("deleted", "b")]
+    writes = [{"area_id": area_id, "run_id": run_id, **stamp} for area_id, run_id in pairs]
+    table = score.score_table(spark, str(tmp_path))
+    score.roll_back_scores(spark.createDataFrame(writes, STORED_SCORES), runs, table)
+    assert sorted(table.read().select("area_id", "run_id").collect()) == pairs[:2]
+
+
 def test_exports_are_whole_json_documents(spark, boroughs, tmp_path):
     raw = raw_crimes(spark, [crime(date="2023-12-31"), crime(date="2024-01-08")])
     events = enrich(as_events(clean(raw, CRIME), CRIME), borough_index(boroughs))

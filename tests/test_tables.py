@@ -64,6 +64,11 @@ def test_months_of_a_foreign_table_keep_two_digits(spark, tmp_path):
     assert set(contents(Table(spark, path))) == set(ROWS)
 
 
+def test_rows_with_other_columns_are_refused(spark, table):
+    with pytest.raises(ValueError, match="has the columns"):
+        table.append(spark.createDataFrame(ROWS, SCHEMA).drop("value"))
+
+
 def test_other_months_are_not_opened(table):
     # The file is corrupted on purpose, so that reading it would fail.
     files_in(table, "03")[0].write_text("not Parquet")
