@@ -15,9 +15,8 @@ from geoevents.operators.cleaning import (
 )
 from geoevents.operators.containment import ShapeIndex
 from geoevents.operators.enrichment import MATCHED, enrich_flagged
-from geoevents.operators.proximity import Reach, neighbours
+from geoevents.operators.proximity import Reach, neighbours, ranked_sites
 from geoevents.profiles import EventProfile
-from geoevents.workspace import materialize
 
 
 def arrival() -> Column:
@@ -102,15 +101,11 @@ def near_duplicates(curated: DataFrame, profile: EventProfile, metres: float = 1
     `twins` counts those, and `twin_lat` and `twin_lon` locate the first. Removing the returned
     events leaves no pair of twins.
     """
-    sites = materialize(curated.select(*profile.key, F.lit(1).cast("bigint").alias("weight")))
+    sites = ranked_sites(curated.select(*profile.key, F.lit(1).cast("bigint").alias("weight")))
     reach = Reach(metres, same=("event_date", profile.unit, profile.kind), earlier_only=True, cell_radii=32)
-    first = F.expr("min((near_lat AS twin_lat, near_lon AS twin_lon))")
-    return (
-        neighbours(sites.drop("weight"), sites, reach)
-        .groupBy(profile.key)
-        .agg(F.sum("near_weight").alias("twins"), first.alias("first"))
-        .select(*profile.key, "twins", "first.*")
-    )
+    first = [F.min_by(f"near_{axis}", "near_rank").alias(f"twin_{axis}") for axis in ("lat", "lon")]
+    twins = neighbours(sites, sites, reach).groupBy("rank").agg(F.sum("near_weight").alias("twins"), *first)
+    return sites.join(twins, "rank").drop("rank", "weight")
 
 
 def record_versions(raw: DataFrame, profile: EventProfile) -> DataFrame:

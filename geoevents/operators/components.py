@@ -18,7 +18,7 @@ ship_with_tasks(__name__)
 LINKS_PER_TASK = 500_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """The least node of its `component` for each `node` that the links (`a`, `b`) join to another.
 
     The links are split into ranges of bounded size, and each task merges the nodes that its own
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     distinct, measures = materialize_measured(ordered.where("a != b").distinct())
-    tasks = max(math.ceil(measures["row_count"] / links_per_task), 1)
+    tasks = max(math.ceil(measures["row_count"] / LINKS_PER_TASK), 1)
     node_type = distinct.schema["a"].dataType.simpleString()
     groups = materialize(
         distinct.repartitionByRange(tasks, "a", "b").mapInPandas(
@@ -40,17 +40,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     homes = materialize(groups.groupBy("node").agg(F.min("component").alias("home")))
     ties = groups.join(homes, "node").selectExpr("home AS a", "component AS b")
-    merged = connected_components(ties, links_per_task).withColumnRenamed("node", "home")
+    merged = connected_components(ties).withColumnRenamed("node", "home")
     return materialize(
         homes.join(merged, "home", "left").selectExpr("node", "coalesce(component, home) component")
     )
 
 
-def with_components(
-    rows: DataFrame, node: str, links: DataFrame, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add the `component` of each row's node; a node without links is a component of its own."""
-    components = connected_components(links, links_per_task).withColumnRenamed("node", node)
+    components = connected_components(links).withColumnRenamed("node", node)
     return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
 
 

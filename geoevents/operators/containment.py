@@ -10,8 +10,8 @@ Points meet pieces in an equi-join on the cell:
 
 * A layer measured to be small is packed into one row per cell and broadcast. The points are not
   shuffled, so they may be skewed at will or come from a stream.
-* A larger layer is joined to the distinct locations of the points, in a shuffle. Each polygon is
-  cut on a grid that suits its own size, so a few huge polygons do not coarsen the rest.
+* A larger layer is joined to the distinct locations of the points, in a salted shuffle. Each polygon
+  is cut on a grid that suits its own size, so a few huge polygons do not coarsen the rest.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.binding import quoted, with_columns_once
 from geoevents.functions.geometry import bounds, explode_rings, ring_edges
+from geoevents.operators.keys import salted_join
 from geoevents.workspace import materialize, materialize_measured
 
 # A layer is broadcast only within both limits. An entry is a ring or an edge in one cell, and a
@@ -44,6 +45,8 @@ EDGE_MARGIN = 1e-9
 # How many pieces of a cell the shuffle join tries at first, and how fast that number grows.
 FIRST_WAVE = 64
 WAVE_GROWTH = 15
+# A cell with more places than this is joined in several tasks.
+PLACES_PER_SALT = 5_000
 
 _CELL = ["_cell_x", "_cell_y"]
 _PLACE = ["lat", "lon"]
@@ -194,7 +197,7 @@ class ShuffledIndex:
         probes = points.withColumn("_cell_size", F.explode(sizes))
         candidates = pieces.withColumnsRenamed({"shape": "_shape", "rings": "_rings"})
         located = probes.withColumns(_cell_of_point(F.col("_cell_size")))
-        return located.join(candidates.hint("merge"), ["_cell_size", *_CELL])
+        return salted_join(located, candidates, ["_cell_size", *_CELL], PLACES_PER_SALT)
 
 
 ShapeIndex = BroadcastIndex | ShuffledIndex

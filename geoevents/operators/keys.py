@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoevents.workspace import MAX_BROADCAST_ROWS
+from geoevents.functions.binding import quoted
+from geoevents.workspace import MAX_BROADCAST_ROWS, dealt_out, materialize_measured, sized_for_join
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,6 +35,25 @@ def new_rows(batch: DataFrame, batch_size: int, known: DataFrame, key: Sequence[
     return without_keys_of(batch, known, key)
 
 
+def salted_join(rows: DataFrame, others: DataFrame, key: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """A shuffled inner join that deals the `rows` of a hot key over many tasks. `rows` is read twice.
+
+    Adaptive execution splits a key by its bytes, which is too late where each match is costly to test.
+    """
+    salts = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot_keys, measures = materialize_measured(salts.where("_salts > 1"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(sized_for_join(hot_keys, measures["row_count"]), list(key), "left")
+        return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
+
+    if measures["row_count"]:
+        rows = salted(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), "_salts"))
+        others = salted(others, F.expr("explode(sequence(0L, _salts - 1))"))
+        key = [*key, "_salt"]
+    return dealt_out(rows, *key).join(others.hint("merge"), list(key)).drop("_salt")
+
+
 def with_earlier_totals(
     rows: DataFrame, group: str, order: str, block_size: int, **amounts: Column
 ) -> DataFrame:

@@ -9,24 +9,30 @@ result is exact, and in a crowd a probe is compared singly only with sites near
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import METRES_PER_LAT, METRES_PER_LON, gap_to_range, squared_metres
+from geoevents.operators.keys import salted_join
 from geoevents.workspace import materialize, materialize_measured, sized_for_join
 
 CROWD_SIZE = 24
 SPLITS_PER_SIDE = 4
-# Crowds are left as they are once they hold no more pairs than this per site of the whole input.
+# Crowds are left as they are once they give no more pairs than this per site of the whole input.
 PAIRS_PER_SITE = 100
+# A crowd that more probes than this open is searched in several tasks.
+PROBES_PER_SALT = 20_000
 
 # Widens the search by a hair, so that rounding cannot hide a site exactly on the rim.
 _SLACK = 1 + 1e-6
+# What differs between the sites of a group. Their other columns are traits.
+_OWN = ("near_lat", "near_lon", "near_rank", "near_weight")
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,7 @@ class Reach:
         metres: The greatest distance, inclusive.
         days: The least and greatest value of the site's `event_date` minus the probe's.
         same: Columns that must be equal, with null equal to null.
-        earlier_only: Whether a site must come before the probe in (lat, lon) order.
+        earlier_only: Whether a site must have a lower `rank` than the probe; both then need that column.
         cell_radii: The side of a join cell in radii. It only affects speed: wider cells suit sparse sites,
             since a probe is sent to fewer of them.
     """
@@ -62,73 +68,73 @@ def weighted_sites(points: DataFrame, *traits: str) -> DataFrame:
     return materialize(points.groupBy("lat", "lon", *traits).agg(F.count("*").alias("weight")))
 
 
+def ranked_sites(sites: DataFrame) -> DataFrame:
+    """Materialize sites with a `rank` that rises in (lat, lon) order."""
+    return materialize(sites.orderBy("lat", "lon").withColumn("rank", F.monotonically_increasing_id()))
+
+
 def neighbours(
     probes: DataFrame, sites: DataFrame, reach: Reach, find_nearest: bool = False
 ) -> DataFrame:
     """One row per probe and group of its neighbours. Every neighbour is in exactly one group.
 
-    `sites` are distinct, materialized rows of `lat`, `lon`, `weight` and any traits, and `probes`
-    are distinct rows too. A row has the probe's columns and the site's, the latter prefixed with
-    `near_`. A group's sites share their traits and have their weights summed. One of them gives the
-    position and `distance_m`; with `earlier_only` that is the least in (lat, lon) order. With
-    `find_nearest`, the least `distance_m` of a probe is that of its nearest neighbour.
+    `sites` are distinct, materialized rows of `lat`, `lon`, `weight` and any traits, and `probes` are
+    distinct rows too. A row has the probe's columns and the site's, the latter prefixed with `near_`. A
+    group's sites share their traits and have their weights summed. One of them gives the position and
+    `distance_m`; with `earlier_only` that is the one of the lowest rank. With `find_nearest`, further rows
+    of weight 0 make the least `distance_m` of a probe that of its nearest neighbour.
     """
-    traits = [f"near_{name}" for name in sites.drop("lat", "lon", "weight").columns]
     near = sites.toDF(*[f"near_{name}" for name in sites.columns])
-    opened = None
+    # `counted` says that the sites ahead were reported as a group, and are only searched for one that is
+    # nearer than `best`, a squared distance.
+    searches = probes.withColumns({"counted": F.lit(False), "best": F.lit(math.inf if find_nearest else 0.0)})
 
     def meet(others: DataFrame) -> DataFrame:
-        if opened is None:
-            return _meet_in_cells(probes, others, reach)
-        return opened.join(others, "parent")
+        if "parent" in others.columns:
+            return salted_join(searches, others, ["parent"], PROBES_PER_SALT)
+        return _meet_in_cells(searches, others, reach)
 
     found = []
-    for level in _levels(near, traits, reach):
-        found.append(meet(level.singles).where(_is_neighbour(reach)))
+    for level in _levels(near, reach):
+        found.append(meet(level.singles).where(_may_matter(reach, _to_site())))
         if level.crowds is not None:
-            judged = materialize(_judge(meet(level.crowds), reach, probes.columns, find_nearest))
-            found.append(judged.where("settled"))
-            opened = judged.where("NOT settled").selectExpr(*probes.columns, "best", "cell AS parent")
-    distance = F.sqrt(_to_site()).alias("distance_m")
-    return reduce(DataFrame.union, [met.select(*probes.columns, *near.columns, distance) for met in found])
+            met = materialize(_classify(meet(level.crowds), reach, probes.columns, find_nearest))
+            found.append(met.where("covered"))
+            searches = met.where("open").selectExpr(*probes.columns, "covered counted", "best", "cell parent")
+
+    results = {"near_weight": F.expr("if(counted, 0, near_weight)"), "distance_m": F.sqrt(_to_site())}
+    columns = [*probes.columns, *near.columns, "distance_m"]
+    return reduce(DataFrame.union, [part.withColumns(results).select(columns) for part in found])
 
 
 def _to_site() -> Column:
     return squared_metres(F.expr("near_lon - lon"), F.expr("near_lat - lat"))
 
 
-def _is_in_order(reach: Reach, lat: str, lon: str) -> Column:
-    return F.expr(f"{lat} < lat OR ({lat} = lat AND {lon} < lon)" if reach.earlier_only else "true")
-
-
-def _is_neighbour(reach: Reach) -> Column:
-    return (_to_site() <= reach.metres**2) & _is_in_order(reach, "near_lat", "near_lon")
-
+def _may_matter(reach: Reach, squared_gap: Column) -> Column:
+    """Whether a site, or some site of a crowd, that is at least this far away can change the result."""
+    is_in_order = F.expr("near_rank < rank") if reach.earlier_only else F.lit(True)
+    is_news = ~F.col("counted") | (squared_gap < F.col("best"))
+    return is_in_order & (squared_gap <= reach.metres**2) & is_news
 
-def _judge(met: DataFrame, reach: Reach, probe: Sequence[str], find_nearest: bool) -> DataFrame:
-    """Keep the crowds that may hold a neighbour; those that need not be opened are `settled`.
 
-    `best` is the squared distance of the nearest neighbour that is known so far.
-    """
-    to_nearest_corner = squared_metres(
+def _classify(met: DataFrame, reach: Reach, probe: Sequence[str], find_nearest: bool) -> DataFrame:
+    """Keep the crowds that may matter. Say which are `covered` by the probe's reach and which to `open`."""
+    to_box = squared_metres(
         gap_to_range(F.col("lon"), F.col("west"), F.col("east")),
         gap_to_range(F.col("lat"), F.col("south"), F.col("north")),
     )
     to_farthest_corner = squared_metres(
         F.expr("greatest(lon - west, east - lon)"), F.expr("greatest(lat - south, north - lat)")
     )
-    touched = (to_nearest_corner <= reach.metres**2) & _is_in_order(reach, "near_lat", "near_lon")
-    covered = (to_farthest_corner <= reach.metres**2) & _is_in_order(reach, "north", "east")
-    best = F.lit(0.0)
+    is_in_order = F.expr("last_rank < rank") if reach.earlier_only else F.lit(True)
+    kept = met.where(_may_matter(reach, to_box))
+    kept = kept.withColumn("covered", is_in_order & (to_farthest_corner <= reach.metres**2))
     if find_nearest:
-        best = F.min(F.when(covered, _to_site())).over(Window.partitionBy(*probe))
-        best = F.least(best, "best") if "best" in met.columns else best
-    return (
-        met.where(touched)
-        .withColumn("best", best)
-        .withColumn("settled", covered & (to_nearest_corner >= F.col("best")))
-        .drop("west", "south", "east", "north", "parent")
-    )
+        nearest_member = F.min(F.when(F.col("covered"), _to_site())).over(Window.partitionBy(*probe))
+        kept = kept.withColumn("best", F.least("best", nearest_member))
+    opened = kept.withColumn("open", ~F.col("covered") | (to_box < F.col("best")))
+    return opened.drop("west", "south", "east", "north", "parent")
 
 
 def _cell_position(reach: Reach, prefix: str) -> list[Column]:
@@ -165,44 +171,52 @@ def _meet_in_cells(probes: DataFrame, others: DataFrame, reach: Reach) -> DataFr
     return slots.join(others.withColumn("slot", slot), "slot").where(is_match).drop("slot")
 
 
-def _levels(sites: DataFrame, traits: Sequence[str], reach: Reach) -> Iterator[_Level]:
+def _levels(sites: DataFrame, reach: Reach) -> Iterator[_Level]:
     """Split crowded cells until few pairs are left; evenly spread sites make a single level.
 
     `cell` is a hash of the traits and of the way down to a cell, and `parent` that of the cell above.
     """
-    top_cell = F.xxhash64(*map(F.floor, _cell_position(reach, "near_")), F.to_json(F.struct(*traits)))
-    remaining = sites.withColumn("cell", top_cell)
-    box = [
-        F.min("near_lon").alias("west"),
-        F.min("near_lat").alias("south"),
-        F.max("near_lon").alias("east"),
-        F.max("near_lat").alias("north"),
-    ]
-    order = (F.struct if reach.earlier_only else F.xxhash64)("near_lat", "near_lon")
-    member = [F.min_by(name, order).alias(name) for name in ("near_lat", "near_lon")]
-    site_count = None
+    traits = F.to_json(F.struct(*sites.drop(*_OWN).columns))
+    remaining = sites.withColumn("cell", F.xxhash64(*map(F.floor, _cell_position(reach, "near_")), traits))
+    site_count, cells_met = cache(sites.count), 1
     while True:
+        cells = remaining.groupBy("cell").agg(F.count("*").alias("size"), *_box())
         crowded, measures = materialize_measured(
-            remaining.groupBy("cell").agg(F.count("*").alias("size"), *box).where(f"size > {CROWD_SIZE}"),
-            pairs=F.expr("sum(double(size) * size)"),
+            cells.where(F.col("size") > CROWD_SIZE), pairs=F.expr("sum(double(size) * size)")
         )
-        if measures["pairs"]:
-            site_count = site_count or sites.count()
-        if not measures["pairs"] or measures["pairs"] <= PAIRS_PER_SITE * site_count:
+        if not measures["pairs"] or measures["pairs"] * cells_met <= PAIRS_PER_SITE * site_count():
             yield _Level(remaining)
             return
 
         crowded = sized_for_join(crowded, measures["row_count"])
         in_crowds = materialize(remaining.join(crowded, "cell"))
-        crowds = in_crowds.groupBy(remaining.drop("near_lat", "near_lon", "near_weight").columns)
-        yield _Level(
-            remaining.join(crowded, "cell", "left_anti"),
-            crowds.agg(F.sum("near_weight").alias("near_weight"), *member, *box),
-        )
+        yield _Level(remaining.join(crowded, "cell", "left_anti"), _summaries(in_crowds[remaining.columns]))
         slices = _slice("near_lon", "west", "east"), _slice("near_lat", "south", "north")
         remaining = in_crowds.select(
             *sites.columns, F.col("cell").alias("parent"), F.xxhash64("cell", *slices).alias("cell")
         )
+        # A probe that opens a crowd meets the singles of all its sub-cells.
+        cells_met = SPLITS_PER_SIDE**2
+
+
+def _box() -> list[Column]:
+    return [
+        F.min("near_lon").alias("west"),
+        F.min("near_lat").alias("south"),
+        F.max("near_lon").alias("east"),
+        F.max("near_lat").alias("north"),
+    ]
+
+
+def _summaries(sites: DataFrame) -> DataFrame:
+    """One row per cell, at its site of the lowest rank or, without ranks, at an arbitrary one."""
+    order, ranks = F.xxhash64("near_lat", "near_lon"), []
+    if "near_rank" in sites.columns:
+        order = F.col("near_rank")
+        ranks = [F.min(order).alias("near_rank"), F.max(order).alias("last_rank")]
+    position = [F.min_by(name, order).alias(name) for name in ("near_lat", "near_lon")]
+    cells = sites.groupBy(sites.drop(*_OWN).columns)
+    return cells.agg(F.sum("near_weight").alias("near_weight"), *position, *ranks, *_box())
 
 
 def _slice(value: str, low: str, high: str) -> Column:

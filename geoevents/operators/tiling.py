@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.binding import bind, with_columns_once
 from geoevents.functions.vector_tile import EXTENT, encode_tile, point_commands, polygon_commands
 from geoevents.operators.scoring import event_counts, summed_counts
-from geoevents.workspace import materialize
+from geoevents.workspace import dealt_out, materialize
 
 TILE = ("zoom", "tile_x", "tile_y")
 
@@ -37,10 +37,8 @@ def shape_features(shapes: DataFrame, layer: str, zooms: Sequence[int]) -> DataF
     x, y = _projected("p.x", "p.y")
     polygons = shapes.withColumn("polygon", F.explode("polygons")).where("size(get(polygon, 0)) > 0")
     zoomed = polygons.select(*properties, "polygon", F.explode(F.lit(list(zooms))).alias("zoom"))
-    # A few large polygons are much work, so they are dealt out whatever their size in bytes.
-    tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scaled = with_columns_once(
-        zoomed.repartition(tasks, "zoom", "polygon"),
+        dealt_out(zoomed, "zoom", "polygon"),
         polygon=F.expr(f"transform(polygon, r -> transform(r, p -> (rint({x}) AS x, rint({y}) AS y)))"),
     )
     scaled = with_columns_once(scaled, is_speck=F.expr(f"{_twice_area('polygon[0]')} = 0"))

@@ -65,6 +65,11 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(watched), dict(observation.get)
 
 
+def dealt_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows that are much work for their bytes, so that adaptive execution keeps all the tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame that, unlike one made from a list, needs no Python worker to read."""
     fields = StructType.fromDDL(schema)

@@ -24,6 +24,14 @@ from tests.plain_tiles import decode_tile
 AROUND = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy]
 
 
+def check_result(name: str, result: pa.Table, folder: str) -> None:
+    """Check a query's result by the function of its name below, or else by its SQL statement."""
+    if name in globals():
+        globals()[name](result, folder)
+    else:
+        assert_same_table(result, run_statement(name, folder))
+
+
 def _table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

@@ -18,6 +18,7 @@ def index_type(request, monkeypatch):
     if request.param is ShuffledIndex:
         monkeypatch.setattr(containment, "MAX_BROADCAST_ENTRIES", 0)
         monkeypatch.setattr(containment, "FIRST_WAVE", 1)
+        monkeypatch.setattr(containment, "PLACES_PER_SALT", 100)
     return request.param
 
 

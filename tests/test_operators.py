@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from geoevents.analytics.sketches import frequent_points
 from geoevents.functions.geometry import POLYGONS_TYPE
-from geoevents.operators import proximity
+from geoevents.operators import components, proximity
 from geoevents.operators.components import connected_components
 from geoevents.operators.measures import cell_shares
-from geoevents.operators.proximity import Reach, neighbours, weighted_sites
+from geoevents.operators.proximity import Reach, neighbours, ranked_sites, weighted_sites
 from geoevents.operators.repair import repair_shapes
 from geoevents.operators.smoothing import smooth
 from geoevents.operators.tiling import assemble_tiles, event_features
@@ -28,7 +28,10 @@ from tests.plain_tiles import decode_tile
 
 @pytest.mark.parametrize(
     "reach",
-    [Reach(50.0, days=(-2, -1), same=("kind",)), Reach(30.0, earlier_only=True)],
+    [
+        Reach(50.0, days=(-2, -1), same=("kind",)),
+        Reach(30.0, same=("event_date", "kind"), earlier_only=True),
+    ],
     ids=["same kind on earlier days", "earlier places"],
 )
 def test_crowded_neighbours_are_counted_exactly(spark, reach, monkeypatch):
@@ -46,7 +49,7 @@ def test_crowded_neighbours_are_counted_exactly(spark, reach, monkeypatch):
     for row, point, day, kind in zip(rows, points, days, kinds):
         gaps = plain_geometry.metres_from(points, point)
         if reach.earlier_only:
-            eligible = np.array([other[:2] < row[:2] for other in rows])
+            eligible = np.array([other[:2] < row[:2] and other[2:] == row[2:] for other in rows])
         else:
             eligible = (kinds == kind) & (days < day)
         found = gaps[eligible & (gaps <= reach.metres)]
@@ -55,6 +58,7 @@ def test_crowded_neighbours_are_counted_exactly(spark, reach, monkeypatch):
 
     events = spark.createDataFrame(rows, "lat double, lon double, event_date date, kind string")
     sites = weighted_sites(events, "event_date", "kind")
+    sites = ranked_sites(sites) if reach.earlier_only else sites
     met = neighbours(sites.drop("weight"), sites, reach, find_nearest=True)
     totals = met.groupBy(events.columns).agg(F.sum("near_weight"), F.min("distance_m"))
     assert_same_rows(totals.collect(), expected)
@@ -68,12 +72,13 @@ def test_a_tight_crowd_is_not_paired_off(spark):
     assert groups <= 4 * 20_000
 
 
-def test_components_span_many_tasks(spark):
+def test_components_span_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 120)
     chance = np.random.default_rng(3)
     chain = chance.permutation(300).tolist()
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(300, 600)]]
     links += [(a, b) for a, b in chance.integers(600, 999, (250, 2)).tolist() if a != b]
-    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), links_per_task=120)
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
     assert dict(found.collect()) == plain_geometry.components({n for link in links for n in link}, links)
 
 
