@@ -15,6 +15,7 @@ from geoevents.functions.geometry import (
     ring_sign,
 )
 from geoevents.functions.grid import CITY_GRID, Grid
+from geoevents.workspace import materialize
 
 
 def _signed_rings(shapes: DataFrame, key: str) -> DataFrame:
@@ -42,8 +43,23 @@ def surfaces(shapes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def cell_shares(shapes: DataFrame, key: str, grid: Grid = CITY_GRID) -> DataFrame:
-    """The `share` of each shape's surface in each cell (`bin_x`, `bin_y`), maybe next to nothing.
+def cell_shares(shapes: DataFrame, key: str, min_share: float, grid: Grid = CITY_GRID) -> DataFrame:
+    """The cells (`bin_x`, `bin_y`) that hold a `share` of at least `min_share` of a shape's surface."""
+    cell_m2 = grid.size**2 * METRES_PER_LON * METRES_PER_LAT
+    sizes = surfaces(shapes, key).select(key, (F.col("area_m2") / cell_m2).alias("whole"))
+    # A cell holds each polygon once at most, so a vast shape has no such cell and need not be cut.
+    can_qualify = F.col("whole") * min_share <= F.size("polygons") + 1
+    measured = materialize(shapes.join(sizes.where("whole > 0"), key).where(can_qualify))
+    return (
+        _cell_surfaces(measured, key, grid)
+        .join(measured.select(key, "whole"), key)
+        .selectExpr(key, "bin_x", "bin_y", "part / whole AS share")
+        .where(F.col("share") >= min_share)
+    )
+
+
+def _cell_surfaces(shapes: DataFrame, key: str, grid: Grid) -> DataFrame:
+    """The `part` of each shape that lies in each cell, in units of a cell's surface.
 
     No polygon is clipped. By Green's theorem, a ring's surface in a cell is the signed sum over its
     edges of the part of the cell that lies south of the edge. That is a trapezoid in the cells that
@@ -89,11 +105,8 @@ def cell_shares(shapes: DataFrame, key: str, grid: Grid = CITY_GRID) -> DataFram
             F.expr("sum(if(bin_y = floor(low), width, 0)) AS bands"),
         )
     )
-    cell_m2 = grid.size**2 * METRES_PER_LON * METRES_PER_LAT
-    covered = (
+    return (
         passed.selectExpr("*", "explode(sequence(least(bottom, top), top)) AS bin_y")
         .groupBy(key, "bin_x", "bin_y")
-        .agg((F.expr("sum(if(bin_y = top, trapezoids, bands))") * cell_m2).alias("part_m2"))
+        .agg(F.expr("sum(if(bin_y = top, trapezoids, bands)) AS part"))
     )
-    wholes = surfaces(shapes, key).where("area_m2 > 0")
-    return covered.join(wholes, key).selectExpr(key, "bin_x", "bin_y", "part_m2 / area_m2 AS share")

@@ -38,13 +38,14 @@ def shape_features(shapes: DataFrame, layer: str, zooms: Sequence[int]) -> DataF
     polygons = shapes.withColumn("polygon", F.explode("polygons")).where("size(get(polygon, 0)) > 0")
     zoomed = polygons.select(*properties, "polygon", F.explode(F.lit(list(zooms))).alias("zoom"))
     scaled = with_columns_once(
-        dealt_out(zoomed, "zoom", "polygon"),
+        zoomed,
         polygon=F.expr(f"transform(polygon, r -> transform(r, p -> (rint({x}) AS x, rint({y}) AS y)))"),
     )
     scaled = with_columns_once(scaled, is_speck=F.expr(f"{_twice_area('polygon[0]')} = 0"))
-    clipped = scaled.withColumn("polygon", F.expr("if(is_speck, array(array(polygon[0][0])), polygon)"))
-    for axis in "xy":
-        clipped = _cut_into_strips(clipped, axis)
+    drawn = scaled.withColumn("polygon", F.expr("if(is_speck, array(array(polygon[0][0])), polygon)"))
+    # The columns of tiles that a large polygon covers are cut in different tasks.
+    columns = dealt_out(_in_strips(drawn, "x"), "tile_x", "polygon")
+    clipped = _clip_to_strip(_in_strips(_clip_to_strip(columns, "x"), "y"), "y")
 
     speck = point_commands(f"polygon[0][0].x % {EXTENT}", f"polygon[0][0].y % {EXTENT}")
     commands = F.when(F.col("is_speck"), speck).otherwise(polygon_commands("rings"))
@@ -127,10 +128,15 @@ def _twice_area(ring: str) -> str:
     return f"aggregate({terms}, 0D, (sum, term) -> sum + term)"
 
 
-def _cut_into_strips(polygons: DataFrame, axis: str) -> DataFrame:
-    """One row per column or row of tiles that a `polygon` reaches, clipped by Sutherland-Hodgman."""
+def _in_strips(polygons: DataFrame, axis: str) -> DataFrame:
+    """One row per column or row of tiles that a `polygon` reaches."""
+    first, last = (f"floor(array_{end}(polygon[0].{axis}) / {EXTENT})" for end in ("min", "max"))
+    return polygons.withColumn(f"tile_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+
+
+def _clip_to_strip(strips: DataFrame, axis: str) -> DataFrame:
+    """Clip each `polygon` that leaves its strip, by the Sutherland-Hodgman method."""
     tile = f"tile_{axis}"
-    reached = [f"floor(array_{end}(polygon[0].{axis}) / {EXTENT})" for end in ("min", "max")]
     low, high = f"({tile} * {EXTENT} - {BUFFER})", f"({tile} * {EXTENT} + {EXTENT + BUFFER})"
     here, there = f"p.{axis}", f"q.{axis}"
     share = f"(side - {here}) / ({there} - {here})"
@@ -142,5 +148,5 @@ def _cut_into_strips(polygons: DataFrame, axis: str) -> DataFrame:
                 filter(if({here} < {there}, array({low}, {high}), array({high}, {low})),
                        side -> ({here} - side) * ({there} - side) < 0),
                 side -> (p.x + (q.x - p.x) * {share} AS x, p.y + (q.y - p.y) * {share} AS y))))))"""
-    strips = polygons.withColumn(tile, F.expr(f"explode(sequence({reached[0]}, {reached[1]}))"))
-    return with_columns_once(strips, polygon=F.expr(f"if({' = '.join(reached)}, polygon, {clipped})"))
+    fits = f"array_min(polygon[0].{axis}) >= {low} AND array_max(polygon[0].{axis}) <= {high}"
+    return with_columns_once(strips, polygon=F.expr(f"if({fits}, polygon, {clipped})"))

@@ -81,8 +81,8 @@ def zone_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_cell_weights(spark: SparkSession, data_dir: str, min_share: float = 1e-4) -> DataFrame:
     """The share of each sound zone in each grid cell, for moving counts between the two."""
-    shares = cell_shares(materialize(Inputs(spark, data_dir).sound_zones()), "zone_id")
-    return shares.where(F.col("share") >= min_share).withColumnRenamed("share", "zone_share")
+    zones = materialize(Inputs(spark, data_dir).sound_zones().select("zone_id", "polygons"))
+    return cell_shares(zones, "zone_id", min_share).withColumnRenamed("share", "zone_share")
 
 
 def simplify_zones(spark: SparkSession, data_dir: str) -> DataFrame:

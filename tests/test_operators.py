@@ -133,10 +133,16 @@ def test_a_ring_of_very_many_vertices_is_checked_and_cut_whole(spark):
     circle = np.exp(2j * np.pi * np.arange(60_000) / 60_000) * 0.002 + complex(-73.6, 45.5)
     text = json.dumps(feature([[(p.real, p.imag) for p in circle.tolist()]]))
     zones = check_zones(spark.createDataFrame([(1, text)], "zone_id bigint, feature string"))
-    shares = cell_shares(zones.where("status = 'ok'"), "zone_id").where("share > 1e-6").collect()
+    shares = cell_shares(zones.where("status = 'ok'"), "zone_id", min_share=1e-6).collect()
     assert [row.share for row in shares] == pytest.approx([0.25] * 4)
 
 
+def test_a_zone_the_size_of_a_continent_is_not_cut_into_cells(spark):
+    rows = [(1, json.dumps(feature([square(-170, -80, 170, 80)])))]
+    zones = check_zones(spark.createDataFrame(rows, "zone_id bigint, feature string"))
+    assert cell_shares(zones, "zone_id", min_share=1e-4).collect() == []
+
+
 def test_a_full_tile_is_dealt_into_parts(spark):
     events = spark.range(100).selectExpr("'crime' dataset", "45.5D lat", "-73.6 + id * 0.1D lon")
     tiles = assemble_tiles(event_features(events, "events", [3]), features_per_part=10).collect()
