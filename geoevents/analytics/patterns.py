@@ -99,7 +99,7 @@ def blackspots(accidents: DataFrame, metres: float = 50.0, min_accidents: int =
     cores = materialize(_cores(sites, reach, min_accidents))
     met = neighbours(sites.select(PLACE), cores, reach)
     reached = materialize(met.selectExpr(*PLACE, "near_clique AS clique").distinct())
-    links = reached.withColumnRenamed("clique", "b").join(cores, PLACE).selectExpr("clique a", "b")
+    links = reached.withColumnRenamed("clique", "b").join(cores, PLACE).selectExpr("clique AS a", "b")
     cliques = cores.groupBy("clique").agg(F.min(F.struct(*PLACE)).alias("first"))
     clustered = with_components(cliques, "clique", links)
     names = clustered.groupBy("component").agg(F.min("first").alias("name"))
@@ -114,7 +114,7 @@ def blackspots(accidents: DataFrame, metres: float = 50.0, min_accidents: int =
         .selectExpr(
             *PLACE,
             "weight AS accidents",
-            "CASE WHEN is_core THEN 'core' WHEN name IS NULL THEN 'noise' ELSE 'border' END point_role",
+            "CASE WHEN is_core THEN 'core' WHEN name IS NULL THEN 'noise' ELSE 'border' END AS point_role",
             "name.lat AS cluster_lat",
             "name.lon AS cluster_lon",
         )

@@ -42,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ties = groups.join(homes, "node").selectExpr("home AS a", "component AS b")
     merged = connected_components(ties).withColumnRenamed("node", "home")
     return materialize(
-        homes.join(merged, "home", "left").selectExpr("node", "coalesce(component, home) component")
+        homes.join(merged, "home", "left").selectExpr("node", "coalesce(component, home) AS component")
     )
 
 

@@ -242,7 +242,7 @@ def _packed_cells(shapes: DataFrame, size: float) -> DataFrame:
         _pieces(edges.repartition(BROADCAST_BUILD_TASKS, "_cell_x"))
         .groupBy(_CELL)
         .agg(F.expr("sort_array(collect_list((shape, rings))) AS _pieces"))
-        .selectExpr("*", "if(size(flatten(_pieces[0].rings.edges)) = 0, _pieces[0].shape, NULL) _owner")
+        .selectExpr("*", "if(size(flatten(_pieces[0].rings.edges)) = 0, _pieces[0].shape, NULL) AS _owner")
     )
 
 
@@ -277,7 +277,7 @@ def _pieces(edges: DataFrame) -> DataFrame:
     rings_in_cells = (
         edges.groupBy(ring_in_column)
         .agg(edges_in_column)
-        .selectExpr("*", "explode(sequence(array_min(spans.low), array_max(spans.high))) _cell_y")
+        .selectExpr("*", "explode(sequence(array_min(spans.low), array_max(spans.high))) AS _cell_y")
         .selectExpr(
             *ring_in_column,
             "_cell_y",

@@ -24,8 +24,10 @@ from geoevents.workspace import materialize, materialize_measured, sized_for_joi
 
 CROWD_SIZE = 24
 SPLITS_PER_SIDE = 4
-# Crowds are left as they are once they give no more pairs than this per site of the whole input.
+# Crowds are left as they are once they give few enough pairs per site of the whole input, and none of them
+# is so large that it would keep one task busy.
 PAIRS_PER_SITE = 100
+LARGEST_UNSPLIT_CROWD = 2_000
 # A crowd that more probes than this open is searched in several tasks.
 PROBES_PER_SALT = 20_000
 
@@ -100,7 +102,8 @@ def neighbours(
         if level.crowds is not None:
             met = materialize(_classify(meet(level.crowds), reach, probes.columns, find_nearest))
             found.append(met.where("covered"))
-            searches = met.where("open").selectExpr(*probes.columns, "covered counted", "best", "cell parent")
+            onward = ["covered AS counted", "best", "cell AS parent"]
+            searches = met.where("open").selectExpr(*probes.columns, *onward)
 
     results = {"near_weight": F.expr("if(counted, 0, near_weight)"), "distance_m": F.sqrt(_to_site())}
     columns = [*probes.columns, *near.columns, "distance_m"]
@@ -178,13 +181,17 @@ def _levels(sites: DataFrame, reach: Reach) -> Iterator[_Level]:
     """
     traits = F.to_json(F.struct(*sites.drop(*_OWN).columns))
     remaining = sites.withColumn("cell", F.xxhash64(*map(F.floor, _cell_position(reach, "near_")), traits))
-    site_count, cells_met = cache(sites.count), 1
+    total, cells_met = cache(sites.count), 1
     while True:
         cells = remaining.groupBy("cell").agg(F.count("*").alias("size"), *_box())
         crowded, measures = materialize_measured(
-            cells.where(F.col("size") > CROWD_SIZE), pairs=F.expr("sum(double(size) * size)")
+            cells.where(F.col("size") > CROWD_SIZE),
+            pairs=F.expr("sum(double(size) * size)") * cells_met,
+            largest=F.max("size"),
         )
-        if not measures["pairs"] or measures["pairs"] * cells_met <= PAIRS_PER_SITE * site_count():
+        if measures["row_count"] == 0 or (
+            measures["largest"] <= LARGEST_UNSPLIT_CROWD and measures["pairs"] <= PAIRS_PER_SITE * total()
+        ):
             yield _Level(remaining)
             return
 

@@ -128,7 +128,7 @@ def _outline(segments: DataFrame, key: str) -> DataFrame:
         "polygon_no",
         "ring_no",
         "segment AS e",
-        "explode(sequence(floor(segment.y1 / strip_height), floor(segment.y2 / strip_height))) strip",
+        "explode(sequence(floor(segment.y1 / strip_height), floor(segment.y2 / strip_height))) AS strip",
     )
     is_hit = "if(e.y1 <= y AND y < e.y2, x < (e.x2 - e.x1) * (y - e.y1) / (e.y2 - e.y1) + e.x1, false)"
     sides = ("to_left", "to_right")
@@ -137,7 +137,7 @@ def _outline(segments: DataFrame, key: str) -> DataFrame:
         middles.join(obstacles.hint("merge"), [key, "strip"])
         .where(f"e = segment OR {is_hit}")
         .groupBy(*segment, "polygon_no", "ring_no")
-        .agg(F.expr("count(*) % 2 = 1 AS to_left"), F.expr("count_if(e != segment) % 2 = 1 to_right"))
+        .agg(F.expr("count(*) % 2 = 1 AS to_left"), F.expr("count_if(e != segment) % 2 = 1 AS to_right"))
         .groupBy(*segment, "polygon_no")
         .agg(*[F.expr(f"max(if({side}, ring_no, -1)) = 0 AS {side}") for side in sides])
         .groupBy(segment)

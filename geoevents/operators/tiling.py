@@ -61,7 +61,7 @@ def event_features(events: DataFrame, layer: str, zooms: Sequence[int]) -> DataF
     x, y = _projected("lon", "lat")
     finest = (
         events.withColumn("zoom", F.lit(max(zooms)))
-        .groupBy(F.expr(f"floor({x} / {MARKER_SPACING}) x"), F.expr(f"floor({y} / {MARKER_SPACING}) y"))
+        .groupBy(F.expr(f"floor({x} / {MARKER_SPACING}) AS x"), F.expr(f"floor({y} / {MARKER_SPACING}) AS y"))
         .agg(*event_counts())
     )
     middles = [

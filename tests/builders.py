@@ -7,10 +7,18 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from geoevents.operators.containment import Layer
 from geoevents.schemas import RAW_ACCIDENTS, RAW_CRIME
 from geoevents.sources.boundaries import load_boroughs
+from geoevents.workspace import small_table
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
+    """Rows given in column order, or as dicts in which absent columns are null."""
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, [map(row.get, names) if isinstance(row, dict) else row for row in rows], schema)
 
 
 def crime(**changes: object) -> dict:
@@ -28,11 +36,11 @@ def accident(**changes: object) -> dict:
 
 
 def raw_crimes(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(list(records), RAW_CRIME).coalesce(2)
+    return frame(spark, records, RAW_CRIME)
 
 
 def raw_accidents(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(list(records), RAW_ACCIDENTS).coalesce(2)
+    return frame(spark, records, RAW_ACCIDENTS)
 
 
 def square(west: float, south: float, east: float, north: float) -> list[list[float]]:
@@ -50,7 +58,7 @@ def collection(features: Sequence[dict]) -> str:
 
 def boroughs_of(spark: SparkSession, *documents: str) -> Layer:
     rows = [(f"{number}.geojson", text) for number, text in enumerate(documents)]
-    return load_boroughs(spark.createDataFrame(rows, "file_path string, file_content string"))
+    return load_boroughs(frame(spark, rows, "file_path string, file_content string"))
 
 
 TWO_BOROUGHS = collection(

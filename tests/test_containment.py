@@ -10,7 +10,7 @@ from geoevents.operators import containment
 from geoevents.operators.containment import BroadcastIndex, Layer, ShuffledIndex
 from geoevents.operators.enrichment import borough_index, enrich
 from tests import plain_geometry
-from tests.builders import boroughs_of, collection, feature, square
+from tests.builders import boroughs_of, collection, feature, frame, square
 
 
 @pytest.fixture(params=[BroadcastIndex, ShuffledIndex])
@@ -38,7 +38,7 @@ def tangled_shapes(count: int) -> list:
 
 
 def layer_of(spark, shapes: list) -> Layer:
-    return Layer.of(spark.createDataFrame(list(enumerate(shapes)), f"id int, polygons {POLYGONS_TYPE}"))
+    return Layer.of(frame(spark, list(enumerate(shapes)), f"id int, polygons {POLYGONS_TYPE}"))
 
 
 def test_edges_holes_and_overlaps(spark, index_type):
@@ -63,7 +63,7 @@ def test_edges_holes_and_overlaps(spark, index_type):
         (None, 1.0, None),
     ]
     index = borough_index(boroughs_of(spark, collection(areas)))
-    points = spark.createDataFrame(expected, "lon double, lat double, expected string")
+    points = frame(spark, expected, "lon double, lat double, expected string")
     rows = enrich(points, index).collect()
     assert isinstance(index, index_type)
     assert len(rows) == len(expected)
@@ -81,7 +81,7 @@ def test_the_index_agrees_with_testing_every_edge(spark, index_type):
     first = {(x, y): shape_id for x, y, shape_id in sorted(expected, reverse=True)}
 
     index = layer_of(spark, shapes).index("id")
-    rows = spark.createDataFrame(points.tolist(), "lon double, lat double")
+    rows = frame(spark, points.tolist(), "lon double, lat double")
     matches = index.all_matches(rows, "hit").select("lon", "lat", "hit.id").collect()
     winners = index.with_first_match(rows, "hit").select("lon", "lat", "hit.id").collect()
 

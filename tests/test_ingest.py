@@ -11,11 +11,11 @@ from geoevents.jobs.ingest import archive_records, ingest, landed_records
 from geoevents.schemas import PORTAL_PAGES, PORTAL_PULLS, PULL_REQUESTS
 from geoevents.sinks.snapshots import read_snapshots
 from geoevents.sources.portal_client import PortalClient, http_get
-from tests.builders import crime, page, pull, raw_crimes
+from tests.builders import crime, frame, page, pull, raw_crimes
 
 
 def land(spark, root: Path, pulls: list[dict], pages: list[dict]):
-    frames = spark.createDataFrame(pulls, PORTAL_PULLS), spark.createDataFrame(pages, PORTAL_PAGES)
+    frames = frame(spark, pulls, PORTAL_PULLS), frame(spark, pages, PORTAL_PAGES)
     return ingest(*frames, str(root))
 
 
@@ -86,7 +86,7 @@ def test_a_live_portal_is_paged_in_parallel_and_files_are_fetched_only_when_need
         return 200, json.dumps({"success": True, "result": result})
 
     pulls = [pull(1, page_size=5), pull(2, filters=["QUART=nuit"], max_rows=51), pull(3), pull(4)]
-    requests = spark.createDataFrame(pulls, PULL_REQUESTS)
+    requests = frame(spark, pulls, PULL_REQUESTS)
     client = PortalClient("https://portal.example/api/", pause_s=0, get=portal)
     ingest(requests, client.fetch_pages(requests), f"{tmp_path}/zone", client.with_files)
 

@@ -26,6 +26,7 @@ from tests.builders import (
     as_portal_record,
     boroughs_of,
     crime,
+    frame,
     page,
     pull,
     raw_crimes,
@@ -54,9 +55,9 @@ def boroughs(spark):
 
 @pytest.fixture(scope="module")
 def portal(spark):
-    pulls = spark.createDataFrame([pull(1), pull(2, prefix="raw/accidents")], PORTAL_PULLS)
+    pulls = frame(spark, [pull(1), pull(2, prefix="raw/accidents")], PORTAL_PULLS)
     pages = [page(1, 0, list(map(as_portal_record, CRIMES))), page(2, 0, [as_portal_record(accident())])]
-    return pulls, spark.createDataFrame(pages, PORTAL_PAGES)
+    return pulls, frame(spark, pages, PORTAL_PAGES)
 
 
 @pytest.fixture
@@ -146,7 +147,7 @@ def test_a_stopped_run_resumes_and_a_failed_one_serves_nothing_new(
 def test_any_table_of_points_can_be_enriched(spark, boroughs, tmp_path):
     rows = [(lat, "-73.7", "stale", "kept", None, None) for lat in ("45.5", "NaN", "north", "91", None)]
     schema = "lat string, lon string, borough_code string, `a.b` string, year string, month string"
-    points = spark.createDataFrame(rows, schema)
+    points = frame(spark, rows, schema)
     table = enrich_points(points, "points", borough_index(boroughs), str(tmp_path), grid=None)
     assert table.read().collect() == [(45.5, -73.7, "W", "kept", None, None, "West")]
 
@@ -189,7 +190,7 @@ def test_a_rollback_stores_only_what_successful_runs_wrote(spark, tmp_path):
     pairs = [("kept", "a"), ("restored", "a"), ("restored", "b"), ("deleted", "b")]
     writes = [{"area_id": area_id, "run_id": run_id, **stamp} for area_id, run_id in pairs]
     table = score.score_table(spark, str(tmp_path))
-    score.roll_back_scores(spark.createDataFrame(writes, STORED_SCORES), runs, table)
+    score.roll_back_scores(frame(spark, writes, STORED_SCORES), runs, table)
     assert sorted(table.read().select("area_id", "run_id").collect()) == pairs[:2]
 
 

@@ -20,7 +20,7 @@ from geoevents.operators.smoothing import smooth
 from geoevents.operators.tiling import assemble_tiles, event_features
 from geoevents.sources.zones import check_zones
 from tests import plain_geometry
-from tests.builders import feature, square
+from tests.builders import feature, frame, square
 from tests.comparison import assert_same_rows
 from tests.expectations import assert_valid_repair
 from tests.plain_tiles import decode_tile
@@ -56,7 +56,7 @@ def test_crowded_neighbours_are_counted_exactly(spark, reach, monkeypatch):
         if len(found):
             expected.add((*row, len(found), float(found.min())))
 
-    events = spark.createDataFrame(rows, "lat double, lon double, event_date date, kind string")
+    events = frame(spark, rows, "lat double, lon double, event_date date, kind string")
     sites = weighted_sites(events, "event_date", "kind")
     sites = ranked_sites(sites) if reach.earlier_only else sites
     met = neighbours(sites.drop("weight"), sites, reach, find_nearest=True)
@@ -78,7 +78,7 @@ def test_components_span_many_tasks(spark, monkeypatch):
     chain = chance.permutation(300).tolist()
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(300, 600)]]
     links += [(a, b) for a, b in chance.integers(600, 999, (250, 2)).tolist() if a != b]
-    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    found = connected_components(frame(spark, links, "a bigint, b bigint"))
     assert dict(found.collect()) == plain_geometry.components({n for link in links for n in link}, links)
 
 
@@ -120,7 +120,7 @@ def test_repair_keeps_the_ground_and_makes_shapes_valid(spark):
         for name, polygons in shapes.items()
     ]
 
-    result = repair_shapes(spark.createDataFrame(rows, f"name string, polygons {POLYGONS_TYPE}"), "name")
+    result = repair_shapes(frame(spark, rows, f"name string, polygons {POLYGONS_TYPE}"), "name")
     repaired = dict(result.select("name", "polygons").collect())
 
     for name, polygons in shapes.items():
@@ -132,14 +132,14 @@ def test_repair_keeps_the_ground_and_makes_shapes_valid(spark):
 def test_a_ring_of_very_many_vertices_is_checked_and_cut_whole(spark):
     circle = np.exp(2j * np.pi * np.arange(60_000) / 60_000) * 0.002 + complex(-73.6, 45.5)
     text = json.dumps(feature([[(p.real, p.imag) for p in circle.tolist()]]))
-    zones = check_zones(spark.createDataFrame([(1, text)], "zone_id bigint, feature string"))
+    zones = check_zones(frame(spark, [(1, text)], "zone_id bigint, feature string"))
     shares = cell_shares(zones.where("status = 'ok'"), "zone_id", min_share=1e-6).collect()
     assert [row.share for row in shares] == pytest.approx([0.25] * 4)
 
 
 def test_a_zone_the_size_of_a_continent_is_not_cut_into_cells(spark):
     rows = [(1, json.dumps(feature([square(-170, -80, 170, 80)])))]
-    zones = check_zones(spark.createDataFrame(rows, "zone_id bigint, feature string"))
+    zones = check_zones(frame(spark, rows, "zone_id bigint, feature string"))
     assert cell_shares(zones, "zone_id", min_share=1e-4).collect() == []
 
 

@@ -20,7 +20,7 @@ from geoevents.streaming.base import TableKeeper
 from geoevents.streaming.curation import CuratedEvents, LabelledReports, RawZoneLoader
 from geoevents.streaming.runner import catch_up, replay
 from geoevents.streaming.scores import AreaScores, LatestScores, event_stream
-from tests.builders import TWO_BOROUGHS, accident, boroughs_of, crime
+from tests.builders import TWO_BOROUGHS, accident, boroughs_of, crime, frame
 
 
 class Inbox:
@@ -32,8 +32,7 @@ class Inbox:
         self.stream = spark.readStream.schema(schema).parquet(self._folder)
 
     def deliver(self, *rows: dict) -> None:
-        frame = self._spark.createDataFrame(list(rows), self._schema)
-        frame.coalesce(1).write.mode("append").parquet(self._folder)
+        frame(self._spark, rows, self._schema).coalesce(1).write.mode("append").parquet(self._folder)
 
 
 @pytest.fixture

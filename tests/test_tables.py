@@ -8,6 +8,7 @@ import pytest
 
 from geoevents.jobs.compact import compact
 from geoevents.sinks.tables import Table
+from tests.builders import frame
 
 SCHEMA = "id int, value string, year string, month string"
 ROWS = [(1, "old", "2024", "03"), (None, "old", "2024", "03"), (3, "old", "2024", "04")]
@@ -28,7 +29,7 @@ def files_in(table: Table, month: str) -> list[Path]:
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
     table = Table(spark, str(tmp_path / "table"))
-    table.replace(spark.createDataFrame(ROWS, SCHEMA))
+    table.replace(frame(spark, ROWS, SCHEMA))
     return table
 
 
@@ -45,28 +46,28 @@ def stop_while_swapping(monkeypatch, tmp_path):
 
 
 def test_replacing_leaves_nothing_of_the_earlier_table(spark, table):
-    assert table.replace(spark.createDataFrame(ROWS[2:], SCHEMA)) == {"row_count": 1}
+    assert table.replace(frame(spark, ROWS[2:], SCHEMA)) == {"row_count": 1}
     assert contents(table) == ROWS[2:]
-    assert table.replace(spark.createDataFrame([], SCHEMA)) == {"row_count": 0}
+    assert table.replace(frame(spark, [], SCHEMA)) == {"row_count": 0}
     assert contents(table) == []
 
 
 def test_a_folder_of_other_data_is_never_replaced(spark, tmp_path):
     (tmp_path / "crime.csv").write_text("pdq")
     with pytest.raises(FileExistsError, match="crime.csv"):
-        Table(spark, str(tmp_path)).replace(spark.createDataFrame(ROWS, SCHEMA))
+        Table(spark, str(tmp_path)).replace(frame(spark, ROWS, SCHEMA))
     assert (tmp_path / "crime.csv").exists()
 
 
 def test_months_of_a_foreign_table_keep_two_digits(spark, tmp_path):
     path = str(tmp_path / "foreign")
-    spark.createDataFrame(ROWS, SCHEMA).write.partitionBy("year", "month").parquet(path)
+    frame(spark, ROWS, SCHEMA).write.partitionBy("year", "month").parquet(path)
     assert set(contents(Table(spark, path))) == set(ROWS)
 
 
 def test_rows_with_other_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="has the columns"):
-        table.append(spark.createDataFrame(ROWS, SCHEMA).drop("value"))
+        table.append(frame(spark, ROWS, SCHEMA).drop("value"))
 
 
 def test_other_months_are_not_opened(table):
@@ -76,14 +77,14 @@ def test_other_months_are_not_opened(table):
 
 
 def test_appending_again_adds_nothing(spark, table):
-    batch = spark.createDataFrame([(None, "new", "2024", "03"), (4, "new", "2024", "05")], SCHEMA)
+    batch = frame(spark, [(None, "new", "2024", "03"), (4, "new", "2024", "05")], SCHEMA)
     for _ in range(2):
         assert table.append_missing(batch, ["id"]).partitions == ["2024-03", "2024-05"]
         assert [row.value for row in contents(table)] == ["old", "old", "new", "old"]
 
 
 def test_a_killed_append_doubles_nothing(spark, table):
-    batch = spark.createDataFrame([(4, "new", "2024", "03")], SCHEMA)
+    batch = frame(spark, [(4, "new", "2024", "03")], SCHEMA)
     finished_task = f"{table.path}/_temporary/0/task_202401010000_0001_m_000000"
     batch.write.partitionBy("year", "month").parquet(finished_task)
     table.append_missing(batch, ["id"])
@@ -96,8 +97,8 @@ def test_a_stopped_upsert_loses_no_row(spark, table, stop_while_swapping):
 
     stop_while_swapping()
     with pytest.raises(Stopped):
-        table.upsert(table.prepare(spark.createDataFrame(updates, SCHEMA)), ["id"])
-    table.upsert(table.prepare(spark.createDataFrame(updates, SCHEMA)), ["id"])
+        table.upsert(table.prepare(frame(spark, updates, SCHEMA)), ["id"])
+    table.upsert(table.prepare(frame(spark, updates, SCHEMA)), ["id"])
 
     assert contents(table) == [updates[0], ROWS[2], updates[1], ROWS[1]]
     assert files_in(table, "04") == april
@@ -107,13 +108,13 @@ def test_a_recovered_change_is_not_applied_a_second_time(spark, table, stop_whil
     stop_while_swapping()
     with pytest.raises(Stopped):
         table.rewrite_partitions(table.read())
-    table.upsert(table.prepare(spark.createDataFrame([(1, "new", "2024", "03")], SCHEMA)), ["id"])
+    table.upsert(table.prepare(frame(spark, [(1, "new", "2024", "03")], SCHEMA)), ["id"])
     table.recover()
     assert contents(table)[0].value == "new"
 
 
 def test_a_stopped_compaction_loses_and_doubles_nothing(spark, table, stop_while_swapping):
-    table.append(spark.createDataFrame(ROWS[:1], SCHEMA))
+    table.append(frame(spark, ROWS[:1], SCHEMA))
     before, april = contents(table), files_in(table, "04")
 
     stop_while_swapping()
