@@ -63,7 +63,9 @@ def frequent_points(points: DataFrame, share: float = 0.002) -> DataFrame:
     return (
         points.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate({place}, {counters}) AS sketch"), F.count("*").alias("rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(rows) AS total_rows")
+        # Combining no sketches fails. With a constant key, an empty input has no group to combine.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
         .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
         .selectExpr(

@@ -97,6 +97,11 @@ def test_frequent_points_survive_a_flood_of_rare_ones(spark):
     assert 150 <= estimate <= 200
 
 
+def test_no_points_give_no_frequent_ones(spark):
+    points = spark.range(5).selectExpr("double(id) lat", "0D lon").where("lat < 0")
+    assert frequent_points(points).collect() == []
+
+
 def test_repair_keeps_the_ground_and_makes_shapes_valid(spark):
     chance = np.random.default_rng(4)
     block, lakeside = square(0, 0, 4, 4), [square(-2, -2, 6, 6), square(-1, -1, 5, 5)]
