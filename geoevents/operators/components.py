@@ -52,17 +52,20 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label every node in one task's links with the least node that they connect it to."""
-    frames = list(batches)
-    if not frames:
-        return
-    links = pd.concat(frames)
-    ends, nodes = pd.factorize(pd.concat([links["a"], links["b"]]), sort=True)
-    a, b = ends[: len(links)], ends[len(links) :]
+def least_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For links that one task holds: their distinct nodes, and the least node connected to each."""
+    ends, nodes = pd.factorize(np.concatenate([a, b]), sort=True)
+    a, b = np.split(ends, 2)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if frames := list(batches):
+        links = pd.concat(frames)
+        nodes, components = least_connected(links["a"].to_numpy(), links["b"].to_numpy())
+        yield pd.DataFrame({"node": nodes, "component": components})
