@@ -138,12 +138,12 @@ def _with_totals(spark: SparkSession, model: NgramModel) -> NgramModel:
 
 
 def _tally(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard of each table: its total count, its records, and how many have a count of 1 to 4."""
+    """Per shard of each table: its total count, and how many records have any count, and one of 1 to 4."""
     mapped = MappedModel(model)
     for shard in (number for batch in batches for number in batch["id"].to_pylist()):
         for table in range(model.order + 1):
             counts = mapped.shard(table, shard).first_field()
-            tally = [int(counts.sum()), len(counts), *[np.count_nonzero(counts == k) for k in (1, 2, 3, 4)]]
+            tally = [int(part.sum()) for part in (counts, counts > 0, *(counts == k for k in (1, 2, 3, 4)))]
             yield pa.record_batch({"table": [table], "tally": [tally]})
 
 
@@ -227,5 +227,5 @@ def _shorter_ngrams(model: NgramModel, length: int, _: int, records: np.ndarray)
     counts, shorter = records[length], length - 1
     as_context = [np.zeros_like(counts), counts, counts == 1, counts == 2, counts > 2]
     yield from _ngram_blocks(model, shorter, _added_up([np.stack([*records[:shorter], *as_context])], shorter))
-    suffixes = _added_up([np.stack([*records[1:length], np.ones_like(counts)])], shorter)
+    suffixes = _added_up([np.stack([*records[1:length], counts > 0])], shorter)
     yield from _ngram_blocks(model, shorter, np.pad(suffixes, [(0, len(STATISTICS) - 1), (0, 0)]))

@@ -14,7 +14,6 @@ from dataclasses import asdict, dataclass
 from functools import lru_cache, partial
 from pathlib import Path
 from typing import NamedTuple
-from urllib.parse import urlsplit
 
 import numpy as np
 from pyspark import SparkFiles
@@ -134,7 +133,7 @@ class MappedModel:
 
 
 def _map_shard(model: NgramModel, table: int, shard: int) -> HashArray:
-    stored = Path(urlsplit(model.tables_folder(table)).path)
+    stored = Path(model.tables_folder(table).removeprefix("file:"))
     local = stored if model.is_mounted() else Path(SparkFiles.get(stored.name))
     files = list((local / f"table={table}" / f"shard={shard}").glob("part-*"))
     if len(files) != 1:
