@@ -30,7 +30,7 @@ from geoevents.sinks.tables import Table
 from geoevents.sources.boundaries import load_boroughs
 from geoevents.sources.documents import FORMATS
 from geoevents.sources.folders import read_documents, read_raw, read_zone
-from geoevents.sources.portal import DEFAULT_MAX_ROWS, DEFAULT_PAGE_SIZE, RecordedPortal
+from geoevents.sources.portal import ALL_ROWS, DEFAULT_PAGE_SIZE, RecordedPortal
 from geoevents.sources.portal_client import PortalClient
 
 Options = argparse.Namespace
@@ -175,7 +175,7 @@ def _portal_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--api-base", help="a CKAN portal, e.g. https://host/api/3/action")
     source.add_argument("--recorded", help="folder with recorded portal_pulls and portal_pages")
     command.add_argument("--limit", type=int, default=DEFAULT_PAGE_SIZE, help="records per page")
-    command.add_argument("--max-rows", type=int, default=DEFAULT_MAX_ROWS)
+    command.add_argument("--max-rows", type=int, default=ALL_ROWS, help="a pull that is cut is reported")
     command.add_argument("--filter", action="append", default=[], metavar="FIELD=VALUE")
     command.add_argument("--date", type=date.fromisoformat, default=date.today(), help="of the pull")
 
@@ -192,9 +192,6 @@ def _cleaning_options(command: argparse.ArgumentParser) -> None:
 
 def _reader_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--format", choices=(*FORMATS, "parquet"), help="by default, from the path")
-    command.add_argument(
-        "--single-line", action="store_true", help="no CSV cell holds a line break, so files can split"
-    )
     command.add_argument("--infer-types", action="store_true", help="read the code 007 as 7")
 
 
@@ -219,8 +216,8 @@ def _profile(options: Options) -> EventProfile:
 
 
 def _raw(spark: SparkSession, options: Options) -> DataFrame:
-    dialect = (options.format, options.sep, not options.single_line, options.infer_types)
-    return read_raw(spark, options.raw, *dialect)
+    required = _profile(options).required
+    return read_raw(spark, options.raw, options.format, options.sep, required, options.infer_types)
 
 
 def _boroughs(spark: SparkSession, options: Options) -> Layer:

@@ -3,34 +3,47 @@
 `from_json` alone rewrites 45.50 as 45.5, cannot tell 0 from "0" in a map of strings, and ignores
 whatever follows the first value. `parse_json` therefore quotes every number and boolean that is a
 member's value, behind a mark. The other functions here take and return such marked JSON, and
-`plain_text` removes the marks again.
+`plain_text` removes the marks again. Where the data itself holds the mark, it is escaped meanwhile.
 """
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from geoevents.functions.binding import bind
 
-# Unicode reserves this noncharacter for use inside programs.
-MARK = chr(0xFDD0)
+# Unicode reserves these noncharacters for use inside programs.
+MARK, ESCAPE = chr(0xFDD0), chr(0xFDD1)
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _LITERAL = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)"
 _UP_TO_NEXT_LITERAL = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_LITERAL}))*+:\s*+)({_LITERAL})'
+_RESERVED = f"{MARK}{ESCAPE}"
+_UP_TO_NEXT_RESERVED = rf"(?i)\G((?:[^\\{_RESERVED}]++|\\(?!ufdd[01]).)*+)([{_RESERVED}]|\\ufdd[01])"
 _FALSY = rf"^(?:{MARK}(?:false|-?0(?:\.0+)?(?:[eE].*)?)|\[\]|\{{\}}|)\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(text: Column) -> Column:
     """Compact, marked JSON; null unless the whole text is exactly one valid JSON value."""
-    marked = F.regexp_replace(text, _UP_TO_NEXT_LITERAL, f'$1"{MARK}$2"')
+    escaped = F.regexp_replace(text, _UP_TO_NEXT_RESERVED, f"$1{ESCAPE}$2")
+    escaped = F.when(_contains_any(text, MARK, ESCAPE, r"\uf", r"\uF"), escaped).otherwise(text)
+    marked = F.regexp_replace(escaped, _UP_TO_NEXT_LITERAL, f'$1"{MARK}$2"')
     # The parser reaches the second element only if nothing trails the first.
     pair = F.from_json(F.concat(F.lit("["), marked, F.lit(",0]")), "array<string>", _STRICT)
     return bind(pair, lambda both: F.when(F.size(both) == 2, F.coalesce(both[0], F.lit("null"))))
 
 
+def escape_marks(text: Column) -> Column:
+    """Text that is no JSON, made fit to become the values of marked JSON."""
+    escaped = F.regexp_replace(text, f"[{_RESERVED}]", f"{ESCAPE}$0")
+    return F.when(_contains_any(text, MARK, ESCAPE), escaped).otherwise(text)
+
+
 def members(value: Column) -> Column:
     """An object as a map from keys to marked values; null for any other value."""
     return F.from_json(value, "map<string,string>")
@@ -67,5 +80,9 @@ def as_integer(value: Column) -> Column:
 
 def plain_text(value: Column) -> Column:
     """A marked value as text: strings unescaped, numbers as written, the rest as JSON."""
-    unmarked = F.regexp_replace(value, f'^{MARK}|"{MARK}([^"]*+)"', "$1")
-    return F.when(value.contains(MARK), unmarked).otherwise(value)
+    unmarked = F.regexp_replace(value, f'^{MARK}|"{MARK}([^"]*+)"|{ESCAPE}(.)', "$1$2")
+    return F.when(_contains_any(value, MARK, ESCAPE), unmarked).otherwise(value)
+
+
+def _contains_any(text: Column, *parts: str) -> Column:
+    return reduce(operator.or_, map(text.contains, parts))

@@ -19,7 +19,7 @@ from geoevents.workspace import materialize, observed
 log = logging.getLogger(__name__)
 
 REPORTS_FOLDER = "_reports"
-PROBLEMS = ("ignored_filter", "failed_page", "no_file")
+PROBLEMS = ("ignored_filter", "failed_page", "no_file", "cut_at_cap")
 
 # The one field that is added to each landed record.
 LINEAGE_FIELD = "_lineage"

@@ -1,21 +1,30 @@
-"""Raw data in files: a single file, a folder with any nesting, or a glob."""
+"""Raw data in files: a single file, a folder with any nesting, or a glob.
+
+Every file is parsed on its own, by the same rules at every size, so files may differ in format, line
+endings, and the order and spelling of their fields.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import logging
+from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, StructType
 
 from geoevents.operators.cleaning import normalize_columns
-from geoevents.sources.documents import detected_format, format_of_path
-from geoevents.sources.raw_files import check_cells, check_files, check_lines
+from geoevents.sources.documents import detected_format
+from geoevents.sources.pieces import as_csv_documents, joined_in_order
+from geoevents.sources.raw_files import check_files, check_lines, file_records
+from geoevents.workspace import materialize, materialize_measured, sized_for_join
+
+log = logging.getLogger(__name__)
 
 WHOLE_CSV_BYTES = 16 * 2**20
+LINES_PER_PIECE = 2_000
+FILES_NAMED_IN_ERRORS = 5
 
 
 def read_raw(
@@ -23,35 +32,32 @@ def read_raw(
     path: str,
     file_format: str | None = None,
     separator: str = ",",
-    quoted_line_breaks: bool = True,
+    required: Sequence[str] = (),
     infer_types: bool = False,
 ) -> DataFrame:
-    """All snapshots of one dataset as one table, read by Spark's own readers.
+    """All snapshots of one dataset as one table, with a column for each normalized name in any of them.
 
     The format is 'parquet', 'csv', 'ndjson' or 'json' (which covers GeoJSON). Unless it is given, it
-    follows from each file's path. CSV files must agree in their header, and malformed JSON is skipped;
-    `read_zone` takes any mix and reports what it skips. Switching off `quoted_line_breaks` lets Spark
-    split large CSV files. Values are text unless `infer_types` is on, which turns the code 007 into 7.
+    follows from each file's path. No file is skipped silently: this fails if one is unreadable, has
+    colliding names, or has records that lack a `required` field, and it warns of malformed NDJSON lines.
+    `read_zone` sets all of these aside instead. Values are text unless `infer_types` is on, which turns
+    the code 007 into 7.
     """
-
-    def read_csv(paths: list[str]) -> DataFrame:
-        dialect = {**_csv_dialect(separator), "enforceSchema": False, "inferSchema": infer_types}
-        # In multi-line mode, Spark's search for the header takes file names for glob patterns.
-        header = None if infer_types else _recursive(spark.read).csv(paths, **dialect).schema
-        return _recursive(spark.read).csv(paths, header, multiLine=quoted_line_breaks, **dialect)
-
-    def read_json(paths: list[str], whole_files: bool = False) -> DataFrame:
-        reader = _recursive(spark.read).options(allowSingleQuotes=False, mode="DROPMALFORMED")
-        return reader.json(paths, multiLine=whole_files, primitivesAsString=not infer_types)
-
-    readers = {
-        "parquet": lambda paths: spark.read.parquet(*paths),
-        "csv": read_csv,
-        "ndjson": read_json,
-        "json": lambda paths: _flatten(read_json(paths, whole_files=True)),
-    }
-    paths_by_format = {file_format: [path]} if file_format else _paths_by_format(spark, path)
-    return _union([readers[name](paths) for name, paths in paths_by_format.items()])
+    names = _recursive(spark.read).text(path).inputFiles()
+    if not names:
+        raise ValueError(f"there are no files at {path}")
+    is_parquet = {file_format == "parquet" if file_format else name.endswith(".parquet") for name in names}
+    tables = []
+    if True in is_parquet:
+        only_parquet = "*" if file_format else "*.parquet"
+        reader = _recursive(spark.read) if False in is_parquet else spark.read
+        tables.append(normalize_columns(reader.parquet(path, pathGlobFilter=only_parquet, mergeSchema=True)))
+    if False in is_parquet:
+        checked = read_zone(spark, path, "", file_format, separator, required)
+        tables.append(_typed(_all_records(checked)) if infer_types else _all_records(checked))
+    if len(tables) > 1:
+        tables = [table.select(*[table[name].cast("string") for name in table.columns]) for table in tables]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
 def read_documents(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -70,83 +76,79 @@ def read_zone(
     dataset: str,
     file_format: str | None = None,
     separator: str = ",",
+    required: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The mixed files of one dataset, each checked on its own as by `check_files`.
+    """The mixed text files of one dataset, each checked on its own as by `check_files`.
 
-    NDJSON is read line by line, so a large snapshot is spread over many tasks, and a large CSV file
-    is streamed record by record. Only JSON documents and small CSV files are held whole.
+    NDJSON files and large CSV files are read line by line, and so are spread over many tasks. Only JSON
+    documents and small CSV files are held whole.
     """
-    chosen = F.lit(file_format) if file_format else detected_format(F.col("_metadata.file_path"))
+    file_path = F.col("_metadata.file_path")
+    from_path = F.when(~file_path.endswith(".parquet"), detected_format(file_path))
+    chosen = F.lit(file_format) if file_format else from_path
     is_large_csv = (chosen == "csv") & (F.col("_metadata.file_size") > WHOLE_CSV_BYTES)
     by_line = _recursive(spark.read).text(path, lineSep="\n")
     whole = _recursive(spark.read).text(path, wholetext=True)
 
-    def files(texts: DataFrame, condition: Column) -> DataFrame:
-        return as_raw_files(_with_path(texts.where(condition)), dataset, separator)
-
-    def cells(width: int) -> DataFrame:
-        schema = ", ".join(f"cell{place} string" for place in range(width))
-        rows = _recursive(spark.read).csv(path, schema, multiLine=True, **_csv_dialect(separator))
-        return rows.where(is_large_csv).select("_metadata.file_path", F.array("*").alias("cells"))
+    def files(documents: DataFrame) -> DataFrame:
+        return as_raw_files(documents, dataset, separator)
 
-    starts_file = F.col("_metadata.file_block_start") == 0
+    pieces = as_csv_documents(_pieces(by_line.where(is_large_csv)), "file_path", separator)
     parts = [
-        check_files(files(whole, (chosen != "ndjson") & ~is_large_csv), file_format),
-        check_lines(files(by_line, chosen == "ndjson")),
-        check_cells(_first_lines(files(by_line, is_large_csv & starts_file)), cells),
+        check_files(files(_with_path(whole.where((chosen != "ndjson") & ~is_large_csv))), file_format, required),
+        check_lines(files(_with_path(by_line.where(chosen == "ndjson"))), required),
+        check_files(files(pieces), "csv", required).where("status = 'ok' OR is_first").drop("place", "is_first"),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    filled = lines.where(F.col("file_content").rlike("[^\r]"))
-    numbered = filled.withColumn("place", F.monotonically_increasing_id())
-    first = F.concat(F.min_by("file_content", "place"), F.lit("\n")).alias("file_content")
-    return numbered.groupBy("file_path", "dataset", "sep").agg(first)
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Gather consecutive lines into pieces which, end to end, are exactly the text of their file."""
+    numbered = lines.selectExpr("_metadata.*", "monotonically_increasing_id() AS place", r"value || '\n' AS line")
+    piece = F.expr(f"array(file_block_start, place div {LINES_PER_PIECE}) AS piece")
+    gathered = numbered.groupBy("file_path", "file_size", piece).agg(joined_in_order("line"))
+    pieces = materialize(gathered.withColumnRenamed("piece", "place"))
 
+    # A last line without a line break now has a byte too many. Spark also drops the 3 of a byte-order mark.
+    surplus = F.expr("sum(octet_length(file_content)) - file_size AS surplus")
+    last_pieces = pieces.groupBy("file_path", "file_size").agg(F.max("place").alias("place"), surplus)
+    unended, measures = materialize_measured(last_pieces.where("surplus IN (1, 1 - 3)"))
+    return pieces.join(sized_for_join(unended, measures["row_count"]), ["file_path", "place"], "left").selectExpr(
+        "file_path", "place", "nvl2(surplus, left(file_content, length(file_content) - 1), file_content) file_content"
+    )
 
-def _csv_dialect(separator: str) -> dict[str, object]:
-    return {"header": True, "escape": '"', "sep": separator}
 
+def _all_records(checked: DataFrame) -> DataFrame:
+    """Every record with every field, unless some file that holds anything was refused."""
+    is_refused = F.expr("status != 'ok' AND NOT fields <=> ''")
+    checked, found = materialize_measured(
+        checked,
+        refused=F.count_if(is_refused),
+        headers=F.collect_set("fields"),
+        malformed=F.sum(F.array_size("parsed.malformed")),
+        example=F.min(F.when(F.array_size("parsed.malformed") > 0, F.col("file_path"))),
+    )
+    if found["refused"]:
+        reasons = checked.where(is_refused).select(F.concat_ws(" ", "file_path", "status", "missing"))
+        examples = "; ".join(reason for (reason,) in reasons.take(FILES_NAMED_IN_ERRORS))
+        raise ValueError(f"{found['refused']} files cannot be used, such as: {examples}")
+    if found["malformed"]:
+        log.warning("skipped %d malformed lines, for instance in %s", found["malformed"], found["example"])
+    fields = sorted({name for header in found["headers"] for name in header.split(",") if name})
+    return file_records(checked, fields, kept=())
 
-def _recursive(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-    return reader.option("recursiveFileLookup", "true")
 
+def _typed(records: DataFrame) -> DataFrame:
+    """Make a column of whole or of decimal numbers wherever all values are such."""
+    casts = [(name, kind) for kind in ("double", "bigint") for name in records.columns]
+    losses = records.select(*[F.count(name) - F.count(F.col(name).try_cast(kind)) for name, kind in casts])
+    lossless = dict(cast for cast, lost in zip(casts, losses.first() or ()) if not lost)
+    return records.withColumns({name: F.col(name).cast(kind) for name, kind in lossless.items()})
 
-def _paths_by_format(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    found = defaultdict(list)
-    for uri in _recursive(spark.read).text(path).inputFiles():
-        file_format = "parquet" if uri.endswith(".parquet") else format_of_path(uri)
-        found[file_format].append(_escape_glob(unquote(uri)))
-    if not found:
-        raise ValueError(f"there are no files at {path}")
-    return found if len(found) > 1 else dict.fromkeys(found, [path])
+
+def _recursive(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
+    return reader.option("recursiveFileLookup", "true")
 
 
 def _with_path(texts: DataFrame) -> DataFrame:
     return texts.select("_metadata.file_path", F.col("value").alias("file_content"))
-
-
-def _escape_glob(path: str) -> str:
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        map(normalize_columns, tables),
-    )
-
-
-def _flatten(documents: DataFrame) -> DataFrame:
-    """Replace each feature collection by the properties of its features."""
-    names = [name for name in documents.columns if name.lower() == "features"]
-    if not names:
-        return documents
-    others = documents.where(F.col(names[0]).isNull()).drop(*names)
-    listed = documents.schema[names[0]].dataType
-    feature = listed.elementType if isinstance(listed, ArrayType) else None
-    if not (isinstance(feature, StructType) and "properties" in feature.names):
-        return others
-    features = documents.select(F.explode(names[0]).alias("feature"))
-    return _union([features.select("feature.properties.*"), others])

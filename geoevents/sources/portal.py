@@ -30,10 +30,13 @@ from geoevents.sources.documents import detected_format, parse_document
 from geoevents.workspace import materialize
 
 DEFAULT_PAGE_SIZE = 1_000
+# The cap of a pull whose `max_rows` is null, and one that no resource reaches.
 DEFAULT_MAX_ROWS = 2_000_000
+ALL_ROWS = 2**62
 
 # A pull's pages are numbered in blocks of this many records, each block in any task.
 RECORDS_PER_BLOCK = 100_000
+FILE_PIECES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -82,6 +85,12 @@ def api_result(status: Column, body: Column) -> Column:
     return F.when(status < 400, bind(members(parse_json(body)), result_of))
 
 
+def with_metadata(pulls: DataFrame) -> DataFrame:
+    """Add the `result` of each pull's metadata call, and the `url` that it names for the file, if any."""
+    shown = with_columns_once(pulls, result=api_result(F.col("show_status"), F.col("show_body")))
+    return with_columns_once(shown, url=bind(if_truthy(F.col("result")["url"]), plain_text))
+
+
 def pull_rules() -> dict[str, Column]:
     """A pull's row `cap`, and its FIELD=VALUE filters as the map `conditions`.
 
@@ -103,19 +112,20 @@ def pull_rules() -> dict[str, Column]:
 def ignored_filters(pulls: DataFrame) -> DataFrame:
     """A problem for each filter entry that has no '='."""
     entries = pulls.select("pull_id", F.explode("filters").alias("entry"))
-    return _problems(entries.where("NOT contains(entry, '=')"), "ignored_filter", F.col("entry"))
+    return _problems(entries.where("NOT contains(entry, '=')"), F.lit("ignored_filter"), F.col("entry"))
 
 
 def scan_pages(pages: DataFrame, pulls: DataFrame | None = None) -> PortalScan:
     """The records of each pull's pages up to its first failed or empty one.
 
     With `pulls`, only their pages are read, under their filters and caps. A pull whose pages end
-    at a failed one before its cap is reached has the problem 'failed_page', with that offset.
+    at a failed one before its cap is reached has the problem 'failed_page', with that offset. One that
+    has records beyond its cap has the problem 'cut_at_cap'.
     """
     distinct = pages.select("pull_id", "page_offset", "http_status", "page_body").distinct()
     if pulls is None:
         no_conditions = F.create_map().cast("map<string,string>")
-        ruled = distinct.withColumns({"cap": F.lit(2**63 - 1), "conditions": no_conditions})
+        ruled = distinct.withColumns({"cap": F.lit(ALL_ROWS), "conditions": no_conditions})
     else:
         rules = pulls.withColumns(pull_rules()).select("pull_id", "cap", "conditions")
         ruled = distinct.join(rules, "pull_id")
@@ -138,19 +148,19 @@ def scan_pages(pages: DataFrame, pulls: DataFrame | None = None) -> PortalScan:
         RECORDS_PER_BLOCK,
         earlier_records=F.size("records"),
         earlier_ends=F.col("ends").cast("int"),
-    ).where("earlier_ends = 0 AND earlier_records < cap")
-    failures = _problems(needed.where("failed"), "failed_page", F.col("page_offset"))
-    return PortalScan(_numbered(needed), failures)
+    ).where("earlier_ends = 0 AND earlier_records <= cap")
+    is_broken = F.expr("failed AND earlier_records < cap")
+    return PortalScan(_numbered(needed), _failed_or_cut(needed, is_broken, "failed_page", F.col("page_offset")))
 
 
 def scan_downloads(pulls: DataFrame) -> PortalScan:
     """The records of each pull's file under its filters and cap, with the `file_name`.
 
-    A pull that has no usable file has the problem 'no_file', with the reason.
+    A pull that has no usable file has the problem 'no_file', with the reason, and one with records
+    beyond its cap 'cut_at_cap'. A file may come as several documents, numbered by a column `place`.
     """
-    shown = with_columns_once(pulls, result=api_result(F.col("show_status"), F.col("show_body")))
-    url = if_truthy(F.col("result")["url"])
-    named = with_columns_once(shown, file_name=url_file_name(url), **pull_rules())
+    url = F.col("url")
+    named = with_columns_once(with_metadata(pulls), file_name=url_file_name(url), **pull_rules())
     document = parse_document(F.col("file_content"), detected_format(F.col("file_name")), F.lit(","))
     parsed = with_columns_once(named, parsed=F.when(url.isNotNull(), document))
     files = materialize(
@@ -158,7 +168,7 @@ def scan_downloads(pulls: DataFrame) -> PortalScan:
             "pull_id",
             "file_name",
             "cap",
-            F.lit(0).cast("bigint").alias("earlier_records"),
+            *(["place"] if "place" in pulls.columns else []),
             _passing(F.col("parsed.records")).alias("records"),
             F.when(F.col("result").isNull(), "the metadata call failed")
             .when(url.isNull(), "the metadata has no URL")
@@ -166,13 +176,18 @@ def scan_downloads(pulls: DataFrame) -> PortalScan:
             .alias("failure"),
         )
     )
-    failures = _problems(files.where("failure IS NOT NULL"), "no_file", F.col("failure"))
-    return PortalScan(_numbered(files, "file_name"), failures)
+    if "place" in files.columns:
+        counts = F.zeroifnull(F.array_size("records"))
+        files = with_earlier_totals(files, "pull_id", "place", FILE_PIECES_PER_BLOCK, earlier_records=counts)
+    else:
+        files = files.withColumn("earlier_records", F.lit(0).cast("bigint"))
+    failure = F.col("failure")
+    return PortalScan(_numbered(files, "file_name"), _failed_or_cut(files, failure.isNotNull(), "no_file", failure))
 
 
 def complete_records(paged: PortalScan) -> DataFrame:
     """The paged records of the pulls whose paging did not break off."""
-    return paged.records.join(paged.problems, "pull_id", "left_anti")
+    return paged.records.join(paged.problems.where("problem = 'failed_page'"), "pull_id", "left_anti")
 
 
 def _passing(records: Column) -> Column:
@@ -186,12 +201,18 @@ def _passing(records: Column) -> Column:
 
 
 def _numbered(batches: DataFrame, *kept: str) -> DataFrame:
-    exploded = batches.select("*", F.posexplode("records").alias("place", "record"))
-    numbered = exploded.withColumn("record_no", F.expr("earlier_records + place + 1"))
+    exploded = batches.select("*", F.posexplode("records").alias("position", "record"))
+    numbered = exploded.withColumn("record_no", F.expr("earlier_records + position + 1"))
     return numbered.where("record_no <= cap").select("pull_id", "record_no", *kept, "record")
 
 
-def _problems(rows: DataFrame, problem: str, detail: Column) -> DataFrame:
-    return rows.select(
-        "pull_id", F.lit(problem).alias("problem"), detail.cast("string").alias("detail")
-    )
+def _failed_or_cut(batches: DataFrame, has_failed: Column, failure: str, detail: Column) -> DataFrame:
+    """The problems of the batches that have failed, or that hold the first record beyond the cap."""
+    passes_cap = F.expr("cap - earlier_records BETWEEN 0 AND array_size(records) - 1")
+    problem = F.when(has_failed, failure).otherwise("cut_at_cap")
+    detail = F.when(has_failed, detail.cast("string")).otherwise(F.col("cap").cast("string"))
+    return _problems(batches.where(has_failed | passes_cap), problem, detail)
+
+
+def _problems(rows: DataFrame, problem: Column, detail: Column) -> DataFrame:
+    return rows.select("pull_id", problem.alias("problem"), detail.alias("detail"))

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
 
 import pytest
 
 from geoevents.jobs.clean import clean_zone
 from geoevents.operators.cleaning import clean, normalize_columns
+from geoevents.plans.inputs import Inputs
 from geoevents.profiles import ACCIDENTS, CRIME
 from geoevents.sinks.tables import Table
 from geoevents.sources import folders
 from geoevents.sources.folders import read_raw, read_zone
+from geoevents.sources.raw_files import check_files, file_records
+from geoevents.workspace import concurrently
 from tests.builders import accident, collection, crime, feature, raw_accidents, raw_crimes
+from tests.comparison import assert_same_rows
 
 HEADER = "CATEGORIE,Date,QUART,PDQ,LATITUDE,LONGITUDE"
 
@@ -89,11 +94,80 @@ def test_a_given_format_and_separator_win_over_the_path(spark, tmp_path):
     assert read_raw(spark, str(tmp_path), "csv", ";", infer_types=True).collect() == [(7, "jour")]
 
 
-def test_csv_files_with_different_headers_are_not_silently_mixed(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("pdq,quart\n7,jour\n")
-    (tmp_path / "b.csv").write_text("quart,pdq\njour,7\n")
-    with pytest.raises(Exception, match="header"):
-        read_raw(spark, str(tmp_path)).collect()
+def test_snapshots_may_drift_in_key_case_column_order_and_extra_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("pdq,quart\n1,jour\n")
+    (tmp_path / "b.csv").write_text("Quart,record,PDQ\nsoir,new,2\n")
+    (tmp_path / "c.ndjson").write_text('{"pdq": 3, "quart": "nuit"}')
+    (tmp_path / "d.ndjson").write_text('{"PDQ": 4, "QUART": "jour"}')
+    (tmp_path / "empty.json").write_text("[]")
+    spark.sql("SELECT 5 AS PDQ, 'soir' AS quart").write.parquet(f"{tmp_path}/table")
+    assert sorted(read_raw(spark, str(tmp_path), required=["pdq", "quart"]).collect()) == [
+        ("1", "jour", None),
+        ("2", "soir", "new"),
+        ("3", "nuit", None),
+        ("4", "jour", None),
+        ("5", "soir", None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "complaint"),
+    [
+        ("cut.json", '[{"pdq": 1}, {"pd', "cut.json unreadable"),
+        ("twice.csv", "pdq,PDQ\n1,2", "twice.csv collision"),
+        ("short.csv", "pdq,date,categorie,quart\n1,2,3,4", "short.csv missing_columns latitude,longitude"),
+    ],
+)
+def test_no_file_is_skipped_silently(spark, mixed_zone, name, content, complaint):
+    (mixed_zone / name).write_text(content)
+    with pytest.raises(ValueError, match=complaint):
+        read_raw(spark, str(mixed_zone), required=CRIME.required)
+
+
+def test_malformed_lines_are_reported(spark, mixed_zone, caplog):
+    read_raw(spark, str(mixed_zone))
+    assert "skipped 1 malformed lines" in caplog.text and "b.jsonl" in caplog.text
+
+
+@pytest.fixture(params=["whole", "in pieces"])
+def csv_size(request, spark, monkeypatch):
+    """Read CSV files as small ones, or as large ones that are split over tasks and cut every few lines."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(folders, "WHOLE_CSV_BYTES", 0)
+        monkeypatch.setattr(folders, "LINES_PER_PIECE", 2)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        spark.conf.set("spark.sql.files.maxPartitionNum", "8")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.maxPartitionNum")
+
+
+def test_csv_files_give_the_same_records_at_every_size(spark, tmp_path, csv_size):
+    draw, cells = random.Random(1), ["7", "é", 'say "', "a\r\nb", "\n\n\n\n\n", '",\n"', "x,y\n"]
+    records = [tuple(draw.choices(cells, k=3)) for _ in range(500)]
+    written = {cell: '"' + cell.replace('"', '""') + '"' if "\n" in cell else cell for cell in cells}
+    lines = [",".join(map(written.get, each)) + draw.choice(["\n", "\r\n", "\n\r\n"]) for each in records]
+    header = '\N{BYTE ORDER MARK}\n\r\n\n"a\r\n\nheader",b,c\r\n'
+    (tmp_path / "a.csv").write_bytes("".join([header, *lines, '1,2,"cut\noff']).encode())
+    table = read_raw(spark, str(tmp_path))
+    assert table.columns == ["a_header", "b", "c"]
+    assert sorted(table.collect()) == sorted([*records, ("1", "2", "cut\noff")])
+
+
+def test_files_on_disk_give_the_records_of_the_same_files_in_a_table(spark, data_root, tmp_path, csv_size):
+    files = Inputs(spark, str(data_root / "sf0.01")).raw_files().fillna({"sep": ","}).dropna()
+    groups = {}
+    for file in files.collect():
+        folder = groups.setdefault((file.dataset, file.sep), tmp_path / str(len(groups)))
+        (folder / file.file_path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / file.file_path).write_bytes(file.file_content.encode())
+
+    def records_on_disk(group: tuple[str, str]) -> list:
+        checked = read_zone(spark, str(groups[group]), group[0], separator=group[1])
+        return file_records(checked).drop("file_path").collect()
+
+    on_disk = [row for rows in concurrently(spark, records_on_disk, groups) for row in rows]
+    assert_same_rows(on_disk, file_records(check_files(files)).drop("file_path").collect())
 
 
 @pytest.mark.parametrize("whole_csv_bytes", [folders.WHOLE_CSV_BYTES, 0])

@@ -18,7 +18,7 @@ from geoevents.functions import json_text, text
 from geoevents.functions.csv_text import csv_cells, csv_lines
 from geoevents.functions.geojson import area_labels
 from geoevents.functions.grid import CITY_GRID, Grid
-from geoevents.sources.documents import detected_format, format_of_path
+from geoevents.sources.documents import detected_format
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -56,7 +56,7 @@ def test_names_are_normalized_alike_in_python_and_in_spark(spark):
     assert_maps(spark, text.normalized_name, expected)
 
 
-def test_formats_are_detected_alike_in_python_and_in_spark(spark):
+def test_formats_are_detected_anywhere_in_a_path(spark):
     expected = {
         "a.GeoJSON": "json",
         "a.jsonl": "ndjson",
@@ -64,7 +64,6 @@ def test_formats_are_detected_alike_in_python_and_in_spark(spark):
         "x.json.d/a.csv": "json",
         "raw/crime/json": "csv",
     }
-    assert {path: format_of_path(path) for path in expected} == expected
     assert_maps(spark, detected_format, expected)
 
 
