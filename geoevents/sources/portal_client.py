@@ -7,9 +7,9 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse, IncompleteRead
 from typing import Any
 
 import pandas as pd
@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.json_text import as_integer
+from geoevents.functions.text import url_file_name
 from geoevents.schemas import PORTAL_PAGES
-from geoevents.sources.portal import api_result, pull_rules
+from geoevents.sources.documents import detected_format
+from geoevents.sources.pieces import as_csv_documents, joined_in_order
+from geoevents.sources.portal import ALL_ROWS, api_result, pull_rules, with_metadata
 from geoevents.workers import ship_with_tasks
 from geoevents.workspace import materialize
 
@@ -28,28 +31,44 @@ ship_with_tasks(__name__)
 Answer = tuple[int | None, str | None]
 
 PAGES_PER_RANGE = 20
+READ_BYTES = 2**16
+TRANSPORT_ERRORS = (OSError, HTTPException, ValueError)
+TOO_MANY_REQUESTS = 429
 
 
 def http_get(url: str, timeout_s: float) -> Answer:
-    """Fetch a URL. The portal names some of them, so any scheme but HTTP(S) gets no answer."""
     try:
-        if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
-            return None, None
-        escaped = urllib.parse.quote(url, safe="%/:?#[]@!$&'()*+,;=")
-        with urllib.request.urlopen(escaped, timeout=timeout_s) as response:
+        with _open(url, timeout_s) as response:
             return response.status, response.read().decode(errors="replace")
     except urllib.error.HTTPError as refusal:
         return refusal.code, None
-    except (OSError, HTTPException, ValueError):
+    except TRANSPORT_ERRORS:
         return None, None
 
 
+def http_download(url: str, timeout_s: float) -> Iterator[bytes]:
+    """The bytes at a URL, a few at a time. Raises one of `TRANSPORT_ERRORS` unless they all arrive."""
+    with _open(url, timeout_s) as response:
+        while chunk := response.read(READ_BYTES):
+            yield chunk
+        if response.length:
+            raise IncompleteRead(b"", response.length)
+
+
+def _open(url: str, timeout_s: float) -> HTTPResponse:
+    """The portal names some of the URLs, so any scheme but HTTP(S) is refused."""
+    if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
+        raise ValueError(f"{url} is no HTTP URL")
+    return urllib.request.urlopen(urllib.parse.quote(url, safe="%/:?#[]@!$&'()*+,;="), timeout=timeout_s)
+
+
 @dataclass(frozen=True)
 class PortalClient:
     """A portal's action API, such as https://host/api/3/action.
 
-    At most `connections` requests run at once, each followed by a pause. Answers are materialized,
-    because a repeated request may be answered differently.
+    At most `connections` requests run at once, each followed by a pause. A request that gets no answer
+    or a server's error, and a download that breaks off, has several `attempts` with growing pauses.
+    Answers are materialized, because a repeated request may be answered differently.
     """
 
     api_base: str
@@ -57,16 +76,23 @@ class PortalClient:
     pause_s: float = 0.1
     api_timeout_s: float = 60.0
     download_timeout_s: float = 300.0
+    attempts: int = 4
+    piece_bytes: int = 2**20
     get: Callable[[str, float], Answer] = http_get
+    download: Callable[[str, float], Iterable[bytes]] = http_download
 
     def fetch_pages(self, pulls: DataFrame) -> DataFrame:
         """The pages of each requested pull, with its filters applied by the portal.
 
         A pull is cut into ranges of offsets that are fetched in parallel. If the portal does not
-        tell its total, the pull is a single range.
+        tell its total, the pull is a single range. One record beyond the cap shows whether it cuts.
         """
         ruled = pulls.withColumns(pull_rules()).selectExpr(
-            "pull_id", "resource_id", "page_size", "cap", "to_json(conditions) AS conditions"
+            "pull_id",
+            "resource_id",
+            "page_size",
+            f"least(cap, {ALL_ROWS}) + 1 AS cap",
+            "to_json(conditions) AS conditions",
         )
         probes = self._run(ruled.selectExpr("*", "0 AS start", "1 AS stop"), self._pages, PORTAL_PAGES)
         total = as_integer(api_result(F.col("http_status"), F.col("page_body"))["total"])
@@ -83,10 +109,27 @@ class PortalClient:
         )
         return self._run(ranges, self._pages, PORTAL_PAGES)
 
-    def with_files(self, pulls: DataFrame) -> DataFrame:
-        """Add `show_status`, `show_body` and `file_content`: each resource's metadata and file."""
-        schema = "pull_id bigint, show_status int, show_body string, file_content string"
-        return pulls.join(self._run(pulls.select("pull_id", "resource_id"), self._file, schema), "pull_id")
+    def with_files(self, pulls: DataFrame, whole: bool = False) -> DataFrame:
+        """Add each resource's metadata, `show_status` and `show_body`, and its `file_content`.
+
+        Unless it is wanted `whole`, a CSV or NDJSON file comes as several rows, ordered by `place`, each
+        a document of about `piece_bytes`. A file that cannot be fetched in full has no content.
+        """
+        schema = "pull_id bigint, show_status int, show_body string"
+        answers = self._run(pulls.select("pull_id", "resource_id"), self._metadata, schema)
+        file_format = F.lit("json") if whole else detected_format(url_file_name(F.col("url")))
+        wanted = with_metadata(answers).select("pull_id", "url", file_format.alias("format")).dropna()
+
+        schema = "pull_id bigint, format string, attempt int, place bigint, file_content string"
+        fetched = self._run(wanted, self._pieces, schema)
+        finished = fetched.where("file_content IS NULL").select("pull_id", "attempt")
+        pieces = materialize(fetched.dropna().join(finished, ["pull_id", "attempt"], "left_semi"))
+
+        columns = ["pull_id", "place", "file_content"]
+        csv = as_csv_documents(pieces.where("format = 'csv'"), "pull_id", ",")
+        json_documents = pieces.where("format = 'json'").groupBy("pull_id").agg(F.min("place"), joined_in_order())
+        documents = csv[columns].union(pieces.where("format = 'ndjson'")[columns]).union(json_documents)
+        return pulls.join(answers, "pull_id").join(documents, "pull_id", "left").fillna({"place": 0})
 
     def _run(self, work: DataFrame, fetch: Callable[[Any], Iterator[tuple]], schema: str) -> DataFrame:
         def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,10 +139,18 @@ class PortalClient:
 
         return materialize(work.repartition(self.connections).mapInPandas(fetch_all, schema))
 
+    def _attempts(self) -> Iterator[int]:
+        for attempt in range(self.attempts):
+            time.sleep(self.pause_s * (4**attempt - 1))
+            yield attempt
+
     def _call(self, action: str, **parameters: object) -> tuple[Answer, dict]:
         """An API call's answer and its `result`, which is empty if the call failed."""
         url = f"{self.api_base.rstrip('/')}/{action}?{urllib.parse.urlencode(parameters)}"
-        status, body = answer = self.get(url, self.api_timeout_s)
+        for _ in self._attempts():
+            status, body = answer = self.get(url, self.api_timeout_s)
+            if status is not None and status < 500 and status != TOO_MANY_REQUESTS:
+                break
         time.sleep(self.pause_s)
         try:
             reply = json.loads(body)
@@ -125,8 +176,31 @@ class PortalClient:
                 return
             offset += len(records)
 
-    def _file(self, pull: Any) -> Iterator[tuple]:
-        answer, result = self._call("resource_show", id=pull.resource_id)
-        url = result.get("url")
-        status, content = self.get(str(url), self.download_timeout_s) if url else (None, None)
-        yield pull.pull_id, *answer, content if status and status < 400 else None
+    def _metadata(self, pull: Any) -> Iterator[tuple]:
+        yield pull.pull_id, *self._call("resource_show", id=pull.resource_id)[0]
+
+    def _pieces(self, file: Any) -> Iterator[tuple]:
+        """A file's pieces as they arrive. A last one without content marks the attempt that finished."""
+        for attempt in self._attempts():
+            try:
+                chunks = self.download(file.url, self.download_timeout_s)
+                for place, lines in enumerate(_whole_lines(chunks, self.piece_bytes)):
+                    text = lines.decode("utf-8" if place or file.format != "csv" else "utf-8-sig", "replace")
+                    yield file.pull_id, file.format, attempt, place, text
+            except TRANSPORT_ERRORS:
+                continue
+            yield file.pull_id, file.format, attempt, -1, None
+            return
+
+
+def _whole_lines(chunks: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Regroup bytes into pieces of about `size` that end with a line break, and a last, maybe empty one."""
+    held = bytearray()
+    for chunk in chunks:
+        lines, line_break, rest = chunk.rpartition(b"\n")
+        held += lines + line_break
+        if line_break and len(held) >= size:
+            yield bytes(held)
+            held.clear()
+        held += rest
+    yield bytes(held)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from datetime import date
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
@@ -10,6 +11,7 @@ from urllib.parse import parse_qsl, urlsplit
 from geoevents.jobs.ingest import archive_records, ingest, landed_records
 from geoevents.schemas import PORTAL_PAGES, PORTAL_PULLS, PULL_REQUESTS
 from geoevents.sinks.snapshots import read_snapshots
+from geoevents.sources.portal import scan_downloads, scan_pages, with_fields
 from geoevents.sources.portal_client import PortalClient, http_get
 from tests.builders import crime, frame, page, pull, raw_crimes
 
@@ -65,14 +67,15 @@ def test_no_name_takes_a_snapshot_outside_the_zone_or_out_of_sight(spark, tmp_pa
 def test_a_live_portal_is_paged_in_parallel_and_files_are_fetched_only_when_needed(spark, tmp_path):
     downloads = tmp_path / "downloads"
 
+    def download(url: str, timeout_s: float) -> list[bytes]:
+        with downloads.open("a") as log:
+            log.write(urlsplit(url).path)
+        return [b"PDQ\nfrom file\n"]
+
     def portal(url: str, timeout_s: float) -> tuple[int, str]:
         action, query = urlsplit(url).path, dict(parse_qsl(urlsplit(url).query))
         if action == "/api/resource_show":
             result = {"url": f"https://portal.example/{query['id']}.csv"}
-        elif action != "/api/datastore_search":
-            with downloads.open("a") as log:
-                log.write(action)
-            return 200, "PDQ\nfrom file\n"
         elif query["resource_id"] == "resource-4":
             return 404, "not in the data store"
         else:
@@ -87,14 +90,73 @@ def test_a_live_portal_is_paged_in_parallel_and_files_are_fetched_only_when_need
 
     pulls = [pull(1, page_size=5), pull(2, filters=["QUART=nuit"], max_rows=51), pull(3), pull(4)]
     requests = frame(spark, pulls, PULL_REQUESTS)
-    client = PortalClient("https://portal.example/api/", pause_s=0, get=portal)
-    ingest(requests, client.fetch_pages(requests), f"{tmp_path}/zone", client.with_files)
+    client = PortalClient("https://portal.example/api/", pause_s=0, get=portal, download=download)
+    result = ingest(requests, client.fetch_pages(requests), f"{tmp_path}/zone", client.with_files)
 
     rows = landed_records(spark, f"{tmp_path}/zone").orderBy("record_no").collect()
     landed = {number: [row.pdq for row in rows if row.pull_id == number] for number in (1, 2, 3, 4)}
     everything = list(map(str, range(250)))
     assert landed == {1: everything, 2: everything[1:102:2], 3: everything, 4: ["from file"]}
     assert downloads.read_text() == "/resource-4.csv"
+    assert result.problem_counts == {"failed_page": 1, "cut_at_cap": 1}
+
+
+def test_a_page_that_fails_for_a_while_is_asked_for_again(spark, tmp_path):
+    def portal(url: str, timeout_s: float) -> tuple[int | None, str | None]:
+        offset = int(dict(parse_qsl(urlsplit(url).query))["offset"])
+        with (tmp_path / f"calls-{offset}").open("a") as calls:
+            calls.write(".")
+            if offset == 1 and calls.tell() <= 3:
+                return [None, 503, 429][calls.tell() - 1], None
+        return 200, json.dumps({"success": True, "result": {"records": [{"PDQ": offset}][: offset < 3]}})
+
+    requests = frame(spark, [pull(1, page_size=1)], PULL_REQUESTS)
+    scan = scan_pages(PortalClient("https://portal.example", pause_s=0, get=portal).fetch_pages(requests))
+    assert scan.records.count() == 3 and scan.problems.isEmpty()
+
+
+def test_downloads_come_in_bounded_pieces_and_only_if_complete(spark, tmp_path):
+    notes = [f"note\n{number}" for number in range(300)]
+    files = {
+        "1.csv": "\N{BYTE ORDER MARK}PDQ,QUART\n" + "".join(f'"{note}",été\r\n' for note in notes),
+        "2.ndjson": "\n".join(json.dumps({"PDQ": note}) for note in notes),
+        "3.json": json.dumps([{"PDQ": note} for note in notes], indent=1),
+        "4.csv": "PDQ\n" + "never complete\n" * 300,
+    }
+
+    def portal(url: str, timeout_s: float) -> tuple[int, str]:
+        name = next(name for name in files if name[0] == url[-1])
+        return 200, json.dumps({"success": True, "result": {"url": f"https://portal.example/{name}"}})
+
+    def download(url: str, timeout_s: float) -> Iterator[bytes]:
+        name = url.rsplit("/", 1)[1]
+        data, tried = files[name].encode(), tmp_path / name
+        for start in range(0, len(data), 7):
+            if start > 2000 and (name == "4.csv" or not tried.exists()):
+                tried.touch()
+                raise ConnectionResetError
+            yield data[start : start + 7]
+
+    client = PortalClient("https://portal.example", pause_s=0, piece_bytes=100, get=portal, download=download)
+    fetched = client.with_files(frame(spark, [pull(1), pull(2, max_rows=299), pull(3), pull(4)], PULL_REQUESTS))
+    assert max(len(row.file_content) for row in fetched.where("pull_id < 3").collect()) < 150
+
+    scan = scan_downloads(fetched)
+    rows = with_fields(scan.records).select("pull_id", "record_no", "pdq").collect()
+    sizes = {1: 300, 2: 299, 3: 300}
+    assert sorted(rows) == [(number, at + 1, notes[at]) for number, size in sizes.items() for at in range(size)]
+    assert sorted(scan.problems.collect()) == [(2, "cut_at_cap", "299"), (4, "no_file", "the file is unreadable")]
+
+
+def test_reserved_characters_in_values_survive(spark, tmp_path):
+    values = ["\ufdd07", '"\ufdd0x"', "\ufdd1", "\ufdd1\ufdd0\ufdd1", "\\ufdd0"]
+    records = [{"PDQ": value, "X": 1.5} for value in values]
+    unescaped = json.dumps({"success": True, "result": {"records": records}}, ensure_ascii=False)
+    csv = "PDQ\n" + "\n".join('"' + value.replace('"', '""') + '"' for value in values)
+    pulls = [pull(1), pull(2), pull(3, file_content=csv)]
+    land(spark, tmp_path, pulls, [page(1, 0, records), page(2, 0, None, page_body=unescaped)])
+    landed = landed_records(spark, str(tmp_path)).orderBy("pull_id", "record_no")
+    assert [row.pdq for row in landed.collect()] == values * 3
 
 
 def test_a_portal_cannot_point_at_local_files():
