@@ -107,10 +107,14 @@ def period_peak(risk: str) -> Column:
     return F.max(risk).over(Window.partitionBy("period"))
 
 
+def graded(totals: DataFrame) -> DataFrame:
+    """The scores of totals that hold the `risk` of every area in their periods."""
+    return totals.withColumns(grade(F.col("risk"), period_peak("risk"))).select(*SCORE_COLUMNS)
+
+
 def score_areas(events: DataFrame, boroughs: Layer, weights: Weights = EQUAL_WEIGHTS) -> DataFrame:
     """Counts, safety score and color of every borough in every month of the enriched events."""
-    totals = monthly_totals(events, boroughs, risk=weights.of_event())
-    return totals.withColumns(grade(F.col("risk"), period_peak("risk"))).select(*SCORE_COLUMNS)
+    return graded(monthly_totals(events, boroughs, risk=weights.of_event()))
 
 
 def score_active_places(events: DataFrame, place: Sequence[str]) -> DataFrame:

@@ -49,7 +49,7 @@ def stream_cell_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid cells that collected at least three crimes within a sliding four-week window."""
     job = CellAlerts(spark, scratch_path(spark, "stream"))
     catch_up(job.follow(Inputs(spark, data_dir).raw_stream(CRIME)))
-    return job.alerts.read().drop("period")
+    return job.alerts.read()
 
 
 def stream_crime_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,4 @@ def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each area's latest score, from writes that arrive out of order."""
     job = LatestScores(spark, scratch_path(spark, "stream"))
     catch_up(job.follow(Inputs(spark, data_dir).stream("stored_scores")))
-    return job.serving.read().drop("bucket")
+    return job.serving.read()

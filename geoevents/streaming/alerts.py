@@ -2,119 +2,94 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.analytics.cells import by_cell
-from geoevents.functions.calendar import MONTH_COLUMNS, period_of, week_start
+from geoevents.functions.calendar import week_start
 from geoevents.functions.grid import CELL_COLUMNS, CITY_GRID, bin_id
 from geoevents.operators.cleaning import clean
 from geoevents.profiles import CRIME
+from geoevents.sinks.layered import LayeredTable
 from geoevents.sinks.tables import Table
 from geoevents.streaming.base import TableKeeper
+from geoevents.workspace import materialize_measured, sized_for_join
 
-# No month is shorter than a window, so a window touches two months at most.
 WINDOW_WEEKS = 4
-# Bursts are stored in square regions of this many cells a side.
-REGION_CELLS = 256
 
 
 @dataclass(frozen=True)
 class CellAlerts(TableKeeper):
-    """Keeps in `alerts` each cell and four-week window, from any Monday, with enough crimes."""
+    """Keeps in `alerts` each cell and four-week window, from any Monday, with enough crimes.
+
+    A batch adds its new crimes to the totals of their windows, and writes only the alerts of those.
+    """
 
     min_crimes: int = 3
 
     @property
-    def alerts(self) -> Table:
-        return self.table("alerts", ("period",))
+    def alerts(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.folder}/alerts", ("bin_id", "window_start"), ("crimes",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        crimes = self.table("events")
-        touched = crimes.append_missing(clean(batch, CRIME), CRIME.key).partitions
-        starting_months = _with_adjacent(touched, -1)
+        crimes = self.new_events(clean(batch, CRIME), CRIME.key, batch_id)
         mondays = [week_start(F.col("event_date")) - 7 * weeks for weeks in range(WINDOW_WEEKS)]
-        period = period_of(F.col("window_start"))
-        self.alerts.replace_partitions(
-            _daily_counts(crimes.read(_with_adjacent(starting_months, +1)))
-            .withColumn("window_start", F.explode(F.array(*mondays)))
-            .where(period.isin(starting_months))
-            .groupBy(*CELL_COLUMNS, "window_start")
-            .agg(F.sum("crimes").alias("crimes"), F.max("event_date").alias("last_date"))
-            .where(F.col("crimes") >= self.min_crimes)
-            .select(
-                bin_id(),
-                "window_start",
-                F.date_add("window_start", 7 * WINDOW_WEEKS).alias("window_end"),
-                "crimes",
-                "last_date",
-                period.alias("period"),
-            )
-        )
+        windows = by_cell(crimes.withColumn("window_start", F.explode(F.array(*mondays))), CITY_GRID, "window_start")
+        increments = windows.agg(F.count("*").alias("crimes"), F.max("event_date").alias("last_date"))
+        totals = self.totals(*CELL_COLUMNS, "window_start")
+        changed = totals.add(increments, batch_id, {"crimes": F.sum, "last_date": F.max})
+
+        window_end = F.date_add("window_start", 7 * WINDOW_WEEKS).alias("window_end")
+        alarming = changed.where(F.col("crimes") >= self.min_crimes)
+        self.alerts.put(alarming.select(bin_id(), "window_start", window_end, "crimes", "last_date"), batch_id)
 
 
 @dataclass(frozen=True)
 class CrimeBursts(TableKeeper):
     """Keeps in `bursts` each cell's runs of crimes that follow one another within a few days.
 
-    A burst can last any number of months, and a late record can join two. Each month is therefore
-    summed up as fragments of bursts, at most a few per cell, and the bursts of the touched regions
-    are stitched anew from the fragments without going back to the events of other months.
+    A burst can last any number of months, and a late record can join two. A batch therefore adds its new
+    crimes to the totals per cell and day, and chains those anew, but only in the squares of
+    `region_cells` cells a side in which it changed any.
     """
 
     max_gap_days: int = 3
     min_crimes: int = 2
+    region_cells: int = 16
 
     @property
     def bursts(self) -> Table:
         return self.table("bursts", ("region",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        crimes, fragments = self.table("events"), self.table("fragments")
-        arrived = crimes.append_missing(clean(batch, CRIME), CRIME.key)
-        day = F.col("event_date")
-        days = _daily_counts(crimes.read(arrived.partitions))
-        spans = days.withColumns({"first_date": day, "last_date": day})
-        fragments.replace_partitions(self._chain(spans, [*MONTH_COLUMNS, *CELL_COLUMNS]))
-
-        touched_regions = CITY_GRID.with_cells(arrived.rows).select(_region()).distinct()
-        affected = fragments.read().select("*", _region()).join(touched_regions, "region")
-        self.bursts.replace_partitions(
-            self._chain(affected, CELL_COLUMNS)
-            .where(F.col("crimes") >= self.min_crimes)
-            .select(bin_id(), "first_date", "last_date", "crimes", _region())
-        )
-
-    def _chain(self, spans: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Join disjoint spans of days that are close enough. The calendar bounds each window."""
-        timeline = Window.partitionBy(*key).orderBy("first_date")
-        gap = F.datediff("first_date", F.lag("last_date").over(timeline))
+        crimes = self.new_events(clean(batch, CRIME), CRIME.key, batch_id)
+        increments = by_cell(crimes, CITY_GRID, "event_date").agg(F.count("*").alias("crimes"))
+        days = self.totals(*CELL_COLUMNS, "event_date")
+        changed = days.add(increments, batch_id, {"crimes": F.sum})
+
+        regions, measures = materialize_measured(changed.select(self._region()).distinct())
+        affected = days.read().select("*", self._region())
+        affected = affected.join(sized_for_join(regions, measures["row_count"]), "region", "left_semi")
+        self.bursts.replace_partitions(self._chain(affected))
+
+    def _chain(self, days: DataFrame) -> DataFrame:
+        """Join each cell's days that are close enough. The calendar bounds each window."""
+        timeline = Window.partitionBy(*CELL_COLUMNS).orderBy("event_date")
+        gap = F.datediff("event_date", F.lag("event_date").over(timeline))
         return (
-            spans.withColumn("breaks", gap > self.max_gap_days)
+            days.withColumn("breaks", gap > self.max_gap_days)
             .withColumn("chain_no", F.count_if("breaks").over(timeline))
-            .groupBy(*key, "chain_no")
+            .groupBy(*CELL_COLUMNS, "chain_no")
             .agg(
-                F.min("first_date").alias("first_date"),
-                F.max("last_date").alias("last_date"),
+                F.min("event_date").alias("first_date"),
+                F.max("event_date").alias("last_date"),
                 F.sum("crimes").alias("crimes"),
             )
-            .drop("chain_no")
+            .where(F.col("crimes") >= self.min_crimes)
+            .select(bin_id(), "first_date", "last_date", "crimes", self._region())
         )
 
-
-def _daily_counts(crimes: DataFrame) -> DataFrame:
-    return by_cell(crimes, CITY_GRID, *MONTH_COLUMNS, "event_date").agg(F.count("*").alias("crimes"))
-
-
-def _region() -> Column:
-    return F.expr(f"concat(bin_x div {REGION_CELLS}, '_', bin_y div {REGION_CELLS}) AS region")
-
-
-def _with_adjacent(periods: Iterable[str], step: int) -> list[str]:
-    """The yyyy-MM periods together with those `step` months from each."""
-    months = [int(period[:4]) * 12 + int(period[5:]) - 1 for period in periods]
-    reached = {*months, *[month + step for month in months]}
-    return [f"{month // 12:04d}-{month % 12 + 1:02d}" for month in sorted(reached)]
+    def _region(self) -> Column:
+        return F.expr(f"concat(bin_x div {self.region_cells}, '_', bin_y div {self.region_cells}) AS region")

@@ -2,20 +2,23 @@
 
 Records may arrive years late, and a repeat must be recognized however long after the first it
 comes. No watermark could ever evict such state, so the jobs keep none in Spark's state store: their
-state is their monthly table of events. A batch appends the events that the table lacks and then
-recomputes the results of the months that it touches. Both steps can be repeated without harm, so a
-job that is stopped anywhere and started again loses and doubles nothing.
+state is their monthly table of events. A batch appends the events that the table lacks, adds just
+those to running totals, and writes the results that depend on the changed ones. All steps can be
+repeated without harm, so a job that is stopped anywhere and started again loses and doubles nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from geoevents.functions.calendar import MONTH_COLUMNS
+from geoevents.sinks.layered import RunningTotals
 from geoevents.sinks.tables import Table
 
 CHECKPOINT_FOLDER = "checkpoint"
@@ -39,3 +42,12 @@ class TableKeeper(ABC):
 
     def table(self, name: str, partition_by: tuple[str, ...] = MONTH_COLUMNS) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)
+
+    def totals(self, *key: str) -> RunningTotals:
+        return RunningTotals(self.spark, f"{self.folder}/totals", key)
+
+    def new_events(self, events: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
+        """Store the events that no earlier batch had, and return them, also when the batch is repeated."""
+        table, stamp = self.table("events"), F.lit(batch_id).cast("bigint")
+        arrived = table.append_missing(events.withColumn("batch_id", stamp), key)
+        return table.read(arrived.partitions).where(F.col("batch_id") == stamp)

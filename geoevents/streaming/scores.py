@@ -8,13 +8,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoevents.analytics.score_store import latest_scores
-from geoevents.functions.calendar import month_columns
-from geoevents.jobs.score import rescore_periods
+from geoevents.analytics.score_store import STORE_COLUMNS, WRITE_ORDER
+from geoevents.functions.calendar import month_columns, partition_period
 from geoevents.operators.cleaning import both_datasets, valid_records
 from geoevents.operators.containment import Layer, ShapeIndex
 from geoevents.operators.enrichment import borough_index, enrich
+from geoevents.operators.scoring import SCORE_KEY, event_counts, fill_gaps, graded, plain_risk
 from geoevents.profiles import EVENT_KEY
+from geoevents.sinks.layered import LayeredTable
 from geoevents.sinks.tables import Table
 from geoevents.streaming.base import TableKeeper
 
@@ -27,7 +28,7 @@ def event_stream(raw_streams: dict[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class AreaScores(TableKeeper):
-    """Follows an `event_stream` and rescores the months that each batch touches."""
+    """Follows an `event_stream`, adds each batch's new events to the totals, and rescores their months."""
 
     boroughs: Layer
 
@@ -40,35 +41,29 @@ class AreaScores(TableKeeper):
         return borough_index(self.boroughs).materialized()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.table("events")
-        arrived = enrich(batch.distinct(), self._index, grid=None).withColumns(month_columns())
-        touched = events.append_missing(arrived, EVENT_KEY).partitions
-        rescore_periods(self.scores, events.read(), touched, self.boroughs)
+        events = self.new_events(batch.distinct().withColumns(month_columns()), EVENT_KEY, batch_id)
+        key = F.col("borough_code").alias("area_id"), partition_period().alias("period")
+        increments = enrich(events, self._index, grid=None).groupBy(*key).agg(*event_counts())
+        totals = self.totals(*SCORE_KEY)
+        changed = totals.add(increments, batch_id, {"crimes": F.sum, "accidents": F.sum})
+
+        periods = changed.agg(F.collect_set("period")).first()[0]
+        counts = totals.read().where(F.col("period").isin(periods))
+        filled = fill_gaps(counts, self.boroughs, "period", F.lit(periods).cast("array<string>"))
+        self.scores.replace_partitions(graded(filled.withColumn("risk", plain_risk())))
 
 
 @dataclass(frozen=True)
 class LatestScores(TableKeeper):
     """Follows score writes, in any order, and keeps each area's latest one in `serving`.
 
-    `pk` and `sk` are the row's keys for a key-value store. Areas are hashed into `buckets`
-    partitions, of which a batch rewrites those that it touches.
+    `pk` and `sk` are the row's keys for a key-value store. A batch writes only its own winners.
     """
 
-    buckets: int = 8
-
     @property
-    def serving(self) -> Table:
-        return self.table("serving", ("bucket",))
+    def serving(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.folder}/serving", ("area_id",), ("period", *WRITE_ORDER))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.serving.prepare(self._latest(batch))
-        contenders = self.serving.read(arrived.partitions).unionByName(arrived.rows)
-        self.serving.rewrite_partitions(self._latest(contenders))
-
-    def _latest(self, writes: DataFrame) -> DataFrame:
-        return latest_scores(writes).select(
-            "*",
-            F.expr("concat('AREA#', area_id) AS pk"),
-            F.expr("concat('PERIOD#', replace(period, '-', '')) AS sk"),
-            F.pmod(F.xxhash64("area_id"), F.lit(self.buckets)).cast("string").alias("bucket"),
-        )
+        keys = "concat('AREA#', area_id) AS pk", "concat('PERIOD#', replace(period, '-', '')) AS sk"
+        self.serving.put(batch.selectExpr(*STORE_COLUMNS, *keys), batch_id)

@@ -6,13 +6,18 @@ from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geoevents.operators.enrichment import borough_index
+from geoevents.plans.inputs import Inputs
 from geoevents.profiles import ACCIDENTS, CRIME
 from geoevents.schemas import RAW_ACCIDENTS, RAW_CRIME, STORED_SCORES
+from geoevents.sinks import layered
+from geoevents.sinks.layered import RunningTotals
 from geoevents.sinks.tables import Table
 from geoevents.sources.folders import as_raw_files, read_documents
 from geoevents.streaming.alerts import CellAlerts, CrimeBursts
@@ -20,7 +25,7 @@ from geoevents.streaming.base import TableKeeper
 from geoevents.streaming.curation import CuratedEvents, LabelledReports, RawZoneLoader
 from geoevents.streaming.runner import catch_up, replay
 from geoevents.streaming.scores import AreaScores, LatestScores, event_stream
-from tests.builders import TWO_BOROUGHS, accident, boroughs_of, crime, frame
+from tests.builders import TWO_BOROUGHS, accident, boroughs_of, crime, frame, raw_accidents, raw_crimes
 
 
 class Inbox:
@@ -130,7 +135,7 @@ def test_an_older_score_never_replaces_a_newer_one(spark, tmp_path, stop_and_res
         return {"area_id": area_id, "period": period, **stamp}
 
     writes = Inbox(spark, tmp_path / "writes", STORED_SCORES)
-    job = LatestScores(spark, f"{tmp_path}/job", buckets=1)
+    job = LatestScores(spark, f"{tmp_path}/job")
     writes.deliver(write("a", "2024-02", 2), write("b", "2024-01", 2), write("c", "2024-01", 2))
     catch_up(job.follow(writes.stream))
     writes.deliver(write("a", "2024-02", 1), write("a", "2024-01", 3), write("b", "2024-01", 3))
@@ -152,3 +157,35 @@ def test_files_are_logged_once_as_they_land(spark, tmp_path, stop_and_resume):
     assert sorted(row[1:4] for row in job.load_log.read().collect()) == [("ok", 2, 1), ("unreadable", 0, 0)]
     assert [row.reason for row in job.refused.read().collect()] == ["unreadable"]
     assert job.curated(CRIME).read().count() == 1
+
+
+def test_totals_count_a_repeated_batch_once_and_keep_few_layers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "LAYERS", 2)
+    totals = RunningTotals(spark, str(tmp_path), ["name"])
+    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+        increments = frame(spark, [(None, 1), (f"only in {batch_id}", 5)], "name string, amount bigint")
+        assert totals.add(increments, batch_id, {"amount": F.sum}).count() == 2
+    expected = {None: 5, **{f"only in {batch_id}": 5 for batch_id in range(5)}}
+    assert dict(totals.read().drop("batch_id").collect()) == expected
+    assert len(list(tmp_path.glob("layer=*"))) == 3
+
+
+@pytest.mark.parametrize("kind", [AreaScores, CellAlerts, CrimeBursts, LatestScores])
+def test_after_a_backfill_one_new_row_writes_little(spark, data_root, tmp_path, kind):
+    inputs = Inputs(spark, str(data_root / "sf0.01"))
+    batches = [inputs.raw(CRIME), raw_crimes(spark, [crime(longitude="-73.6")])]
+    if kind is AreaScores:
+        batches = [event_stream({"crime": raw, "accidents": raw_accidents(spark, [])}) for raw in batches]
+    if kind is LatestScores:
+        batches = [inputs.table("stored_scores"), inputs.table("stored_scores").limit(1)]
+    job = kind(spark, str(tmp_path), *[inputs.boroughs][: kind is AreaScores])
+
+    job.process(batches[0], 0)
+    before = {path: pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")}
+    job.process(batches[1], 1)
+
+    written = {path: pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - set(before)}
+    assert written
+    for table in tmp_path.iterdir():
+        new, old = (sum(n for path, n in files.items() if table in path.parents) for files in (written, before))
+        assert new <= 0.1 * old, table.name
