@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoevents.functions.geometry import METRES_PER_LAT, METRES_PER_LON
+from geoevents.functions.geometry import squared_metres
 from geoevents.functions.grid import CITY_GRID
 from geoevents.operators.proximity import weighted_sites
 from geoevents.workspace import small_table
@@ -47,17 +44,7 @@ def _seeds(sites: DataFrame, k: int) -> np.ndarray:
 
 def _assign(sites: DataFrame, centres: np.ndarray) -> DataFrame:
     """Per centre, the summed weight and weighted coordinates of the sites nearest to it."""
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            north = (batch["lat"].to_numpy()[:, None] - centres[:, 0]) * METRES_PER_LAT
-            east = (batch["lon"].to_numpy()[:, None] - centres[:, 1]) * METRES_PER_LON
-            weighted = batch.assign(
-                center=(east * east + north * north).argmin(axis=1),
-                lat=batch["lat"] * batch["weight"],
-                lon=batch["lon"] * batch["weight"],
-            )
-            yield weighted.groupby("center", as_index=False).sum()
-
-    sums = sites.mapInPandas(partial_sums, "center int, lat double, lon double, weight bigint")
-    return sums.groupBy("center").agg(*[F.sum(name).alias(name) for name in sites.columns])
+    distances = F.array(*[squared_metres(sites.lon - lon, sites.lat - lat) for lat, lon in centres.tolist()])
+    nearest = F.expr("array_position(distances, array_min(distances)) - 1 AS center")
+    sums = [F.expr(f"sum({axis} * weight) AS {axis}") for axis in ("lat", "lon")]
+    return sites.withColumn("distances", distances).groupBy(nearest).agg(F.sum("weight").alias("weight"), *sums)

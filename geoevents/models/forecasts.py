@@ -14,14 +14,16 @@ from geoevents.analytics.cells import by_cell
 from geoevents.functions.calendar import month_number
 from geoevents.functions.grid import CELL_COLUMNS, CITY_GRID, Grid, bin_id, block_offsets
 from geoevents.operators.scoring import plain_risk
-from geoevents.workspace import materialize, materialize_measured
+from geoevents.workspace import materialize, materialize_measured, sized_for_join
 
-HISTORY_MONTHS = 36
+# All history counts, but events lose half their weight in this time.
+HALF_LIFE_MONTHS = 24
 # The monthly change, relative to its level, that an area's share is expected to show. A trend
 # that the area's own counts measure less precisely than this is mostly ignored.
 TYPICAL_DRIFT = 0.005
 
-HISTORY_QUARTERS = 10
+# Weights are whole multiples of one in this number, so that their sums are exact in any order.
+WEIGHT_STEPS = 2**16
 CELL_FEATURES = ("last_year", "long_run", "around")
 
 
@@ -40,11 +42,14 @@ def forecast_areas(monthly: DataFrame, year: int) -> DataFrame:
         )
     )
     t, events = F.col("t"), F.col("events")
-    learned = t.between(-HISTORY_MONTHS, -1)
-    city = series.where(learned).groupBy("t").agg(F.sum("events")).collect()
-    curve = F.get(F.lit(_city_curve(dict(city)).tolist()), t + HISTORY_MONTHS)
-
-    history = F.sort_array(F.collect_list(F.when(learned, F.struct(t, events, curve.alias("city")))))
+    learned = t < 0
+    totals = dict(series.where(learned).groupBy("t").agg(F.sum("events")).orderBy("t").collect())
+    curve = F.get(F.lit(_city_curve(totals).tolist()), t)
+
+    city = F.map_from_arrays(F.lit(list(totals)).cast("array<int>"), F.lit(list(totals.values())))[t]
+    weight = F.pow(2.0, t / HALF_LIFE_MONTHS)
+    month = F.struct(t, (events * weight).alias("events"), (city * weight).alias("city"))
+    history = F.sort_array(F.collect_list(F.when(learned, month)))
     shown = F.map_from_entries(F.collect_list(F.when(t.between(-12, 11), F.struct(t, events))))
 
     def total(term: str) -> str:
@@ -77,21 +82,22 @@ def forecast_areas(monthly: DataFrame, year: int) -> DataFrame:
 
 
 def _city_curve(totals: dict[int, int]) -> np.ndarray:
-    """The city's expected events for each month of the history and of the year to come.
+    """The city's expected events for each month of the year to come, from its `totals` in earlier ones.
 
     It is a ridge regression of the log totals on a trend and two yearly harmonics. Months count by
-    their totals, so one that holds only a few stray records has next to no say.
+    their totals and their age, so one that holds only a few stray records has next to no say.
     """
-    t = np.arange(-HISTORY_MONTHS, 12)
+    t = np.array([*totals, *range(12)])
     counts = np.array([totals.get(month, 0) for month in t.tolist()], float)
-    if not counts.any():
-        return np.zeros(len(t))
+    weights = counts * 2 ** (t / HALF_LIFE_MONTHS)
+    if not weights.any():
+        return np.zeros(12)
     waves = [wave(2 * np.pi * cycles * t / 12) for cycles in (1, 2) for wave in (np.sin, np.cos)]
     design = np.column_stack([np.ones(len(t)), t / 12, *waves])
     penalty = np.diag([0.0, 100.0, 50.0, 50.0, 400.0, 400.0])
-    weighted = design.T * counts
+    weighted = design.T * weights
     fit = np.linalg.solve(weighted @ design + penalty, weighted @ np.log(np.maximum(counts, 1)))
-    return np.exp(design @ fit)
+    return np.exp(design[-12:] @ fit)
 
 
 def forecast_cells(crimes: DataFrame, start: date, grid: Grid = CITY_GRID) -> DataFrame:
@@ -120,7 +126,8 @@ def _cell_features(counts: DataFrame, targets: list[int]) -> DataFrame:
     def crimes_between(first: int, last: int) -> Column:
         return F.expr(f"sum(if(quarter - target BETWEEN {first} AND {last}, count, 0))")
 
-    own = (
+    fading = f"ceil({WEIGHT_STEPS} * pow(2, (quarter - target) * 3 / {HALF_LIFE_MONTHS}))"
+    own = materialize(
         counts.withColumn("target", F.explode(F.lit(targets)))
         .groupBy("target", *CELL_COLUMNS)
         .agg(
@@ -128,12 +135,14 @@ def _cell_features(counts: DataFrame, targets: list[int]) -> DataFrame:
             crimes_between(0, 0).alias("actual"),
             crimes_between(-1, -1).alias("baseline"),
             crimes_between(-4, -1).alias("last_year"),
-            crimes_between(-HISTORY_QUARTERS, -1).alias("long_run"),
+            F.expr(f"sum(if(quarter < target, count * {fading}, 0)) AS long_run"),
         )
         .where("known")
     )
     carried = ("actual", "baseline", "last_year", "long_run")
-    per_quarter = {"last_year": 4, "long_run": HISTORY_QUARTERS, "around": 8 * HISTORY_QUARTERS}
+    # A cell's share of all faded history, applied to the city's last year, needs no length of history.
+    city = own.groupBy("target").agg(F.expr("sum(last_year) / sum(long_run) / 4 AS scale"))
+    per_quarter = {"last_year": "last_year / 4", "long_run": "long_run * scale", "around": "around * scale / 8"}
     return (
         own.select("*", block_offsets())
         .groupBy("target", F.expr("bin_x + dx AS bin_x"), F.expr("bin_y + dy AS bin_y"))
@@ -142,7 +151,8 @@ def _cell_features(counts: DataFrame, targets: list[int]) -> DataFrame:
             F.expr("sum(if(dx = 0 AND dy = 0, 0, long_run)) AS around"),
         )
         .where("actual IS NOT NULL")
-        .withColumns({name: F.col(name) / divisor for name, divisor in per_quarter.items()})
+        .join(sized_for_join(city, len(targets)), "target")
+        .withColumns({name: F.expr(mean) for name, mean in per_quarter.items()})
     )
 
 

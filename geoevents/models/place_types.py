@@ -5,17 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.analytics.cells import by_cell
 from geoevents.functions.grid import CITY_GRID, Grid, bin_id
+from geoevents.models.vectors import sparse_vector, with_value_numbers
 from geoevents.workspace import materialize, materialize_measured
 
-# Categories are free text, so k-means sees the commonest singly and the rest in hashed groups.
-NAMED_DIMENSIONS = 48
-HASHED_DIMENSIONS = 16
 CELLS_PER_TASK = 200_000
 SEED = 7
 
@@ -33,7 +30,7 @@ def place_types(
 ) -> PlaceTypes:
     """Cluster the cells with enough crimes by k-means on the shares of their categories.
 
-    Mean profiles and distances are exact over all categories.
+    Categories are free text, and each has a dimension of its own however many there are.
     """
     counts = materialize(
         by_cell(crimes.where("categorie != ''"), grid, "categorie")
@@ -64,21 +61,10 @@ def place_types(
 
 
 def _cluster(profiles: DataFrame, k: int) -> DataFrame:
-    totals = profiles.groupBy("categorie").agg(F.sum("count").alias("total"))
-    commonest = totals.orderBy(F.desc("total"), "categorie").limit(NAMED_DIMENSIONS).collect()
-    named = F.lit([row.categorie for row in commonest]).cast("array<string>")
-    place = F.array_position(named, F.col("categorie"))
-    hashed = F.pmod(F.xxhash64("categorie"), F.lit(HASHED_DIMENSIONS)) + len(commonest)
-    dimension = F.when(place > 0, place - 1).otherwise(hashed).cast("int").alias("dimension")
-    width = len(commonest) + HASHED_DIMENSIONS
-    vector = F.expr(f"transform(sequence(0, {width - 1}), d -> zeroifnull(counts[d]) / crimes)")
-    vectors, measures = materialize_measured(
-        profiles.groupBy("bin_id", "crimes", dimension)
-        .agg(F.sum("count").alias("count"))
-        .groupBy("bin_id", "crimes")
-        .agg(F.expr("map_from_entries(collect_list((dimension, count))) AS counts"))
-        .select("bin_id", array_to_vector(vector).alias("features"))
-    )
+    numbered, width = with_value_numbers(profiles, "categorie", profiles)
+    entries = F.expr("sort_array(collect_list((value_no, count / crimes AS share))) AS entries")
+    features = sparse_vector(width, F.col("entries.value_no"), F.col("entries.share")).alias("features")
+    vectors, measures = materialize_measured(numbered.groupBy("bin_id").agg(entries).select("bin_id", features))
     if measures["row_count"] < 2:
         return vectors.select("bin_id", F.lit(0).alias("cluster_no"))
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions.binding import with_columns_once
 from geoevents.functions.text import parse_date
+from geoevents.models.vectors import sparse_vector, with_value_numbers
 from geoevents.workspace import materialize, materialize_measured
 
 SEVERE = ("grave", "fatal")
 
-# Each feature is cut into at most this many classes, the last of which stands for "unknown".
-CLASSES = 32
+# Each number is cut into at most this many classes, the last of which stands for "unknown".
+CLASSES = 16
 
 
 def _circumstances() -> dict[str, Column]:
@@ -31,14 +31,13 @@ def _circumstances() -> dict[str, Column]:
         "vehicles": capped("nb_vehicules", 4),
         "pedestrians": capped("nb_pietons", 2),
         "time_of_day": F.floor(hour / 2),
-        "road": F.crc32(F.lower(F.trim("surface"))) % (CLASSES - 1),
     }
 
 
 def labelled_accidents(raw: DataFrame) -> DataFrame:
     """One row per `record_id` with a date and a severity.
 
-    `traits` holds, for each circumstance, the place of its class in a one-hot vector.
+    `traits` holds, for each circumstance but the state of the `road`, its place in a one-hot vector.
     """
     severity = F.lower(F.trim("gravite"))
     places = [
@@ -53,6 +52,7 @@ def labelled_accidents(raw: DataFrame) -> DataFrame:
             F.min("event_date").alias("event_date"),
             F.bool_or(severity.isin(*SEVERE)).alias("is_severe"),
             F.array(*places).alias("traits"),
+            F.coalesce(F.max(F.lower(F.trim("surface"))), F.lit("")).alias("road"),
         )
     )
 
@@ -61,14 +61,19 @@ def score_severity(raw: DataFrame, held_out_from: date) -> DataFrame:
     """Learn from the accidents before a day, and give each later one its `probability`."""
     accidents = materialize(labelled_accidents(raw))
     is_held_out = F.col("event_date") >= held_out_from
-    probability = _fit(accidents.where(~is_held_out)).alias("probability")
+    accidents, roads = with_value_numbers(accidents, "road", accidents.where(~is_held_out))
+    # Every state of the road gets a place of its own, and those first seen later share the last.
+    first_road = len(_circumstances()) * CLASSES
+    road = first_road + F.coalesce("value_no", F.lit(roads))
+    accidents = accidents.withColumn("traits", F.array_append("traits", road))
+    probability = _fit(accidents.where(~is_held_out), first_road + roads + 1).alias("probability")
     return accidents.where(is_held_out).select("record_id", "event_date", "is_severe", probability)
 
 
-def _fit(accidents: DataFrame) -> Column:
+def _fit(accidents: DataFrame, width: int) -> Column:
     """The fitted model, as an expression over `traits`.
 
-    The classes allow at most 300,000 distinct examples however many accidents there are. The model
+    The classes allow at most 10,000 distinct examples per state of the road. The model
     is fitted to those, weighted and in a fixed order, which makes it fast and repeatable.
     """
     counted = accidents.groupBy("traits", F.expr("int(is_severe) AS label")).count()
@@ -80,10 +85,9 @@ def _fit(accidents: DataFrame) -> Column:
     if totals["severe"] in (0, totals["all"]):
         return F.lit((totals["severe"] + 1) / (totals["all"] + 2))
 
-    one_hot = F.expr(f"""transform(sequence(0, size(traits) * {CLASSES} - 1),
-                                   place -> double(array_contains(traits, place)))""")
+    one_hot = sparse_vector(width, F.col("traits"), F.array_repeat(F.lit(1.0), F.size("traits")))
     learner = LogisticRegression(weightCol="count", regParam=3e-3, maxIter=20, tol=1e-4)
-    model = learner.fit(examples.withColumn("features", array_to_vector(one_hot)))
+    model = learner.fit(examples.withColumn("features", one_hot))
     effects = F.lit(model.coefficients.toArray())
     log_odds = F.aggregate("traits", F.lit(model.intercept), lambda sum_, place: sum_ + effects[place])
     return 1 / (1 + F.exp(-log_odds))

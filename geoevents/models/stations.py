@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.profiles import CRIME
-from geoevents.workspace import materialize
+from geoevents.workspace import materialize, materialize_measured, sized_for_join
 
-# Cell sizes in degrees, from a block of houses to the whole world.
-SCALES = (0.002, 0.005, 0.01, 0.02, 0.04, 0.1, 1000.0)
+# Cell sizes in degrees, from a block of houses to a large borough.
+SCALES = (0.002, 0.005, 0.01, 0.02, 0.04, 0.1)
 # Each size is laid out at these offsets, so that a border rarely cuts all cells around a place.
 SHIFTS = (0.0, 0.5)
 # Imaginary votes against every winner, so that a few votes count for less than many.
@@ -23,15 +23,18 @@ def impute_stations(crimes: DataFrame, held_out_from: date) -> DataFrame:
 
     Earlier crimes vote for their station in the cells of several grids. A place takes the winner of
     the cell around it whose vote is the most convincing: a large cell deep inside a territory, and
-    a small one near a border. Votes are counts, so training is an aggregation and exactly repeatable.
+    a small one near a border. Far from all votes, it takes the winner of the whole city. Votes are
+    counts, so training is an aggregation and exactly repeatable.
     """
     is_missing = F.coalesce("pdq", F.lit("")) == ""
     use = F.when(is_missing, "filled").when(F.col("event_date") >= held_out_from, "held_out")
     rows = materialize(crimes.select(*CRIME.key, use.alias("row_use")))
     asked = rows.where("row_use IS NOT NULL")
 
-    ballots = rows.where("row_use IS NULL").groupBy("lat", "lon", "pdq").count()
-    winners = (
+    voters = rows.where("row_use IS NULL")
+    overall_winner = voters.groupBy("pdq").count().agg(F.expr("max((count, pdq)).pdq")).first()[0]
+    ballots = voters.groupBy("lat", "lon", "pdq").count()
+    winners, measures = materialize_measured(
         _in_every_grid(ballots)
         .groupBy("cell", "pdq")
         .agg(F.sum("count").alias("votes"))
@@ -43,11 +46,12 @@ def impute_stations(crimes: DataFrame, held_out_from: date) -> DataFrame:
     )
     predictions = (
         _in_every_grid(asked.select("lat", "lon").distinct())
-        .join(winners, "cell")
+        .join(sized_for_join(winners, measures["row_count"]), "cell")
         .groupBy("lat", "lon")
         .agg(F.expr("max((confidence, pdq)).pdq AS predicted_pdq"))
     )
-    return asked.join(predictions, ["lat", "lon"], "left").select(*asked.columns, "predicted_pdq")
+    predicted = F.coalesce("predicted_pdq", F.lit(overall_winner)).alias("predicted_pdq")
+    return asked.join(materialize(predictions), ["lat", "lon"], "left").select(*asked.columns, predicted)
 
 
 def _in_every_grid(places: DataFrame) -> DataFrame:

@@ -73,3 +73,25 @@ def test_an_id_does_not_change_with_other_events_or_boundaries(crimes):
     redrawn = events.where("year = '2024'").withColumn("borough_code", F.lit("new"))
     before, after = (rows_of(canonical_events(rows).drop("borough_code")) for rows in (events, redrawn))
     assert after < before
+
+
+def test_forecasts_learn_from_all_earlier_history(inputs, crimes):
+    def forecasts(known: DataFrame) -> list[dict]:
+        areas = forecast_areas(monthly_totals(as_events(known, CRIME), inputs.boroughs), 2026)
+        cells = forecast_cells(known, date(2026, 1, 1))
+        return [{row[:-3]: row.forecast for row in result.collect()} for result in (areas, cells)]
+
+    for whole, recent in zip(forecasts(crimes), forecasts(crimes.where("event_date >= '2022-06-01'"))):
+        assert sum(whole[key] != forecast for key, forecast in recent.items()) > len(recent) / 2
+
+
+def test_clustering_tells_two_hundred_categories_apart(spark):
+    """All cells share 195 common categories, and differ only in which of five rarer ones they have."""
+    crimes = spark.range(50 * 199).selectExpr(
+        "45.5001D AS lat",
+        "-73.5999 + id div 199 * 0.0025D AS lon",
+        "if(id % 199 < 195, 'common ' || id % 199, 'rare ' || id div 199 % 5) AS categorie",
+    )
+    types = place_types(crimes)
+    assert [row.distance for row in types.cells.collect()] == pytest.approx([0] * 50, abs=1e-6)
+    assert types.mean_profiles.select("categorie").distinct().count() == 200
