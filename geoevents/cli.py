@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.grid import CITY_GRID, Grid
 from geoevents.jobs.clean import clean_dataset, clean_zone
-from geoevents.jobs.compact import compact, compaction_report
+from geoevents.jobs.compact import TARGET_FILE_BYTES, compact, compaction_report
 from geoevents.jobs.end_to_end import Lake, raw_prefix, run_all_stages
 from geoevents.jobs.enrich import enrich_table, merge_snapshot
 from geoevents.jobs.ingest import IngestResult, ingest
@@ -80,9 +80,9 @@ def compact_command(spark: SparkSession, options: Options) -> None:
     """Merge the small files of a monthly table."""
     table = Table(spark, options.table)
     if options.report:
-        compaction_report(table).orderBy(F.desc("files_before")).show()
+        compaction_report(table, options.file_bytes).orderBy(F.desc("files_before")).show()
     else:
-        compact(table)
+        compact(table, options.file_bytes)
 
 
 def score_command(spark: SparkSession, options: Options) -> None:
@@ -144,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("compact", compact_command)
     command.add_argument("--table", required=True)
+    command.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="larger months are split")
     command.add_argument("--report", action="store_true", help="show the most fragmented months of events")
 
     command = add("score", score_command, _borough_options)

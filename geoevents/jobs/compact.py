@@ -49,9 +49,10 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> dict[st
     return {row.label: row.files for row in partitions}
 
 
-def compaction_report(table: Table) -> DataFrame:
+def compaction_report(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a monthly table of events; per month, its rows, dates and files before and after."""
-    files_before = small_table(table.spark, compact(table).items(), "label string, files_before bigint")
+    counts = compact(table, target_file_bytes)
+    files_before = small_table(table.spark, counts.items(), "label string, files_before bigint")
     files = data_files(table, rows=F.count("*"), first=F.min("event_date"), last=F.max("event_date"))
     months = files.groupBy(*table.partition_by).agg(
         F.sum("rows").alias("row_count"),
