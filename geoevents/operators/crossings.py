@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import bounds, ring_edges
 
 EDGES_PER_STRIP = 16
+# A cell with more edges than this gets a grid of its own.
+CROWDED_CELL_EDGES = 64
+# In degrees. An edge this close to a cell is in it, so that rounding cannot part edges that meet.
+TOLERANCE = 1e-12
 
 BOXES_OVERLAP = """
     least(a.x1, a.x2) <= greatest(b.x1, b.x2) AND least(b.x1, b.x2) <= greatest(a.x1, a.x2) AND
@@ -35,42 +39,63 @@ EDGES_CROSS = f"{_separates('a', 'b')} AND {_separates('b', 'a')}"
 def close_edge_pairs(outlines: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pairs of edges `a` and `b` of one outline whose boxes overlap, in both orders.
 
-    An outline is a row with the `key` columns, its `edges` and its bounds. It is laid under a grid
-    that gets finer with its number of edges, and only edges in the same cell are compared. A pair
-    that shares several cells is repeated.
+    Only edges in the same cell of `edge_cells` are compared. A pair that shares several is repeated.
     """
-    cells_per_side = f"ceil(size(edges) / {EDGES_PER_STRIP})"
-    gridded = outlines.selectExpr(
+    cells = edge_cells(outlines, key)
+    one, other = cells.withColumnRenamed("edge", "a"), cells.withColumnRenamed("edge", "b")
+    return one.join(other.hint("merge"), [*key, "cell"]).where(BOXES_OVERLAP).select(*key, "a", "b")
+
+
+def edge_cells(outlines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per `edge` and `cell` that it passes, such that edges that meet share a cell.
+
+    An outline is a row with the `key` columns, its `edges` and its bounds. It is laid under a grid that
+    gets finer with its number of edges. A stray vertex or a distant island stretches that grid and
+    crowds most edges into a few cells, so each such cell is laid under a grid again.
+    """
+    edges = outlines.selectExpr(
         *key,
+        "0L AS cell",
+        f"ceil(size(edges) / {EDGES_PER_STRIP}) AS splits",
+        "min_lon AS west",
+        "min_lat AS south",
+        "max_lon - min_lon AS width",
+        "max_lat - min_lat AS height",
         "edges",
-        "min_lon",
-        "min_lat",
-        f"(max_lon - min_lon) / {cells_per_side} + 1e-9 AS width",
-        f"(max_lat - min_lat) / {cells_per_side} + 1e-9 AS height",
-    )
-    edges = gridded.select("*", F.inline("edges")).where("x1 != x2 OR y1 != y2")
-    columns = edges.selectExpr(
-        "*",
-        """explode(sequence(floor((least(x1, x2) - min_lon) / width),
-                            floor((greatest(x1, x2) - min_lon) / width))) AS cell_x""",
-    )
+    ).select("*", F.inline("edges"))
+    coarse = _split_cells(edges.drop("edges").where("x1 != x2 OR y1 != y2"))
+    crowd = F.count("*").over(Window.partitionBy(*key, "cell"))
+    splits = F.expr(f"if(splits > {CROWDED_CELL_EDGES}, ceil(splits / {EDGES_PER_STRIP}), 1)")
+    fine = _split_cells(coarse.withColumn("splits", crowd).withColumn("splits", splits))
+    return fine.selectExpr(*key, "cell", "struct(x1, y1, x2, y2) AS edge")
+
+
+def _split_cells(edges: DataFrame) -> DataFrame:
+    """Cut each row's cell into `splits` columns and rows, and keep the parts that its edge passes."""
+
+    def steps(low: str, high: str, origin: str, size: str) -> Column:
+        first = f"greatest(floor(({low} - {origin} - {TOLERANCE}) / {size}), 0)"
+        last = f"least(floor(({high} - {origin} + {TOLERANCE}) / {size}), splits - 1)"
+        return F.expr(f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))")
 
     def y_at(column_side: str, upright_end: int) -> str:
-        share = f"coalesce(try_divide(min_lon + {column_side} * width - x1, x2 - x1), {upright_end})"
+        share = f"coalesce(try_divide(west + {column_side} * width - x1, x2 - x1), {upright_end})"
         return f"y1 + (y2 - y1) * least(greatest({share}, 0), 1)"
 
     # A slanted edge covers, in each column, only the rows that it passes there.
     heights = f"{y_at('(cell_x - 0.001)', 0)}, {y_at('(cell_x + 1.001)', 1)}"
-    cells = columns.selectExpr(
-        *key,
-        "cell_x",
-        f"""explode(sequence(floor(greatest(least({heights}) - min_lat - 1e-12, 0) / height),
-                             floor((greatest({heights}) - min_lat + 1e-12) / height))) AS cell_y""",
-        "struct(x1, y1, x2, y2) AS edge",
+    part = {
+        "cell": F.xxhash64("cell", "cell_x", "cell_y"),
+        "west": F.expr("west + cell_x * width"),
+        "south": F.expr("south + cell_y * height"),
+    }
+    return (
+        edges.withColumns({side: F.expr(f"{side} / splits + 1e-9") for side in ("width", "height")})
+        .withColumn("cell_x", steps("least(x1, x2)", "greatest(x1, x2)", "west", "width"))
+        .withColumn("cell_y", steps(f"least({heights})", f"greatest({heights})", "south", "height"))
+        .withColumns(part)
+        .drop("cell_x", "cell_y")
     )
-    one, other = cells.withColumnRenamed("edge", "a"), cells.withColumnRenamed("edge", "b")
-    pairs = one.join(other.hint("merge"), [*key, "cell_x", "cell_y"])
-    return pairs.where(BOXES_OVERLAP).select(*key, "a", "b")
 
 
 def self_crossing_shapes(rings: DataFrame, shape_id: str) -> DataFrame:

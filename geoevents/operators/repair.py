@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import (
@@ -55,7 +55,7 @@ def repair_shapes(shapes: DataFrame, key: str) -> DataFrame:
     shell = F.when(is_clockwise, F.reverse("positions")).otherwise(F.col("positions"))
     simple = sorted_out.where("is_simple").select(key, F.array(F.array(shell)).alias("polygons"))
 
-    outline = _outline(materialize(_segments(sorted_out.where("NOT is_simple"), cuts, key)), key)
+    outline = _outline(_segments(sorted_out.where("NOT is_simple"), cuts, key), key)
     rebuilt = outline.groupBy(key).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     return simple.withColumn("rebuilt", F.lit(False)).unionByName(
         rebuilt.select(key, _linked(F.col("edges")).alias("polygons"), F.lit(True).alias("rebuilt"))
@@ -87,8 +87,7 @@ def _cuts(shapes: DataFrame, key: str) -> DataFrame:
 
 def _segments(shapes: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
     """Every ring's edges, cut at all points where they meet others. A `segment` points north."""
-    strips = F.expr(f"(max_lat - min_lat) / ceil(size(positions) / {EDGES_PER_STRIP}) + 1e-9")
-    rings = explode_rings(shapes.withColumn("strip_height", strips), key, "strip_height")
+    rings = explode_rings(shapes, key)
     stops = """array_distinct(concat(
         array((edge.x1 AS x, edge.y1 AS y)),
         array_sort(transform(coalesce(points, array()),
@@ -104,7 +103,6 @@ def _segments(shapes: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
             key,
             "polygon_no",
             "ring_no",
-            "strip_height",
             f"if(y1 < y2 OR (y1 = y2 AND x1 > x2), (x1, y1, x2, y2), {_reversed('')}) AS segment",
         )
     )
@@ -116,19 +114,16 @@ def _outline(segments: DataFrame, key: str) -> DataFrame:
     A ray going east from a segment's middle tells which rings enclose its right side, and the rings
     that run along the segment itself tell how its left side differs.
     """
-    middles = segments.selectExpr(
+    stripped = _in_strips(segments, key)
+    middles = stripped.selectExpr(
         key,
         "segment",
         "(segment.x1 + segment.x2) / 2 AS x",
         "(segment.y1 + segment.y2) / 2 AS y",
-        "floor((segment.y1 + segment.y2) / 2 / strip_height) AS strip",
+        "middle_strip AS strip",
     ).distinct()
-    obstacles = segments.selectExpr(
-        key,
-        "polygon_no",
-        "ring_no",
-        "segment AS e",
-        "explode(sequence(floor(segment.y1 / strip_height), floor(segment.y2 / strip_height))) AS strip",
+    obstacles = stripped.selectExpr(
+        key, "polygon_no", "ring_no", "segment AS e", "explode(sequence(first_strip, last_strip)) AS strip"
     )
     is_hit = "if(e.y1 <= y AND y < e.y2, x < (e.x2 - e.x1) * (y - e.y1) / (e.y2 - e.y1) + e.x1, false)"
     sides = ("to_left", "to_right")
@@ -147,6 +142,28 @@ def _outline(segments: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _in_strips(segments: DataFrame, key: str) -> DataFrame:
+    """Add the horizontal strips of each segment's ends and middle.
+
+    Strips are cut at quantiles of a shape's heights, so none is crowded however far a vertex strays.
+    Where a ring runs along a segment twice, the two cancel out.
+    """
+    heights = "posexplode(array(segment.y1, (segment.y1 + segment.y2) / 2, segment.y2)) AS (along, y)"
+    strip = F.floor(F.dense_rank().over(Window.partitionBy(key).orderBy("y")) / (2 * EDGES_PER_STRIP))
+    return materialize(
+        segments.selectExpr("*", heights)
+        .withColumn("strip", strip)
+        .groupBy(*segments.columns)
+        .agg(
+            F.min("strip").alias("first_strip"),
+            F.expr("max(strip) FILTER (WHERE along = 1) AS middle_strip"),
+            F.max("strip").alias("last_strip"),
+            F.expr("count_if(along = 1) AS passes"),
+        )
+        .where("passes % 2 = 1")
+    )
+
+
 def _reversed(edge: str) -> str:
     return f"({edge}x2 AS x1, {edge}y2 AS y1, {edge}x1 AS x2, {edge}y1 AS y2)"
 
@@ -183,7 +200,10 @@ def _rings(edges: list[dict]) -> Iterator[list[complex]]:
 
 
 def _nest(rings: Iterator[list[complex]]) -> list[list[list[complex]]]:
-    """Group rings into polygons: each hole goes to the smallest shell around it."""
+    """Group rings into polygons: each hole goes to the smallest shell around it.
+
+    Only rounding can leave a hole without a shell. It then lies on no ground, and has none to take away.
+    """
     measured = sorted(((_area(ring), ring) for ring in rings), key=lambda pair: pair[0])
     polygons = [[ring] for area, ring in measured if area > 0]
     for hole in (ring for area, ring in measured if area < 0):
