@@ -1,17 +1,13 @@
-"""Serializing one tile's features in the Mapbox Vector Tile format, version 2."""
+"""Serializing features in the Mapbox Vector Tile format, version 2, with column expressions."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geoevents.workers import ship_with_tasks
-
-ship_with_tasks(__name__)
+from geoevents.functions.binding import bind
 
 # Positions run from 0 to this number across a tile, with y growing southwards.
 EXTENT = 4096
@@ -41,42 +37,54 @@ def _zigzag(number: str) -> str:
     return f"int(abs(4 * int({number}) + 1) div 2)"
 
 
-def encode_tile(features: Iterable[Mapping[str, Any]], properties: Sequence[str]) -> bytes:
-    """Features have a `layer`, drawing `commands` and the named text or integer properties, or None."""
-    layers = defaultdict(list)
-    for feature in features:
-        layers[feature["layer"]].append(feature)
-    return b"".join(_field(3, _layer(name, layers[name], properties)) for name in sorted(layers))
-
-
-def _layer(name: str, features: Iterable[Mapping[str, Any]], properties: Sequence[str]) -> bytes:
-    values: dict[str | int, int] = {}
-    fields = [_field(15, 2), _field(1, name.encode()), _field(5, EXTENT)]
-    for feature in features:
-        tags, commands = [], feature["commands"]
-        for key_no, key in enumerate(properties):
-            if feature[key] is not None:
-                tags += key_no, values.setdefault(feature[key], len(values))
-        kind = POINT if len(commands) == 3 else POLYGON
-        fields.append(_field(2, _field(2, _varints(tags)) + _field(3, kind) + _field(4, _varints(commands))))
-    fields += [_field(3, key.encode()) for key in properties]
-    for value in values:
-        fields.append(_field(4, _field(1, value.encode()) if isinstance(value, str) else _field(4, value)))
-    return b"".join(fields)
-
-
-def _field(number: int, value: int | bytes) -> bytes:
-    """A Protocol Buffers field that holds a 64-bit integer or a string of bytes."""
-    if isinstance(value, int):
-        return _varints([number << 3, value % 2**64])
-    return _varints([number << 3 | 2, len(value)]) + value
-
-
-def _varints(numbers: Iterable[int]) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            encoded.append(number & 0x7F | 0x80)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
+def encode_geometry(commands: Column) -> Column:
+    """The fields of a feature that say what it is and how to draw it."""
+    kind = F.when(F.size(commands) == 3, POINT).otherwise(POLYGON)
+    return F.concat(_number_field(3, kind), _bytes_field(4, _varints(commands)))
+
+
+def encode_value(value: Column, is_text: bool) -> Column:
+    """An entry of a layer's table of values, from text or an integer; null for null."""
+    return _bytes_field(4, _bytes_field(1, value.cast("binary")) if is_text else _number_field(4, value))
+
+
+def encode_feature(geometry: Column, tags: Column) -> Column:
+    """A feature of a layer. `tags` are pairs of places in the layer's tables of keys and of values."""
+    return _bytes_field(2, F.concat(_bytes_field(2, _varints(tags)), geometry))
+
+
+def encode_layer(name: Column, keys: Sequence[str], content: Column) -> Column:
+    """A layer, from its features and values end to end. A tile is its layers end to end."""
+    head = [_number_field(15, F.lit(2)), _bytes_field(1, name.cast("binary")), _number_field(5, F.lit(EXTENT))]
+    return _bytes_field(3, F.concat(*head, *[_bytes_field(3, F.lit(key.encode())) for key in keys], content))
+
+
+def end_to_end(parts: Column) -> Column:
+    """An array of byte strings as one. The casts do not look at the bytes."""
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+
+def _number_field(number: int, value: Column) -> Column:
+    """A Protocol Buffers field that holds a 64-bit integer."""
+    return F.concat(F.lit(bytes([number << 3])), F.unhex(_varint_digits(value)))
+
+
+def _bytes_field(number: int, value: Column) -> Column:
+    tag = F.lit(bytes([number << 3 | 2]))
+    return bind(value, lambda known: F.concat(tag, F.unhex(_varint_digits(F.length(known))), known))
+
+
+def _varints(numbers: Column) -> Column:
+    return F.unhex(F.array_join(F.transform(numbers, _varint_digits), ""))
+
+
+def _varint_digits(number: Column) -> Column:
+    """In hexadecimal, an integer as seven bits per byte, low ones first, with the top bit on all but the last."""
+    bits = number.cast("bigint")
+
+    def byte(shift: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", bits, shift)
+        return F.right(F.hex(rest.bitwiseAND(0x7F) + F.when(rest.between(0, 0x7F), 0x100).otherwise(0x180)), F.lit(2))
+
+    any_length = F.array_join(F.transform(F.sequence(F.lit(0), F.length(F.bin(bits)) - 1, F.lit(7)), byte), "")
+    return F.when(bits.between(0, 0x7F), F.right(F.hex(bits + 0x100), F.lit(2))).otherwise(any_length)

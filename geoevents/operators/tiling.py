@@ -8,14 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.binding import bind, with_columns_once
-from geoevents.functions.vector_tile import EXTENT, encode_tile, point_commands, polygon_commands
+from geoevents.functions.vector_tile import (
+    EXTENT,
+    encode_feature,
+    encode_geometry,
+    encode_layer,
+    encode_value,
+    end_to_end,
+    point_commands,
+    polygon_commands,
+)
 from geoevents.operators.scoring import event_counts, summed_counts
-from geoevents.workspace import dealt_out, materialize
+from geoevents.workspace import dealt_out
 
 TILE = ("zoom", "tile_x", "tile_y")
 
@@ -23,7 +31,8 @@ TILE = ("zoom", "tile_x", "tile_y")
 BUFFER = 64
 # Events are merged into one marker per square of this many units, two pixels on a usual screen.
 MARKER_SPACING = 32
-FEATURES_PER_PART = 10_000
+# This many features of a layer share their entries in its table of values.
+FEATURES_PER_BATCH = 128
 
 MAX_MERCATOR_LAT = 85.0511
 
@@ -78,27 +87,39 @@ def event_features(events: DataFrame, layer: str, zooms: Sequence[int]) -> DataF
     )
 
 
-def assemble_tiles(features: DataFrame, features_per_part: int = FEATURES_PER_PART) -> DataFrame:
-    """One row per tile and `part`, with its number of `features` and the encoded `tile`.
+def assemble_tiles(features: DataFrame) -> DataFrame:
+    """One row per tile address, with its number of `features` and the encoded `tile` that has them all.
 
-    A tile with too many features for one task, or one download, is dealt into parts that are drawn
-    on top of each other. No feature is left out.
+    Geometries and values are encoded where the features lie. The one shuffle then brings together only
+    the bytes that a client downloads as one file.
     """
-    stored = materialize(features)
-    properties = stored.drop(*TILE, "layer", "commands").columns
+    properties = dict(features.drop(*TILE, "layer", "commands").dtypes)
+    values = F.array(*[encode_value(F.col(name), kind == "string") for name, kind in properties.items()])
+    feature = F.struct(values.alias("values"), encode_geometry(F.col("commands")).alias("geometry"))
+    in_layer = Window.partitionBy(*TILE, "layer")
+    batches = (
+        dealt_out(features.select(*TILE, "layer", feature.alias("feature")), *TILE)
+        .withColumn("batch", F.floor(F.row_number().over(in_layer.orderBy("feature")) / FEATURES_PER_BATCH))
+        .groupBy(*TILE, "layer", "batch")
+        .agg(F.count("*").alias("features"), F.sort_array(F.collect_list("feature")).alias("members"))
+        .withColumn("values", F.expr("array_distinct(array_compact(cast(flatten(members.values) AS array<string>)))"))
+        .withColumn("earlier_values", F.sum(F.size("values")).over(in_layer.orderBy("batch")) - F.size("values"))
+    )
 
-    @F.arrow_udf("binary")
-    def encode(tiles: pa.Array) -> pa.Array:
-        return pa.array([encode_tile(tile.as_py(), properties) for tile in tiles], pa.binary())
+    def tagged(member: Column) -> Column:
+        def tag(value: Column, key_no: Column) -> Column:
+            value_no = F.col("earlier_values") + F.array_position("values", value.cast("string")) - 1
+            return F.when(value.isNotNull(), F.array(key_no, value_no))
 
-    parts = stored.groupBy(*TILE).agg(F.ceil(F.count("*") / features_per_part).alias("parts"))
-    part = F.pmod(F.xxhash64("commands", *properties), "parts").cast("int").alias("part")
-    listed = F.sort_array(F.collect_list(F.struct("layer", *properties, "commands")))
-    return (
-        stored.join(parts, list(TILE))
-        .groupBy(*TILE, part)
-        .agg(F.count("*").alias("features"), encode(listed).alias("tile"))
-    )
+        return encode_feature(member["geometry"], F.flatten(F.array_compact(F.transform(member["values"], tag))))
+
+    def joined(order: str, part: Column) -> list[Column]:
+        listed = F.sort_array(F.collect_list(F.struct(order, part.alias("part"))))
+        return [F.sum("features").alias("features"), end_to_end(listed["part"]).alias("tile")]
+
+    batch = F.concat(end_to_end(F.transform("members", tagged)), end_to_end(F.col("values")))
+    layer = encode_layer(F.col("layer"), list(properties), F.col("tile"))
+    return batches.groupBy(*TILE, "layer").agg(*joined("batch", batch)).groupBy(*TILE).agg(*joined("layer", layer))
 
 
 def _projected(lon: str, lat: str) -> tuple[str, str]:

@@ -229,6 +229,7 @@ def served_map_tiles(result: pa.Table, folder: str) -> None:
     zooms = _grouped(result.to_pylist(), "zoom")
     assert sorted(zooms) == [10, 12, 14]
     for zoom, tiles in zooms.items():
+        assert len(_grouped(tiles, "tile_x", "tile_y")) == len(tiles)
         layers = _grouped([f for tile in tiles for f in decode_tile(tile["tile"])], "layer")
         assert sum(map(len, layers.values())) == sum(tile["features"] for tile in tiles)
         assert sum(marker["crimes"] for marker in layers["events"]) == events["crime"]

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoevents.analytics.sketches import frequent_points
-from geoevents.functions.geometry import POLYGONS_TYPE
+from geoevents.functions.geometry import POLYGONS_TYPE, bounds, ring_edges
 from geoevents.operators import components, proximity
 from geoevents.operators.components import connected_components
+from geoevents.operators.crossings import edge_cells, self_crossing_shapes
 from geoevents.operators.measures import cell_shares
 from geoevents.operators.proximity import Reach, neighbours, ranked_sites, weighted_sites
 from geoevents.operators.repair import repair_shapes
@@ -148,9 +149,26 @@ def test_a_zone_the_size_of_a_continent_is_not_cut_into_cells(spark):
     assert cell_shares(zones, "zone_id", min_share=1e-4).collect() == []
 
 
-def test_a_full_tile_is_dealt_into_parts(spark):
-    events = spark.range(100).selectExpr("'crime' dataset", "45.5D lat", "-73.6 + id * 0.1D lon")
-    tiles = assemble_tiles(event_features(events, "events", [3]), features_per_part=10).collect()
-    assert {tile[:3] for tile in tiles} == {(3, 2, 2)}
-    assert len(tiles) == 3
-    assert sum(marker["crimes"] for tile in tiles for marker in decode_tile(tile.tile)) == 100
+def test_a_crowded_tile_is_still_one_tile(spark):
+    events = spark.range(90_000).selectExpr("'crime' dataset", "41 + id div 300 * 0.08D lat", "id % 300 * 0.15D - 90 lon")
+    markers = event_features(events, "events", [3]).withColumn("id", F.col("crimes") * 2**40)
+    [tile] = assemble_tiles(markers).collect()
+    decoded = decode_tile(tile.tile)
+    assert tile[:3] == (3, 2, 2) and tile.features == len(decoded) > 10_000
+    assert sum(marker["crimes"] for marker in decoded) == 90_000
+    assert all(marker["id"] == marker["crimes"] * 2**40 for marker in decoded)
+
+
+def test_a_stray_vertex_does_not_make_all_edges_meet(spark):
+    circle = np.exp(2j * np.pi * np.arange(32_000) / 32_000) * 0.01 + complex(-73.6, 45.5)
+    plain = [(p.real, p.imag) for p in circle.tolist()]
+    shapes = {"plain": plain, "stray": [*plain[:28_000], (0.0, 0.0), *plain[28_000:]]}
+    shapes["crossed"] = [*plain[:12_000], (0.0, 0.0), *plain[12_000:]]
+    schema = "name string, polygon_no int, ring_no int, ring array<struct<x: double, y: double>>"
+    rings = frame(spark, [(name, 0, 0, ring) for name, ring in shapes.items()], schema)
+
+    cells = edge_cells(rings.withColumns({"edges": ring_edges(), **bounds("ring")}), ["name"])
+    pairs = dict(cells.groupBy("name", "cell").count().groupBy("name").agg(F.expr("sum(count * count)")).collect())
+
+    assert max(pairs.values()) <= 2 * pairs["plain"] < 50 * len(plain)
+    assert self_crossing_shapes(rings, "name").collect() == [("crossed",)]
