@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from geoevents.functions.binding import quoted, with_columns_once
 from geoevents.functions.geometry import bounds, explode_rings, ring_edges
-from geoevents.operators.keys import salted_join
+from geoevents.operators.keys import HotKeys
 from geoevents.workspace import materialize, materialize_measured
 
 # A layer is broadcast only within both limits. An entry is a ring or an edge in one cell, and a
@@ -197,7 +197,7 @@ class ShuffledIndex:
         probes = points.withColumn("_cell_size", F.explode(sizes))
         candidates = pieces.withColumnsRenamed({"shape": "_shape", "rings": "_rings"})
         located = probes.withColumns(_cell_of_point(F.col("_cell_size")))
-        return salted_join(located, candidates, ["_cell_size", *_CELL], PLACES_PER_SALT)
+        return HotKeys(located, ["_cell_size", *_CELL], PLACES_PER_SALT).join(candidates)
 
 
 ShapeIndex = BroadcastIndex | ShuffledIndex

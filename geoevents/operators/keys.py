@@ -35,24 +35,31 @@ def new_rows(batch: DataFrame, batch_size: int, known: DataFrame, key: Sequence[
     return without_keys_of(batch, known, key)
 
 
-def salted_join(rows: DataFrame, others: DataFrame, key: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """A shuffled inner join that deals the `rows` of a hot key over many tasks. `rows` is read twice.
+class HotKeys:
+    """Finds the keys that have over `rows_per_salt` rows, to deal those rows over many tasks in joins.
 
     Adaptive execution splits a key by its bytes, which is too late where each match is costly to test.
+    `rows` is read once here and once per join.
     """
-    salts = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot_keys, measures = materialize_measured(salts.where("_salts > 1"))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(sized_for_join(hot_keys, measures["row_count"]), list(key), "left")
+    def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_salt: int) -> None:
+        salts = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        self._salts, measures = materialize_measured(salts.where("_salts > 1"))
+        self._rows, self._key, self.count = rows, list(key), measures["row_count"]
+
+    def join(self, others: DataFrame) -> DataFrame:
+        """The shuffled inner join of the rows with `others`."""
+        rows, key = self._rows, self._key
+        if self.count:
+            rows = self._salted(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), "_salts"))
+            others = self._salted(others, F.expr("explode(sequence(0L, _salts - 1))"))
+            key = [*key, "_salt"]
+        return dealt_out(rows, *key).join(others.hint("merge"), key).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(sized_for_join(self._salts, self.count), self._key, "left")
         return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
 
-    if measures["row_count"]:
-        rows = salted(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), "_salts"))
-        others = salted(others, F.expr("explode(sequence(0L, _salts - 1))"))
-        key = [*key, "_salt"]
-    return dealt_out(rows, *key).join(others.hint("merge"), list(key)).drop("_salt")
-
 
 def with_earlier_totals(
     rows: DataFrame, group: str, order: str, block_size: int, **amounts: Column

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import METRES_PER_LAT, METRES_PER_LON, gap_to_range, squared_metres
-from geoevents.operators.keys import salted_join
+from geoevents.operators.keys import HotKeys
 from geoevents.workspace import materialize, materialize_measured, sized_for_join
 
 CROWD_SIZE = 24
@@ -28,8 +28,8 @@ SPLITS_PER_SIDE = 4
 # is so large that it would keep one task busy.
 PAIRS_PER_SITE = 100
 LARGEST_UNSPLIT_CROWD = 2_000
-# A crowd that more probes than this open is searched in several tasks.
-PROBES_PER_SALT = 20_000
+# A cell or crowd that more probes than this visit is searched in several tasks.
+PROBES_PER_SALT = 10_000
 
 # Widens the search by a hair, so that rounding cannot hide a site exactly on the rim.
 _SLACK = 1 + 1e-6
@@ -91,13 +91,9 @@ def neighbours(
     # nearer than `best`, a squared distance.
     searches = probes.withColumns({"counted": F.lit(False), "best": F.lit(math.inf if find_nearest else 0.0)})
 
-    def meet(others: DataFrame) -> DataFrame:
-        if "parent" in others.columns:
-            return salted_join(searches, others, ["parent"], PROBES_PER_SALT)
-        return _meet_in_cells(searches, others, reach)
-
     found = []
     for level in _levels(near, reach):
+        meet = HotKeys(searches, ["parent"], PROBES_PER_SALT).join if found else _in_cells(searches, reach)
         found.append(meet(level.singles).where(_may_matter(reach, _to_site())))
         if level.crowds is not None:
             met = materialize(_classify(meet(level.crowds), reach, probes.columns, find_nearest))
@@ -149,8 +145,8 @@ def _cell_position(reach: Reach, prefix: str) -> list[Column]:
     ]
 
 
-def _meet_in_cells(probes: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
-    """Join on one number that is hashed from the cell, the span of days and the equal columns."""
+def _in_cells(probes: DataFrame, reach: Reach) -> Callable[[DataFrame], DataFrame]:
+    """A join with the probes, on one number hashed from the cell, the span of days and the equal columns."""
     radius = _SLACK / reach.cell_radii
     wanted = [F.sequence(F.floor(at - radius), F.floor(at + radius)) for at in _cell_position(reach, "")]
     actual = [F.floor(position) for position in _cell_position(reach, "near_")]
@@ -171,7 +167,14 @@ def _meet_in_cells(probes: DataFrame, others: DataFrame, reach: Reach) -> DataFr
         slot = F.xxhash64(slot, value)
     # Compared as one value, so that Spark does not add the equal columns to the join key.
     is_match = reduce(operator.and_, conditions, F.lit(True)).cast("int") > 0
-    return slots.join(others.withColumn("slot", slot), "slot").where(is_match).drop("slot")
+    hot_slots = HotKeys(slots, ["slot"], PROBES_PER_SALT)
+
+    def meet(others: DataFrame) -> DataFrame:
+        placed = others.withColumn("slot", slot)
+        met = hot_slots.join(placed) if hot_slots.count else slots.join(placed, "slot")
+        return met.where(is_match).drop("slot")
+
+    return meet
 
 
 def _levels(sites: DataFrame, reach: Reach) -> Iterator[_Level]:
