@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geoevents.filesystem import FileSystem
 
-POINTER_FILE = "current.json"
+POINTERS_FOLDER = "pointers"
 
 
 def write_json(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -45,19 +45,26 @@ def _replacing(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A path to write an export to. `current.json` points at it once the block has succeeded.
+    """A path to write an export to. A new, numbered pointer names it once the block has succeeded.
 
-    A reader that follows the pointer sees the old export or the new one, never a part of either,
-    and a failed job changes nothing. Earlier versions are left to the store's retention rules.
+    No pointer is ever changed, and readers follow the last complete one. They thus see the old export or
+    the new one, wherever a job stops. Earlier versions are left to the store's retention rules.
     """
     version = f"version-{uuid.uuid4().hex}"
     yield f"{folder}/{version}"
-    FileSystem(spark, folder).write_text(f"{folder}/{POINTER_FILE}", json.dumps({"path": version}))
+    files, pointers = FileSystem(spark, folder), f"{folder}/{POINTERS_FOLDER}"
+    number = max((int(name.removesuffix(".json")) for name in _pointer_names(files, pointers)), default=0) + 1
+    files.write_text(f"{pointers}/{number:010d}.json", json.dumps({"path": version}))
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
     """The path of the version that `folder` serves."""
-    pointer = FileSystem(spark, folder).read_json(f"{folder}/{POINTER_FILE}")
-    if pointer is None:
-        raise FileNotFoundError(f"nothing has been published to {folder}")
-    return f"{folder}/{pointer['path']}"
+    files, pointers = FileSystem(spark, folder), f"{folder}/{POINTERS_FOLDER}"
+    for name in reversed(_pointer_names(files, pointers)):
+        if pointer := files.read_json(f"{pointers}/{name}"):
+            return f"{folder}/{pointer['path']}"
+    raise FileNotFoundError(f"nothing has been published to {folder}")
+
+
+def _pointer_names(files: FileSystem, pointers: str) -> list[str]:
+    return [name for name in files.names_in(pointers) if name.removesuffix(".json").isdigit()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ from geoevents.workspace import observed
 
 STAGING_FOLDER = "_staging"
 SUPERSEDED_FOLDER = "_superseded"
+VERSION_PREFIX = "version-"
+CONCURRENT_MOVES = 16
 
 # What is percent-encoded in a stored path, so that no name can climb out of the zone, hide from Spark's
 # readers or be taken for a URI scheme.
@@ -33,8 +35,9 @@ def write_snapshots(lines: DataFrame, root: str) -> int:
     """Store each JSON `line` in the snapshot `snapshot_path` below `root`; return their number.
 
     A snapshot is a folder, so a large one is written and read by many tasks. All are staged in one
-    Spark job and then renamed into place, so none is ever partial. A snapshot that is already there
-    is kept under `_superseded`, where readers do not look; other days are not touched.
+    Spark job and then renamed into place, so none is ever partial. Where a snapshot is already there,
+    the new one enters it as a numbered version, and only then does the old content go to `_superseded`,
+    where readers do not look. A day is thus never missing, and other days are not touched.
     """
     files = FileSystem(lines.sparkSession, root)
     target = _stored_path(F.col("snapshot_path")).alias("to")
@@ -55,21 +58,32 @@ def _stored_path(path: Column) -> Column:
 
 def _publish(files: FileSystem, staged: str, root: str) -> None:
     """Rename each staged partition to the snapshot path that its escaped name spells."""
-    arrivals = defaultdict(dict)
-    for entry in files.names_in(staged):
-        if entry.startswith("to="):
-            month, name = posixpath.split(unquote(entry.removeprefix("to=")))
-            arrivals[month][name] = entry
-
+    entries = [entry for entry in files.names_in(staged) if entry.startswith("to=")]
+    arrivals = {unquote(entry.removeprefix("to=")): f"{staged}/{entry}" for entry in entries}
     archive = f"{root}/{SUPERSEDED_FOLDER}/{uuid.uuid4().hex}"
-    for month, entries in arrivals.items():
+
+    def open_month(month: str) -> list[str]:
         files.make_folder(f"{root}/{month}")
-        present = set(files.names_in(f"{root}/{month}"))
-        for name, entry in entries.items():
-            if name in present:
-                files.make_folder(f"{archive}/{month}")
-                files.move(f"{root}/{month}/{name}", f"{archive}/{month}/{name}")
-            files.move(f"{staged}/{entry}", f"{root}/{month}/{name}")
+        return [f"{month}/{name}" for name in files.names_in(f"{root}/{month}")]
+
+    def move_in(path: str) -> None:
+        if path in present:
+            _replace(files, arrivals[path], f"{root}/{path}", f"{archive}/{path}")
+        else:
+            files.move(arrivals[path], f"{root}/{path}")
+
+    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+        present = set().union(*pool.map(open_month, set(map(posixpath.dirname, arrivals))))
+        list(pool.map(move_in, arrivals))
+
+
+def _replace(files: FileSystem, staged: str, snapshot: str, archive: str) -> None:
+    old_names = files.names_in(snapshot)
+    versions = [int(name.removeprefix(VERSION_PREFIX)) for name in old_names if name.startswith(VERSION_PREFIX)]
+    files.move(staged, f"{snapshot}/{VERSION_PREFIX}{max(versions, default=0) + 1}")
+    files.make_folder(archive)
+    for name in old_names:
+        files.move(f"{snapshot}/{name}", f"{archive}/{name}")
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
@@ -77,12 +91,20 @@ def read_snapshots(spark: SparkSession, root: str, schema: str | None = None) ->
 
     Records are parsed with `schema`; without one they come as text, in the column `value`.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    files, reader = FileSystem(spark, root), spark.read.option("recursiveFileLookup", "true")
     records = reader.schema(schema).json(root, mode="FAILFAST") if schema else reader.text(root)
-    depth = len([piece for piece in FileSystem(spark, root).qualified(root).split("/") if piece])
-    folder = F.regexp_extract("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}(.*)/", 1)
+    depth = len([piece for piece in files.qualified(root).split("/") if piece])
+    layout = rf"^(?:[^/]+/+){{{depth}}}(.*?)(?:/{VERSION_PREFIX}(\d+))?/[^/]*$"
+    folder, version = (F.regexp_extract("_metadata.file_path", layout, group) for group in (1, 2))
+    origin = {"_folder": folder, "_version": F.zeroifnull(version.try_cast("int"))}
+    located = records.withColumns(origin)
+    if files.names_in(f"{root}/{STAGING_FOLDER}"):
+        # A writer is at work or was stopped, so a snapshot may still hold an older version.
+        listing = spark.read.load(root, "binaryFile", recursiveFileLookup=True).withColumns(origin)
+        newest = listing.groupBy("_folder").agg(F.max("_version").alias("_version"))
+        located = located.join(newest, list(origin), "left_semi")
+
     # Spark reports a file as a URI, which encodes the stored path once more.
     path = percent_decoded(percent_decoded(F.col("_folder")))
     month = F.substring_index(F.substring_index("_folder", "/", -2), "/", 1)
-    located = records.withColumn("_folder", folder)
-    return located.select(path.alias("snapshot_path"), month.alias("ingest_month"), "*").drop("_folder")
+    return located.select(path.alias("snapshot_path"), month.alias("ingest_month"), "*").drop(*origin)

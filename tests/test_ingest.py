@@ -8,6 +8,9 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
+import pytest
+
+from geoevents.filesystem import FileSystem
 from geoevents.jobs.ingest import archive_records, ingest, landed_records
 from geoevents.schemas import PORTAL_PAGES, PORTAL_PULLS, PULL_REQUESTS
 from geoevents.sinks.snapshots import read_snapshots
@@ -56,6 +59,25 @@ def test_writing_a_day_again_replaces_that_day_only(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("moves", "visible"), [(0, [1, 2]), (1, [3])])
+def test_a_stop_while_a_day_is_replaced_leaves_one_whole_snapshot(spark, tmp_path, monkeypatch, moves, visible):
+    def archive(*record_ids: int) -> None:
+        records = raw_crimes(spark, [crime(record_id=number) for number in record_ids])
+        archive_records(records, str(tmp_path), "raw/crime", "crime")
+
+    def record_ids() -> list[int]:
+        return sorted(row.record_id for row in read_snapshots(spark, str(tmp_path), "record_id bigint").collect())
+
+    archive(1, 2)
+    allowed = [FileSystem.move] * moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(FileSystem, "move", lambda *arguments: allowed.pop()(*arguments))
+        archive(3)
+    assert record_ids() == visible
+    archive(4)
+    assert record_ids() == [4]
+
+
 def test_no_name_takes_a_snapshot_outside_the_zone_or_out_of_sight(spark, tmp_path):
     root = str(tmp_path / "zone")
     archive_records(raw_crimes(spark, [crime()]), root, "/raw/../../", "_a:b%2E")

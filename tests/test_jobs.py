@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from geoevents import cli
+from geoevents.filesystem import FileSystem
 from geoevents.jobs import end_to_end, exports, score
 from geoevents.jobs.end_to_end import Lake, run_all_stages
 from geoevents.jobs.enrich import enrich_points, merge_snapshot
@@ -19,6 +20,7 @@ from geoevents.operators.enrichment import borough_index, enrich
 from geoevents.operators.scoring import score_areas
 from geoevents.profiles import CRIME
 from geoevents.schemas import PORTAL_PAGES, PORTAL_PULLS, STORED_SCORES
+from geoevents.sinks.served import current_version, new_version
 from geoevents.sinks.tables import Table
 from tests.builders import (
     TWO_BOROUGHS,
@@ -144,6 +146,19 @@ def test_a_stopped_run_resumes_and_a_failed_one_serves_nothing_new(
     assert statuses == {"first": "SUCCESS", "second": "FAILED"}
 
 
+def test_a_stop_inside_the_pointer_write_leaves_the_earlier_version_served(spark, tmp_path, monkeypatch):
+    def publish() -> str:
+        with new_version(spark, str(tmp_path)) as version:
+            return version
+
+    first, write_text = publish(), FileSystem.write_text
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(FileSystem, "write_text", lambda files, path, text: fail(write_text(files, path, "")))
+        publish()
+    assert current_version(spark, str(tmp_path)) == first
+    assert publish() == current_version(spark, str(tmp_path)) != first
+
+
 def test_any_table_of_points_can_be_enriched(spark, boroughs, tmp_path):
     rows = [(lat, "-73.7", "stale", "kept", None, None) for lat in ("45.5", "NaN", "north", "91", None)]
     schema = "lat string, lon string, borough_code string, `a.b` string, year string, month string"
