@@ -10,9 +10,11 @@ from geoevents.operators.containment import Layer, ShapeIndex
 from geoevents.operators.enrichment import MATCHED, borough_index, enrich_flagged
 from geoevents.operators.measures import surfaces
 from geoevents.operators.nearest import nearest_shapes
+from geoevents.operators.overlaps import shared_surfaces
 from geoevents.operators.repair import repair_shapes
 from geoevents.operators.scoring import event_counts
 from geoevents.sources.boundaries import area_numbers
+from geoevents.workspace import materialize
 
 # A place closer to a border than this is reported as lying on it.
 ON_BORDER_M = 0.01
@@ -153,6 +155,24 @@ def repaired_zones(zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_overlaps(zones: DataFrame, min_m2: float) -> DataFrame:
+    """The pairs of parsed zones that share at least `min_m2` once repaired, and each one's share of it."""
+    repaired = materialize(repair_shapes(zones.where("usable"), "zone_id"))
+    sizes = surfaces(repaired, "zone_id").select("zone_id", "area_m2")
+    pairs = shared_surfaces(repaired, "zone_id").where(F.col("overlap_m2") >= min_m2)
+    return (
+        pairs.join(sizes, "zone_id")
+        .join(sizes.toDF("other", "other_m2"), "other")
+        .selectExpr(
+            "zone_id",
+            "other AS other_zone_id",
+            "overlap_m2",
+            "least(overlap_m2 / area_m2, 1) AS zone_share",
+            "least(overlap_m2 / other_m2, 1) AS other_share",
+        )
+    )
+
+
 def zone_parents(zones: DataFrame, index: ShapeIndex) -> DataFrame:
     """Each zone's surface and centroid, and the code of the borough in which that centroid lies."""
     measured = surfaces(zones, "zone_id")

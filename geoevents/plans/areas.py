@@ -66,6 +66,11 @@ def repair_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.repaired_zones(zones).withColumns(shape)
 
 
+def zone_overlaps(spark: SparkSession, data_dir: str, min_m2: float = 0.01) -> DataFrame:
+    """The zones that overlap and by how much: ground that `assign_zones` gives to the first alone."""
+    return areas.zone_overlaps(parse_zones(Inputs(spark, data_dir).zone_features()), min_m2)
+
+
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crime with its zone, from a layer that grows with the data."""
     inputs = Inputs(spark, data_dir)

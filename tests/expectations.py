@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import tempfile
@@ -255,6 +256,44 @@ def repair_zones(result: pa.Table, folder: str) -> None:
             assert_valid_repair(originals[zone["zone_id"]], opened)
 
 
+def zone_overlaps(result: pa.Table, folder: str) -> None:
+    usable = {zone["zone_id"] for zone in _rows("validate_zones", folder) if zone["usable"] and zone["vertices"]}
+    zones = {z["shape_no"]: z["polygons"] for z in _shapes(folder, "zones") if z["shape_no"] in usable}
+    corners = {key: np.array([p for part in zone for ring in part for p in ring]) for key, zone in zones.items()}
+
+    def shared_m2(one: int, other: int) -> float:
+        return plain_geometry.common_surface(zones[one], zones[other]) * 78_000 * 111_000
+
+    expected = {}
+    for a, b in itertools.combinations(sorted(zones), 2):
+        is_near = all((corners[one].min(0) < corners[other].max(0)).all() for one, other in ((a, b), (b, a)))
+        if is_near and (shared := shared_m2(a, b)) >= 0.01:
+            expected[a, b] = approx((shared, shared / shared_m2(a, a), shared / shared_m2(b, b)), rel=1e-5)
+    assert {row[:2]: row[2:] for row in tuples(result)} == expected and len(result) == len(expected)
+
+
+def ingest_boundary_layer(result: pa.Table, folder: str) -> None:
+    first_areas = _grouped(_rows("first_matches", folder), "lat", "lon")
+    events = Counter(
+        (area["layer"], area["shape_no"], event["dataset"])
+        for event in _rows("curated_events", folder)
+        for area in first_areas[event["lat"], event["lon"]]
+    )
+    expected = []
+    for file in _table(folder, "boundary_files"):
+        shapes = (shape for shape in _shapes(folder, file["layer"]) if shape["source"] == file["file_path"])
+        parent, slash, name = file["file_path"].rpartition("/")
+        for number, feature in enumerate(json.loads(file["file_content"]).get("features") or []):
+            geometry, area = (feature or {}).get("geometry") or {}, (None, None, None)
+            if geometry.get("type") in ("Polygon", "MultiPolygon") and geometry.get("coordinates") is not None:
+                shape = next(shapes)
+                area = shape["shape_no"], shape["code"], sum(len(r) for part in shape["polygons"] for r in part)
+            counts = [events[file["layer"], area[0], dataset] for dataset in ("crime", "accidents")]
+            landed = f"{parent}{slash}2026-02/{name}"
+            expected.append((landed, number, file["layer"], feature, geometry.get("type"), *area, *counts))
+    assert_same_rows([(*row[:3], json.loads(row[3]), *row[4:]) for row in tuples(result)], expected)
+
+
 def assert_valid_repair(original: list, repaired: list) -> None:
     """The repaired polygons are valid and contain the same points as the original ones."""
     positions = np.array([p for polygon in original for ring in polygon for p in ring] or [(0, 0)])

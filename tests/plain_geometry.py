@@ -65,6 +65,27 @@ def clip(ring: Ring, west: float, south: float, east: float, north: float) -> Ri
     return ring
 
 
+def common_surface(one: Sequence[Sequence[Ring]], other: Sequence[Sequence[Ring]]) -> float:
+    """The surface inside both shapes, valid or not: cut into trapezoids that no edge crosses."""
+    rings = [ring for shape in (one, other) for polygon in shape for ring in polygon]
+    origin = np.array(next(ring for ring in rings if ring)[0])
+    starts, ends = np.array([edge for ring in rings if ring for edge in edges(ring)]).swapaxes(0, 1) - origin
+    starts, ends = (side[starts[:, 0] != ends[:, 0]] for side in (starts, ends))
+    west, east = np.sort([starts[:, 0], ends[:, 0]], axis=0)
+    slope = (ends - starts)[:, 1] / (ends - starts)[:, 0]
+    level = starts[:, 1] - slope * starts[:, 0]
+    with np.errstate(all="ignore"):
+        meets = (level[:, None] - level) / (slope - slope[:, None])
+    on_both = (np.maximum(west[:, None], west) < meets) & (meets < np.minimum(east[:, None], east))
+    cuts = np.unique(np.concatenate([west, east, meets[on_both]]))
+    middles = (cuts[1:, None] + cuts[:-1, None]) / 2
+    heights = np.sort(np.where((west < middles) & (middles < east), slope * middles + level, np.nan))
+    slab, low = np.nonzero(np.diff(heights) > 0)
+    probes = np.column_stack([middles[slab, 0], (heights[slab, low] + heights[slab, low + 1]) / 2]) + origin
+    in_both = (coverage(one, probes) > 0) & (coverage(other, probes) > 0)
+    return float((np.diff(cuts)[slab] * np.diff(heights)[slab, low])[in_both].sum())
+
+
 def has_crossing(rings: Iterable[Ring], slack: float = 1e-9) -> bool:
     """Whether two edges cross with all four ends more than `slack` from the other's line."""
     starts, ends = np.array([edge for ring in rings for edge in edges(ring)]).transpose(1, 0, 2)
