@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoevents.functions.calendar import VALID_PERIOD, month_number
+from geoevents.functions.calendar import VALID_PERIOD, in_periods, month_number
 from geoevents.functions.json_text import as_integer, members, parse_json
 from geoevents.operators.scoring import SCORE_COLUMNS, SCORE_KEY, SCORE_VALUES
+from geoevents.schemas import CODE_VERSION_MARK
 
 WRITE_ORDER = ("updated_at", "run_id")
 STORE_COLUMNS = (*SCORE_COLUMNS, *WRITE_ORDER)
@@ -39,10 +40,10 @@ def latest_scores(writes: DataFrame, area_id: str | None = None) -> DataFrame:
 
 
 def score_history(
-    writes: DataFrame, first_period: str, last_period: str, area_id: str | None = None
+    writes: DataFrame, first_period: str | None = None, last_period: str | None = None, area_id: str | None = None
 ) -> DataFrame:
     """Each area's current scores from one month to another, both included, as ordered `items`."""
-    wanted = _of_area(writes, area_id).where(F.col("period").between(first_period, last_period))
+    wanted = _of_area(writes, area_id).where(in_periods(F.col("period"), first_period, last_period))
     return (
         current_scores(wanted)
         .groupBy("area_id")
@@ -106,6 +107,44 @@ def audit_runs(runs: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
+def run_provenance(runs: DataFrame) -> DataFrame:
+    """Each run's `status` and `outputs`, and its `inputs` taken apart into `code_version` and `input_paths`."""
+    parts = F.split("inputs", CODE_VERSION_MARK, 2)
+    paths = F.array_remove(F.split(parts[0], ","), "").alias("input_paths")
+    return runs.select("run_id", "status", "outputs", F.get(parts, 1).alias("code_version"), paths)
+
+
+def score_lineage(writes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every current score with the provenance of its run, beside the write that it replaced.
+
+    Each task passes on only its two newest writes of an area and period.
+    """
+    newest_first = Window.partitionBy(*SCORE_KEY).orderBy(*map(F.desc, WRITE_ORDER))
+    ranked = writes.withColumn("age", F.dense_rank().over(newest_first)).where("age <= 2")
+    pairs = ranked.groupBy(*SCORE_KEY).agg(
+        F.expr("max(run_id) FILTER (WHERE age = 1) AS run_id"),
+        F.expr("max(safety_score) FILTER (WHERE age = 1) AS safety_score"),
+        F.expr("max(run_id) FILTER (WHERE age = 2) AS previous_run_id"),
+        F.expr("max(safety_score) FILTER (WHERE age = 2) AS previous_score"),
+    )
+    provenance = run_provenance(runs)
+    versions = provenance.selectExpr("run_id AS previous_run_id", "code_version AS previous_code_version")
+    return (
+        pairs.join(provenance, "run_id", "left")
+        .join(versions, "previous_run_id", "left")
+        .selectExpr(
+            *SCORE_KEY,
+            "run_id",
+            "safety_score",
+            *provenance.drop("run_id").columns,
+            "previous_run_id",
+            "previous_score",
+            "previous_code_version",
+            "(code_version != previous_code_version) IS TRUE AS code_changed",
+        )
+    )
+
+
 def color_streaks(writes: DataFrame) -> DataFrame:
     """Runs of consecutive months in which an area kept its color, with the color just before."""
     months = (

@@ -2,243 +2,270 @@
 
 from __future__ import annotations
 
-import argparse
-import dataclasses
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoevents.functions.grid import CITY_GRID, Grid
+from geoevents import options
+from geoevents.functions.grid import Grid
+from geoevents.jobs.boundaries import downloaded_documents, land_documents
 from geoevents.jobs.clean import clean_dataset, clean_zone
 from geoevents.jobs.compact import TARGET_FILE_BYTES, compact, compaction_report
 from geoevents.jobs.end_to_end import Lake, raw_prefix, run_all_stages
 from geoevents.jobs.enrich import enrich_table, merge_snapshot
 from geoevents.jobs.ingest import IngestResult, ingest
-from geoevents.jobs.score import ScoreOutput, run_scoring
+from geoevents.jobs.lookup import AreaDirectory, UnknownArea
+from geoevents.jobs.release import Releases
+from geoevents.jobs.score import ScoreOutput, ScoringRun, roll_back_scores, run_scoring, run_upsert, score_table
+from geoevents.operators.cleaning import both_datasets
 from geoevents.operators.containment import Layer
 from geoevents.operators.enrichment import borough_index
-from geoevents.operators.scoring import Weights
+from geoevents.plans import serving
 from geoevents.plans.catalog import all_queries
 from geoevents.plans.inputs import Inputs
-from geoevents.profiles import CITY_BOX, PROFILES, BoundingBox, EventProfile
-from geoevents.schemas import PULL_REQUESTS
+from geoevents.profiles import PROFILES
+from geoevents.schemas import PULL_REQUESTS, RAW_CRIME, STORED_SCORES
 from geoevents.session import build_session
 from geoevents.sinks.tables import Table
 from geoevents.sources.boundaries import load_boroughs
 from geoevents.sources.documents import FORMATS
 from geoevents.sources.folders import read_documents, read_raw, read_zone
-from geoevents.sources.portal import ALL_ROWS, DEFAULT_PAGE_SIZE, RecordedPortal
+from geoevents.sources.portal import RecordedPortal
 from geoevents.sources.portal_client import PortalClient
+from geoevents.streaming.alerts import CellAlerts, CrimeBursts
+from geoevents.streaming.scores import LatestScores
+from geoevents.workspace import small_table
 
-Options = argparse.Namespace
-Command = Callable[[SparkSession, Options], None]
+Command = Callable[[SparkSession, Namespace], None]
+
+# Each streaming job that needs no further settings, and the schema of the files that it follows.
+STREAM_JOBS = {
+    "cell-alerts": (CellAlerts, RAW_CRIME),
+    "crime-bursts": (CrimeBursts, RAW_CRIME),
+    "latest-scores": (LatestScores, STORED_SCORES),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
-    options = build_parser().parse_args(arguments)
-    options.run(build_session(f"geoevents {options.command}"), options)
+    given = build_parser().parse_args(arguments)
+    given.run(build_session(f"geoevents {given.command}"), given)
 
 
-def ingest_command(spark: SparkSession, options: Options) -> None:
+def ingest_command(spark: SparkSession, given: Namespace) -> None:
     """Land one portal resource in the dated raw zone."""
-    resource = (options.resource_id, options.dataset_name, options.prefix.strip("/"))
-    result = _land(spark, options, [resource], options.raw_root)
+    resource = (given.resource_id, given.dataset_name, given.prefix.strip("/"))
+    result = _land(spark, given, [resource], given.raw_root)
     if result.row_count == 0:
         raise SystemExit(f"nothing was landed; see {result.report_path}")
     print(f"landed {result.row_count} records")
 
 
-def clean_command(spark: SparkSession, options: Options) -> None:
+def ingest_boundaries_command(spark: SparkSession, given: Namespace) -> None:
+    """Land a portal's GeoJSON file unchanged, for use as --boroughs."""
+    resource = (0, given.resource_id, given.prefix.strip("/"))
+    request = small_table(spark, [resource], "pull_id bigint, resource_id string, prefix string")
+    pulls = _portal(spark, given).with_files(request, whole=True)
+    land_documents(downloaded_documents(pulls), given.raw_root, given.date)
+
+
+def clean_command(spark: SparkSession, given: Namespace) -> None:
     """Clean all snapshots of a dataset into its monthly table."""
-    print(clean_dataset(_raw(spark, options), options.out, _profile(options)).read_metrics())
+    print(clean_dataset(_raw(spark, given), given.out, options.profile(given)).read_metrics())
 
 
-def clean_zone_command(spark: SparkSession, options: Options) -> None:
+def clean_zone_command(spark: SparkSession, given: Namespace) -> None:
     """Clean files that differ in format and header, setting the unusable ones aside."""
-    checked = read_zone(spark, options.raw, options.dataset, options.format, options.sep)
-    print(clean_zone(checked, options.out, [_profile(options)])[options.dataset].read_metrics())
+    checked = read_zone(spark, given.raw, given.dataset, given.format, given.sep)
+    print(clean_zone(checked, given.out, [options.profile(given)])[given.dataset].read_metrics())
 
 
-def enrich_command(spark: SparkSession, options: Options) -> None:
+def enrich_command(spark: SparkSession, given: Namespace) -> None:
     """Give the points of a monthly table their borough and, optionally, their grid cell."""
-    grid, index = _grid(options), borough_index(_boroughs(spark, options))
-    print(enrich_table(Table(spark, options.input), index, options.out, grid).read_metrics())
+    grid, index = options.optional_grid(given), borough_index(_boroughs(spark, given))
+    print(enrich_table(Table(spark, given.input), index, given.out, grid).read_metrics())
 
 
-def merge_command(spark: SparkSession, options: Options) -> None:
+def merge_command(spark: SparkSession, given: Namespace) -> None:
     """Merge a new snapshot into an enriched table without rebuilding it."""
-    table, index = Table(spark, options.out), borough_index(_boroughs(spark, options))
-    merge_snapshot(table, _raw(spark, options), _profile(options), index, _grid(options))
+    table, index = Table(spark, given.out), borough_index(_boroughs(spark, given))
+    merge_snapshot(table, _raw(spark, given), options.profile(given), index, options.optional_grid(given))
     print(table.read_metrics())
 
 
-def compact_command(spark: SparkSession, options: Options) -> None:
+def compact_command(spark: SparkSession, given: Namespace) -> None:
     """Merge the small files of a monthly table."""
-    table = Table(spark, options.table)
-    if options.report:
-        compaction_report(table, options.file_bytes).orderBy(F.desc("files_before")).show()
+    table = Table(spark, given.table)
+    if given.report:
+        compaction_report(table, given.file_bytes).orderBy(F.desc("files_before")).show()
     else:
-        compact(table, options.file_bytes)
+        compact(table, given.file_bytes)
 
 
-def score_command(spark: SparkSession, options: Options) -> None:
+def score_command(spark: SparkSession, given: Namespace) -> None:
     """Score the boroughs from the enriched tables and publish the scores."""
-    enriched = {profile.name: Table(spark, getattr(options, profile.name)) for profile in PROFILES}
-    weights = Weights(options.crime_weight, options.accident_weight, dict(options.severity_weight))
-    output = ScoreOutput(spark, options.out)
-    run_scoring(enriched, _boroughs(spark, options), output, options.run_id, weights)
+    run_scoring(_enriched(spark, given), ScoreOutput(spark, given.out), _scoring_run(given, _boroughs(spark, given)))
+
+
+def upsert_command(spark: SparkSession, given: Namespace) -> None:
+    """Score all months, or rescore some, and upsert the scores into a table that keeps its other rows."""
+    run_upsert(_enriched(spark, given), score_table(spark, given.table), _scoring_run(given, _boroughs(spark, given)), given.period)
+
+
+def rollback_command(spark: SparkSession, given: Namespace) -> None:
+    """Rebuild a score table from the writes of the runs that succeeded."""
+    inputs, table = Inputs(spark, given.data), score_table(spark, given.table)
+    undone = roll_back_scores(inputs.table("stored_scores"), inputs.table("score_runs"), table)
+    undone.groupBy("outcome").count().show()
+
 
+def export_command(spark: SparkSession, given: Namespace) -> None:
+    """Publish a score table's area list and histories, with the maps and series, as one release."""
+    scores, enriched = score_table(spark, given.table).read(), _enriched(spark, given)
+    events = both_datasets(lambda profile: enriched[profile.name].read())
+    Releases(spark, given.served).publish(scores, scores, events, _boroughs(spark, given), Grid(given.bin_size_deg))
 
-def run_command(spark: SparkSession, options: Options) -> None:
+
+def release_command(spark: SparkSession, given: Namespace) -> None:
+    """Roll back, upsert fresh scores and export, as one run from the input tables."""
+    inputs = Inputs(spark, given.data, options.box(given))
+    run, releases = _scoring_run(given, inputs.boroughs), Releases(spark, given.served)
+    serving.release_inputs(inputs, given.table, releases, run, Grid(given.bin_size_deg))
+
+
+def lookup_command(spark: SparkSession, given: Namespace) -> None:
+    """Print the area list, one area or its history as JSON, from what the query area_details serves."""
+    directory, periods = AreaDirectory(spark, given.served), (given.first_period, given.last_period)
+    if given.area_id is None:
+        for area in directory.areas().toLocalIterator():
+            print(area.json)
+        return
+    try:
+        print(directory.history(given.area_id, *periods) if any(periods) else directory.area(given.area_id))
+    except UnknownArea as unknown:
+        raise SystemExit(str(unknown)) from unknown
+
+
+def run_command(spark: SparkSession, given: Namespace) -> None:
     """Ingest, clean, enrich and score both datasets, resuming an unfinished run."""
-    resources = [
-        (getattr(options, profile.name), profile.name, raw_prefix(profile)) for profile in PROFILES
-    ]
-    run_all_stages(
-        Lake(spark, options.lake),
-        lambda raw_root: _land(spark, options, resources, raw_root),
-        _boroughs(spark, options),
-        options.run_id,
-    )
-
-
-def query_command(spark: SparkSession, options: Options) -> None:
+    resources = [(getattr(given, profile.name), profile.name, raw_prefix(profile)) for profile in PROFILES]
+    lake = Lake(spark, given.lake, options.box(given), Grid(given.bin_size_deg))
+    run_all_stages(lake, lambda raw_root: _land(spark, given, resources, raw_root), _scoring_run(given, _boroughs(spark, given)))
+
+
+def follow_command(spark: SparkSession, given: Namespace) -> None:
+    """Keep a streaming job's tables current from a folder into which Parquet files arrive."""
+    job, schema = STREAM_JOBS[given.job]
+    stream = job(spark, given.out).follow(spark.readStream.schema(schema).parquet(given.inbox))
+    trigger = {"processingTime": given.every} if given.every else {"availableNow": True}
+    stream.trigger(**trigger).start().awaitTermination()
+
+
+def query_command(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.out:
-        result.write.parquet(options.out)
+    query = all_queries()[given.name]
+    result = query(spark, given.data, **options.keyword_arguments(query, given.arg))
+    if given.out:
+        result.write.parquet(given.out)
     else:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="geoevents", description="Clean, locate and score events.")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="geoevents", description="Clean, locate and score events.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Command, *option_groups: Callable) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *option_groups: Callable) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for add_options in option_groups:
             add_options(command)
         return command
 
-    command = add("ingest", ingest_command, _portal_options)
-    command.add_argument("--resource-id", required=True)
-    command.add_argument("--raw-root", required=True, help="folder or bucket URI of the raw zone")
-    command.add_argument("--prefix", required=True, help="folder below the root, e.g. raw/crime")
+    command = add("ingest", ingest_command, options.add_portal, options.add_paging, options.add_resource)
     command.add_argument("--dataset-name", default="dataset", help="start of the snapshot's name")
+    add("ingest-boundaries", ingest_boundaries_command, options.add_portal, options.add_resource)
 
-    add("clean", clean_command, _cleaning_options, _reader_options)
-    command = add("clean-zone", clean_zone_command, _cleaning_options)
+    add("clean", clean_command, options.add_cleaning, options.add_reader)
+    command = add("clean-zone", clean_zone_command, options.add_cleaning)
     command.add_argument("--format", choices=FORMATS, help="by default, from each file's path")
 
-    command = add("enrich", enrich_command, _borough_options, _grid_options)
+    locating = (options.add_boroughs, options.add_optional_grid)
+    command = add("enrich", enrich_command, *locating)
     command.add_argument("--in", dest="input", required=True, help="monthly table of points")
     command.add_argument("--out", required=True)
-
-    add("merge", merge_command, _cleaning_options, _reader_options, _borough_options, _grid_options)
+    add("merge", merge_command, options.add_cleaning, options.add_reader, *locating)
 
     command = add("compact", compact_command)
     command.add_argument("--table", required=True)
     command.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="larger months are split")
     command.add_argument("--report", action="store_true", help="show the most fragmented months of events")
 
-    command = add("score", score_command, _borough_options)
-    for profile in PROFILES:
-        command.add_argument(f"--{profile.name}", required=True, help="enriched table")
+    command = add("score", score_command, options.add_enriched_tables, options.add_scoring)
     command.add_argument("--out", required=True, help="folder for scores, served JSON and ledger")
-    command.add_argument("--run-id", required=True)
-    command.add_argument("--crime-weight", type=int, default=1)
-    command.add_argument("--accident-weight", type=int, default=1)
-    command.add_argument(
-        "--severity-weight", type=_severity_weight, action="append", default=[], metavar="NAME=N"
-    )
-
-    command = add("run", run_command, _portal_options, _borough_options)
+    command = add("upsert", upsert_command, options.add_enriched_tables, options.add_scoring, options.add_score_table)
+    command.add_argument("--period", action="append", metavar="yyyy-MM", help="rescore only these months")
+    add("rollback", rollback_command, options.add_input_tables, options.add_score_table)
+    releasing = (options.add_score_table, options.add_served_folder, options.add_cell_size)
+    add("export", export_command, options.add_enriched_tables, *releasing)
+    add("release", release_command, options.add_input_tables, options.add_scoring, options.add_box, *releasing)
+
+    command = add("lookup", lookup_command, options.add_served_folder)
+    command.add_argument("--area-id", help="by default, all areas are listed")
+    for end in ("first", "last"):
+        command.add_argument(f"--{end}-period", metavar="yyyy-MM", help="asks for the area's history")
+
+    stages = (options.add_portal, options.add_paging, options.add_box, options.add_boroughs, options.add_cell_size)
+    command = add("run", run_command, *stages, options.add_scoring)
     for profile in PROFILES:
         command.add_argument(f"--{profile.name}", required=True, metavar="RESOURCE_ID")
     command.add_argument("--lake", required=True, help="folder for the output of all stages")
-    command.add_argument("--run-id", required=True)
 
-    command = add("query", query_command)
+    command = add("follow", follow_command)
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("--inbox", required=True)
+    command.add_argument("--out", required=True, help="folder for the job's tables and checkpoint")
+    command.add_argument("--every", help="e.g. '5 minutes'; by default the job catches up and stops")
+
+    command = add("query", query_command, options.add_input_tables)
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    command.add_argument("--data", required=True, help="folder that holds the input tables")
+    command.add_argument("--arg", type=options.assignment, action="append", default=[], metavar="NAME=VALUE")
     command.add_argument("--out", help="new folder for the result; by default some rows are shown")
     return parser
 
 
-def _portal_options(command: argparse.ArgumentParser) -> None:
-    source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--api-base", help="a CKAN portal, e.g. https://host/api/3/action")
-    source.add_argument("--recorded", help="folder with recorded portal_pulls and portal_pages")
-    command.add_argument("--limit", type=int, default=DEFAULT_PAGE_SIZE, help="records per page")
-    command.add_argument("--max-rows", type=int, default=ALL_ROWS, help="a pull that is cut is reported")
-    command.add_argument("--filter", action="append", default=[], metavar="FIELD=VALUE")
-    command.add_argument("--date", type=date.fromisoformat, default=date.today(), help="of the pull")
-
-
-def _cleaning_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--raw", required=True, help="file, folder or glob")
-    command.add_argument("--out", required=True)
-    command.add_argument("--dataset", required=True, choices=[profile.name for profile in PROFILES])
-    command.add_argument("--sep", default=",", help="CSV separator")
-    command.add_argument("--date-format", action="append", default=[], help="e.g. yyyy/MM/dd")
-    for side, default in dataclasses.asdict(CITY_BOX).items():
-        command.add_argument(f"--{side.replace('_', '-')}", type=float, default=default)
-
-
-def _reader_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--format", choices=(*FORMATS, "parquet"), help="by default, from the path")
-    command.add_argument("--infer-types", action="store_true", help="read the code 007 as 7")
-
-
-def _borough_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--boroughs", required=True, help="GeoJSON file, folder or glob (WGS84)")
-
+def _raw(spark: SparkSession, given: Namespace) -> DataFrame:
+    required = options.profile(given).required
+    return read_raw(spark, given.raw, given.format, given.sep, required, given.infer_types)
 
-def _grid_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--with-grid", "--with-hex", action="store_true", help="add square cells")
-    command.add_argument("--bin-size-deg", type=float, default=CITY_GRID.size)
 
+def _boroughs(spark: SparkSession, given: Namespace) -> Layer:
+    return load_boroughs(read_documents(spark.read, given.boroughs))
 
-def _severity_weight(text: str) -> tuple[str, int]:
-    severity, weight = text.rsplit("=", 1)
-    return severity, int(weight)
 
+def _enriched(spark: SparkSession, given: Namespace) -> dict[str, Table]:
+    return {profile.name: Table(spark, getattr(given, profile.name)) for profile in PROFILES}
 
-def _profile(options: Options) -> EventProfile:
-    preset = next(profile for profile in PROFILES if profile.name == options.dataset)
-    box = BoundingBox(options.min_lat, options.max_lat, options.min_lon, options.max_lon)
-    return dataclasses.replace(preset, box=box, extra_date_formats=tuple(options.date_format))
 
+def _scoring_run(given: Namespace, boroughs: Layer) -> ScoringRun:
+    return ScoringRun(given.run_id, boroughs, options.weights(given), given.code_version)
 
-def _raw(spark: SparkSession, options: Options) -> DataFrame:
-    required = _profile(options).required
-    return read_raw(spark, options.raw, options.format, options.sep, required, options.infer_types)
 
-
-def _boroughs(spark: SparkSession, options: Options) -> Layer:
-    return load_boroughs(read_documents(spark.read, options.boroughs))
-
-
-def _grid(options: Options) -> Grid | None:
-    return Grid(options.bin_size_deg) if options.with_grid else None
+def _portal(spark: SparkSession, given: Namespace) -> PortalClient | RecordedPortal:
+    if given.api_base:
+        return PortalClient(given.api_base)
+    inputs = Inputs(spark, given.recorded)
+    return RecordedPortal(inputs.table("portal_pulls"), inputs.table("portal_pages"))
 
 
 def _land(
-    spark: SparkSession, options: Options, resources: Sequence[tuple[str, str, str]], raw_root: str
+    spark: SparkSession, given: Namespace, resources: Sequence[tuple[str, str, str]], raw_root: str
 ) -> IngestResult:
     """Pull each (resource id, dataset name, prefix) from the chosen portal into the raw zone."""
-    settings = (options.date, options.limit, options.max_rows, options.filter)
+    settings = (given.date, given.limit, given.max_rows, given.filter)
     pulls = [(pull_id, *resource, *settings) for pull_id, resource in enumerate(resources)]
-    requests = spark.createDataFrame(pulls, PULL_REQUESTS)
-    if options.recorded:
-        inputs = Inputs(spark, options.recorded)
-        portal = RecordedPortal(inputs.table("portal_pulls"), inputs.table("portal_pages"))
-    else:
-        portal = PortalClient(options.api_base)
+    requests, portal = small_table(spark, pulls, PULL_REQUESTS), _portal(spark, given)
     return ingest(requests, portal.fetch_pages(requests), raw_root, portal.with_files)

@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The file system that holds `root`. It is meant for markers and renames, never for data."""
+    """The file system that holds `root`. It is meant for small files and renames, never for tables."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._store = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -69,6 +70,14 @@ class FileSystem:
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_over(self, source: str, target: str) -> None:
+        """Rename a file to `target`, which it replaces in one step where the store can."""
+        choice = getattr(self._hadoop, "Options$Rename")
+        overwrite = self._gateway.new_array(choice, 1)
+        overwrite[0] = choice.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._store.getUri(), self._store.getConf())
+        context.rename(self._path(source), self._path(target), overwrite)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder below `parent`, and remove it once the block has succeeded.

@@ -37,3 +37,8 @@ def week_start(date: Column) -> Column:
 
 def midnight_utc(date: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(date).cast("bigint") * 86_400)
+
+
+def in_periods(period: Column, first: str | None, last: str | None) -> Column:
+    """Whether a yyyy-MM lies in a range, both ends included. A missing end is open."""
+    return period.between(period if first is None else first, period if last is None else last)

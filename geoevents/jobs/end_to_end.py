@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.filesystem import FileSystem
+from geoevents.functions.grid import CITY_GRID, Grid
 from geoevents.jobs.clean import clean_dataset
 from geoevents.jobs.enrich import enrich_table
 from geoevents.jobs.ingest import IngestResult, landed_records
-from geoevents.jobs.score import ScoreOutput, publish_scores
+from geoevents.jobs.score import ScoreOutput, ScoringRun, publish_scores
 from geoevents.operators.containment import Layer
 from geoevents.operators.enrichment import borough_index
-from geoevents.profiles import PROFILES, EventProfile
+from geoevents.profiles import CITY_BOX, PROFILES, RECORD_FIELDS, BoundingBox, EventProfile
 from geoevents.sinks.ledger import run_file_name
 from geoevents.sinks.tables import Table
-from geoevents.workspace import concurrently
+from geoevents.workspace import concurrently, materialize
+
+log = logging.getLogger(__name__)
 
 RowCounts = dict[str, int]
 
@@ -31,10 +36,12 @@ def raw_prefix(profile: EventProfile) -> str:
 
 @dataclass(frozen=True)
 class Lake:
-    """The folders through which the stages hand over."""
+    """The folders through which the stages hand over, and the box and grid of the events in them."""
 
     spark: SparkSession
     folder: str
+    box: BoundingBox = CITY_BOX
+    grid: Grid = CITY_GRID
 
     @property
     def raw_root(self) -> str:
@@ -52,25 +59,26 @@ class Lake:
 
 
 def run_all_stages(
-    lake: Lake, land: Callable[[str], IngestResult], boroughs: Layer, run_id: str
+    lake: Lake, land: Callable[[str], IngestResult], run: ScoringRun, allow_empty: bool = False
 ) -> None:
     """Take the portal's data to served scores. `land` ingests into the raw root that it is given.
 
     A stage that finishes leaves its row counts in <lake>/stages/<run>. Started again with the same
     id, the job skips those stages and redoes the next, which replaces whatever it had written.
+    Unless `allow_empty` is on, a dataset without any event fails the run, and the served scores stay.
     """
     stages: dict[str, Callable[[], RowCounts]] = {
         "ingest": lambda: {"landed": land(lake.raw_root).row_count},
-        "clean": lambda: _clean(lake),
-        "enrich": lambda: _enrich(lake, boroughs),
-        "score": lambda: _score(lake, boroughs, run_id),
+        "clean": lambda: _clean(lake, allow_empty),
+        "enrich": lambda: _enrich(lake, run.boroughs),
+        "score": lambda: _score(lake, run),
     }
     ledger, files = lake.scores.ledger, FileSystem(lake.spark, lake.folder)
-    if ledger.has_succeeded(run_id):
+    if ledger.has_succeeded(run.run_id):
         return
-    with ledger.run(run_id, [lake.raw_root], lake.scores.paths) as row_counts:
+    with run.recorded(ledger, [lake.raw_root], lake.scores.paths) as row_counts:
         for name, stage in stages.items():
-            marker = f"{lake.folder}/stages/{run_file_name(run_id)}/{name}.json"
+            marker = f"{lake.folder}/stages/{run_file_name(run.run_id)}/{name}.json"
             counts = files.read_json(marker)
             if counts is None:
                 counts = stage()
@@ -78,28 +86,48 @@ def run_all_stages(
             row_counts.update(counts)
 
 
-def _clean(lake: Lake) -> RowCounts:
-    records = landed_records(lake.spark, lake.raw_root)
+def _clean(lake: Lake, allow_empty: bool) -> RowCounts:
     prefix = F.regexp_replace("snapshot_path", r"/[^/]*/[^/]*\z", "")
+    records = landed_records(lake.spark, lake.raw_root).select("snapshot_path", *RECORD_FIELDS)
+    records = materialize(records.withColumn("prefix", prefix))
+
+    def raw(profile: EventProfile) -> DataFrame:
+        return records.where(F.col("prefix") == raw_prefix(profile))
 
     def clean_one(profile: EventProfile) -> tuple[str, int]:
-        raw = records.where(prefix == raw_prefix(profile))
-        table = clean_dataset(raw, lake.curated(profile).path, profile)
-        return f"curated_{profile.name}", table.read_metrics()["row_count"]
+        table = clean_dataset(raw(profile), lake.curated(profile).path, replace(profile, box=lake.box))
+        row_count = table.read_metrics()["row_count"]
+        if row_count == 0 and not allow_empty:
+            raise ValueError(f"no record below {raw_prefix(profile)} gives an event")
+        return f"curated_{profile.name}", row_count
+
+    def check_one(profile: EventProfile) -> tuple[str, int]:
+        return f"incomplete_{profile.name}_snapshots", _report_incomplete(raw(profile), profile)
+
+    steps = [partial(step, profile) for step in (clean_one, check_one) for profile in PROFILES]
+    return dict(concurrently(lake.spark, lambda step: step(), steps))
+
 
-    return dict(concurrently(lake.spark, clean_one, PROFILES))
+def _report_incomplete(raw: DataFrame, profile: EventProfile) -> int:
+    """Warn of the snapshots in which no record has some required field, and count them."""
+    absent = F.array_compact(F.array(*[F.when(F.count(name) == 0, name.upper()) for name in profile.required]))
+    incomplete = raw.groupBy("snapshot_path").agg(absent.alias("absent")).where(F.size("absent") > 0)
+    count, latest = incomplete.agg(F.count("*"), F.max(F.struct("snapshot_path", "absent"))).first()
+    if count:
+        log.warning("%d snapshots lack required fields; %s lacks %s", count, *latest)
+    return count
 
 
 def _enrich(lake: Lake, boroughs: Layer) -> RowCounts:
     index = borough_index(boroughs)
 
     def enrich_one(profile: EventProfile) -> tuple[str, int]:
-        table = enrich_table(lake.curated(profile), index, lake.enriched(profile).path)
+        table = enrich_table(lake.curated(profile), index, lake.enriched(profile).path, lake.grid)
         return f"enriched_{profile.name}", table.read_metrics()["rows_joined"]
 
     return dict(concurrently(lake.spark, enrich_one, PROFILES))
 
 
-def _score(lake: Lake, boroughs: Layer, run_id: str) -> RowCounts:
+def _score(lake: Lake, run: ScoringRun) -> RowCounts:
     enriched = {profile.name: lake.enriched(profile) for profile in PROFILES}
-    return publish_scores(enriched, boroughs, lake.scores, run_id)
+    return publish_scores(enriched, lake.scores, run)

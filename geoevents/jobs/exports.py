@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geoevents.analytics import layers
 from geoevents.analytics.areas import area_dimension, repaired_zones
 from geoevents.functions.geojson import multi_polygon
+from geoevents.functions.grid import CITY_GRID, Grid
 from geoevents.operators.cleaning import as_events
 from geoevents.operators.containment import Layer
 from geoevents.operators.tiling import assemble_tiles, event_features, shape_features
@@ -51,9 +52,9 @@ def export_area_layer(scores: DataFrame, boroughs: Layer, folder: str) -> DataFr
     return layer
 
 
-def export_grid_layer(events: DataFrame, folder: str) -> DataFrame:
+def export_grid_layer(events: DataFrame, folder: str, grid: Grid = CITY_GRID) -> DataFrame:
     """Replace `folder` by the heat-map features, one per line and in one folder per year."""
-    layer = materialize(layers.grid_layer(events))
+    layer = materialize(layers.grid_layer(events, grid))
     write_features(layer, folder, partition_by=["year"])
     return layer
 

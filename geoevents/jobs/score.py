@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoevents import __version__
 from geoevents.analytics.score_store import STORE_COLUMNS, roll_back
 from geoevents.functions.calendar import partition_period
 from geoevents.operators.cleaning import both_datasets
@@ -34,6 +36,28 @@ def score_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=("period",))
 
 
+@dataclass(frozen=True)
+class ScoringRun:
+    """All that decides a run's scores besides the events. Its ledger entry lets them be traced to it."""
+
+    run_id: str
+    boroughs: Layer
+    weights: Weights = EQUAL_WEIGHTS
+    code_version: str = __version__
+    updated_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+
+    def score(self, events: DataFrame) -> DataFrame:
+        """The scores of enriched events, stamped with this run."""
+        return stamp(score_areas(events, self.boroughs, self.weights), self.run_id, self.updated_at)
+
+    def recorded(
+        self, ledger: Ledger, inputs: Sequence[str], outputs: Sequence[str]
+    ) -> AbstractContextManager[dict[str, int]]:
+        """`Ledger.run` for this run, with the paths of its boundary documents after the other inputs."""
+        boundaries = sorted(row.source for row in self.boroughs.shapes.select("source").distinct().collect())
+        return ledger.run(self.run_id, [*inputs, *boundaries], outputs, self.code_version)
+
+
 @dataclass(frozen=True)
 class ScoreOutput:
     """Where scoring runs write: a score table, served JSON and a ledger, below one folder."""
@@ -51,7 +75,7 @@ class ScoreOutput:
 
     @property
     def ledger(self) -> Ledger:
-        return Ledger(self.spark, f"{self.folder}/runs")
+        return Ledger.of_table(self.table)
 
     @property
     def paths(self) -> list[str]:
@@ -63,22 +87,14 @@ class ScoreOutput:
         return self.spark.read.schema(STORED_SCORES).json(version)
 
 
-def publish_scores(
-    enriched: Mapping[str, Table],
-    boroughs: Layer,
-    output: ScoreOutput,
-    run_id: str,
-    weights: Weights = EQUAL_WEIGHTS,
-) -> dict[str, int]:
+def publish_scores(enriched: Mapping[str, Table], output: ScoreOutput, run: ScoringRun) -> dict[str, int]:
     """Score the enriched tables of all datasets, store the scores and serve them.
 
     Returns the number of scores and of the events behind them. Serving is the last step, and it
     happens wholly or not at all.
     """
     events = both_datasets(lambda profile: enriched[profile.name].read())
-    scores = materialize(
-        stamp(score_areas(events, boroughs, weights), run_id, datetime.now(timezone.utc))
-    )
+    scores = materialize(run.score(events))
     counts = output.table.replace(
         scores, crime=F.zeroifnull(F.sum("crimes")), accidents=F.zeroifnull(F.sum("accidents"))
     )
@@ -87,19 +103,25 @@ def publish_scores(
     return {"crime": counts["crime"], "accidents": counts["accidents"], "scores": counts["row_count"]}
 
 
-def run_scoring(
-    enriched: Mapping[str, Table],
-    boroughs: Layer,
-    output: ScoreOutput,
-    run_id: str,
-    weights: Weights = EQUAL_WEIGHTS,
-) -> None:
+def run_scoring(enriched: Mapping[str, Table], output: ScoreOutput, run: ScoringRun) -> None:
     """`publish_scores` as a run in the ledger. A run id that has succeeded is not run again."""
-    if output.ledger.has_succeeded(run_id):
+    if output.ledger.has_succeeded(run.run_id):
+        return
+    with run.recorded(output.ledger, [table.path for table in enriched.values()], output.paths) as row_counts:
+        row_counts.update(publish_scores(enriched, output, run))
+
+
+def run_upsert(
+    enriched: Mapping[str, Table], table: Table, run: ScoringRun, periods: Sequence[str] | None = None
+) -> None:
+    """Upsert the scores of all periods, or of some without reading the others, as a run in the ledger."""
+    ledger = Ledger.of_table(table)
+    if ledger.has_succeeded(run.run_id):
         return
-    inputs = [table.path for table in enriched.values()]
-    with output.ledger.run(run_id, inputs, output.paths) as row_counts:
-        row_counts.update(publish_scores(enriched, boroughs, output, run_id, weights))
+    with run.recorded(ledger, [source.path for source in enriched.values()], [table.path]) as row_counts:
+        updates = table.prepare(run.score(both_datasets(lambda profile: enriched[profile.name].read(periods))))
+        table.upsert(updates, SCORE_KEY)
+        row_counts["scores"] = updates.row_count
 
 
 def rescore_periods(

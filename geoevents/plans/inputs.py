@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from geoevents.operators.cleaning import both_datasets, clean
 from geoevents.operators.containment import Layer, ShapeIndex
 from geoevents.operators.enrichment import borough_index, enrich
 from geoevents.operators.scoring import monthly_totals, score_areas
-from geoevents.profiles import EventProfile
+from geoevents.profiles import CITY_BOX, BoundingBox, EventProfile
 from geoevents.schemas import INPUT_TABLES
 from geoevents.sources.boundaries import load_boroughs
 from geoevents.sources.zones import check_zones
@@ -29,6 +29,7 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    box: BoundingBox = CITY_BOX
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -67,12 +68,12 @@ class Inputs:
         newest = F.lit(raw.agg(F.max("snapshot_date")).first()[0]).cast("date")
         return raw.where(raw.snapshot_date < newest), raw.where(raw.snapshot_date == newest)
 
-    def curated(self, profile: EventProfile) -> DataFrame:
-        return clean(self.raw(profile), profile)
+    def curated(self, profile: EventProfile, **extras: Column) -> DataFrame:
+        return clean(self.raw(profile), replace(profile, box=self.box), **extras)
 
     def events(self, **extras: Column) -> DataFrame:
         """The curated events of both datasets, with any extra aggregates over their records."""
-        return both_datasets(lambda profile: clean(self.raw(profile), profile, **extras))
+        return both_datasets(lambda profile: self.curated(profile, **extras))
 
     def layer(self, name: str) -> Layer:
         return load_boroughs(self.table("boundary_files").where(F.col("layer") == name))

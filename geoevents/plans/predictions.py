@@ -52,8 +52,8 @@ def impute_station(
     return impute_stations(Inputs(spark, data_dir).curated(CRIME), held_out_from)
 
 
-def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid cells in five types of place by their mix of crime; the mean profiles are stored."""
+def cell_profile_clusters(spark: SparkSession, data_dir: str, profiles: str | None = None) -> DataFrame:
+    """Grid cells in five types of place by their mix of crime; the mean `profiles` go to a new folder."""
     types = place_types(Inputs(spark, data_dir).curated(CRIME))
-    types.mean_profiles.write.parquet(scratch_path(spark, "place-types"))
+    types.mean_profiles.write.parquet(profiles or scratch_path(spark, "place-types"))
     return types.cells

@@ -32,14 +32,15 @@ NEW_RUN_TIME = datetime(2026, 2, 1, tzinfo=timezone.utc)
 def score_areas(spark: SparkSession, data_dir: str, run_id: str = NEW_RUN_ID) -> DataFrame:
     """Run the scoring job on the enriched tables: a score and color per borough and month."""
     inputs, output = Inputs(spark, data_dir), score_jobs.ScoreOutput(spark, scratch_path(spark, "run"))
-    score_jobs.run_scoring(enriched_tables(inputs), inputs.boroughs, output, run_id)
+    score_jobs.run_scoring(enriched_tables(inputs), output, score_jobs.ScoringRun(run_id, inputs.boroughs))
     return output.read_served().select(*scoring.SCORE_COLUMNS)
 
 
 def portal_to_scores(spark: SparkSession, data_dir: str, run_id: str = NEW_RUN_ID) -> DataFrame:
     """Run every stage from the portal's recorded answers, and return the scores that are served."""
     inputs, lake = Inputs(spark, data_dir), Lake(spark, scratch_path(spark, "lake"))
-    run_all_stages(lake, partial(ingest, inputs.pulls(), inputs.pages()), inputs.boroughs, run_id)
+    run = score_jobs.ScoringRun(run_id, inputs.boroughs)
+    run_all_stages(lake, partial(ingest, inputs.pulls(), inputs.pages()), run, allow_empty=True)
     return lake.scores.read_served().select(*scoring.SCORE_COLUMNS)
 
 
@@ -110,6 +111,12 @@ def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_store.audit_runs(inputs.table("score_runs"), inputs.table("stored_scores"))
 
 
+def score_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current score with the run, code version and inputs behind it, and the write it replaced."""
+    inputs = Inputs(spark, data_dir)
+    return score_store.score_lineage(inputs.table("stored_scores"), inputs.table("score_runs"))
+
+
 def color_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each stored area stayed red, yellow or green, and what it was before."""
     return score_store.color_streaks(Inputs(spark, data_dir).table("stored_scores"))

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geoevents.analytics.score_store import run_provenance
+from geoevents.functions.grid import CITY_GRID, Grid
 from geoevents.jobs import exports
+from geoevents.jobs.lookup import AreaDirectory, area_records
+from geoevents.jobs.release import Releases, ScoreStore, release_scores
+from geoevents.jobs.score import ScoringRun, score_table
+from geoevents.operators.scoring import SCORE_KEY
 from geoevents.plans.inputs import Inputs
-from geoevents.sources.zones import parse_zones
+from geoevents.plans.scores import NEW_RUN_ID, NEW_RUN_TIME
+from geoevents.sources.zones import check_zones, parse_zones
 from geoevents.workspace import scratch_path
 
 
@@ -33,3 +41,35 @@ def served_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, output = Inputs(spark, data_dir), scratch_path(spark, "tiles")
     zones = parse_zones(inputs.zone_features())
     return exports.export_map_tiles(inputs.events(), inputs.boroughs, zones, output)
+
+
+def area_details(spark: SparkSession, data_dir: str, served: str | None = None) -> DataFrame:
+    """What every borough, zone and stored area is, with its latest score; `served` as JSON for lookups."""
+    inputs, directory = Inputs(spark, data_dir), AreaDirectory(spark, served or scratch_path(spark, "areas"))
+    zones = check_zones(inputs.zone_features())
+    directory.publish(area_records(inputs.boroughs, zones, inputs.table("stored_scores")))
+    return directory.read().drop("geometry", "items")
+
+
+def publish_score_release(
+    spark: SparkSession, data_dir: str, run_id: str = NEW_RUN_ID, code_version: str = "2.0"
+) -> DataFrame:
+    """The history items of a release that was made after a rollback and an upsert of fresh scores."""
+    inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "release")
+    run = ScoringRun(run_id, inputs.boroughs, code_version=code_version, updated_at=NEW_RUN_TIME)
+    releases = Releases(spark, f"{folder}/served")
+    store = release_inputs(inputs, f"{folder}/scores", releases, run)
+
+    items, listed = releases.history_items(), releases.area_list().select(*SCORE_KEY, F.lit(True).alias("listed"))
+    traced = items.join(listed, list(SCORE_KEY), "left").join(run_provenance(store.all_runs()), "run_id", "left")
+    return traced.selectExpr(*items.columns, "listed IS TRUE AS in_area_list", "code_version")
+
+
+def release_inputs(
+    inputs: Inputs, table: str, releases: Releases, run: ScoringRun, grid: Grid = CITY_GRID
+) -> ScoreStore:
+    """`release_scores` for the events and the store of a folder of input tables."""
+    store = ScoreStore(inputs.table("stored_scores"), inputs.table("score_runs"), score_table(inputs.spark, table))
+    sources = [inputs.path(name) for name in ("raw_crime", "raw_accidents", "stored_scores", "boundary_files")]
+    release_scores(inputs.enriched_events(), sources, store, releases, run, grid)
+    return store

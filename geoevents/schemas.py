@@ -26,6 +26,8 @@ BOUNDARY_FILES = "file_path string, layer string, file_content string"
 
 ZONE_FEATURES = "zone_id bigint, feature string"
 
+# A run's `inputs` are its paths, joined by commas, then this mark and the version of its code.
+CODE_VERSION_MARK = ";code="
 SCORE_RUNS = """
     run_id string, started_at timestamp, ended_at timestamp, inputs string, outputs string,
     status string, row_counts string

@@ -12,7 +12,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from geoevents.filesystem import FileSystem
-from geoevents.schemas import SCORE_RUNS
+from geoevents.schemas import CODE_VERSION_MARK, SCORE_RUNS
+from geoevents.sinks.tables import Table
 
 
 class Ledger:
@@ -23,6 +24,12 @@ class Ledger:
         self._folder = folder
         self._files = FileSystem(spark, folder)
 
+    @classmethod
+    def of_table(cls, table: Table) -> Ledger:
+        """The ledger of a score table, which is the folder `runs` beside it."""
+        parent = FileSystem(table.spark, table.path).qualified(table.path).rpartition("/")[0]
+        return cls(table.spark, f"{parent}/runs")
+
     def read(self) -> DataFrame:
         return self._spark.read.schema(SCORE_RUNS).json(self._folder)
 
@@ -32,7 +39,7 @@ class Ledger:
 
     @contextmanager
     def run(
-        self, run_id: str, inputs: Sequence[str], outputs: Sequence[str]
+        self, run_id: str, inputs: Sequence[str], outputs: Sequence[str], code_version: str
     ) -> Iterator[dict[str, int]]:
         """Record the block as a run. The block fills in the row counts that it is handed.
 
@@ -42,7 +49,7 @@ class Ledger:
         entry = {
             "run_id": run_id,
             "started_at": _now(),
-            "inputs": ",".join(inputs),
+            "inputs": ",".join(inputs) + CODE_VERSION_MARK + code_version,
             "outputs": ",".join(outputs),
         }
         self._store({**entry, "status": "RUNNING"})

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from geoevents.filesystem import FileSystem
 
 POINTERS_FOLDER = "pointers"
+# Spark's default would cut times to milliseconds.
+INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_json(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace `folder` by the rows as JSON lines, nulls included."""
     balanced = rows.hint("rebalance", *partition_by)
-    _replacing(balanced, folder, partition_by).json(folder, ignoreNullFields=False)
+    _replacing(balanced, folder, partition_by).json(folder, ignoreNullFields=False, timestampFormat=INSTANT)
 
 
 def write_features(features: DataFrame, folder: str, partition_by: Sequence[str]) -> None:

@@ -40,7 +40,7 @@ def write_snapshots(lines: DataFrame, root: str) -> int:
     where readers do not look. A day is thus never missing, and other days are not touched.
     """
     files = FileSystem(lines.sparkSession, root)
-    target = _stored_path(F.col("snapshot_path")).alias("to")
+    target = stored_path(F.col("snapshot_path")).alias("to")
     balanced, observation = observed(lines.select(target, "line").hint("rebalance", "to"))
 
     with files.staging_folder(f"{root}/{STAGING_FOLDER}") as staging:
@@ -49,13 +49,25 @@ def write_snapshots(lines: DataFrame, root: str) -> int:
     return observation.get["row_count"]
 
 
-def _stored_path(path: Column) -> Column:
+def stored_path(path: Column) -> Column:
+    """A relative path in a form that is safe to store, whatever it holds."""
     escaped = path
     for pattern, escape in _ESCAPES.items():
         escaped = F.regexp_replace(escaped, pattern, escape)
     return F.when(path.rlike("|".join(_ESCAPES)), escaped).otherwise(path)
 
 
+def path_below(spark: SparkSession, root: str) -> Column:
+    """The URI of a row's file, relative to `root`."""
+    depth = len([piece for piece in FileSystem(spark, root).qualified(root).split("/") if piece])
+    return F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
+
+
+def original_path(uri: Column) -> Column:
+    """Undo `stored_path`, and the encoding that a URI adds to it."""
+    return percent_decoded(percent_decoded(uri))
+
+
 def _publish(files: FileSystem, staged: str, root: str) -> None:
     """Rename each staged partition to the snapshot path that its escaped name spells."""
     entries = [entry for entry in files.names_in(staged) if entry.startswith("to=")]
@@ -93,9 +105,8 @@ def read_snapshots(spark: SparkSession, root: str, schema: str | None = None) ->
     """
     files, reader = FileSystem(spark, root), spark.read.option("recursiveFileLookup", "true")
     records = reader.schema(schema).json(root, mode="FAILFAST") if schema else reader.text(root)
-    depth = len([piece for piece in files.qualified(root).split("/") if piece])
-    layout = rf"^(?:[^/]+/+){{{depth}}}(.*?)(?:/{VERSION_PREFIX}(\d+))?/[^/]*$"
-    folder, version = (F.regexp_extract("_metadata.file_path", layout, group) for group in (1, 2))
+    layout = rf"^(.*?)(?:/{VERSION_PREFIX}(\d+))?/[^/]*$"
+    folder, version = (F.regexp_extract(path_below(spark, root), layout, group) for group in (1, 2))
     origin = {"_folder": folder, "_version": F.zeroifnull(version.try_cast("int"))}
     located = records.withColumns(origin)
     if files.names_in(f"{root}/{STAGING_FOLDER}"):
@@ -104,7 +115,6 @@ def read_snapshots(spark: SparkSession, root: str, schema: str | None = None) ->
         newest = listing.groupBy("_folder").agg(F.max("_version").alias("_version"))
         located = located.join(newest, list(origin), "left_semi")
 
-    # Spark reports a file as a URI, which encodes the stored path once more.
-    path = percent_decoded(percent_decoded(F.col("_folder")))
+    path = original_path(F.col("_folder"))
     month = F.substring_index(F.substring_index("_folder", "/", -2), "/", 1)
     return located.select(path.alias("snapshot_path"), month.alias("ingest_month"), "*").drop(*origin)

@@ -13,19 +13,23 @@ from geoevents.operators.containment import Layer
 IN_DEGREES = "forall(flatten(flatten(polygons)), p -> abs(p.x) <= 180 AND abs(p.y) <= 90)"
 
 
-def load_boroughs(documents: DataFrame) -> Layer:
+def features_of(documents: DataFrame) -> DataFrame:
+    """Replace `file_content` by each feature's `position`, marked JSON `text` and parsed `feature`."""
+    document = F.coalesce(parse_json(F.col("file_content")), _failure("is not valid JSON"))
+    listed = F.from_json(document, "features array<string>")["features"]
+    features = documents.select("*", F.posexplode(listed).alias("position", "text")).drop("file_content")
+    return with_columns_once(features, feature=F.from_json("text", FEATURE_SCHEMA))
+
+
+def load_boroughs(documents: DataFrame, may_be_empty: bool = False) -> Layer:
     """The areas in documents (`file_path`, `file_content`): one per Polygon or MultiPolygon.
 
     Areas have `borough_code`, `borough_name`, `parent` and `polygons`, and are ordered by `source`
     (the document's path) and `position`. Codes may be null or repeat. Wrong boundaries would
     silently mislabel every event, so this fails on a document that is not JSON, on coordinates
-    that are not nested degrees, and if there is no area at all.
+    that are not nested degrees, and, unless it `may_be_empty`, if there is no area at all.
     """
-    document = F.coalesce(parse_json(F.col("file_content")), _failure("is not valid JSON"))
-    listed = F.from_json(document, "features array<string>")["features"]
-    features = documents.select(F.col("file_path"), F.posexplode(listed).alias("position", "text"))
-    features = with_columns_once(features, feature=F.from_json("text", FEATURE_SCHEMA))
-    areas = features.select("file_path", "position", "feature.*").where(is_polygonal())
+    areas = features_of(documents).select("file_path", "position", "feature.*").where(is_polygonal())
     code, name = area_labels(F.col("properties"))
     layer = Layer.of(
         with_columns_once(areas, polygons=parse_polygons()).select(
@@ -40,7 +44,7 @@ def load_boroughs(documents: DataFrame) -> Layer:
             .alias("polygons"),
         )
     )
-    if layer.shape_count == 0:
+    if layer.shape_count == 0 and not may_be_empty:
         raise ValueError("the boundary documents hold no Polygon or MultiPolygon feature")
     return layer
 

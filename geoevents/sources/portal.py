@@ -57,7 +57,8 @@ class RecordedPortal:
     def fetch_pages(self, requests: DataFrame) -> DataFrame:
         return self._answers_to(requests, self.pages)
 
-    def with_files(self, requests: DataFrame) -> DataFrame:
+    def with_files(self, requests: DataFrame, whole: bool = True) -> DataFrame:
+        """Recorded files always come `whole`."""
         files = self.pulls.select("pull_id", "show_status", "show_body", "file_content")
         return requests.join(self._answers_to(requests, files), "pull_id", "left")
 

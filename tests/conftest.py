@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from geoevents import cli
 from geoevents.session import build_session, local_settings
 from tests.odd_tables import write_odd_tables
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -39,3 +42,14 @@ def odd_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def run_command(spark: SparkSession, tmp_path: Path) -> Callable[[str], None]:
+    """Run a command line in which '@' stands for the test's own folder."""
+
+    def run(line: str) -> None:
+        given = cli.build_parser().parse_args([word.replace("@", str(tmp_path)) for word in line.split()])
+        given.run(spark, given)
+
+    return run

@@ -9,16 +9,18 @@ from pathlib import Path
 
 import pytest
 
-from geoevents import cli
+from geoevents import __version__
+from geoevents.analytics.score_store import score_history
 from geoevents.filesystem import FileSystem
 from geoevents.jobs import end_to_end, exports, score
 from geoevents.jobs.end_to_end import Lake, run_all_stages
 from geoevents.jobs.enrich import enrich_points, merge_snapshot
 from geoevents.jobs.ingest import ingest
+from geoevents.jobs.score import ScoringRun
 from geoevents.operators.cleaning import as_events, clean
 from geoevents.operators.enrichment import borough_index, enrich
 from geoevents.operators.scoring import score_areas
-from geoevents.profiles import CRIME
+from geoevents.profiles import ACCIDENTS, CRIME
 from geoevents.schemas import PORTAL_PAGES, PORTAL_PULLS, STORED_SCORES
 from geoevents.sinks.served import current_version, new_version
 from geoevents.sinks.tables import Table
@@ -31,7 +33,9 @@ from tests.builders import (
     frame,
     page,
     pull,
+    raw_accidents,
     raw_crimes,
+    square,
 )
 
 CRIMES = [crime(), crime(), crime(pdq="8"), crime(pdq="9"), crime(latitude="45.9")]
@@ -63,16 +67,11 @@ def portal(spark):
 
 
 @pytest.fixture
-def run(spark, portal, tmp_path):
+def run(portal, tmp_path, run_command):
     """Run a command in which '@' stands for a folder with the boroughs and the recorded portal."""
     (tmp_path / "boroughs.geojson").write_text(TWO_BOROUGHS)
     for name, rows in zip(("portal_pulls", "portal_pages"), portal):
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
-
-    def run_command(line: str) -> None:
-        options = cli.build_parser().parse_args([word.replace("@", str(tmp_path)) for word in line.split()])
-        options.run(spark, options)
-
     return run_command
 
 
@@ -96,6 +95,7 @@ def test_the_stages_run_one_by_one(spark, run, tmp_path):
     [entry] = output.ledger.read().collect()
     assert (entry.run_id, entry.status) == ("a/1", "SUCCESS") and entry.started_at < entry.ended_at
     assert json.loads(entry.row_counts) == {"crime": 3, "accidents": 1, "scores": 2}
+    assert entry.inputs.endswith(f"/accidents_areas,file:{tmp_path}/boroughs.geojson;code={__version__}")
 
 
 def test_a_table_is_merged_into_and_compacted(spark, run, tmp_path, capsys):
@@ -122,25 +122,72 @@ def test_the_stages_run_as_one_command(spark, run, tmp_path):
     assert served(Lake(spark, f"{tmp_path}/lake").scores) == SCORES
 
 
+def test_one_command_takes_a_box_a_cell_size_and_weights(spark, run, tmp_path):
+    resources = "--recorded @ --crime resource-1 --accidents resource-2 --boroughs @/*.geojson"
+    run(f"run {resources} --lake @/lake --run-id 1 --max-lat 45.6 --bin-size-deg 1 --accident-weight 6")
+    lake = Lake(spark, f"{tmp_path}/lake")
+    assert [row[2] for row in served(lake.scores)] == [0.0, 50.0]
+    assert [row.bin_id for row in lake.enriched(CRIME).read().collect()] == ["bin_106_135"] * 3
+
+
+def test_a_portal_that_renamed_its_fields_fails_the_run_and_is_named(spark, portal, boroughs, tmp_path, caplog):
+    renamed = {name.lower(): value for name, value in as_portal_record(crime()).items()}
+    pages = portal[1].where("pull_id = 2").union(frame(spark, [page(1, 0, [renamed])], PORTAL_PAGES))
+    lake = Lake(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="raw/crime"):
+        run_all_stages(lake, partial(ingest, portal[0], pages), ScoringRun("1", boroughs))
+    assert "set1-2024-03-28.ndjson lacks ['CATEGORIE'" in caplog.text
+    assert [entry.status for entry in lake.scores.ledger.read().collect()] == ["FAILED"]
+    assert not (tmp_path / "served").exists()
+
+
+def test_a_pulled_boundary_layer_lands_unchanged_and_feeds_enrichment(spark, run_command, tmp_path, monkeypatch):
+    metadata = json.dumps({"success": True, "result": {"url": "https://portal.example/the%20map.geojson"}})
+    pulls = [pull(number, show_body=metadata, file_content=text) for number, text in enumerate(["{}", TWO_BOROUGHS])]
+    frame(spark, pulls, PORTAL_PULLS).write.parquet(f"{tmp_path}/portal_pulls.parquet")
+    frame(spark, [], PORTAL_PAGES).write.parquet(f"{tmp_path}/portal_pages.parquet")
+    command = "ingest-boundaries --recorded @ --raw-root @/ref --prefix boroughs --date 2026-02-03 --resource-id"
+
+    run_command(f"{command} resource-0")
+    run_command(f"{command} resource-1")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(FileSystem, "move_over", fail)
+        run_command(f"{command} resource-0")
+
+    assert (tmp_path / "ref/boroughs/2026-02/the map.geojson").read_text() == TWO_BOROUGHS
+    Table(spark, f"{tmp_path}/curated").replace(clean(raw_crimes(spark, [crime()]), CRIME))
+    run_command("enrich --in @/curated --boroughs @/ref --out @/enriched")
+    assert Table(spark, f"{tmp_path}/enriched").read().first().borough_name == "West"
+
+
+def test_a_stream_is_followed_into_a_named_folder(spark, run_command, tmp_path):
+    raw_crimes(spark, CRIMES).write.parquet(f"{tmp_path}/inbox")
+    run_command("follow crime-bursts --inbox @/inbox --out @/job")
+    assert spark.read.parquet(f"{tmp_path}/job/bursts").first().crimes == 3
+
+
 def test_a_stopped_run_resumes_and_a_failed_one_serves_nothing_new(
     spark, portal, boroughs, tmp_path, monkeypatch
 ):
     lake = Lake(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(end_to_end, "enrich_table", fail)
-        run_all_stages(lake, partial(ingest, *portal), boroughs, "first")
+        run_all_stages(lake, partial(ingest, *portal), ScoringRun("first", boroughs))
     assert [entry.status for entry in lake.scores.ledger.read().collect()] == ["FAILED"]
 
     monkeypatch.setattr(end_to_end, "clean_dataset", fail)
-    run_all_stages(lake, fail, boroughs, "first")
+    run_all_stages(lake, fail, ScoringRun("first", boroughs))
     assert served(lake.scores) == SCORES
     [row_counts] = json_lines(tmp_path, "stages/run-first/clean.json")
-    assert row_counts == {"curated_crime": 4, "curated_accidents": 1}
+    assert row_counts == {
+        **{"curated_crime": 4, "incomplete_crime_snapshots": 0},
+        **{"curated_accidents": 1, "incomplete_accidents_snapshots": 0},
+    }
 
     monkeypatch.undo()
     monkeypatch.setattr(score, "write_json", lambda rows, folder: fail(rows.limit(1).write.json(folder)))
     with pytest.raises(OSError, match="stopped"):
-        run_all_stages(lake, partial(ingest, *portal), boroughs, "second")
+        run_all_stages(lake, partial(ingest, *portal), ScoringRun("second", boroughs))
     assert [row.run_id for row in lake.scores.read_served().collect()] == ["first", "first"]
     statuses = {entry.run_id: entry.status for entry in lake.scores.ledger.read().collect()}
     assert statuses == {"first": "SUCCESS", "second": "FAILED"}
@@ -224,3 +271,20 @@ def test_exports_are_whole_json_documents(spark, boroughs, tmp_path):
     documents = json_lines(tmp_path / "weeks")
     series = {area["areaId"]: [week["crimes"] for week in area["weeks"]] for area in documents}
     assert series == {"W": [1, 0, 1], "E": [0, 0, 0]}
+
+
+def test_the_data_model_and_the_histories_are_stored_as_documented(spark, boroughs, tmp_path):
+    index = borough_index(boroughs)
+    for profile, raw in ((CRIME, raw_crimes(spark, [crime()])), (ACCIDENTS, raw_accidents(spark, [accident()]))):
+        exports.export_events(enrich(clean(raw, profile), index), profile, str(tmp_path))
+    exports.export_areas(boroughs, f"{tmp_path}/areas")
+    writes = [{"area_id": "W", "period": period, "crimes": 1} for period in ("2024-03", "2024-01", "2023-12")]
+    exports.export_history(score_history(frame(spark, writes, STORED_SCORES), "2024-01"), f"{tmp_path}/history")
+
+    assert spark.read.parquet(f"{tmp_path}/incidents").first().category == "Vol"
+    assert spark.read.parquet(f"{tmp_path}/accidents").first().severity == "Grave"
+    geometry = json.loads(spark.read.parquet(f"{tmp_path}/areas").where("area_id = 'W'").first().geometry)
+    assert geometry == {"type": "MultiPolygon", "coordinates": [[square(-73.8, 45.4, -73.6, 45.6)]]}
+    item = {"safety_score": None, "color": None, "crimes": 1, "accidents": None}
+    items = [{"period": "2024-01", **item}, {"period": "2024-03", **item}]
+    assert json_lines(tmp_path / "history") == [{"areaId": "W", "items": items}]

@@ -17,8 +17,10 @@ from geoevents.models.stations import impute_stations
 from geoevents.operators.cleaning import as_events
 from geoevents.operators.scoring import monthly_totals
 from geoevents.plans.inputs import Inputs
+from geoevents.plans.predictions import cell_profile_clusters
 from geoevents.profiles import ACCIDENTS, CRIME
 from geoevents.workspace import materialize
+from tests.comparison import assert_same_rows
 
 CUTOFF = date(2025, 1, 1)
 
@@ -95,3 +97,11 @@ def test_clustering_tells_two_hundred_categories_apart(spark):
     types = place_types(crimes)
     assert [row.distance for row in types.cells.collect()] == pytest.approx([0] * 50, abs=1e-6)
     assert types.mean_profiles.select("categorie").distinct().count() == 200
+
+
+def test_the_stored_profiles_are_the_means_of_their_clusters(spark, inputs, crimes, tmp_path):
+    cells = cell_profile_clusters(spark, inputs.folder, f"{tmp_path}/profiles")
+    sizes = cells.groupBy("cluster_no").count()
+    shares = crimes.where("categorie != ''").join(cells, "bin_id").join(sizes, "cluster_no")
+    expected = shares.groupBy("cluster_no", "categorie").agg(F.expr("sum(1 / crimes / count)"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/profiles").collect(), expected.collect())
