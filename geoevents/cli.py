@@ -112,7 +112,8 @@ def score_command(spark: SparkSession, given: Namespace) -> None:
 
 def upsert_command(spark: SparkSession, given: Namespace) -> None:
     """Score all months, or rescore some, and upsert the scores into a table that keeps its other rows."""
-    run_upsert(_enriched(spark, given), score_table(spark, given.table), _scoring_run(given, _boroughs(spark, given)), given.period)
+    run = _scoring_run(given, _boroughs(spark, given))
+    run_upsert(_enriched(spark, given), score_table(spark, given.table), run, given.period)
 
 
 def rollback_command(spark: SparkSession, given: Namespace) -> None:
@@ -153,7 +154,8 @@ def run_command(spark: SparkSession, given: Namespace) -> None:
     """Ingest, clean, enrich and score both datasets, resuming an unfinished run."""
     resources = [(getattr(given, profile.name), profile.name, raw_prefix(profile)) for profile in PROFILES]
     lake = Lake(spark, given.lake, options.box(given), Grid(given.bin_size_deg))
-    run_all_stages(lake, lambda raw_root: _land(spark, given, resources, raw_root), _scoring_run(given, _boroughs(spark, given)))
+    run = _scoring_run(given, _boroughs(spark, given))
+    run_all_stages(lake, lambda raw_root: _land(spark, given, resources, raw_root), run)
 
 
 def follow_command(spark: SparkSession, given: Namespace) -> None:

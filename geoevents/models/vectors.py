@@ -22,5 +22,6 @@ def with_value_numbers(rows: DataFrame, column: str, known: DataFrame) -> tuple[
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """A vector from ascending indices and their values. JSON is the one way to it without Python."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*[field.alias(name) for name, field in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]

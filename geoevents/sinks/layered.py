@@ -65,8 +65,8 @@ class RunningTotals(LayeredTable):
         wanted = sized_for_join(increments.select(F.xxhash64(*self.key).alias("wanted")), measures["row_count"])
         before = self._newest(self._files.read().join(wanted, F.xxhash64(*self.key) == wanted.wanted, "left_semi"))
 
-        is_counted = F.col("batch_id") == batch_id
-        merged = [F.coalesce(F.max(F.when(is_counted, F.col(name))), merge(name)).alias(name) for name, merge in merges.items()]
+        counted = {name: F.max(F.when(F.col("batch_id") == batch_id, F.col(name))) for name in merges}
+        merged = [F.coalesce(counted[name], merge(name)).alias(name) for name, merge in merges.items()]
         both = before.unionByName(increments.drop("batch_id"), allowMissingColumns=True)
         totals = materialize(both.groupBy(*self.key).agg(*merged, stamp))
         self.put(totals, batch_id)

@@ -150,7 +150,8 @@ def test_a_zone_the_size_of_a_continent_is_not_cut_into_cells(spark):
 
 
 def test_a_crowded_tile_is_still_one_tile(spark):
-    events = spark.range(90_000).selectExpr("'crime' dataset", "41 + id div 300 * 0.08D lat", "id % 300 * 0.15D - 90 lon")
+    lattice = "41 + id div 300 * 0.08D AS lat", "id % 300 * 0.15D - 90 AS lon"
+    events = spark.range(90_000).selectExpr("'crime' AS dataset", *lattice)
     markers = event_features(events, "events", [3]).withColumn("id", F.col("crimes") * 2**40)
     [tile] = assemble_tiles(markers).collect()
     decoded = decode_tile(tile.tile)
