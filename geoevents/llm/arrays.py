@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -35,6 +35,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def sorted_runs(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts by several unsigned keys, and where each run of equal ones starts in it.
+
+    Two keys at a time are sorted as one number, so each must fit in 32 bits unless it is alone.
+    """
+    merged = keys[0] if len(keys) == 1 else keys[0].astype(np.uint64) << 32 | keys[1]
+    order = np.argsort(merged)
+    starts = run_starts(merged[order])
+    if len(keys) <= 2:
+        return order, starts
+    refined, starts = sorted_runs([owners(np.diff(starts, append=len(order))), *(key[order] for key in keys[2:])])
+    return order[refined], starts
+
+
 def grouped(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label, a small natural number, with the ascending positions that hold it."""
     narrow = labels.astype(np.min_scalar_type(labels.max(initial=0)))
@@ -62,13 +76,11 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def hash_together(columns: Iterable[np.ndarray]) -> np.ndarray:
     """A 64-bit hash per position of equally long integer arrays. Their order matters."""
-    hashes = np.uint64(0)
+    hashes = GOLDEN_GAMMA
     for column in columns:
-        hashes = column.astype(np.uint64, copy=False) + hashes
-        hashes += GOLDEN_GAMMA
-        hashes ^= hashes >> np.uint64(30)
+        hashes = np.add(hashes, column, dtype=np.uint64, casting="unsafe")
         hashes *= FIRST_MULTIPLIER
-        hashes ^= hashes >> np.uint64(27)
-        hashes *= SECOND_MULTIPLIER
-        hashes ^= hashes >> np.uint64(31)
+        hashes ^= hashes >> 32
+    hashes *= SECOND_MULTIPLIER
+    hashes ^= hashes >> 29
     return hashes

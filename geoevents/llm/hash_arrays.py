@@ -5,6 +5,7 @@ A matrix here has one row per field and one column per record, so that each fiel
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -68,23 +69,31 @@ class HashArray(NamedTuple):
         at = np.minimum(first, last)
         for power in reversed(range(int((last - first).max(initial=0)).bit_length())):
             probe = np.minimum(at + 2**power, last)
-            at = np.where(self.checks[probe] <= wanted, probe, at)
+            probe *= self.checks.take(probe) <= wanted
+            np.maximum(at, probe, out=at)
         found = (first <= last) & (self.checks[at] == wanted)
         return self.values.reshape(fields, -1).take(self.codes[at], axis=1) * found
 
 
+def as_matrix(fields: Sequence[np.ndarray]) -> np.ndarray:
+    """Fields of natural numbers as a matrix, of 32 bits if they fit and otherwise of 64."""
+    fits = all(int(field.max(initial=0)) < 2**32 for field in fields if field.itemsize > 4)
+    return np.stack(fields, dtype=np.uint32 if fits else np.uint64, casting="unsafe")
+
+
 def pack(records: np.ndarray) -> bytes:
-    """Compress a matrix of integers, which is best sorted by its first two fields.
+    """Compress the result of `as_matrix`, which is best sorted by its first two fields.
 
     Those two are stored as differences, and each byte of each field is entropy-coded on its own.
     """
-    fields = records.astype(np.uint64 if (records >> 32).any() else np.uint32, order="C")
+    fields = records.copy()
     fields[1, 1:] -= fields[1, :-1] * (fields[0, 1:] == fields[0, :-1])
     fields[0, 1:] = np.diff(fields[0])
     compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), [bytes([len(fields), fields.itemsize])]
     for field in fields:
-        for plane in field.view(np.uint8).reshape(-1, fields.itemsize).T:
-            parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for shift in range(0, 8 * fields.itemsize, 8):
+            plane = (field >> shift).astype(np.uint8)
+            parts += compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, compressor.flush()])
 
 
@@ -92,11 +101,14 @@ def unpack(block: bytes) -> np.ndarray:
     """The matrix that `pack` was given."""
     field_count, width = block[:2]
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(block[2:]), np.uint8)
-    fields = np.stack([*planes.reshape(field_count, width, -1).swapaxes(0, 1)], axis=2).view(f"u{width}")[..., 0]
+    fields = np.zeros((field_count, len(planes) // field_count // width), f"u{width}")
+    for plane in planes.reshape(field_count, width, -1).swapaxes(0, 1)[::-1]:
+        fields <<= 8
+        fields |= plane
     run_start = np.maximum.accumulate(np.arange(fields.shape[1]) * (fields[0] != 0))
     sums = np.cumsum(fields[:2], axis=1, dtype=fields.dtype)
     fields[0], fields[1] = sums[0], sums[1] - (sums[1] - fields[1])[run_start]
-    return fields.astype(np.int64)
+    return fields
 
 
 def _split(hashes: np.ndarray, bucket_bits: int, check_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

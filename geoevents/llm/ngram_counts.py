@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.filesystem import FileSystem
-from geoevents.llm.arrays import grouped, hash_together, run_starts
+from geoevents.llm.arrays import grouped, hash_together, offsets_of, sorted_runs
 from geoevents.llm.corpus import whole_text
-from geoevents.llm.hash_arrays import HashArray, pack, unpack
+from geoevents.llm.hash_arrays import HashArray, as_matrix, pack, unpack
 from geoevents.llm.ngram_model import (
     FIRST_WORD_ID,
     START_ID,
@@ -36,7 +36,7 @@ from geoevents.llm.words import text_chunks
 
 ORDER = 3
 TEXT_BYTES_PER_SHARD = 8 * 2**20
-RECORDS_AT_ONCE = 2**20
+RECORDS_AT_ONCE = 2**21
 # For a length whose counts are too few or too odd to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 BLOCKS = "shard long, block binary"
@@ -99,7 +99,7 @@ def _per_shard(blocks: DataFrame, keys: int, fields: int, use: ShardStep) -> Dat
     """Add up each shard's records of `fields` fields by their first `keys`, and `use` the result."""
 
     def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, limit = [np.empty((fields, 0), np.int64)], 2 * RECORDS_AT_ONCE
+        held, limit = [np.empty((fields, 0), np.uint32)], RECORDS_AT_ONCE
         for batch in batches:
             for block in batch["block"].drop_null():
                 held.append(unpack(block.as_py()))
@@ -148,50 +148,48 @@ def _tally(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _added_up(parts: list[np.ndarray], keys: int) -> np.ndarray:
-    """Merge records that are equal in their first `keys` fields, summing the others. Empties `parts`."""
+    """Sort records by their first `keys` fields, and sum the other fields of equal ones. Empties `parts`."""
     records = np.concatenate(parts, axis=1)
     parts.clear()
-    hashes = hash_together(records[:keys])
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    merged = np.empty((len(records), len(starts)), np.int64)
-    for number, field in enumerate(records):
-        merged[number] = field[order[starts]] if number < keys else np.add.reduceat(field[order], starts)
-    return merged
+    order, starts = sorted_runs(records[:keys])
+    firsts = order[starts]
+    sums = [np.diff(offsets_of(field[order])[np.append(starts, len(order))]) for field in records[keys:]]
+    return as_matrix([*(field[firsts] for field in records[:keys]), *sums])
 
 
-def _combined(parts: Iterable[np.ndarray], keys: int) -> Iterator[np.ndarray]:
-    """Add up a stream of records, and pass them on whenever many distinct ones have gathered."""
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """A stream of records in pieces that are large enough to be worth adding up and shuffling."""
     held = []
     for part in parts:
         held.append(part)
-        if sum(each.shape[1] for each in held) >= 3 * RECORDS_AT_ONCE // 2:
-            held = [_added_up(held, keys)]
-            if held[0].shape[1] >= RECORDS_AT_ONCE:
-                yield held.pop()
+        if sum(each.shape[1] for each in held) >= RECORDS_AT_ONCE:
+            yield np.concatenate(held, axis=1)
+            held.clear()
     if held:
-        yield _added_up(held, keys)
+        yield np.concatenate(held, axis=1)
 
 
 def _block(shard: int, content: bytes) -> pa.RecordBatch:
     return pa.record_batch({"shard": [shard], "block": [content]})
 
 
+def _blocks(records: np.ndarray, keys: int, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for shard, positions in grouped(shards):
+        yield _block(shard, pack(_added_up([records.take(positions, axis=1)], keys)))
+
+
 def _ngram_blocks(model: NgramModel, length: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for shard, positions in grouped(model.ngram_shards(records[:length])):
-        order = np.argsort(records[0, positions] << 32 | records[1, positions])
-        yield _block(shard, pack(records.take(positions[order], axis=1)))
+    return _blocks(records, length, model.ngram_shards(records[:length]))
 
 
 def _count_words(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(texts: list[bytes]) -> np.ndarray:
         words, hashes = lower_cased_words(texts)
-        return np.stack([hashes.view(np.int64), np.append(np.bincount(words.codes), len(texts))])
+        return as_matrix([hashes, np.append(np.bincount(words.codes), len(texts))])
 
     parts = (counted(texts) for batch in batches for _, texts in text_chunks(batch["text"]))
-    for records in _combined(parts, 1):
-        for shard, positions in grouped(model.word_shards(records[0].view(np.uint64))):
-            yield _block(shard, pack(records.take(positions[np.argsort(records[0, positions])], axis=1)))
+    for records in _gathered(parts):
+        yield from _blocks(records, 1, model.word_shards(records[0]))
 
 
 def _count_ngrams(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,20 +197,22 @@ def _count_ngrams(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Itera
 
     def listed(texts: list[bytes]) -> np.ndarray:
         tokens = mapped.tokens(texts)
-        ids = tokens.ids[tokens.codes]
+        ids = as_matrix([tokens.ids])[0, tokens.codes]
         ends = np.flatnonzero(ids != START_ID)
-        return np.stack([*(ids[ends - back] for back in reversed(range(model.order))), np.ones_like(ends)])
+        return as_matrix([*(ids[ends - back] for back in reversed(range(model.order))), np.ones_like(ends)])
 
     parts = (listed(texts) for batch in batches for _, texts in text_chunks(batch["text"]))
-    for records in _combined(parts, model.order):
+    for records in _gathered(parts):
         yield from _ngram_blocks(model, model.order, records)
 
 
 def _vocabulary_shard(model: NgramModel, shard: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Shards take turns in numbering their words, frequent ones first: small ids compress well."""
-    hashes, counts = records[:, np.argsort(-records[1], kind="stable")]
+    hashes, counts = records[:, np.lexsort(records)[::-1]]
     ids = FIRST_WORD_ID + shard + model.shards * np.arange(len(counts))
-    yield _block(shard, HashArray.build(hashes.view(np.uint64), np.stack([counts, ids]), np.uint64).to_bytes())
+    if ids.max(initial=0) >= 2**32:
+        raise OverflowError("a model holds about four billion distinct words at most")
+    yield _block(shard, HashArray.build(hashes.astype(np.uint64), as_matrix([counts, ids]), np.uint64).to_bytes())
 
 
 def _ngram_shard(length: int, shard: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -224,8 +224,8 @@ def _shorter_ngrams(model: NgramModel, length: int, _: int, records: np.ndarray)
 
     A suffix counts once per n-gram, however frequent: its count is the number of words seen before it.
     """
-    counts, shorter = records[length], length - 1
-    as_context = [np.zeros_like(counts), counts, counts == 1, counts == 2, counts > 2]
-    yield from _ngram_blocks(model, shorter, _added_up([np.stack([*records[:shorter], *as_context])], shorter))
-    suffixes = _added_up([np.stack([*records[1:length], counts > 0])], shorter)
-    yield from _ngram_blocks(model, shorter, np.pad(suffixes, [(0, len(STATISTICS) - 1), (0, 0)]))
+    counts, none = records[length], np.zeros_like(records[length])
+    contexts = [*records[: length - 1], none, counts, counts == 1, counts == 2, counts > 2]
+    suffixes = [*records[1:length], counts > 0, none, none, none, none]
+    for fields in (contexts, suffixes):
+        yield from _ngram_blocks(model, length - 1, as_matrix(fields))

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from geoevents.llm import ngram_counts, ngram_model
-from geoevents.llm.hash_arrays import HashArray, pack, unpack
+from geoevents.llm.hash_arrays import HashArray, as_matrix, pack, unpack
 from geoevents.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, train_ngram_model
 from geoevents.llm.ngram_model import MappedModel, NgramModel
 from geoevents.llm.perplexity import score_perplexity, token_probabilities
@@ -131,9 +131,9 @@ def test_discounts_follow_the_closed_form():
     assert estimate_discounts([100, 0, 20, 10]) == estimate_discounts([100, 1, 90, 1]) == FALLBACK_DISCOUNTS
 
 
-@given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(-(2**63), 2**63 - 1)] * 3), min_size=1))
+@given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**64 - 1)] * 3), min_size=1))
 def test_blocks_round_trip(records):
-    matrix = np.array(records, np.int64).T
+    matrix = as_matrix(np.array(records, np.uint64).T)
     assert np.array_equal(unpack(pack(matrix)), matrix)
 
 
