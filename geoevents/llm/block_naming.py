@@ -21,11 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geoevents.llm.corpus import attach, whole_text, working_folder
-from geoevents.llm.words import WHITESPACE, text_chunks
+from geoevents.llm.words import BATCH_BYTES, WHITESPACE, limit_batches, text_chunks
 from geoevents.workspace import materialize, materialize_measured
 
 BLOCK_BYTES = 1024
-CHUNK_BYTES = 16 * 2**20
 NO_NAME = -1
 TO_SPACES = bytes.maketrans(WHITESPACE, b" " * len(WHITESPACE))
 # A row is either a document with the tickets of its blocks, or a block with its ticket.
@@ -45,6 +44,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
     spark = docs.sparkSession
+    limit_batches(spark)
     cut = partial(_cut_into_blocks, block_bytes, to_arrow_schema(StructType.fromDDL(PIECES)))
     with working_folder(spark) as folder:
         # Tickets depend on the order of rows, so they are written down before anything relies on them.
@@ -121,7 +121,7 @@ def _cut_into_blocks(
     """Give each document, and each distinct block of a chunk, a ticket that no other task hands out."""
     fresh = count(TaskContext.get().partitionId() << 36)
     for batch in batches:
-        for rows, texts in text_chunks(batch["text"], CHUNK_BYTES):
+        for rows, texts in text_chunks(batch["text"], BATCH_BYTES):
             tickets, pieces = {}, []
             for doc_id, text in zip(batch["doc_id"][rows].to_pylist(), map(_normalised, texts)):
                 blocks = [text[at : at + block_bytes] for at in range(0, len(text) or 1, block_bytes)]

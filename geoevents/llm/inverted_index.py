@@ -24,13 +24,12 @@ from pyspark.sql.types import StructType
 
 from geoevents.llm.arrays import bounded_slices, offsets_of, owners, ranges
 from geoevents.llm.corpus import KEY, KEY_SCHEMA, ascii_lower, attach, keyed_texts, text_weight
-from geoevents.llm.words import Words, text_chunks
+from geoevents.llm.words import BATCH_BYTES, Words, limit_batches, text_chunks
 from geoevents.workspace import materialize
 
 # A word is a run of digits, lower-case ASCII letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-SEGMENT_BYTES = 8 * 2**20
 CANDIDATES_AT_ONCE = 2**20
 
 DOCUMENT_FIELDS = ("doc_id", *KEY, "n_words")
@@ -54,8 +53,9 @@ class InvertedIndex:
     entries: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> InvertedIndex:
+    def build(cls, docs: DataFrame, path: str, segment_bytes: int = BATCH_BYTES) -> InvertedIndex:
         """Index every word of every row at the new `path`. A longer text than a segment gets its own."""
+        limit_batches(docs.sparkSession)
         invert = partial(_invert, segment_bytes, to_arrow_schema(StructType.fromDDL(ENTRIES)))
         writer = keyed_texts(docs).mapInArrow(invert, ENTRIES).write.option("parquet.enable.dictionary", False)
         writer.parquet(path, compression="zstd")

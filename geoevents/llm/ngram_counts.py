@@ -32,7 +32,7 @@ from geoevents.llm.ngram_model import (
     NgramModel,
     lower_cased_words,
 )
-from geoevents.llm.words import text_chunks
+from geoevents.llm.words import limit_batches, text_chunks
 
 ORDER = 3
 TEXT_BYTES_PER_SHARD = 8 * 2**20
@@ -59,6 +59,7 @@ def train_ngram_model(
         raise ValueError("order must be positive")
     if files.names_in(folder):
         raise FileExistsError(f"{folder} is not empty")
+    limit_batches(spark)
     texts = docs.select(whole_text())
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     shards = max(math.ceil(text_bytes / text_bytes_per_shard), spark.sparkContext.defaultParallelism)

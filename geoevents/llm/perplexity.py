@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoevents.llm.corpus import unused_name, whole_text
 from geoevents.llm.ngram_model import START_ID, VOCABULARY, MappedModel, NgramModel, Tokens
-from geoevents.llm.words import text_chunks
+from geoevents.llm.words import limit_batches, text_chunks
 
 BASE_SMOOTHING = 0.1
 SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "perplexity": "double"}
@@ -27,6 +27,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     A null or empty text is its end mark alone. Columns with the five new names are replaced, and all
     others pass through. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     for table in (VOCABULARY, model.order):
         model.make_available(docs.sparkSession, table)
 

@@ -11,14 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.llm.arrays import offsets_of
 from geoevents.llm.attention import Bags, GatedAttention, Training
 from geoevents.llm.corpus import keyed_texts, unused_name, whole_text
 from geoevents.llm.passages import FEATURES, describe_passages
-from geoevents.llm.words import text_chunks
+from geoevents.llm.words import limit_batches, text_chunks
 from geoevents.workspace import materialize, sized_for_join
 
 MAX_TRAINING_DOCUMENTS = 12_000
@@ -41,6 +41,7 @@ def fit_quality_model(
     Labels without an id, a document or a value of 0 or 1 are ignored. Repeated labels of an id are
     averaged, and a repeated document counts once. With no labels at all, every text scores one half.
     """
+    limit_batches(docs.sparkSession)
     usable = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     targets = usable.groupBy("doc_id").agg(F.avg("quality").alias("target"))
     drawn = targets.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
@@ -71,16 +72,18 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
     through. No rows give no rows.
     """
     name = unused_name(docs, "_quality")
-    judged = docs.withColumn(name, _judgement(model))
+    judged = docs.withColumn(name, _judgement(docs.sparkSession, model))
     return judged.withColumns({field: F.col(name)[field] for field in ("score", "attention")}).drop(name)
 
 
 def keep_good_documents(docs: DataFrame, model: GatedAttention, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, to which `score_quality` gives at least `threshold`."""
-    return docs.where(_judgement(model)["score"] >= threshold)
+    return docs.where(_judgement(docs.sparkSession, model)["score"] >= threshold)
 
 
-def _judgement(model: GatedAttention) -> Column:
+def _judgement(spark: SparkSession, model: GatedAttention) -> Column:
+    limit_batches(spark)
+
     @F.arrow_udf("score double, attention array<float>")
     def judge(texts: pa.Array) -> pa.Array:
         judged = []

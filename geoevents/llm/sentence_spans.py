@@ -30,7 +30,7 @@ from geoevents.llm.corpus import (
     unused_name,
     whole_text,
 )
-from geoevents.llm.words import Words, text_chunks
+from geoevents.llm.words import Words, limit_batches, text_chunks
 from geoevents.workspace import materialize
 
 SENTENCE_END = r"""[.!?…。！？]["')\]»”’]*$"""
@@ -65,6 +65,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     texts stay as they are, and texts of any length are read whole. Rows without an id come last. Rows
     that tie on their id, as repeated rows do, cut nothing from each other. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     spans = keyed_texts(docs).mapInArrow(partial(_hash_spans, size), SPANS)
     counted = spans.groupBy("span").agg(F.min("doc").alias("first_doc"), F.count("*").alias("copies"))
     repeated = materialize(counted.where("copies > 1").drop("copies")).hint("shuffle_hash")

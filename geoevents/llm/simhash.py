@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from geoevents.llm.arrays import bounded_slices, owners, ranges
 from geoevents.llm.corpus import KEY, attach, document_key, keyed_texts, unused_name
-from geoevents.llm.words import text_chunks
+from geoevents.llm.words import limit_batches, text_chunks
 from geoevents.operators.components import connected_components, least_connected
 from geoevents.workspace import materialize, materialize_measured
 
@@ -134,6 +134,7 @@ def _with_groups(docs: DataFrame, shingle_words: int, max_distance: int, grid: G
     """Each row's key and `fingerprint`, and the `first` row of its group, which is null if it is alone."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
+    limit_batches(docs.sparkSession)
     hashed = keyed_texts(docs).withColumn("fingerprint", fingerprint(F.col("text"), shingle_words))
     rows = materialize(hashed.drop("text"))
     distinct = materialize(

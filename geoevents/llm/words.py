@@ -3,23 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
-from geoevents.llm.arrays import bounded_slices, offsets_of
+from geoevents.llm.arrays import offsets_of
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES = 6 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    Its default suits narrow rows. With texts, the copies on both sides take hundreds of megabytes per task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """A column's rows and their whole texts, about `limit` bytes at a time. Null becomes empty."""
     texts = column.cast(pa.large_binary())
-    for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit):
-        yield rows, [text or b"" for text in texts[rows].to_pylist()]
+    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
+    even_cuts = np.linspace(0, offsets[-1], max(round(offsets[-1] / limit), 1) + 1)
+    for start, stop in pairwise(np.unique(np.searchsorted(offsets, even_cuts)).tolist()):
+        yield slice(start, stop), [text or b"" for text in texts[start:stop].to_pylist()]
 
 
 class Words:
