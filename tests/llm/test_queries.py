@@ -16,7 +16,7 @@ from geoevents.llm import queries, recipe
 from geoevents.llm.sql import statement
 from geoevents.workspace import materialize, small_table
 from tests.comparison import assert_same_rows, assert_same_table
-from tests.llm.corpora import ascii_words, assert_clashing_columns_kept, with_clashing_columns
+from tests.llm.corpora import assert_clashing_columns_kept, with_clashing_columns
 from tests.llm.test_language_model import PlainModel
 from tests.llm.test_secret_scan import plain_known_spans
 from tests.llm.test_simhash import all_links, groups_of, plain_fingerprint
@@ -116,7 +116,8 @@ def test_the_pipeline_leaves_no_junk_copies_or_benchmark_items(spark, folder):
     mixed = corpus_pipeline.run(spark, folder).where("epoch = 0").collect()
     labels, kept = column_by_id(folder, "labels", "quality"), {row.doc_id for row in mixed}
     report = run_sql("benchmark_contamination", folder).to_pylist()
-    unedited = {row.doc_id for row in mixed if row.text in column_by_id(folder, "documents", "text").values()}
+    texts = column_by_id(folder, "documents", "text")
+    unedited = {row.doc_id for row in mixed if row.text == texts[row.doc_id]}
     assert len(kept) == len({row.text for row in mixed}) > len(report) / 2
     assert not any(labels.get(doc_id) == 0 for doc_id in kept)
     assert not unedited & {row["doc_id"] for row in report if row["contaminated"]}
