@@ -5,18 +5,19 @@ bit moves that point by one step, so the Manhattan distance of two points is a l
 Hamming distance of their fingerprints. Points are joined with those in nearby grid cells, pruned by that
 bound, and then verified bit by bit.
 
-One grid over all coordinates would give every cell far too many neighbours. The coordinates are
-therefore dealt over a few grids: points within distance d are within d // grids in at least one of them,
-so no link is lost. Crowded cells are cut into tiles of bounded size, and a task reports only enough of
-its links to keep the same fingerprints connected.
+One grid over all coordinates would give every cell far too many neighbours. There are therefore several
+grids, each over some of the coordinates, chosen so that close points are in the same or neighbouring
+cells of at least one. Crowded cells are cut into tiles of bounded size, and a task reports only enough
+of its links to keep the same fingerprints connected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,22 +37,51 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHINGLES_AT_ONCE = 2**15
 PAIRS_AT_ONCE = 2**20
+# About this many pairs can be compared in the time that it takes to shuffle one row.
+PAIRS_PER_ROW = 300
 
 
 @dataclass(frozen=True)
 class Grid:
     """How the range join is laid out. It changes the cost, and never the result.
 
-    Shorter segments and fewer grids compare fewer pairs, but send each point to more cells.
+    The coordinates are dealt into `groups`, and every choice of `span` groups makes one grid. Grids with
+    more axes compare fewer pairs, but it takes more of them, or more neighbouring cells, to lose no link.
     """
 
+    groups: int = 3
+    span: int = 1
     segment_bits: int = 2
-    grids: int = 3
     tile_points: int = 4096
 
     def __post_init__(self) -> None:
-        if self.segment_bits not in (2, 4, 8, 16) or not 1 <= self.grids <= BITS // self.segment_bits:
-            raise ValueError("segments have 2, 4, 8 or 16 bits, and every grid needs one of them")
+        if self.segment_bits not in (2, 4, 8, 16) or not 1 <= self.span <= self.groups <= BITS // self.segment_bits:
+            raise ValueError("segments have 2, 4, 8 or 16 bits, each group needs one, and each grid a group")
+
+    @classmethod
+    def suited_to(cls, points: int, max_distance: int) -> Grid:
+        """A few coarse grids for millions of points, and ever more and finer ones beyond that."""
+        segments = BITS // cls.segment_bits
+        coarse = cls(min(max_distance // 2 + 1, segments))
+        finer = [cls(max_distance + span, span) for span in range(3, segments - max_distance + 1)]
+        return min([coarse, *finer], key=lambda grid: grid.cost_per_point(points, max_distance))
+
+    def axes(self) -> list[np.ndarray]:
+        """The coordinates of each grid."""
+        dealt = np.array_split(np.arange(BITS // self.segment_bits), self.groups)
+        return [np.concatenate(chosen) for chosen in combinations(dealt, self.span)]
+
+    def radius(self, max_distance: int) -> int:
+        """How far apart close points can be in their best grid. An even spread over the groups is worst."""
+        per_group, surplus = divmod(max_distance, self.groups)
+        return self.span * per_group + max(surplus - (self.groups - self.span), 0)
+
+    def cost_per_point(self, points: int, max_distance: int) -> float:
+        """The expected work, counted in compared pairs, if fingerprints are random."""
+        axes, radius = BITS // self.segment_bits * self.span // self.groups, self.radius(max_distance)
+        nearby = sum(2**moved * math.comb(axes, moved) * math.comb(radius, moved) for moved in range(axes + 1))
+        same_cell = (math.comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits) ** axes
+        return math.comb(self.groups, self.span) * (PAIRS_PER_ROW * (nearby + 3) + points * nearby * same_cell) / 2
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -70,7 +100,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, grid: Grid = Grid()
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, grid: Grid | None = None
 ) -> DataFrame:
     """Group documents that are connected by fingerprints differing in at most `max_distance` bits.
 
@@ -84,7 +114,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, grid: Grid = Grid()
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, grid: Grid | None = None
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of `near_duplicates`.
 
@@ -104,12 +134,13 @@ def drop_near_duplicates(
     return kept.drop(name)
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, grid: Grid = Grid()) -> DataFrame:
-    """Links (`a`, `b`) that connect distinct fingerprints just as all pairs within `max_distance` do."""
+def spanning_links(fingerprints: DataFrame, max_distance: int, grid: Grid | None = None) -> DataFrame:
+    """Links (`a`, `b`) that connect distinct, materialized fingerprints just as all pairs within `max_distance` do."""
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
+    grid = grid or Grid.suited_to(fingerprints.count(), max_distance)
     placed = fingerprints.select("fingerprint").mapInArrow(
-        partial(_place_in_cells, grid, max_distance // grid.grids), "cell long, fingerprint long, home boolean"
+        partial(_place_in_cells, grid, grid.radius(max_distance)), "cell long, fingerprint long, home boolean"
     )
     sizes = placed.groupBy("cell").agg(
         F.ceil(F.count_if("home") / grid.tile_points).alias("rows"),
@@ -185,12 +216,13 @@ def _steps_within(radius: int, axes: int) -> list[tuple[int, ...]]:
 
 def _place_in_cells(grid: Grid, radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In each grid, a point has one `home` cell, and visits it and the later cells within `radius`."""
+    grids = grid.axes()
     for batch in batches:
         fingerprints = batch["fingerprint"].to_numpy()
         points = np.column_stack([*_segment_counts(fingerprints.view(np.uint64), grid.segment_bits)])
-        for number, part in enumerate(np.array_split(points.astype(np.int64), grid.grids, axis=1)):
-            axes = part.shape[1]
-            stay, strides = (0,) * axes, grid.grids * (grid.segment_bits + 1) ** np.arange(axes)
+        for number, coordinates in enumerate(grids):
+            part, axes = points[:, coordinates].astype(np.int64), len(coordinates)
+            stay, strides = (0,) * axes, len(grids) * (grid.segment_bits + 1) ** np.arange(axes)
             visits = [(step, False) for step in _steps_within(radius, axes) if step >= stay]
             for step, is_home in [(stay, True), *visits]:
                 cells = part + step

@@ -41,7 +41,10 @@ def all_links(fingerprints, max_distance):
 
 @pytest.mark.parametrize(
     ("max_distance", "grid"),
-    [(4, Grid()), (4, Grid(tile_points=3)), (0, Grid()), (7, Grid(grids=4)), (4, Grid(segment_bits=16, grids=1))],
+    [
+        *[(0, None), (4, None), (7, None)],
+        *[(4, Grid(tile_points=3)), (4, Grid(groups=1, segment_bits=16)), (4, Grid(5, 2)), (4, Grid(10, 6))],
+    ],
 )
 def test_the_grid_join_connects_what_all_pairs_connect(spark, as_if_large, max_distance, grid):
     draw = random.Random(3)
@@ -54,6 +57,11 @@ def test_the_grid_join_connects_what_all_pairs_connect(spark, as_if_large, max_d
     assert groups_of(fingerprints, links) == groups_of(fingerprints, all_links(fingerprints, max_distance))
 
 
+def test_the_work_per_fingerprint_grows_slowly_with_the_corpus():
+    small, large = (Grid.suited_to(points, 4).cost_per_point(points, 4) for points in (10**5, 5 * 10**10))
+    assert large < 20 * small
+
+
 def test_a_dense_crowd_is_not_expanded_into_all_pairs(spark):
     fingerprints = {1 << first | 1 << second for first in range(50) for second in range(first)}
     table = small_table(spark, [(each,) for each in fingerprints], "fingerprint long")
