@@ -21,10 +21,11 @@ from geoevents.llm.inverted_index import InvertedIndex, words_of
 from geoevents.workspace import materialize
 
 WINDOW_WORDS = 10
+SLOP_WORDS = 2
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = SLOP_WORDS
 ) -> DataFrame:
     """`contamination_in` a corpus that is indexed for this one search. The index is removed afterwards."""
     with working_folder(docs.sparkSession) as folder:
@@ -32,13 +33,14 @@ def find_contamination(
 
 
 def contamination_in(
-    index: InvertedIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
+    index: InvertedIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = SLOP_WORDS
 ) -> DataFrame:
     """Report where any `window` consecutive words of a benchmark item (`item_id`, `text`) occur.
 
-    An item of fewer words is one window, and `slop` lets other words come between those of a window.
-    Returns one row per indexed row: `doc_id`, its `KEY`, `n_words`, the merged ranges of word positions
-    that are hit, `hits`, their length `n_hit`, and `item_ids`, sorted as strings.
+    An item of fewer words is one window. Returns one row per indexed row: `doc_id`, its `KEY`, `n_words`,
+    the merged ranges of word positions in exact matches, `hits`, their length `n_hit`, and the `item_ids`
+    behind them, sorted as strings. `near_hits` and `n_near` also cover the matches into which up to `slop`
+    other words have slipped.
 
     Null and empty texts have no words, on either side, and texts of any length are searched whole.
     Rows with a null or repeated id are each judged by their own text. Repeated items count once, and an
@@ -47,10 +49,11 @@ def contamination_in(
     """
     windows = materialize(_windows(benchmark, window).withColumn("phrase_id", F.monotonically_increasing_id()))
     items, by_phrase = windows.select("phrase_id", "item_id"), {"phrase_id": F.col("phrase_id")}
-    matches = attach(index.search(windows, slop), items, "item", by_phrase, text_weight("item_id"))
-    hits = merged_ranges(matches, F.sort_array(F.collect_set("item.item_id")).alias("item_ids"))
+    matches = materialize(attach(index.search(windows, slop), items, "item", by_phrase, text_weight("item_id")))
+    exact = merged_ranges(matches.where("is_exact"), F.sort_array(F.collect_set("item.item_id")).alias("item_ids"))
+    hits = merged_ranges(matches).withColumnRenamed("ranges", "near").join(exact, list(KEY), "left")
 
-    weight = F.size("ranges") + F.size("item_ids") + text_weight(F.array_join("item_ids", ""))
+    weight = text_weight(F.to_json(F.struct("*")))
     return attach(index.documents(), hits, "hit", {part: F.col(part) for part in KEY}, weight).select(
         "doc_id",
         *KEY,
@@ -58,14 +61,16 @@ def contamination_in(
         F.coalesce("hit.ranges", F.array()).alias("hits"),
         total_length(F.col("hit.ranges")).alias("n_hit"),
         F.coalesce("hit.item_ids", F.array()).alias("item_ids"),
+        F.coalesce("hit.near", F.array()).alias("near_hits"),
+        total_length(F.col("hit.near")).alias("n_near"),
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` hits no word."""
-    contaminated = find_contamination(docs, benchmark, window, slop).where("n_hit > 0").select(*KEY).distinct()
+    """The rows, unchanged, in which `find_contamination` finds no match, by default no exact one."""
+    contaminated = find_contamination(docs, benchmark, window, slop).where("n_near > 0").select(*KEY).distinct()
     name = unused_name(docs, "_contaminated")
     return attach(docs, contaminated, name, document_key()).where(F.col(name).isNull()).drop(name)
 

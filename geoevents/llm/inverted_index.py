@@ -38,7 +38,7 @@ ENTRIES = """
     segment long, term string, frequency long, gaps binary,
     documents array<struct<doc_id: long, doc: long, variant: long, n_words: long>>
 """
-MATCHES = f"phrase_id long, doc_id long, {KEY_SCHEMA}, start long, stop long"
+MATCHES = f"phrase_id long, doc_id long, {KEY_SCHEMA}, start long, stop long, is_exact boolean"
 
 
 def words_of(text: Column) -> Column:
@@ -72,8 +72,8 @@ class InvertedIndex:
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """All matches of `phrases` (`phrase_id`, `words`), as ranges (`start`, `stop`) of word positions.
 
-        A match has the words in order, with at most `slop` other words among them, so 0 finds the exact
-        phrase. Each position where one starts is returned once, with its earliest end. A phrase without
+        A match has the words in order, with at most `slop` other words among them, and `is_exact` if there are
+        none. Each position where one starts is returned once, with its earliest end. A phrase without
         words matches nothing. The phrases may be many: they are joined with the index, never collected.
         """
         if slop < 0:
@@ -167,6 +167,7 @@ def _search_segment(asked: pa.Table, entries: pa.Table, slop: int) -> pa.Table:
         **{name: documents.field(name).take(document) for name in DOCUMENT_FIELDS[:-1]},
         "start": start - firsts[document],
         "stop": stop - firsts[document],
+        "is_exact": stop - start == lengths[phrase],
     }
     return pa.table(matches).filter(stop <= firsts[document + 1])
 

@@ -81,7 +81,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's words that lie in a window of a benchmark item, and a digest of those items."""
+    """Every document's words in exact and in near matches of benchmark items, and a digest of the items."""
     report = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return report.select(
         "doc_id",
@@ -90,6 +90,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
     )
 
 

@@ -1,3 +1,4 @@
+-- The exact matches: every column but n_near.
 WITH texts AS MATERIALIZED (
     SELECT doc_id, item_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

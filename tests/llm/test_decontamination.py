@@ -90,10 +90,9 @@ def test_only_contaminated_rows_are_dropped(spark):
 def test_slop_catches_an_item_with_words_slipped_in(spark):
     benchmark = small_table(spark, [(1, "a b c d e f g h i j")], BENCHMARK)
     docs = corpus(spark, [(1, "x a b c um d e f g er h i j y"), (2, "a b c um um um d e f g h i j")])
-    assert dict(find_contamination(docs, benchmark, slop=2).select("doc_id", "hits").collect()) == {
-        1: [(1, 13)],
-        2: [],
-    }
+    report = find_contamination(docs, benchmark, slop=2).select("doc_id", "hits", "near_hits", "n_near")
+    assert sorted(report.collect()) == [(1, [], [(1, 13)], 12), (2, [], [], 0)]
+    assert [drop_contaminated(docs, benchmark, slop=slop).count() for slop in (0, 2)] == [2, 1]
 
 
 def test_empty_tables(spark):

@@ -48,7 +48,7 @@ def run_sql(name, folder):
 @pytest.mark.parametrize("name", ["exact_dedup", "url_verdicts", "benchmark_contamination", "line_dedup"])
 def test_query_matches_its_sql(spark, data_root, name):
     folder = str(data_root / "sf0.01")
-    assert_same_table(getattr(queries, name)(spark, folder).toArrow(), run_sql(name, folder))
+    assert_same_table(getattr(queries, name)(spark, folder).drop("n_near").toArrow(), run_sql(name, folder))
 
 
 def test_substring_dedup_empties_later_copies_and_spares_most_documents(spark, folder):
