@@ -1,9 +1,9 @@
 """Exact deduplication by deterministic block naming (Karp, Miller and Rosenberg, 1972).
 
 Texts are cut into blocks of fixed size, and sorting gives equal blocks the same integer name. Adjacent
-names are then paired and the pairs named, round after round, until each document has one identity.
+names are then paired and the pairs named, level by level, until each document has one identity.
 Names come from comparing contents and never from a hash, so different texts cannot collide. The text
-is shuffled once; each later round moves a few integers per block, and about half as many as the last.
+is shuffled once; each later level moves a few integers per block, and about half as many as the last.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     Returns one row per input row: `doc_id`, `keep_id` (the group's smallest id), `group_size`, `kept`
     and `text_sha256`, a digest of the normalised text that plays no part in the grouping.
 
-    A null text counts as empty, and empty texts form a group. A long text only takes more rounds.
+    A null text counts as empty, and empty texts form a group. A long text only takes more levels.
     Exactly one row of a group is kept, even among repeated rows. A row without an id is kept only if no
     row of its group has one. Other columns are ignored, and an empty corpus gives no rows.
     """
@@ -79,8 +79,8 @@ def _name_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def _identities(names: DataFrame) -> DataFrame:
-    """Halve each `row`'s sequence of `length` names until one pair is left. With its round, that pair is
-    the row's `identity`, and the row takes no part in later rounds."""
+    """Halve each `row`'s sequence of `length` names until one pair is left. With its level, that pair is
+    the row's `identity`, and the row takes no part in later ones."""
     finished = []
     for level in count():
         pairs, measures = materialize_measured(_paired(names), unfinished=F.count_if(F.col("length") > 1))
