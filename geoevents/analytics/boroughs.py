@@ -163,7 +163,7 @@ def stratified_sample(crimes: DataFrame, size: int = 50, seed: int = 0) -> DataF
     keeps only each task's first `size` per stratum before it shuffles.
     """
     stratum = ["borough_code", "year"]
-    keyed = crimes.select(*stratum, *CRIME.key)
+    keyed = materialize(crimes.select(*stratum, *CRIME.key))
     shuffled = Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(seed), *CRIME.key), *CRIME.key)
     drawn = keyed.withColumn("sample_no", F.row_number().over(shuffled))
     sizes = keyed.groupBy(stratum).agg(F.count("*").alias("stratum_crimes"))

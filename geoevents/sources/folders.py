@@ -43,10 +43,11 @@ def read_raw(
     `read_zone` sets all of these aside instead. Values are text unless `infer_types` is on, which turns
     the code 007 into 7.
     """
-    names = _recursive(spark.read).text(path).inputFiles()
-    if not names:
-        raise ValueError(f"there are no files at {path}")
-    is_parquet = {file_format == "parquet" if file_format else name.endswith(".parquet") for name in names}
+    listing = _recursive(spark.read).load(path, "binaryFile")
+    kinds = listing.select(F.lit(file_format == "parquet") if file_format else F.col("path").endswith(".parquet"))
+    is_parquet = {kind for (kind,) in kinds.distinct().collect()}
+    if not is_parquet:
+        raise ValueError(f"there is no data at {path}")
     tables = []
     if True in is_parquet:
         only_parquet = "*" if file_format else "*.parquet"
