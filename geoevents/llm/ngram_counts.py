@@ -39,7 +39,7 @@ TEXT_BYTES_PER_SHARD = 8 * 2**20
 RECORDS_AT_ONCE = 2**21
 # For a length whose counts are too few or too odd to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-BLOCKS = "shard long, block binary"
+BLOCKS = "shard int, block binary"
 
 ShardStep = Callable[[int, np.ndarray], Iterator[pa.RecordBatch]]
 
@@ -91,9 +91,9 @@ def estimate_discounts(frequencies: Sequence[int]) -> Sequence[float]:
 
 
 def _by_shard(model: NgramModel, blocks: DataFrame) -> DataFrame:
-    """Shuffle blocks by shard, with an empty one for each so that every shard gets its file."""
-    every_shard = blocks.sparkSession.range(0, model.shards, 1, 1).select("id", F.lit(None).cast("binary"))
-    return blocks.union(every_shard).repartition(model.shards, "shard")
+    """Give each shard a task of its own, and an empty block so that every shard gets its file."""
+    every_shard = blocks.sparkSession.range(0, model.shards, 1, 1).selectExpr("int(id)", "binary(NULL)")
+    return blocks.union(every_shard).repartitionById(model.shards, "shard")
 
 
 def _per_shard(blocks: DataFrame, keys: int, fields: int, use: ShardStep) -> DataFrame:
@@ -171,7 +171,7 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _block(shard: int, content: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [shard], "block": [content]})
+    return pa.record_batch({"shard": np.int32([shard]), "block": [content]})
 
 
 def _blocks(records: np.ndarray, keys: int, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
