@@ -40,8 +40,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     winners = _winning_rules(parsed.select("host", "path").distinct(), _canonical(rules, default))
 
     name = unused_name(pages, "_winner")
-    weight = text_weight(F.concat("host", "path", "rule"))
-    judged = attach(parsed, winners, name, {"host": F.col("host"), "path": F.col("path")}, weight)
+    # There are about as many winners as pages, so they are shuffled at every size.
+    winners = materialize(winners.select(F.struct("*").alias(name))).hint("shuffle_hash")
+    judged = parsed.join(winners, [F.col(part) == F.col(name)[part] for part in ("host", "path")], "left")
     decision = {"rule": F.col(name)["rule"], "verdict": F.coalesce(F.col(name)["verdict"], F.lit(default))}
     return judged.withColumns(decision).drop(name)
 
