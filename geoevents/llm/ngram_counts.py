@@ -31,6 +31,7 @@ from geoevents.llm.ngram_model import (
     MappedModel,
     NgramModel,
     lower_cased_words,
+    save_description,
 )
 from geoevents.llm.words import limit_batches, text_chunks
 
@@ -77,7 +78,7 @@ def train_ngram_model(
     _write_tables(model, tables)
 
     model = _with_totals(spark, model)
-    model.save(spark)
+    save_description(spark, model)
     return model
 
 

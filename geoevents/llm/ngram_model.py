@@ -52,17 +52,6 @@ class NgramModel:
     discounts: Sequence[Sequence[float]] = ()
     root: Sequence[int] = ()
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> NgramModel:
-        files = FileSystem(spark, folder)
-        description = files.read_json(f"{folder}/model.json")
-        if description is None:
-            raise FileNotFoundError(f"{folder} holds no finished model")
-        return cls(**{**description, "folder": files.qualified(folder)})
-
-    def save(self, spark: SparkSession) -> None:
-        FileSystem(spark, self.folder).write_text(f"{self.folder}/model.json", json.dumps(asdict(self)))
-
     def tables_folder(self, table: int) -> str:
         """The folder with this table. Its name is unique, as Spark's file cache requires."""
         return f"{self.folder}/{'words' if table == VOCABULARY else 'ngrams'}-{self.name}"
@@ -83,6 +72,20 @@ class NgramModel:
         return hash_together([*ngrams[:-1], ngrams[-1] // FOLLOWERS_PER_GROUP]) % self.shards
 
 
+def save_description(spark: SparkSession, model: NgramModel) -> None:
+    """Write `model.json`, which marks the model in its folder as finished."""
+    FileSystem(spark, model.folder).write_text(f"{model.folder}/model.json", json.dumps(asdict(model)))
+
+
+def open_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that was trained into a folder, or moved there."""
+    files = FileSystem(spark, folder)
+    description = files.read_json(f"{folder}/model.json")
+    if description is None:
+        raise FileNotFoundError(f"{folder} holds no finished model")
+    return NgramModel(**{**description, "folder": files.qualified(folder)})
+
+
 class Tokens(NamedTuple):
     """Texts end to end, each as `order - 1` start marks, its words and an end mark.
 

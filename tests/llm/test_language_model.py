@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from geoevents.llm import ngram_counts, ngram_model
 from geoevents.llm.hash_arrays import HashArray, as_matrix, pack, unpack
 from geoevents.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, train_ngram_model
-from geoevents.llm.ngram_model import MappedModel, NgramModel
+from geoevents.llm.ngram_model import MappedModel, open_ngram_model
 from geoevents.llm.perplexity import score_perplexity, token_probabilities
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ascii_words, assert_clashing_columns_kept, corpus, prose, with_clashing_columns
@@ -88,7 +88,7 @@ def test_scores_match_the_textbook_model(spark, tmp_path, monkeypatch, order):
 def test_a_stored_model_is_a_distribution_that_prefers_the_order_it_saw(spark, tmp_path):
     texts = [*zipf_texts(3, 100), *["the cat sat on the mat"] * 3]
     train_ngram_model(corpus(spark, enumerate(texts)), str(tmp_path / "a model #1"))
-    mapped = MappedModel(NgramModel.load(spark, str(tmp_path / "a model #1")))
+    mapped = MappedModel(open_ngram_model(spark, str(tmp_path / "a model #1")))
     endings = [*{word for text in texts for word in text.split()}, "unknown", ""]
     for context in ("", "w1", "w1 w2", "the cat", "never seen"):
         tokens = mapped.tokens([f"{context} {ending}".encode() for ending in endings])

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -22,6 +26,10 @@ from tests.llm.test_secret_scan import plain_known_spans
 from tests.llm.test_simhash import all_links, groups_of, plain_fingerprint
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+USE_PYTHON = """
+    substring_dedup quality_scores language_model_scores simhash_groups benchmark_contamination secret_spans
+    exact_dedup
+""".split()
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +120,20 @@ def test_source_mix_meets_the_target_weights(spark, data_root):
     assert shares == pytest.approx(recipe.TARGET_WEIGHTS["domain"], abs=1)
 
 
+def test_workers_need_no_copy_of_the_package(folder, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from geoevents.llm import queries
+from geoevents.session import build_session, local_settings
+from geoevents.workspace import concurrently
+spark = build_session("elsewhere", {{**local_settings(4, "2g"), "spark.sql.shuffle.partitions": "2"}})
+concurrently(spark, lambda name: getattr(queries, name)(spark, {folder!r}).collect(), {USE_PYTHON!r})
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=600)
+
+
 def test_the_pipeline_leaves_no_junk_copies_or_benchmark_items(spark, folder):
     mixed = corpus_pipeline.run(spark, folder).where("epoch = 0").collect()
     labels, kept = column_by_id(folder, "labels", "quality"), {row.doc_id for row in mixed}
