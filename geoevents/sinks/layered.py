@@ -19,7 +19,7 @@ class LayeredTable:
     """Holds, for each `key`, the row with the greatest `version` that it was ever given.
 
     A batch writes only its own rows, as one of a ring of layers, and reading merges them. Before the
-    ring comes round, all layers are folded into a base, so their number never grows.
+    ring is used again, all layers are folded into a base, so their number never grows.
     """
 
     spark: SparkSession
