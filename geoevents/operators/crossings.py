@@ -41,9 +41,9 @@ def close_edge_pairs(outlines: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Only edges in the same cell of `edge_cells` are compared. A pair that shares several is repeated.
     """
-    cells = edge_cells(outlines, key)
-    one, other = cells.withColumnRenamed("edge", "a"), cells.withColumnRenamed("edge", "b")
-    return one.join(other.hint("merge"), [*key, "cell"]).where(BOXES_OVERLAP).select(*key, "a", "b")
+    cells = edge_cells(outlines, key).groupBy(*key, "coarse_cell", "cell").agg(F.collect_list("edge").alias("edges"))
+    pairs = cells.withColumn("a", F.explode("edges")).withColumn("b", F.explode("edges"))
+    return pairs.where(BOXES_OVERLAP).select(*key, "a", "b")
 
 
 def edge_cells(outlines: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -63,11 +63,11 @@ def edge_cells(outlines: DataFrame, key: Sequence[str]) -> DataFrame:
         "max_lat - min_lat AS height",
         "edges",
     ).select("*", F.inline("edges"))
-    coarse = _split_cells(edges.drop("edges").where("x1 != x2 OR y1 != y2"))
-    crowd = F.count("*").over(Window.partitionBy(*key, "cell"))
+    coarse = _split_cells(edges.drop("edges").where("x1 != x2 OR y1 != y2")).withColumn("coarse_cell", F.col("cell"))
+    crowd = F.count("*").over(Window.partitionBy(*key, "coarse_cell"))
     splits = F.expr(f"if(splits > {CROWDED_CELL_EDGES}, ceil(splits / {EDGES_PER_STRIP}), 1)")
     fine = _split_cells(coarse.withColumn("splits", crowd).withColumn("splits", splits))
-    return fine.selectExpr(*key, "cell", "struct(x1, y1, x2, y2) AS edge")
+    return fine.selectExpr(*key, "coarse_cell", "cell", "struct(x1, y1, x2, y2) AS edge")
 
 
 def _split_cells(edges: DataFrame) -> DataFrame:
