@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from geoevents.functions.json_text import parse_json, plain_text
 from geoevents.profiles import RECORD_FIELDS
 from geoevents.sinks.snapshots import read_snapshots, snapshot_path, write_snapshots
 from geoevents.sources import portal
-from geoevents.workspace import materialize, observed
+from geoevents.workspace import concurrently, materialize, observed
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +60,13 @@ def ingest(
         .groupBy(snapshot_path(F.col("prefix"), F.col("dataset_name"), F.col("pull_date")))
         .agg(F.max("pull_id").alias("pull_id"))
     )
-    row_count = write_snapshots(lines.join(winners, "pull_id"), raw_root)
-
     problems = portal.ignored_filters(pulls).union(paged.problems).union(downloaded.problems)
     report_path = f"{raw_root}/{REPORTS_FOLDER}/{uuid.uuid4().hex}"
-    return IngestResult(row_count, report_problems(problems, report_path), report_path)
+    writes = [
+        partial(write_snapshots, lines.join(winners, "pull_id"), raw_root),
+        partial(report_problems, problems, report_path),
+    ]
+    return IngestResult(*concurrently(pulls.sparkSession, lambda write: write(), writes), report_path)
 
 
 def report_problems(problems: DataFrame, path: str) -> dict[str, int]:
