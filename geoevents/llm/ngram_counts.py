@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.filesystem import FileSystem
-from geoevents.llm.arrays import grouped, hash_together, offsets_of, sorted_runs
+from geoevents.llm.arrays import hash_together
 from geoevents.llm.corpus import whole_text
-from geoevents.llm.hash_arrays import HashArray, as_matrix, pack, unpack
+from geoevents.llm.count_shuffle import BLOCKS, CountShuffle, block_for
+from geoevents.llm.hash_arrays import HashArray, as_matrix
 from geoevents.llm.ngram_model import (
     FIRST_WORD_ID,
     START_ID,
-    STATISTICS,
     VOCABULARY,
     MappedModel,
     NgramModel,
@@ -37,12 +37,8 @@ from geoevents.llm.words import limit_batches, text_chunks
 
 ORDER = 3
 TEXT_BYTES_PER_SHARD = 8 * 2**20
-RECORDS_AT_ONCE = 2**21
 # For a length whose counts are too few or too odd to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-BLOCKS = "shard int, block binary"
-
-ShardStep = Callable[[int, np.ndarray], Iterator[pa.RecordBatch]]
 
 
 def train_ngram_model(
@@ -65,18 +61,8 @@ def train_ngram_model(
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     shards = max(math.ceil(text_bytes / text_bytes_per_shard), spark.sparkContext.defaultParallelism)
     model = NgramModel(files.qualified(folder), uuid.uuid4().hex, order, shards)
-
-    word_blocks = _by_shard(model, texts.mapInArrow(partial(_count_words, model), BLOCKS))
-    _write_tables(model, {VOCABULARY: _per_shard(word_blocks, 1, 2, partial(_vocabulary_shard, model))})
-
-    tables, blocks = {}, texts.mapInArrow(partial(_count_ngrams, model), BLOCKS)
-    for length in range(order, 0, -1):
-        fields = length + (1 if length == order else len(STATISTICS))
-        per_shard = partial(_per_shard, _by_shard(model, blocks), length, fields)
-        tables[length] = per_shard(partial(_ngram_shard, length))
-        blocks = per_shard(partial(_shorter_ngrams, model, length))
-    _write_tables(model, tables)
-
+    _write_vocabulary(model, texts)
+    _write_ngrams(model, texts)
     model = _with_totals(spark, model)
     save_description(spark, model)
     return model
@@ -91,26 +77,26 @@ def estimate_discounts(frequencies: Sequence[int]) -> Sequence[float]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _by_shard(model: NgramModel, blocks: DataFrame) -> DataFrame:
-    """Give each shard a task of its own, and an empty block so that every shard gets its file."""
-    every_shard = blocks.sparkSession.range(0, model.shards, 1, 1).selectExpr("int(id)", "binary(NULL)")
-    return blocks.union(every_shard).repartitionById(model.shards, "shard")
-
-
-def _per_shard(blocks: DataFrame, keys: int, fields: int, use: ShardStep) -> DataFrame:
-    """Add up each shard's records of `fields` fields by their first `keys`, and `use` the result."""
-
-    def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, limit = [np.empty((fields, 0), np.uint32)], RECORDS_AT_ONCE
-        for batch in batches:
-            for block in batch["block"].drop_null():
-                held.append(unpack(block.as_py()))
-                limit -= held[-1].shape[1]
-                if limit < 0:
-                    held, limit = [_added_up(held, keys)], RECORDS_AT_ONCE
-        yield from use(shard[0].as_py(), _added_up(held, keys))
-
-    return blocks.groupBy("shard").applyInArrow(add_up, BLOCKS)
+def _write_vocabulary(model: NgramModel, texts: DataFrame) -> None:
+    shuffle = CountShuffle(1, 1, model.shards, lambda keys: model.word_shards(keys[0]))
+    counted = shuffle.deliver(texts.mapInArrow(lambda batches: shuffle.send(_word_counts(batches)), BLOCKS))
+    _write_tables(model, {VOCABULARY: shuffle.per_shard(counted, partial(_vocabulary_shard, model))})
+
+
+def _write_ngrams(model: NgramModel, texts: DataFrame) -> None:
+    """All lengths in one job, in which each shuffle is read twice: for its table and for the next."""
+    shuffles = {
+        length: CountShuffle(length, model.statistics_kept(length), model.shards, model.ngram_shards)
+        for length in range(model.order, 0, -1)
+    }
+    longest = shuffles[model.order]
+    tables, blocks = {}, texts.mapInArrow(lambda batches: longest.send(_longest_ngrams(model, batches)), BLOCKS)
+    for length, shuffle in shuffles.items():
+        counted = shuffle.deliver(blocks)
+        tables[length] = shuffle.per_shard(counted, partial(_ngram_shard, length))
+        if length > 1:
+            blocks = shuffle.per_shard(counted, partial(_shorter_ngrams, shuffles[length - 1]))
+    _write_tables(model, tables)
 
 
 def _write_tables(model: NgramModel, tables: dict[int, DataFrame]) -> None:
@@ -149,63 +135,21 @@ def _tally(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             yield pa.record_batch({"table": [table], "tally": [tally]})
 
 
-def _added_up(parts: list[np.ndarray], keys: int) -> np.ndarray:
-    """Sort records by their first `keys` fields, and sum the other fields of equal ones. Empties `parts`."""
-    records = np.concatenate(parts, axis=1)
-    parts.clear()
-    order, starts = sorted_runs(records[:keys])
-    firsts = order[starts]
-    sums = [np.diff(offsets_of(field[order])[np.append(starts, len(order))]) for field in records[keys:]]
-    return as_matrix([*(field[firsts] for field in records[:keys]), *sums])
-
-
-def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """A stream of records in pieces that are large enough to be worth adding up and shuffling."""
-    held = []
-    for part in parts:
-        held.append(part)
-        if sum(each.shape[1] for each in held) >= RECORDS_AT_ONCE:
-            yield np.concatenate(held, axis=1)
-            held.clear()
-    if held:
-        yield np.concatenate(held, axis=1)
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for _, texts in text_chunks(batch["text"]):
+            words, hashes = lower_cased_words(texts)
+            yield as_matrix([hashes, np.append(np.bincount(words.codes), len(texts))])
 
 
-def _block(shard: int, content: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"shard": np.int32([shard]), "block": [content]})
-
-
-def _blocks(records: np.ndarray, keys: int, shards: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for shard, positions in grouped(shards):
-        yield _block(shard, pack(_added_up([records.take(positions, axis=1)], keys)))
-
-
-def _ngram_blocks(model: NgramModel, length: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-    return _blocks(records, length, model.ngram_shards(records[:length]))
-
-
-def _count_words(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(texts: list[bytes]) -> np.ndarray:
-        words, hashes = lower_cased_words(texts)
-        return as_matrix([hashes, np.append(np.bincount(words.codes), len(texts))])
-
-    parts = (counted(texts) for batch in batches for _, texts in text_chunks(batch["text"]))
-    for records in _gathered(parts):
-        yield from _blocks(records, 1, model.word_shards(records[0]))
-
-
-def _count_ngrams(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longest_ngrams(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     mapped = MappedModel(model)
-
-    def listed(texts: list[bytes]) -> np.ndarray:
-        tokens = mapped.tokens(texts)
-        ids = as_matrix([tokens.ids])[0, tokens.codes]
-        ends = np.flatnonzero(ids != START_ID)
-        return as_matrix([*(ids[ends - back] for back in reversed(range(model.order))), np.ones_like(ends)])
-
-    parts = (listed(texts) for batch in batches for _, texts in text_chunks(batch["text"]))
-    for records in _gathered(parts):
-        yield from _ngram_blocks(model, model.order, records)
+    for batch in batches:
+        for _, texts in text_chunks(batch["text"], model.chunk_bytes()):
+            tokens = mapped.tokens(texts)
+            ids = as_matrix([tokens.ids])[0, tokens.codes]
+            ends = np.flatnonzero(ids != START_ID)
+            yield as_matrix([*(ids[ends - back] for back in reversed(range(model.order))), np.ones_like(ends)])
 
 
 def _vocabulary_shard(model: NgramModel, shard: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -214,20 +158,21 @@ def _vocabulary_shard(model: NgramModel, shard: int, records: np.ndarray) -> Ite
     ids = FIRST_WORD_ID + shard + model.shards * np.arange(len(counts))
     if ids.max(initial=0) >= 2**32:
         raise OverflowError("a model holds about four billion distinct words at most")
-    yield _block(shard, HashArray.build(hashes.astype(np.uint64), as_matrix([counts, ids]), np.uint64).to_bytes())
+    yield block_for(shard, HashArray.build(hashes.astype(np.uint64), as_matrix([counts, ids]), np.uint64).to_bytes())
 
 
 def _ngram_shard(length: int, shard: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-    yield _block(shard, HashArray.build(hash_together(records[:length]), records[length:], np.uint32).to_bytes())
+    yield block_for(shard, HashArray.build(hash_together(records[:length]), records[length:], np.uint32).to_bytes())
 
 
-def _shorter_ngrams(model: NgramModel, length: int, _: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _shorter_ngrams(shorter: CountShuffle, _: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
     """What distinct n-grams add to the `STATISTICS` of their contexts and of their suffixes.
 
     A suffix counts once per n-gram, however frequent: its count is the number of words seen before it.
     """
-    counts, none = records[length], np.zeros_like(records[length])
-    contexts = [*records[: length - 1], none, counts, counts == 1, counts == 2, counts > 2]
-    suffixes = [*records[1:length], counts > 0, none, none, none, none]
+    ngrams, counts = records[: shorter.keys + 1], records[shorter.keys + 1]
+    none = np.zeros_like(counts)
+    contexts = [*ngrams[:-1], none, counts, counts == 1, counts == 2, counts > 2]
+    suffixes = [*ngrams[1:], counts > 0, none, none, none, none]
     for fields in (contexts, suffixes):
-        yield from _ngram_blocks(model, length - 1, as_matrix(fields))
+        yield from shorter.send([as_matrix(fields)])

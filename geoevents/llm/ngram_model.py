@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 from geoevents.filesystem import FileSystem
 from geoevents.llm.arrays import grouped, hash_together, offsets_of, ranges
 from geoevents.llm.hash_arrays import HashArray
-from geoevents.llm.words import Words, hash_words
+from geoevents.llm.words import CHUNK_BYTES, Words, hash_words
 
 VOCABULARY = 0
 # An unknown word has the id 0.
@@ -32,7 +32,8 @@ END_OF_TEXT = b"\n"
 # An n-gram's count; then, of the n-grams that extend it, the total count and how many have 1, 2 or more.
 STATISTICS = ("count", "total", "once", "twice", "more")
 FOLLOWERS_PER_GROUP = 2**16
-MAX_OPEN_SHARDS = 2**14
+MAX_OPEN_SHARDS = 2**15
+CHUNK_BYTES_PER_SHARD = 2**14
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,13 @@ class NgramModel:
     def is_mounted(self) -> bool:
         return self.folder.startswith("file:")
 
+    def statistics_kept(self, length: int) -> int:
+        return 1 if length == self.order else len(STATISTICS)
+
+    def chunk_bytes(self) -> int:
+        """How much text to look up at a time, at most, so that each shard is asked for many tokens at once."""
+        return max(CHUNK_BYTES, self.shards * CHUNK_BYTES_PER_SHARD)
+
     def word_shards(self, hashes: np.ndarray) -> np.ndarray:
         return hashes % self.shards
 
@@ -125,8 +133,7 @@ class MappedModel:
     def statistics(self, ngrams: Sequence[np.ndarray]) -> np.ndarray:
         """The `STATISTICS` of n-grams, which are given as one array of word ids per position."""
         shards, hashes = self.model.ngram_shards(ngrams), hash_together(ngrams)
-        fields = 1 if len(ngrams) == self.model.order else len(STATISTICS)
-        return self._look_up(len(ngrams), shards, hashes, fields)
+        return self._look_up(len(ngrams), shards, hashes, self.model.statistics_kept(len(ngrams)))
 
     def _look_up(self, table: int, shards: np.ndarray, hashes: np.ndarray, fields: int) -> np.ndarray:
         values = np.empty((fields, len(hashes)), np.int64)

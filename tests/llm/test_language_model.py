@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from geoevents.llm import ngram_counts, ngram_model
+from geoevents.llm import count_shuffle, ngram_model
 from geoevents.llm.hash_arrays import HashArray, as_matrix, pack, unpack
 from geoevents.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, train_ngram_model
 from geoevents.llm.ngram_model import MappedModel, open_ngram_model
@@ -76,11 +76,13 @@ def assert_scores_match(spark, model, training, texts):
 
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_scores_match_the_textbook_model(spark, tmp_path, monkeypatch, order):
-    # Split every context over shards, and make tasks add up their records many times.
+    # Split every context over shards, make tasks add up their records many times, and send them in hops.
     monkeypatch.setattr(ngram_model, "FOLLOWERS_PER_GROUP", 4)
-    monkeypatch.setattr(ngram_counts, "RECORDS_AT_ONCE", 20)
+    monkeypatch.setattr(count_shuffle, "RECORDS_AT_ONCE", 20)
+    monkeypatch.setattr(count_shuffle, "MAX_DESTINATIONS", 3)
     training = zipf_texts(1, 200)
-    model = train_ngram_model(corpus(spark, enumerate(training)), str(tmp_path), order)
+    model = train_ngram_model(corpus(spark, enumerate(training)), str(tmp_path), order, text_bytes_per_shard=1250)
+    assert model.shards > 9
     assert list(model.discounts[-1]) != list(FALLBACK_DISCOUNTS)
     assert_scores_match(spark, model, training, training[:20] + zipf_texts(2, 30))
 
