@@ -1,7 +1,7 @@
 """Multiple-instance learning with gated attention (Ilse, Tomczak and Welling, 2018).
 
-Only bags have labels. The network encodes each instance, learns how much attention it deserves within
-its bag, and classifies the attention-weighted mean of the encodings.
+Only bags have labels. The network encodes each instance from its features and an embedding of its terms,
+learns how much attention it deserves within its bag, and classifies the attention-weighted mean of the encodings.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from geoevents.llm.arrays import offsets_of, owners, ranges
 
 # Features that hardly vary in training must not be blown up when they do vary later.
 LEAST_SPREAD = 0.05
+# Terms are numbers below this one, and 0 stands for none.
+TERMS = 2**15
 # The decay rates of Adam's two moments, and its guard against division by zero.
 MOMENT_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
 
 @dataclass(frozen=True)
 class Training:
+    embedding_units: int = 2
     hidden_units: int = 32
     attention_units: int = 16
     steps: int = 1200
@@ -31,9 +34,10 @@ class Training:
 
 
 class Bags(NamedTuple):
-    """The feature rows of all instances end to end, and how many each bag has: at least one."""
+    """A row of features and a row of terms per instance, and how many instances each bag has: one or more."""
 
     instances: np.ndarray
+    terms: np.ndarray
     sizes: np.ndarray
 
 
@@ -58,7 +62,8 @@ class GatedAttention:
         self.training = training
         self.center, self.spread = np.zeros(features, np.float32), np.ones(features, np.float32)
         self.weights = {
-            "encoder": random.normal(0, features**-0.5, (features, hidden)),
+            "embedding": np.zeros((training.embedding_units, TERMS)),
+            "encoder": random.normal(0, features**-0.5, (training.embedding_units + features, hidden)),
             "encoder_bias": np.zeros(hidden),
             "signal": random.normal(0, hidden**-0.5, (hidden, attention)),
             "gate": random.normal(0, hidden**-0.5, (hidden, attention)),
@@ -69,7 +74,8 @@ class GatedAttention:
 
     def forward(self, bags: Bags) -> Activations:
         weights, firsts, bag = self.weights, offsets_of(bags.sizes)[:-1], owners(bags.sizes)
-        inputs = (bags.instances - self.center) / self.spread
+        embedded = weights["embedding"].take(bags.terms, axis=1).sum(axis=2)
+        inputs = np.column_stack([embedded.T, (bags.instances - self.center) / self.spread])
         encoded = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
         signal, gate = np.tanh(encoded @ weights["signal"]), _sigmoid(encoded @ weights["gate"])
         energy = (signal * gate) @ weights["attention"]
@@ -90,7 +96,10 @@ class GatedAttention:
         d_signal, d_gate = d_gated * gate * (1 - signal**2), d_gated * signal * gate * (1 - gate)
         d_encoded = attention[:, None] * d_pooled + d_signal @ weights["signal"].T + d_gate @ weights["gate"].T
         d_encoded *= 1 - encoded**2
+        instance, place = np.nonzero(bags.terms)
+        d_embedded = (weights["encoder"][: len(weights["embedding"])] @ d_encoded.T)[:, instance]
         return {
+            "embedding": np.array([np.bincount(bags.terms[instance, place], unit, TERMS) for unit in d_embedded]),
             "encoder": inputs.T @ d_encoded,
             "encoder_bias": d_encoded.sum(axis=0),
             "signal": encoded.T @ d_signal,
@@ -110,12 +119,15 @@ class GatedAttention:
         moments, squares = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
         for step in range(1, training.steps + 1):
             chosen = random.integers(len(labels), size=training.bags_per_step)
-            batch = Bags(bags.instances[ranges(firsts[chosen], bags.sizes[chosen])], bags.sizes[chosen])
+            rows = ranges(firsts[chosen], bags.sizes[chosen])
+            batch = Bags(bags.instances[rows], bags.terms[rows], bags.sizes[chosen])
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             warm_up = np.sqrt(1 - SQUARE_DECAY**step) / (1 - MOMENT_DECAY**step)
             for name, gradient in self.gradients(batch, labels[chosen]).items():
                 moments[name] = MOMENT_DECAY * moments[name] + (1 - MOMENT_DECAY) * gradient
-                squares[name] = SQUARE_DECAY * squares[name] + (1 - SQUARE_DECAY) * gradient**2
+                # All terms share one step size. With its own, a term seen once would be learned by heart.
+                square = np.max(gradient**2) if name == "embedding" else gradient**2
+                squares[name] = SQUARE_DECAY * squares[name] + (1 - SQUARE_DECAY) * square
                 direction = warm_up * moments[name] / (np.sqrt(squares[name]) + EPSILON)
                 self.weights[name] -= rate * (direction + training.weight_decay * self.weights[name])
 

@@ -8,11 +8,10 @@ from collections.abc import Sequence
 import numpy as np
 
 from geoevents.llm.arrays import hash_together, offsets_of, owners, ranges, seen_before
-from geoevents.llm.attention import Bags
+from geoevents.llm.attention import TERMS, Bags
 from geoevents.llm.words import Words
 
 PASSAGE_WORDS = 64
-WORD_BUCKETS = 64
 WORD_LENGTHS = 16
 # Each entry is one class of bytes, and all other bytes form a last one.
 BYTE_CLASSES = ("aeiouy", "bcdfghjklmnpqrstvwxz", string.ascii_uppercase, string.digits, *" \n", *string.punctuation)
@@ -21,14 +20,14 @@ CLASS_OF_BYTE = bytes(
     for byte in range(256)
 )
 REPEAT_FEATURES = 3
-FEATURES = len(BYTE_CLASSES) + 1 + WORD_BUCKETS + WORD_LENGTHS + REPEAT_FEATURES + 1
+FEATURES = len(BYTE_CLASSES) + 1 + WORD_LENGTHS + REPEAT_FEATURES + 1
 
 
 def describe_passages(texts: Sequence[bytes]) -> Bags:
     """Cut each whole text into equal passages of at most `PASSAGE_WORDS` words; an empty one has one.
 
-    A passage is described by the square roots of shares: of byte classes, hashed words and word lengths,
-    of words that repeat something earlier, and of the words that it has room for.
+    A passage's terms are its distinct words, hashed. Its features are the square roots of shares: of byte
+    classes and word lengths, of words that repeat something earlier, and of the words that it has room for.
     """
     words = Words(texts)
     sizes = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
@@ -42,19 +41,17 @@ def describe_passages(texts: Sequence[bytes]) -> Bags:
 
     hashes = words.distinct_hashes()[words.codes]
     previous = [np.where(ranges(0, words.counts) < back, 0, np.roll(hashes, back)) for back in (1, 2)]
-    repeats = (
-        hashes == previous[0],
-        seen_before(passage << 32 | words.codes),
-        seen_before(hash_together([text, hashes, *previous])),
-    )
+    seen_in_passage = seen_before(passage << 32 | words.codes)
+    repeats = hashes == previous[0], seen_in_passage, seen_before(hash_together([text, hashes, *previous]))
+    terms = np.zeros((len(word_counts), PASSAGE_WORDS), np.uint16)
+    terms[passage, ranges(0, word_counts)] = np.where(seen_in_passage, 0, 1 + hashes % (TERMS - 1))
     shares = [
         _shares(np.diff(byte_offsets), byte_classes, len(BYTE_CLASSES) + 1),
-        _shares(word_counts, (hashes % WORD_BUCKETS).astype(np.uint8), WORD_BUCKETS),
         _shares(word_counts, (words.stops - words.starts).clip(max=WORD_LENGTHS) - 1, WORD_LENGTHS),
         *[_shares(word_counts, repeated, 2)[:, 1] for repeated in repeats],
         word_counts / PASSAGE_WORDS,
     ]
-    return Bags(np.sqrt(np.column_stack(shares)).astype(np.float16), sizes)
+    return Bags(np.sqrt(np.column_stack(shares)).astype(np.float16), terms, sizes)
 
 
 def _shares(lengths: np.ndarray, classes: np.ndarray, class_count: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geoevents.llm.arrays import offsets_of
 from geoevents.llm.attention import Bags, GatedAttention, Training
 from geoevents.llm.corpus import keyed_texts, unused_name, whole_text
-from geoevents.llm.passages import FEATURES, describe_passages
+from geoevents.llm.passages import FEATURES, PASSAGE_WORDS, describe_passages
 from geoevents.llm.words import limit_batches, text_chunks
 from geoevents.workspace import materialize, sized_for_join
 
@@ -47,7 +47,7 @@ def fit_quality_model(
     drawn = targets.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     chosen = sized_for_join(drawn.orderBy("draw").limit(max_documents), max_documents)
     described = keyed_texts(docs).join(chosen, "doc_id").mapInArrow(
-        _describe_examples, "draw long, variant long, target double, size long, features binary"
+        _describe_examples, "draw long, variant long, target double, size long, features binary, terms binary"
     )
     examples = materialize(described.where(F.col("size") <= max_passages).dropDuplicates(["draw", "variant"]))
 
@@ -59,7 +59,9 @@ def fit_quality_model(
         is_sampled = (F.col("draw") < last.draw) | (F.col("draw") == last.draw) & (F.col("variant") <= last.variant)
         sample = sorted(examples.where(is_sampled).collect())
         instances = np.frombuffer(b"".join(example.features for example in sample), np.float16)
-        bags = Bags(instances.reshape(-1, FEATURES), np.array([example.size for example in sample]))
+        terms = np.frombuffer(b"".join(example.terms for example in sample), np.uint16)
+        sizes = np.array([example.size for example in sample])
+        bags = Bags(instances.reshape(-1, FEATURES), terms.reshape(-1, PASSAGE_WORDS), sizes)
         model.fit(bags, np.array([example.target for example in sample]))
     return model
 
@@ -100,7 +102,7 @@ def _judgement(spark: SparkSession, model: GatedAttention) -> Column:
 def _describe_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):
-            instances, sizes = describe_passages(texts)
-            features = [bag.tobytes() for bag in np.split(instances, offsets_of(sizes)[1:-1])]
+            *matrices, sizes = describe_passages(texts)
+            features, terms = ([bag.tobytes() for bag in np.split(each, offsets_of(sizes)[1:-1])] for each in matrices)
             kept = {name: batch[name][rows] for name in ("draw", "variant", "target")}
-            yield pa.record_batch({**kept, "size": sizes, "features": features})
+            yield pa.record_batch({**kept, "size": sizes, "features": features, "terms": terms})

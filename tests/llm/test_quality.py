@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from geoevents.llm import attention
 from geoevents.llm.attention import Bags, GatedAttention, Training
-from geoevents.llm.passages import PASSAGE_WORDS, describe_passages
+from geoevents.llm.passages import FEATURES, PASSAGE_WORDS, describe_passages
 from geoevents.llm.quality import fit_quality_model, keep_good_documents, score_quality
 from geoevents.workspace import small_table
 from tests.llm.corpora import assert_clashing_columns_kept, corpus, prose, with_clashing_columns
@@ -40,10 +41,12 @@ def model(pages, labels):
     return fit_quality_model(pages, labels, training=QUICK)
 
 
-def test_gradients_match_finite_differences():
+def test_gradients_match_finite_differences(monkeypatch):
+    monkeypatch.setattr(attention, "TERMS", 7)
     draw, network = np.random.default_rng(0), GatedAttention(5, Training(hidden_units=4, attention_units=3))
     network.weights = {name: draw.normal(size=weights.shape) for name, weights in network.weights.items()}
-    bags, labels = Bags(draw.normal(size=(8, 5)), np.array([1, 3, 4])), np.array([1.0, 0.0, 1.0])
+    bags = Bags(draw.normal(size=(8, 5)), draw.integers(1, 7, (8, 3)), np.array([1, 3, 4]))
+    labels = np.array([1.0, 0.0, 1.0])
 
     def loss_after(name, at, step):
         network.weights[name][at] += step
@@ -65,8 +68,17 @@ def test_attention_finds_the_one_bad_passage_of_held_out_pages(pages, model):
 
 def test_a_text_is_described_alike_whatever_its_neighbours():
     texts = [b"a a a", b"", b" a a a\n", page(1)[0].encode(), b"a"]
-    alone = np.concatenate([describe_passages([text]).instances for text in texts])
-    assert np.array_equal(describe_passages(texts).instances, alone)
+    alone = map(np.concatenate, zip(*[describe_passages([text]) for text in texts]))
+    assert all(map(np.array_equal, describe_passages(texts), alone))
+
+
+def test_the_encoder_learns_single_words():
+    labels = np.arange(800) % 2
+    texts = [f"{prose(at, 90)} {'tomato' if good else 'casino'} {prose(-at, 90)}" for at, good in enumerate(labels)]
+    known, held_out = (describe_passages([text.encode() for text in some]) for some in (texts[:600], texts[600:]))
+    network = GatedAttention(FEATURES, QUICK)
+    network.fit(known, labels[:600])
+    assert np.mean(network.forward(held_out).score.round() == labels[600:]) >= 0.9
 
 
 def test_the_sample_is_bounded_and_ignores_partitioning_and_useless_labels(spark, pages, labels, monkeypatch):
