@@ -21,9 +21,9 @@ from geoevents.llm.recipe import read_documents, read_table
 from geoevents.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from geoevents.llm.sentence_spans import remove_repeated_spans
 from geoevents.llm.simhash import near_duplicates
-from geoevents.llm.url_rules import RULES, judge_urls
+from geoevents.llm.url_rules import judge_urls
 from geoevents.llm.winnowing import remove_repeated_lines
-from geoevents.workspace import scratch_path, small_table
+from geoevents.workspace import scratch_path
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the rule that fits them best, and whether the page is allowed."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), small_table(spark, recipe.URL_RULES, RULES))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), recipe.url_rules(spark))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -46,6 +46,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def url_rules(spark: SparkSession) -> DataFrame:
+    rules = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    return spark.range(0, 1, 1, 1).select(F.inline(rules)).toDF("host", "path", "verdict")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a row's id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -53,6 +53,7 @@ def with_open_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     Open prefixes differ in length, so the stack is a set of bits with one slot per length. Both ends of
     an interval flip its bit, and a running XOR is the sweep. The sorted events are cut into ranges, each
     of which starts from the stack that the earlier ones leave. Points of one hot key span many ranges.
+    Only the distinct lengths are collected, and the longest prefix bounds their number.
     """
     prefixes = prefixes.toDF("prefix").distinct().withColumn("length", F.length("prefix"))
     lengths = sorted(row.length for row in prefixes.select("length").distinct().collect())
