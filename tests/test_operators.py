@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from datetime import date, timedelta
 
@@ -10,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoevents.analytics.sketches import frequent_points
-from geoevents.functions.geometry import POLYGONS_TYPE, bounds, ring_edges
+from geoevents.functions.geometry import METRES_PER_LAT, METRES_PER_LON, POLYGONS_TYPE, bounds, ring_edges
 from geoevents.operators import components, proximity
 from geoevents.operators.components import connected_components
 from geoevents.operators.crossings import edge_cells, self_crossing_shapes
 from geoevents.operators.measures import cell_shares
+from geoevents.operators.overlaps import shared_surfaces
 from geoevents.operators.proximity import Reach, neighbours, ranked_sites, weighted_sites
 from geoevents.operators.repair import repair_shapes
 from geoevents.operators.smoothing import smooth
@@ -173,3 +175,33 @@ def test_a_stray_vertex_does_not_make_all_edges_meet(spark):
 
     assert max(pairs.values()) <= 2 * pairs["plain"] < 50 * len(plain)
     assert self_crossing_shapes(rings, "name").collect() == [("crossed",)]
+
+
+def test_a_large_ring_with_a_stray_vertex_is_repaired(spark):
+    circle = np.exp(2j * np.pi * np.arange(16_000) / 16_000) * 0.01 + complex(-73.6, 45.5)
+    ring = [(p.real, p.imag) for p in np.insert(circle, 6_000, 0).tolist()]
+    shapes = frame(spark, [(1, [[ring]])], f"zone_id bigint, polygons {POLYGONS_TYPE}")
+    [repaired] = repair_shapes(shapes, "zone_id").collect()
+    assert repaired.rebuilt and list(map(len, repaired.polygons)) == [1, 1, 1]
+
+
+def test_the_probes_of_a_hot_patch_are_spread_over_tasks(spark):
+    probes = spark.range(0, 150_000, 1, 1).selectExpr("45.5 + id % 400 * 1e-6 lat", "-73.6 + id div 400 * 1e-6 lon")
+    found = neighbours(probes, weighted_sites(probes.limit(3)), Reach(200))
+    rows_per_task = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 450_000 and max(rows_per_task) < 0.4 * sum(rows_per_task)
+
+
+def test_shared_surfaces_with_holes_borders_copies_and_many_edges(spark):
+    chance, angles = np.random.default_rng(5), np.exp(2j * np.pi * np.arange(70) / 70)
+    shapes = [[[square(0, 0, 4, 4), square(1, 1, 3, 3)]], [[square(1, 1, 3, 3)]], [[square(4, 0, 5, 1)]]]
+    shapes += [shapes[0], [[square(0.2, 0.2, 0.21, 0.21)]], [[square(-9, -9, 9, 9)], [square(0, 0, 11, 2)]]]
+    for centre in chance.uniform(0, 5, 4):
+        shapes.append([[[(p.real, p.imag) for p in (centre + angles * chance.uniform(1, 3, 70)).tolist()]]])
+    rows = [(at, [[list(map(tuple, ring)) for ring in part] for part in shape]) for at, shape in enumerate(shapes)]
+    valid = repair_shapes(frame(spark, rows, f"id int, polygons {POLYGONS_TYPE}"), "id")
+
+    found = {(a, b): m2 / METRES_PER_LON / METRES_PER_LAT for a, b, m2 in shared_surfaces(valid, "id").collect()}
+
+    for a, b in itertools.combinations(range(len(shapes)), 2):
+        assert found.get((a, b), 0) == pytest.approx(plain_geometry.common_surface(shapes[a], shapes[b]), abs=1e-9)
