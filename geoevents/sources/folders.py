@@ -54,7 +54,7 @@ def read_raw(
         reader = _recursive(spark.read) if False in is_parquet else spark.read
         tables.append(normalize_columns(reader.parquet(path, pathGlobFilter=only_parquet, mergeSchema=True)))
     if False in is_parquet:
-        checked = read_zone(spark, path, "", file_format, separator, required)
+        checked = read_zone(spark, path, "", file_format, separator, required, skip_parquet=True)
         tables.append(_typed(_all_records(checked)) if infer_types else _all_records(checked))
     if len(tables) > 1:
         tables = [table.select(*[table[name].cast("string") for name in table.columns]) for table in tables]
@@ -78,6 +78,7 @@ def read_zone(
     file_format: str | None = None,
     separator: str = ",",
     required: Sequence[str] | None = None,
+    skip_parquet: bool = False,
 ) -> DataFrame:
     """The mixed text files of one dataset, each checked on its own as by `check_files`.
 
@@ -85,7 +86,7 @@ def read_zone(
     documents and small CSV files are held whole.
     """
     file_path = F.col("_metadata.file_path")
-    from_path = F.when(~file_path.endswith(".parquet"), detected_format(file_path))
+    from_path = F.when(~(file_path.endswith(".parquet") & F.lit(skip_parquet)), detected_format(file_path))
     chosen = F.lit(file_format) if file_format else from_path
     is_large_csv = (chosen == "csv") & (F.col("_metadata.file_size") > WHOLE_CSV_BYTES)
     by_line = _recursive(spark.read).text(path, lineSep="\n")
@@ -121,7 +122,7 @@ def _pieces(lines: DataFrame) -> DataFrame:
 
 def _all_records(checked: DataFrame) -> DataFrame:
     """Every record with every field, unless some file that holds anything was refused."""
-    is_refused = F.expr("status != 'ok' AND NOT fields <=> ''")
+    is_refused = F.expr("status != 'ok' AND (fields = '' AND size(parsed.records) = 0) IS NOT TRUE")
     checked, found = materialize_measured(
         checked,
         refused=F.count_if(is_refused),

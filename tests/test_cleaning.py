@@ -114,6 +114,7 @@ def test_snapshots_may_drift_in_key_case_column_order_and_extra_columns(spark, t
     ("name", "content", "complaint"),
     [
         ("cut.json", '[{"pdq": 1}, {"pd', "cut.json unreadable"),
+        ("error.ndjson", "<html>", "error.ndjson missing_columns"),
         ("twice.csv", "pdq,PDQ\n1,2", "twice.csv collision"),
         ("short.csv", "pdq,date,categorie,quart\n1,2,3,4", "short.csv missing_columns latitude,longitude"),
     ],
