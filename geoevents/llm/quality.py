@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.llm.arrays import offsets_of
@@ -24,6 +24,7 @@ from geoevents.workspace import materialize, sized_for_join
 MAX_TRAINING_DOCUMENTS = 12_000
 MAX_TRAINING_PASSAGES = 120_000
 THRESHOLD = 0.5
+EXAMPLES = "draw long, variant long, target double, size long, features binary, terms binary"
 
 
 def fit_quality_model(
@@ -42,22 +43,15 @@ def fit_quality_model(
     averaged, and a repeated document counts once. With no labels at all, every text scores one half.
     """
     limit_batches(docs.sparkSession)
-    usable = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    usable = labels.select("doc_id", F.col("quality").try_cast("double")).where("quality IN (0, 1)")
+    usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     targets = usable.groupBy("doc_id").agg(F.avg("quality").alias("target"))
     drawn = targets.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     chosen = sized_for_join(drawn.orderBy("draw").limit(max_documents), max_documents)
-    described = keyed_texts(docs).join(chosen, "doc_id").mapInArrow(
-        _describe_examples, "draw long, variant long, target double, size long, features binary, terms binary"
-    )
-    examples = materialize(described.where(F.col("size") <= max_passages).dropDuplicates(["draw", "variant"]))
+    described = keyed_texts(docs).join(chosen, "doc_id").mapInArrow(_describe_examples, EXAMPLES)
 
-    in_order = examples.orderBy("draw", "variant").select("draw", "variant", "size").take(max_documents)
-    fitting = np.searchsorted(np.cumsum([example.size for example in in_order]), max_passages, "right")
     model = GatedAttention(FEATURES, training)
-    if fitting:
-        last = in_order[fitting - 1]
-        is_sampled = (F.col("draw") < last.draw) | (F.col("draw") == last.draw) & (F.col("variant") <= last.variant)
-        sample = sorted(examples.where(is_sampled).collect())
+    if sample := _first_examples(described, max_documents, max_passages):
         instances = np.frombuffer(b"".join(example.features for example in sample), np.float16)
         terms = np.frombuffer(b"".join(example.terms for example in sample), np.uint16)
         sizes = np.array([example.size for example in sample])
@@ -83,6 +77,17 @@ def keep_good_documents(docs: DataFrame, model: GatedAttention, threshold: float
     return docs.where(_judgement(docs.sparkSession, model)["score"] >= threshold)
 
 
+def _first_examples(described: DataFrame, max_documents: int, max_passages: int) -> list[Row]:
+    """The distinct examples in their drawn order, as far as they fit in both bounds."""
+    examples = materialize(described.where(F.col("size") <= max_passages).dropDuplicates(["draw", "variant"]))
+    place = F.array("draw", "variant")
+    in_order = examples.select(place.alias("place"), "size").orderBy("place").take(max_documents)
+    fitting = np.searchsorted(np.cumsum([example.size for example in in_order]), max_passages, "right")
+    if not fitting:
+        return []
+    return sorted(examples.where(place <= F.lit(in_order[fitting - 1].place)).collect())
+
+
 def _judgement(spark: SparkSession, model: GatedAttention) -> Column:
     limit_batches(spark)
 
