@@ -35,7 +35,8 @@ def score_perplexity(docs: DataFrame, model: NgramModel) -> DataFrame:
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         mapped = MappedModel(model)
         for texts in columns:
-            yield pa.concat_arrays([_score_texts(mapped, chunk) for _, chunk in text_chunks(texts, model.chunk_bytes())])
+            chunks = text_chunks(texts, model.chunk_bytes())
+            yield pa.concat_arrays([_score_texts(mapped, chunk) for _, chunk in chunks])
 
     name = unused_name(docs, "_scores")
     scored = docs.withColumn(name, score(whole_text()))
