@@ -1,8 +1,6 @@
 from __future__ import annotations
 
-import math
 import random
-from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -16,47 +14,8 @@ from geoevents.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, t
 from geoevents.llm.ngram_model import MappedModel, open_ngram_model
 from geoevents.llm.perplexity import score_perplexity, token_probabilities
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ascii_words, assert_clashing_columns_kept, corpus, prose, with_clashing_columns
-
-START, END = "<start mark>", "<end mark>"
-
-
-class PlainModel:
-    """Interpolated modified Kneser-Ney as the textbook has it, in dictionaries."""
-
-    def __init__(self, texts, order):
-        self.order = order
-        counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
-        self.words = Counter(ngram[-1] for ngram in counts.elements())
-        self.followers, self.discounts = defaultdict(dict), {}
-        for length in range(order, 0, -1):
-            frequencies = Counter(counts.values())
-            self.discounts[length] = (0, *estimate_discounts([frequencies[count] for count in (1, 2, 3, 4)]))
-            for ngram, count in counts.items():
-                self.followers[ngram[:-1]][ngram[-1]] = count
-            counts = Counter(ngram[1:] for ngram in counts)
-
-    def ngrams(self, text):
-        tokens = [START] * (self.order - 1) + ascii_words(text) + [END]
-        return list(zip(*[tokens[shift:] for shift in range(self.order)]))
-
-    def probability(self, ngram):
-        if not ngram:
-            return 1 / (len(self.words) + 1)
-        shorter, followers = self.probability(ngram[1:]), self.followers.get(ngram[:-1])
-        if not followers:
-            return shorter
-        discounts, count = self.discounts[len(ngram)], followers.get(ngram[-1], 0)
-        released = sum(discounts[min(each, 3)] for each in followers.values())
-        return (count - discounts[min(count, 3)] + released * shorter) / sum(followers.values())
-
-    def scores(self, text):
-        ngrams = Counter(self.ngrams(text))
-        counts = [self.words[ngram[-1]] for ngram in ngrams.elements()]
-        total = self.words.total() + 0.1 * (len(self.words) + 1)
-        base = math.fsum(math.log10((count + 0.1) / total) for count in counts)
-        score = math.fsum(times * math.log10(self.probability(ngram)) for ngram, times in ngrams.items())
-        return len(counts), sum(map(bool, counts)), base, score
+from tests.llm.corpora import assert_clashing_columns_kept, corpus, prose, with_clashing_columns
+from tests.llm.plain import PlainModel
 
 
 def zipf_texts(seed, count):

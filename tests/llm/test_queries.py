@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import subprocess
 import sys
 import zlib
@@ -21,15 +22,14 @@ from geoevents.llm.sql import statement
 from geoevents.workspace import materialize, small_table
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.llm.corpora import assert_clashing_columns_kept, with_clashing_columns
-from tests.llm.test_language_model import PlainModel
-from tests.llm.test_secret_scan import plain_known_spans
-from tests.llm.test_simhash import all_links, groups_of, plain_fingerprint
+from tests.llm.plain import PlainModel, all_links, groups_of, plain_fingerprint, plain_known_spans
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 USE_PYTHON = """
     substring_dedup quality_scores language_model_scores simhash_groups benchmark_contamination secret_spans
     exact_dedup
 """.split()
+BUILT_INS_ONLY = ["line_dedup", "url_verdicts", "source_mix"]
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +120,16 @@ def test_source_mix_meets_the_target_weights(spark, data_root):
     assert shares == pytest.approx(recipe.TARGET_WEIGHTS["domain"], abs=1)
 
 
+@pytest.mark.parametrize("name", BUILT_INS_ONLY)
+def test_no_step_of_the_query_runs_python_or_a_product(spark, folder, monkeypatch, capsys, name):
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    getattr(queries, name)(spark, folder).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 1 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
 def test_workers_need_no_copy_of_the_package(folder, tmp_path):
     script = f"""
 import sys

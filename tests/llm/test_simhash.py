@@ -3,40 +3,12 @@ from __future__ import annotations
 import random
 
 import pytest
-import xxhash
 
 from geoevents.llm.simhash import Grid, drop_near_duplicates, near_duplicates, spanning_links
 from geoevents.workspace import small_table
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ascii_words, assert_clashing_columns_kept, corpus, prose, with_clashing_columns
-
-
-def signed(bits):
-    return bits - (bits >> 63 << 64)
-
-
-def plain_fingerprint(text):
-    words = ascii_words(text)
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, min(len(words), 1)))]
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), seed=42) for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
-
-
-def distance(a, b):
-    return ((a ^ b) % 2**64).bit_count()
-
-
-def groups_of(nodes, links):
-    group = {node: {node} for node in nodes}
-    for a, b in links:
-        if group[a] is not group[b]:
-            merged = group[a] | group[b]
-            group.update(dict.fromkeys(merged, merged))
-    return group
-
-
-def all_links(fingerprints, max_distance):
-    return [(a, b) for a in fingerprints for b in fingerprints if a < b and distance(a, b) <= max_distance]
+from tests.llm.corpora import assert_clashing_columns_kept, corpus, prose, with_clashing_columns
+from tests.llm.plain import all_links, groups_of, plain_fingerprint, signed
 
 
 @pytest.mark.parametrize(
