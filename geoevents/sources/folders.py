@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from geoevents.functions.csv_text import without_byte_order_mark
 from geoevents.operators.cleaning import normalize_columns
 from geoevents.sources.documents import detected_format
 from geoevents.sources.pieces import as_csv_documents, joined_in_order
@@ -22,7 +23,8 @@ from geoevents.workspace import materialize, materialize_measured, sized_for_joi
 
 log = logging.getLogger(__name__)
 
-WHOLE_CSV_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 16 * 2**20
+COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
 LINES_PER_PIECE = 2_000
 FILES_NAMED_IN_ERRORS = 5
 
@@ -82,24 +84,26 @@ def read_zone(
 ) -> DataFrame:
     """The mixed text files of one dataset, each checked on its own as by `check_files`.
 
-    NDJSON files and large CSV files are read line by line, and so are spread over many tasks. Only JSON
-    documents and small CSV files are held whole.
+    Large or compressed CSV and NDJSON files are read line by line, and parsed in pieces by many tasks.
+    Only small files and JSON documents are held whole.
     """
     file_path = F.col("_metadata.file_path")
     from_path = F.when(~(file_path.endswith(".parquet") & F.lit(skip_parquet)), detected_format(file_path))
     chosen = F.lit(file_format) if file_format else from_path
-    is_large_csv = (chosen == "csv") & (F.col("_metadata.file_size") > WHOLE_CSV_BYTES)
-    by_line = _recursive(spark.read).text(path, lineSep="\n")
-    whole = _recursive(spark.read).text(path, wholetext=True)
+    is_large = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) | file_path.rlike(COMPRESSED)
+    by_line = _recursive(spark.read).text(path, lineSep="\n").where(is_large)
+    whole = _recursive(spark.read).text(path, wholetext=True).where((chosen == "json") | chosen.isNotNull() & ~is_large)
+    # Spark drops a byte-order mark when it reads by line, and a small file must fare no worse.
+    unmarked = F.when(chosen == "ndjson", without_byte_order_mark(F.col("value"))).otherwise(F.col("value"))
 
     def files(documents: DataFrame) -> DataFrame:
-        return as_raw_files(documents, dataset, separator)
+        return as_raw_files(documents, dataset, separator).drop("place")
 
-    pieces = as_csv_documents(_pieces(by_line.where(is_large_csv)), "file_path", separator)
+    csv_pieces = as_csv_documents(_pieces(by_line.where(chosen == "csv")), "file_path", separator)
     parts = [
-        check_files(files(_with_path(whole.where((chosen != "ndjson") & ~is_large_csv))), file_format, required),
-        check_lines(files(_with_path(by_line.where(chosen == "ndjson"))), required),
-        check_files(files(pieces), "csv", required).where("status = 'ok' OR is_first").drop("place", "is_first"),
+        check_files(files(whole.select(file_path, unmarked.alias("file_content"))), file_format, required),
+        check_lines(files(_pieces(by_line.where(chosen == "ndjson"))), required),
+        check_files(files(csv_pieces), "csv", required).where("status = 'ok' OR is_first").drop("is_first"),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -122,7 +126,8 @@ def _pieces(lines: DataFrame) -> DataFrame:
 
 def _all_records(checked: DataFrame) -> DataFrame:
     """Every record with every field, unless some file that holds anything was refused."""
-    is_refused = F.expr("status != 'ok' AND (fields = '' AND size(parsed.records) = 0) IS NOT TRUE")
+    holds_nothing = "fields = '' AND size(parsed.records) + size(parsed.malformed) = 0"
+    is_refused = F.expr(f"status != 'ok' AND ({holds_nothing}) IS NOT TRUE")
     checked, found = materialize_measured(
         checked,
         refused=F.count_if(is_refused),

@@ -131,10 +131,10 @@ def test_malformed_lines_are_reported(spark, mixed_zone, caplog):
 
 
 @pytest.fixture(params=["whole", "in pieces"])
-def csv_size(request, spark, monkeypatch):
-    """Read CSV files as small ones, or as large ones that are split over tasks and cut every few lines."""
+def file_size(request, spark, monkeypatch):
+    """Read files as small ones, or as large ones that are split over tasks and cut every few lines."""
     if request.param == "in pieces":
-        monkeypatch.setattr(folders, "WHOLE_CSV_BYTES", 0)
+        monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", 0)
         monkeypatch.setattr(folders, "LINES_PER_PIECE", 2)
         spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
         spark.conf.set("spark.sql.files.maxPartitionNum", "8")
@@ -143,7 +143,7 @@ def csv_size(request, spark, monkeypatch):
     spark.conf.unset("spark.sql.files.maxPartitionNum")
 
 
-def test_csv_files_give_the_same_records_at_every_size(spark, tmp_path, csv_size):
+def test_csv_files_give_the_same_records_at_every_size(spark, tmp_path, file_size):
     draw, cells = random.Random(1), ["7", "é", 'say "', "a\r\nb", "\n\n\n\n\n", '",\n"', "x,y\n"]
     records = [tuple(draw.choices(cells, k=3)) for _ in range(500)]
     written = {cell: '"' + cell.replace('"', '""') + '"' if "\n" in cell else cell for cell in cells}
@@ -155,7 +155,7 @@ def test_csv_files_give_the_same_records_at_every_size(spark, tmp_path, csv_size
     assert sorted(table.collect()) == sorted([*records, ("1", "2", "cut\noff")])
 
 
-def test_files_on_disk_give_the_records_of_the_same_files_in_a_table(spark, data_root, tmp_path, csv_size):
+def test_files_on_disk_give_the_records_of_the_same_files_in_a_table(spark, data_root, tmp_path, file_size):
     files = Inputs(spark, str(data_root / "sf0.01")).raw_files().fillna({"sep": ","}).dropna()
     groups = {}
     for file in files.collect():
@@ -171,11 +171,11 @@ def test_files_on_disk_give_the_records_of_the_same_files_in_a_table(spark, data
     assert_same_rows(on_disk, file_records(check_files(files)).drop("file_path").collect())
 
 
-@pytest.mark.parametrize("whole_csv_bytes", [folders.WHOLE_CSV_BYTES, 0])
+@pytest.mark.parametrize("whole_file_bytes", [folders.WHOLE_FILE_BYTES, 0])
 def test_a_zone_on_disk_sets_bad_files_and_lines_aside(
-    spark, mixed_zone, tmp_path, monkeypatch, whole_csv_bytes
+    spark, mixed_zone, tmp_path, monkeypatch, whole_file_bytes
 ):
-    monkeypatch.setattr(folders, "WHOLE_CSV_BYTES", whole_csv_bytes)
+    monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", whole_file_bytes)
     (mixed_zone / "2024-04/twice.csv").write_bytes(f"\r\n{HEADER},PDQ\r\n1,2".encode())
     reordered = "pdq,quart,date,categorie,longitude,latitude\n8,,2024,,-74,46"
     (mixed_zone / "2024-04/reordered.csv").write_text(reordered)
