@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoevents.llm.arrays import bounded_slices, owners, ranges
 from geoevents.llm.corpus import KEY, attach, document_key, keyed_texts, unused_name
 from geoevents.llm.words import limit_batches, text_chunks
 from geoevents.operators.components import connected_components, least_connected
@@ -36,9 +35,9 @@ HASH_SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHINGLES_AT_ONCE = 2**15
-PAIRS_AT_ONCE = 2**20
+RESIDENTS_AT_ONCE = 128
 # About this many pairs can be compared in the time that it takes to shuffle one row.
-PAIRS_PER_ROW = 300
+PAIRS_PER_ROW = 1000
 
 
 @dataclass(frozen=True)
@@ -156,7 +155,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, grid: Grid | None
         F.collect_list(F.when(F.col("home"), F.col("fingerprint"))).alias("residents"),
         F.collect_list(F.when(~F.col("home"), F.col("fingerprint"))).alias("visitors"),
     )
-    return tiles.where(F.size("residents") > 0).mapInArrow(
+    return tiles.where("size(residents) > 0 AND (size(visitors) > 1 OR visitors != residents)").mapInArrow(
         partial(_link_within_tiles, grid, max_distance), "a long, b long"
     )
 
@@ -240,25 +239,36 @@ def _link_within_tiles(
     grid: Grid, max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for tiles in batches:
-        nodes = roots = np.empty(0, np.uint64)
-        for a, b in _close_pairs(tiles, grid.segment_bits, max_distance):
-            if len(a):
-                nodes, roots = least_connected(np.append(nodes, a), np.append(roots, b))
-        yield pa.record_batch({"a": roots.view(np.int64), "b": nodes.view(np.int64)}).filter(nodes != roots)
-
-
-def _close_pairs(
-    tiles: pa.RecordBatch, segment_bits: int, max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a tile's visitors and residents that pass the Manhattan bound and then the exact test."""
-    residents, visitors = (tiles[side].flatten().to_numpy().view(np.uint64) for side in ("residents", "visitors"))
-    resident_points, visitor_points = (_unary_points(side, segment_bits) for side in (residents, visitors))
-    tile = owners(tiles["visitors"].value_lengths().to_numpy())
-    offsets = tiles["residents"].offsets.to_numpy()
-    first_host, hosts = offsets[tile] - offsets[0], np.diff(offsets)[tile]
-    for some in bounded_slices(hosts, PAIRS_AT_ONCE):
-        guest, host = some.start + owners(hosts[some]), ranges(first_host[some], hosts[some])
-        in_range = np.bitwise_count(visitor_points[guest] ^ resident_points[host]) <= max_distance
-        a, b = visitors[guest[in_range]], residents[host[in_range]]
-        linked = (a != b) & (np.bitwise_count(a ^ b) <= max_distance)
-        yield a[linked], b[linked]
+        sides = (_embedded(tiles[side], grid.segment_bits) for side in ("visitors", "residents"))
+        links = [found for tile in zip(*sides) for found in _tile_links(*tile, max_distance)]
+        if links:
+            nodes, roots = least_connected(*np.concatenate(links, axis=1))
+            yield pa.record_batch({"a": roots.view(np.int64), "b": nodes.view(np.int64)}).filter(nodes != roots)
+
+
+def _embedded(lists: pa.ListArray, segment_bits: int) -> Iterator[np.ndarray]:
+    """Each list of fingerprints as two rows: the fingerprints and their unary points."""
+    fingerprints = lists.values.to_numpy().view(np.uint64)
+    both = np.stack([fingerprints, _unary_points(fingerprints, segment_bits)])
+    return (both[:, start:stop] for start, stop in pairwise(lists.offsets.to_numpy()))
+
+
+def _tile_links(visitors: np.ndarray, residents: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Link the pairs that pass the Manhattan bound and then the exact test, unless connected already."""
+    (guests, guest_points), (hosts, host_points) = visitors, residents
+    guest_groups, host_groups = guests, hosts
+    for start in range(0, len(hosts), RESIDENTS_AT_ONCE):
+        some = slice(start, start + RESIDENTS_AT_ONCE)
+        candidates = np.bitwise_count(host_points[some, None] ^ guest_points) <= max_distance
+        candidates &= host_groups[some, None] != guest_groups
+        host, guest = np.divmod(np.flatnonzero(candidates) + start * len(guests), len(guests))
+        linked = np.bitwise_count(hosts[host] ^ guests[guest]) <= max_distance
+        if linked.any():
+            merged = np.stack(least_connected(host_groups[host[linked]], guest_groups[guest[linked]]))
+            guest_groups, host_groups = (_renamed(groups, *merged) for groups in (guest_groups, host_groups))
+            yield merged
+
+
+def _renamed(groups: np.ndarray, sorted_old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(sorted_old, groups).clip(max=len(new) - 1)
+    return np.where(sorted_old[at] == groups, new[at], groups)
