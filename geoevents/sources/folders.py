@@ -45,19 +45,21 @@ def read_raw(
     `read_zone` sets all of these aside instead. Values are text unless `infer_types` is on, which turns
     the code 007 into 7.
     """
+    is_parquet = F.lit(file_format == "parquet") if file_format else F.col("path").endswith(".parquet")
     listing = _recursive(spark.read).load(path, "binaryFile")
-    kinds = listing.select(F.lit(file_format == "parquet") if file_format else F.col("path").endswith(".parquet"))
-    is_parquet = {kind for (kind,) in kinds.distinct().collect()}
-    if not is_parquet:
+    kinds = F.bool_or(is_parquet), F.bool_or(~is_parquet), F.bool_and(F.col("path").rlike("=[^/]*/[^/]*$"))
+    has_parquet, has_text, is_partitioned = listing.select(*kinds).first()
+    if not (has_parquet or has_text):
         raise ValueError(f"there is no data at {path}")
     tables = []
-    if True in is_parquet:
+    if has_parquet:
         only_parquet = "*" if file_format else "*.parquet"
-        reader = _recursive(spark.read) if False in is_parquet else spark.read
+        # Only a plain listing turns folders like year=2024 into columns, and it overlooks all other folders.
+        reader = spark.read if is_partitioned else _recursive(spark.read)
         tables.append(normalize_columns(reader.parquet(path, pathGlobFilter=only_parquet, mergeSchema=True)))
-    if False in is_parquet:
-        checked = read_zone(spark, path, "", file_format, separator, required, skip_parquet=True)
-        tables.append(_typed(_all_records(checked)) if infer_types else _all_records(checked))
+    if has_text:
+        records = _all_records(read_zone(spark, path, "", file_format, separator, required, skip_parquet=True))
+        tables.append(_typed(records) if infer_types else records)
     if len(tables) > 1:
         tables = [table.select(*[table[name].cast("string") for name in table.columns]) for table in tables]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

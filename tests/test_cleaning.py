@@ -125,6 +125,14 @@ def test_no_file_is_skipped_silently(spark, mixed_zone, name, content, complaint
         read_raw(spark, str(mixed_zone), required=CRIME.required)
 
 
+@pytest.mark.parametrize("layout", ["{}", "month={}"])
+def test_parquet_snapshots_are_found_in_plain_and_in_partition_folders(spark, tmp_path, layout):
+    for month in (3, 4):
+        spark.sql(f"SELECT '{month}' AS pdq").write.parquet(str(tmp_path / layout.format(month)))
+    raw = read_raw(spark, str(tmp_path))
+    assert stations(raw) == ["3", "4"] and ("month" in raw.columns) == ("=" in layout)
+
+
 def test_malformed_lines_are_reported(spark, mixed_zone, caplog):
     read_raw(spark, str(mixed_zone))
     assert "skipped 1 malformed lines" in caplog.text and "b.jsonl" in caplog.text

@@ -20,8 +20,9 @@ from geoevents.jobs.score import ScoringRun
 from geoevents.operators.cleaning import as_events, clean
 from geoevents.operators.enrichment import borough_index, enrich
 from geoevents.operators.scoring import score_areas
+from geoevents.plans.ingestion import ingest_boundary_layer
 from geoevents.profiles import ACCIDENTS, CRIME
-from geoevents.schemas import PORTAL_PAGES, PORTAL_PULLS, STORED_SCORES
+from geoevents.schemas import BOUNDARY_FILES, PORTAL_PAGES, PORTAL_PULLS, STORED_SCORES
 from geoevents.sinks.served import current_version, new_version
 from geoevents.sinks.tables import Table
 from tests.builders import (
@@ -29,7 +30,9 @@ from tests.builders import (
     accident,
     as_portal_record,
     boroughs_of,
+    collection,
     crime,
+    feature,
     frame,
     page,
     pull,
@@ -160,6 +163,17 @@ def test_a_pulled_boundary_layer_lands_unchanged_and_feeds_enrichment(spark, run
     assert Table(spark, f"{tmp_path}/enriched").read().first().borough_name == "West"
 
 
+def test_layers_without_areas_land_too(spark, tmp_path):
+    point = feature([1.50, 2, 3], "Point", name="\ufdd0")
+    files = [("_a b%.json", "points", collection([point])), ("ref/none.json", "none", "{}")]
+    frame(spark, files, BOUNDARY_FILES).write.parquet(f"{tmp_path}/boundary_files.parquet")
+    raw_crimes(spark, [crime()]).write.parquet(f"{tmp_path}/raw_crime.parquet")
+    raw_accidents(spark, []).write.parquet(f"{tmp_path}/raw_accidents.parquet")
+    [row] = ingest_boundary_layer(spark, str(tmp_path)).collect()
+    assert json.loads(row.feature) == point
+    assert (*row[:3], *row[4:]) == ("2026-02/_a b%.json", 0, "points", "Point", None, None, None, 0, 0)
+
+
 def test_a_stream_is_followed_into_a_named_folder(spark, run_command, tmp_path):
     raw_crimes(spark, CRIMES).write.parquet(f"{tmp_path}/inbox")
     run_command("follow crime-bursts --inbox @/inbox --out @/job")
