@@ -30,7 +30,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Delete repeated runs of lines. An edited document gets a new `n_chars`, or goes if nothing is left."""
     runs = unused_name(docs, "removed_lines")
     is_edited = F.size(runs) > 0
-    edited = remove_repeated_lines(docs, output=runs).where(~is_edited | F.col("text").rlike(r"\S"))
+    edited = remove_repeated_lines(docs, output=runs, short_runs=recipe.SHORT_RUNS)
+    edited = edited.where(~is_edited | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         edited = edited.withColumn("n_chars", F.when(is_edited, F.length("text")).otherwise(F.col("n_chars")))
     return edited.drop(runs)

@@ -72,7 +72,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier, and how much it lost."""
-    return remove_repeated_lines(read_documents(spark, data_dir)).select(
+    return remove_repeated_lines(read_documents(spark, data_dir), short_runs=recipe.SHORT_RUNS).select(
         "doc_id",
         "text",
         F.size("removed_lines").alias("n_removed_runs"),

@@ -9,10 +9,14 @@ from geoevents.filesystem import FileSystem
 from geoevents.llm.attention import GatedAttention
 from geoevents.llm.mixing import Mixture
 from geoevents.llm.quality import fit_quality_model
+from geoevents.llm.winnowing import ShortRuns
 
 # One file below this size may well be a single row group, which one task would read alone.
 SINGLE_TASK_BYTES = 128 * 2**20
 
+# Whole lines of this many words hardly recur by chance, and a line in this many documents is boilerplate.
+SHORT_RUNS = ShortRuns(min_words=8, min_documents=10)
+
 URL_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),

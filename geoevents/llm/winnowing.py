@@ -4,10 +4,15 @@ Each window of consecutive line hashes selects its minimum as a fingerprint. Two
 whole window select the same line in it, so joining the fingerprints' positions misses no repeated run
 of that length. A match is then extended over the lines before and after its fingerprint, and matches
 that overlap are chained into the runs to delete.
+
+Runs shorter than the window are found with a window of 1, under which every line is a fingerprint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +33,25 @@ WINDOW_LINES = 3
 LINE_PADDING = " \t\r\x0b\x0c"
 
 
+@dataclass(frozen=True)
+class ShortRuns:
+    """When a repeat of few lines is no chance: it has `min_words` words, or is in `min_documents` documents.
+
+    Words lie between ASCII white space. Repeated rows are one document.
+    """
+
+    min_words: int
+    min_documents: int
+
+
 def remove_repeated_lines(
-    docs: DataFrame, window: int = WINDOW_LINES, output: str = "removed_lines"
+    docs: DataFrame, window: int = WINDOW_LINES, output: str = "removed_lines", short_runs: ShortRuns | None = None
 ) -> DataFrame:
     """Delete every run of `window` or more lines that occurs earlier: under a smaller id, or in its text.
 
     Lines are compared by a 64-bit hash, without the white space around them. Blank lines neither count
-    nor break a run, and go only from inside one. A window of 1 deletes every repeated line.
+    nor break a run, and go only from inside one. A window of 1 deletes every repeated line. With
+    `short_runs`, a run of fewer lines that occurs earlier goes too, if it is long in words or widespread.
 
     Returns every row, with `text` edited and the column `output`: the runs as ranges (`start`, `stop`) of
     line numbers from 0. A column of that name is replaced, and all others pass through. Null and empty
@@ -46,7 +63,10 @@ def remove_repeated_lines(
         raise ValueError("window must be positive")
     positions = materialize(fingerprint_positions(docs, window))
     matches = materialize(_extended(_of_shared_fingerprints(positions), window))
-    runs = merged_ranges(_later_occurrences(matches))
+    repeats = _later_occurrences(matches)
+    if short_runs and window > 1:
+        repeats = repeats.union(_short_repeats(docs, window - 1, short_runs))
+    runs = merged_ranges(repeats)
 
     name = unused_name(docs, "_runs")
     removed = F.col(name)["ranges"]
@@ -85,11 +105,12 @@ def fingerprint_positions(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     return keyed_texts(docs).select(*KEY, F.inline(bind(_hashed_lines(F.col("text")), winnow)))
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The `hash` and `number` of each line that is not blank."""
+def _hashed_lines(text: Column, **measures: Callable[[Column], Column]) -> Column:
+    """The `hash`, `number` and given measures of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
+        measured = [measure(line).alias(name) for name, measure in measures.items()]
+        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), *measured))
 
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(LINE_PADDING)))
     return F.filter(F.transform(trimmed, hashed), lambda line: line.isNotNull())
@@ -118,10 +139,45 @@ def _extended(positions: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _later_occurrences(matches: DataFrame) -> DataFrame:
+def _short_repeats(docs: DataFrame, max_lines: int, rule: ShortRuns) -> DataFrame:
+    """The later occurrences of the runs of up to `max_lines` lines that meet `rule`.
+
+    Every line is a fingerprint, and a shared one is extended forwards to each of those lengths.
+    """
+
+    def words(line: Column) -> Column:
+        # Words beyond `min_words` decide nothing, so the rest of the line is left in one piece.
+        return F.size(F.split(line, r"\s+", rule.min_words))
+
+    def each_line(lines: Column) -> Column:
+        def position(line: Column, at: Column) -> Column:
+            return F.struct(line["hash"].alias("fingerprint"), F.slice(lines, at + 1, max_lines).alias("ahead"))
+
+        return F.transform(lines, position)
+
+    hashed = _hashed_lines(F.col("text"), words=words)
+    positions = materialize(keyed_texts(docs).select(*KEY, F.inline(bind(hashed, each_line))))
+    lengths = _of_shared_fingerprints(positions).withColumn("length", F.explode(F.sequence(F.lit(1), F.size("ahead"))))
+    run = F.slice("ahead", 1, F.col("length"))
+    matches = lengths.select(
+        *KEY,
+        "fingerprint",
+        F.xxhash64(run["hash"]).alias("extension"),
+        run[0]["number"].alias("start"),
+        (F.element_at(run, -1)["number"] + 1).alias("stop"),
+        F.aggregate(run["words"], F.lit(0), lambda total, count: total + count).alias("words"),
+    )
+    is_long, is_widespread = F.max("words") >= rule.min_words, F.count_distinct(*KEY) >= rule.min_documents
+    return _later_occurrences(materialize(matches), is_long | is_widespread)
+
+
+def _later_occurrences(matches: DataFrame, qualifies: Column | bool = True) -> DataFrame:
+    """The ranges of all but the first of each group of equal matches for which the aggregate `qualifies` holds."""
     content, place = ["fingerprint", "extension"], F.struct(*KEY, "start")
-    firsts = matches.groupBy(*content).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    return matches.join(materialize(firsts.where("copies > 1")), content).where(place > F.col("first"))
+    repeated = (F.count("*") > 1) & qualifies
+    groups = matches.groupBy(*content).agg(F.min(place).alias("first"), repeated.alias("repeated"))
+    firsts = materialize(groups.where("repeated").drop("repeated"))
+    return matches.join(firsts, content).where(place > F.col("first")).select(*KEY, "start", "stop")
 
 
 def _without_lines(text: Column, runs: Column) -> Column:

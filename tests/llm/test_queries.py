@@ -21,7 +21,7 @@ from geoevents.llm import queries, recipe
 from geoevents.llm.sql import statement
 from geoevents.workspace import materialize, small_table
 from tests.comparison import assert_same_rows, assert_same_table
-from tests.llm.corpora import assert_clashing_columns_kept, with_clashing_columns
+from tests.llm.corpora import assert_clashing_columns_kept, prose, with_clashing_columns
 from tests.llm.plain import PlainModel, all_links, groups_of, plain_fingerprint, plain_known_spans
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -69,6 +69,21 @@ def test_substring_dedup_empties_later_copies_and_spares_most_documents(spark, f
     assert sum(row.n_removed_spans == 0 for row in rows) > 0.7 * len(texts)
 
 
+def test_line_dedup_deletes_single_paragraphs_and_boilerplate_but_no_chance_repeats(spark, tmp_path):
+    # The texts are made up for the test.
+    paragraph, pair = prose("paragraph", 52), "one two three four\nfive six seven eight"
+    first = f"{paragraph}\nYes.\n{pair}\nShare this"
+    edits = [(first, first), (paragraph, ""), (f"a\n{paragraph}\nb", "a\nb"), (f"{pair}\nc", "c")]
+    edits += [("d\nYes.", "d\nYes."), *[(f"page {number}\nShare this", f"page {number}") for number in range(9)]]
+    docs = small_table(spark, [(i, text, "en", "src0", len(text)) for i, (text, _) in enumerate(edits)], DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(doc_id, after) for doc_id, (_, after) in enumerate(edits)]
+
+    assert_same_rows([row[:2] for row in queries.line_dedup(spark, str(tmp_path)).collect()], expected)
+    staged = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path)).collect()
+    assert_same_rows([row[:2] for row in staged], [row for row in expected if row[1]])
+
+
 def test_quality_scores_are_accurate_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.01")
     labels, rows = column_by_id(folder, "labels", "quality"), queries.quality_scores(spark, folder).collect()

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 
-from geoevents.llm.winnowing import fingerprint_positions, remove_repeated_lines
+from geoevents.llm.winnowing import ShortRuns, fingerprint_positions, remove_repeated_lines
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_clashing_columns_kept, corpus, with_clashing_columns
 
@@ -32,6 +33,28 @@ def test_finds_every_repeated_window(spark, as_if_large, window):
     assert any(row.removed_lines for row in result)
 
 
+@pytest.mark.parametrize("window", [1, 3, 5])
+def test_finds_every_long_or_widespread_short_run(spark, as_if_large, window):
+    draw, rule = random.Random(window), ShortRuns(min_words=5, min_documents=14)
+    pool = [" \t".join([f"w{number}"] * (1 + number % 5)) for number in range(30)] + ["", " ", " w0\r"]
+    texts = [draw.choices(pool, k=draw.randrange(12)) for _ in range(80)]
+    places, gone = defaultdict(list), defaultdict(set)
+    for doc_id, lines in enumerate(texts):
+        filled = [number for number, line in enumerate(lines) if line.strip()]
+        for length in range(1, window + 1):
+            for numbers in zip(*[filled[shift:] for shift in range(length)]):
+                places[tuple(lines[number].strip() for number in numbers)].append((doc_id, numbers))
+    for run, found in places.items():
+        if len(run) == window or len(" ".join(run).split()) >= rule.min_words or len(dict(found)) >= rule.min_documents:
+            for doc_id, numbers in found[1:]:
+                gone[doc_id].update(range(numbers[0], numbers[-1] + 1))
+    kept = [[line for at, line in enumerate(lines) if at not in gone[doc_id]] for doc_id, lines in enumerate(texts)]
+
+    twice = corpus(spark, 2 * list(enumerate(map("\n".join, texts))))
+    result = remove_repeated_lines(twice, window, short_runs=rule).collect()
+    assert_same_rows([row[:2] for row in result], 2 * list(enumerate(map("\n".join, kept))))
+
+
 def test_winnowing_selects_about_two_lines_per_window_and_one(spark):
     text = "\n".join(f"line {number}" for number in range(4000))
     assert fingerprint_positions(corpus(spark, [(1, text)]), window=9).count() == pytest.approx(800, rel=0.1)
