@@ -37,16 +37,34 @@ def downloaded_documents(pulls: DataFrame) -> DataFrame:
 def land_documents(documents: DataFrame, root: str, day: date) -> None:
     """Store each document (`file_path`, `file_content`), unchanged, at its `landed_path` below `root`.
 
-    Spark's writers can neither name a file nor leave its end alone, so the few documents of a layer are
-    written one at a time. Each is staged and then renamed over any earlier one, so none is ever partial.
+    The executors stage the documents, and only their paths come back. Each is then renamed over any
+    earlier one, so none is ever partial. A document without a path or content fails before any has landed.
     """
-    files = FileSystem(documents.sparkSession, root)
-    targets = documents.select(stored_path(landed_path(F.col("file_path"), day)), "file_content")
+    files, content = FileSystem(documents.sparkSession, root), F.col("file_content")
+    incomplete = F.raise_error(F.format_string("document %s lacks a path or content", "file_path"))
+    # Spark's text writer reaches any Hadoop file system, but ends every row with a separator. A document
+    # stays unchanged if its own last character serves as that.
+    split = documents.select(
+        F.monotonically_increasing_id().alias("number"),
+        F.coalesce(stored_path(landed_path(F.col("file_path"), day)), incomplete).alias("path"),
+        F.left(content, F.length(content) - 1).alias("body"),
+        F.coalesce(F.right(content, F.lit(1)), incomplete).alias("ending"),
+    )
+    targets, found = materialize_measured(split, endings=F.collect_set("ending"))
+
     with files.staging_folder(f"{root}/{STAGING_FOLDER}") as staging:
-        for path, content in targets.toLocalIterator():
-            files.write_text(f"{staging}/document", content)
+        for ending in filter(None, found["endings"]):
+            bodies = targets.where(F.col("ending") == ending).select("number", "body")
+            bodies.write.partitionBy("number").text(f"{staging}/{ord(ending)}", compression="none", lineSep=ending)
+        for number, path, ending in targets.drop("body").toLocalIterator():
+            if ending:
+                folder = f"{staging}/{ord(ending)}/number={number}"
+                [staged] = [f"{folder}/{name}" for name in files.names_in(folder) if name.startswith("part-")]
+            else:
+                staged = f"{staging}/empty"
+                files.write_text(staged, "")
             files.make_folder(posixpath.dirname(f"{root}/{path}"))
-            files.move_over(f"{staging}/document", f"{root}/{path}")
+            files.move_over(staged, f"{root}/{path}")
 
 
 def landed_documents(spark: SparkSession, root: str) -> DataFrame:

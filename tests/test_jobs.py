@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -13,6 +13,7 @@ from geoevents import __version__
 from geoevents.analytics.score_store import score_history
 from geoevents.filesystem import FileSystem
 from geoevents.jobs import end_to_end, exports, score
+from geoevents.jobs.boundaries import land_documents
 from geoevents.jobs.end_to_end import Lake, run_all_stages
 from geoevents.jobs.enrich import enrich_points, merge_snapshot
 from geoevents.jobs.ingest import ingest
@@ -163,6 +164,34 @@ def test_a_pulled_boundary_layer_lands_unchanged_and_feeds_enrichment(spark, run
     assert Table(spark, f"{tmp_path}/enriched").read().first().borough_name == "West"
 
 
+def test_executors_land_documents_byte_for_byte(spark, tmp_path, monkeypatch):
+    texts = [TWO_BOROUGHS, f"{TWO_BOROUGHS}\n", "\ufeff{\r\n}\r\n", "{} ", "é😀", "}", "\n", ""]
+    rows = [(f"ref/{number}.json", "current", text) for number, text in enumerate(texts)]
+    documents, fetched = frame(spark, rows, BOUNDARY_FILES).repartition(3), []
+    collect = type(documents).collect
+
+    def recording(table):
+        result = collect(table)
+        fetched.extend(str(value) for row in result for value in row)
+        return result
+
+    for method in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(type(documents), method, recording)
+    land_documents(documents, str(tmp_path), date(2026, 2, 3))
+
+    landed = {path.name: path.read_bytes() for path in tmp_path.glob("ref/2026-02/*.json")}
+    assert landed == {f"{number}.json": text.encode() for number, text in enumerate(texts)}
+    assert not any("coordinates" in value for value in fetched)
+
+
+def test_nothing_lands_of_an_empty_or_incomplete_layer(spark, tmp_path):
+    land_documents(frame(spark, [], BOUNDARY_FILES), str(tmp_path), date(2026, 2, 3))
+    incomplete = frame(spark, [("a.json", "current", "{}"), ("b.json", "current", None)], BOUNDARY_FILES)
+    with pytest.raises(Exception, match="b.json lacks a path or content"):
+        land_documents(incomplete, str(tmp_path), date(2026, 2, 3))
+    assert not list(tmp_path.rglob("*.json"))
+
+
 def test_layers_without_areas_land_too(spark, tmp_path):
     point = feature([1.50, 2, 3], "Point", name="\ufdd0")
     files = [("_a b%.json", "points", collection([point])), ("ref/none.json", "none", "{}")]
