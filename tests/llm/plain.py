@@ -55,7 +55,7 @@ class PlainModel:
 
 def plain_known_spans(text):
     spans = [
-        *[("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6],
+        *[("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6],
         *[("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         *[("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     ]
