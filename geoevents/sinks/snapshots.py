@@ -4,21 +4,31 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoevents import mounted
 from geoevents.filesystem import FileSystem
 from geoevents.functions.calendar import period_of
 from geoevents.functions.text import percent_decoded
-from geoevents.workspace import observed
+from geoevents.workers import ship_with_tasks
+from geoevents.workspace import materialize_measured, observed
+
+ship_with_tasks(__name__)
+
+# A snapshot's stored path, and the staged folders that hold its files.
+Arrival = tuple[str, Sequence[str]]
 
 STAGING_FOLDER = "_staging"
 SUPERSEDED_FOLDER = "_superseded"
 VERSION_PREFIX = "version-"
 CONCURRENT_MOVES = 16
+# The driver renames or lists this many files sooner than a Spark job would.
+FEW_FILES = 100
 
 # What is percent-encoded in a stored path, so that no name can climb out of the zone, hide from Spark's
 # readers or be taken for a URI scheme.
@@ -38,15 +48,15 @@ def write_snapshots(lines: DataFrame, root: str) -> int:
     Spark job and then renamed into place, so none is ever partial. Where a snapshot is already there,
     the new one enters it as a numbered version, and only then does the old content go to `_superseded`,
     where readers do not look. A day is thus never missing, and other days are not touched.
+
+    In a mounted folder, the tasks also do the renaming unless the files are few. Other stores are out of
+    their reach, so there the driver does it.
     """
     files = FileSystem(lines.sparkSession, root)
-    target = stored_path(F.col("snapshot_path")).alias("to")
-    balanced, observation = observed(lines.select(target, "line").hint("rebalance", "to"))
-
+    balanced = lines.select(stored_path(F.col("snapshot_path")).alias("to"), "line").hint("rebalance", "to")
+    write = _write_mounted if files.mounted_path(root) else _write_to_store
     with files.staging_folder(f"{root}/{STAGING_FOLDER}") as staging:
-        balanced.write.partitionBy("to").text(f"{staging}/snapshots")
-        _publish(files, f"{staging}/snapshots", root)
-    return observation.get["row_count"]
+        return write(balanced, files, staging, root)
 
 
 def stored_path(path: Column) -> Column:
@@ -68,53 +78,105 @@ def original_path(uri: Column) -> Column:
     return percent_decoded(percent_decoded(uri))
 
 
-def _publish(files: FileSystem, staged: str, root: str) -> None:
-    """Rename each staged partition to the snapshot path that its escaped name spells."""
+def _write_mounted(lines: DataFrame, files: FileSystem, staging: str, root: str) -> int:
+    written = mounted.write_parts(lines, "to", files.mounted_path(staging))
+    parts, measures = materialize_measured(written, line_count=F.zeroifnull(F.sum("line_count")))
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    arrivals = parts.repartition(tasks, "to").groupBy("to").agg(F.sort_array(F.collect_list("folder")))
+    if measures["row_count"] <= FEW_FILES:
+        _publish(files, arrivals.collect(), root)
+    else:
+        task_files, zone, write_id = mounted.MountedFiles(), files.mounted_path(root), uuid.uuid4().hex
+        arrivals.foreach(lambda arrival: _move_in(task_files, arrival, zone, write_id))
+    return measures["line_count"]
+
+
+def _write_to_store(lines: DataFrame, files: FileSystem, staging: str, root: str) -> int:
+    """Stage one partition per snapshot, whose escaped name spells the path to which it is renamed."""
+    staged = f"{staging}/snapshots"
+    watched, observation = observed(lines)
+    watched.write.partitionBy("to").text(staged)
     entries = [entry for entry in files.names_in(staged) if entry.startswith("to=")]
-    arrivals = {unquote(entry.removeprefix("to=")): f"{staged}/{entry}" for entry in entries}
-    archive = f"{root}/{SUPERSEDED_FOLDER}/{uuid.uuid4().hex}"
-
-    def open_month(month: str) -> list[str]:
-        files.make_folder(f"{root}/{month}")
-        return [f"{month}/{name}" for name in files.names_in(f"{root}/{month}")]
+    _publish(files, [(unquote(entry.removeprefix("to=")), [f"{staged}/{entry}"]) for entry in entries], root)
+    return observation.get["row_count"]
 
-    def move_in(path: str) -> None:
-        if path in present:
-            _replace(files, arrivals[path], f"{root}/{path}", f"{archive}/{path}")
-        else:
-            files.move(arrivals[path], f"{root}/{path}")
 
+def _publish(files: FileSystem, arrivals: Sequence[Arrival], root: str) -> None:
+    write_id = uuid.uuid4().hex
     with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-        present = set().union(*pool.map(open_month, set(map(posixpath.dirname, arrivals))))
-        list(pool.map(move_in, arrivals))
-
-
-def _replace(files: FileSystem, staged: str, snapshot: str, archive: str) -> None:
-    old_names = files.names_in(snapshot)
-    versions = [int(name.removeprefix(VERSION_PREFIX)) for name in old_names if name.startswith(VERSION_PREFIX)]
-    files.move(staged, f"{snapshot}/{VERSION_PREFIX}{max(versions, default=0) + 1}")
+        list(pool.map(lambda arrival: _move_in(files, arrival, root, write_id), arrivals))
+
+
+def _move_in(files: FileSystem | mounted.MountedFiles, arrival: Arrival, root: str, write_id: str) -> None:
+    """Gather a snapshot's files and rename them into place at once. A repeated call finishes a stopped one."""
+    path, (staged, *others) = arrival
+    for other in others:
+        for name in files.names_in(other):
+            files.move(f"{other}/{name}", f"{staged}/{name}")
+    snapshot = f"{root}/{path}"
+    if files.exists(snapshot):
+        _replace(files, staged, snapshot, f"{root}/{SUPERSEDED_FOLDER}/{write_id}/{path}")
+    else:
+        files.make_folder(posixpath.dirname(snapshot))
+        files.move(staged, snapshot)
+
+
+def _replace(files: FileSystem | mounted.MountedFiles, staged: str, snapshot: str, archive: str) -> None:
+    def version(name: str) -> int:
+        return int(name.removeprefix(VERSION_PREFIX)) if name.startswith(VERSION_PREFIX) else 0
+
+    names = files.names_in(snapshot)
+    newest = max(map(version, names), default=0)
+    if files.exists(staged):
+        newest += 1
+        files.move(staged, f"{snapshot}/{VERSION_PREFIX}{newest}")
     files.make_folder(archive)
-    for name in old_names:
-        files.move(f"{snapshot}/{name}", f"{archive}/{name}")
+    for name in names:
+        if version(name) < newest:
+            files.move(f"{snapshot}/{name}", f"{archive}/{name}")
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """All snapshots below `root` with `snapshot_path` and `ingest_month`.
 
-    Records are parsed with `schema`; without one they come as text, in the column `value`.
+    Records are parsed with `schema`; without one they come as text, in the column `value`. A mounted zone
+    with many small files is listed by the tasks, so that the driver need not hold an entry per file.
     """
+    zone = FileSystem(spark, root).mounted_path(root)
+    if zone and mounted.has_more_small_files(zone, FEW_FILES):
+        located = _read_mounted(spark, zone, schema)
+    else:
+        located = _read_from_store(spark, root, schema)
+    path = original_path(F.col("_folder"))
+    month = F.substring_index(F.substring_index("_folder", "/", -2), "/", 1)
+    return located.select(path.alias("snapshot_path"), month.alias("ingest_month"), "*").drop("_folder", "_version")
+
+
+def _read_mounted(spark: SparkSession, zone: str, schema: str | None) -> DataFrame:
+    listing = mounted.list_files(spark, zone).withColumns(_origin(F.col("uri")))
+    newest = F.max("_version").over(Window.partitionBy("_folder"))
+    lines = mounted.read_lines(listing.withColumn("newest", newest).where("_version = newest"), "_folder", zone)
+    if not schema:
+        return lines
+    record = F.from_json("value", schema, {"mode": "FAILFAST"})
+    return lines.where(F.col("value").rlike(r"\S")).select("_folder", F.inline(F.array(record)))
+
+
+def _read_from_store(spark: SparkSession, root: str, schema: str | None) -> DataFrame:
     files, reader = FileSystem(spark, root), spark.read.option("recursiveFileLookup", "true")
     records = reader.schema(schema).json(root, mode="FAILFAST") if schema else reader.text(root)
-    layout = rf"^(.*?)(?:/{VERSION_PREFIX}(\d+))?/[^/]*$"
-    folder, version = (F.regexp_extract(path_below(spark, root), layout, group) for group in (1, 2))
-    origin = {"_folder": folder, "_version": F.zeroifnull(version.try_cast("int"))}
+    origin = _origin(path_below(spark, root))
     located = records.withColumns(origin)
     if files.names_in(f"{root}/{STAGING_FOLDER}"):
         # A writer is at work or was stopped, so a snapshot may still hold an older version.
         listing = spark.read.load(root, "binaryFile", recursiveFileLookup=True).withColumns(origin)
         newest = listing.groupBy("_folder").agg(F.max("_version").alias("_version"))
         located = located.join(newest, list(origin), "left_semi")
+    return located
 
-    path = original_path(F.col("_folder"))
-    month = F.substring_index(F.substring_index("_folder", "/", -2), "/", 1)
-    return located.select(path.alias("snapshot_path"), month.alias("ingest_month"), "*").drop(*origin)
+
+def _origin(uri: Column) -> dict[str, Column]:
+    """The snapshot `_folder` that a file lies in, and the `_version` that it belongs to."""
+    layout = rf"^(.*?)(?:/{VERSION_PREFIX}(\d+))?/[^/]*$"
+    folder, version = (F.regexp_extract(uri, layout, group) for group in (1, 2))
+    return {"_folder": folder, "_version": F.zeroifnull(version.try_cast("int"))}
