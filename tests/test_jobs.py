@@ -236,6 +236,20 @@ def test_a_stopped_run_resumes_and_a_failed_one_serves_nothing_new(
     assert statuses == {"first": "SUCCESS", "second": "FAILED"}
 
 
+def test_a_stopped_ingest_of_many_pulls_is_redone_without_renames_on_the_driver(spark, boroughs, tmp_path, monkeypatch):
+    pulls = frame(spark, map(pull, range(150)), PORTAL_PULLS)
+    pages = [page(number, 0, [as_portal_record(crime(pdq=str(number)))]) for number in range(150)]
+    lake, land = Lake(spark, str(tmp_path)), partial(ingest, pulls, frame(spark, pages, PORTAL_PAGES))
+    monkeypatch.delattr(FileSystem, "move")
+
+    with pytest.raises(OSError, match="stopped"):
+        run_all_stages(lake, lambda raw_root: fail(land(raw_root)), ScoringRun("1", boroughs))
+    run_all_stages(lake, land, ScoringRun("1", boroughs), allow_empty=True)
+
+    assert served(lake.scores) == [("E", "2024-03", 100.0, "green", 0, 0), ("W", "2024-03", 0.0, "red", 150, 0)]
+    assert json_lines(tmp_path, "stages/run-1/ingest.json") == [{"landed": 150}]
+
+
 def test_a_stop_inside_the_pointer_write_leaves_the_earlier_version_served(spark, tmp_path, monkeypatch):
     def publish() -> str:
         with new_version(spark, str(tmp_path)) as version:
