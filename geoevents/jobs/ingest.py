@@ -50,20 +50,22 @@ def ingest(
     if `pulls` holds recorded files.
     """
     paged = portal.scan_pages(pages, pulls)
-    from_pages = materialize(_lines(portal.complete_records(paged), "pages"))
-    unserved = pulls.join(_pulls_among(from_pages), "pull_id", "left_anti")
+    served = materialize(portal.complete_pulls(paged))
+    unserved = pulls.join(served, "pull_id", "left_anti")
     downloaded = portal.scan_downloads(with_files(unserved) if with_files else unserved)
-    lines = from_pages.unionByName(_lines(downloaded.records, "file"))
 
+    # The winners are chosen among the pulls, so that the far larger records are joined only once.
     winners = (
-        pulls.join(_pulls_among(lines), "pull_id")
+        pulls.join(_with_origin(served, downloaded.answered), "pull_id")
         .groupBy(snapshot_path(F.col("prefix"), F.col("dataset_name"), F.col("pull_date")))
-        .agg(F.max("pull_id").alias("pull_id"))
+        .agg(F.max("pull_id").alias("pull_id"), F.max_by("origin", "pull_id").alias("origin"))
     )
+    records = _with_origin(paged.records, downloaded.records.drop("file_name"))
+    lines = records.select("pull_id", "origin", _line().alias("line"))
     problems = portal.ignored_filters(pulls).union(paged.problems).union(downloaded.problems)
     report_path = f"{raw_root}/{REPORTS_FOLDER}/{uuid.uuid4().hex}"
     writes = [
-        partial(write_snapshots, lines.join(winners, "pull_id"), raw_root),
+        partial(write_snapshots, lines.join(winners, ["pull_id", "origin"]), raw_root),
         partial(report_problems, problems, report_path),
     ]
     return IngestResult(*concurrently(pulls.sparkSession, lambda write: write(), writes), report_path)
@@ -96,16 +98,12 @@ def archive_records(records: DataFrame, raw_root: str, prefix: str, dataset_name
     return write_snapshots(records.select(path, line), raw_root)
 
 
-def _lines(records: DataFrame, origin: str) -> DataFrame:
-    return records.select("pull_id", "record_no", _line(origin).alias("line"))
+def _with_origin(paged: DataFrame, downloaded: DataFrame) -> DataFrame:
+    return paged.withColumn("origin", F.lit("pages")).unionByName(downloaded.withColumn("origin", F.lit("file")))
 
 
-def _line(origin: str) -> Column:
-    lineage = F.to_json(F.struct("record_no", "pull_id", F.lit(origin).alias("origin")))
+def _line() -> Column:
+    lineage = F.to_json(F.struct("record_no", "pull_id", "origin"))
     comma = F.when(F.col("record") != "{}", ",").otherwise("")
     fields = F.substr("record", F.lit(2))
     return plain_text(F.concat(F.lit(f'{{"{LINEAGE_FIELD}":'), lineage, comma, fields))
-
-
-def _pulls_among(lines: DataFrame) -> DataFrame:
-    return lines.where("record_no = 1").select("pull_id")

@@ -53,7 +53,7 @@ def write_snapshots(lines: DataFrame, root: str) -> int:
     their reach, so there the driver does it.
     """
     files = FileSystem(lines.sparkSession, root)
-    balanced = lines.select(stored_path(F.col("snapshot_path")).alias("to"), "line").hint("rebalance", "to")
+    balanced = lines.select("snapshot_path", "line").hint("rebalance", "snapshot_path")
     write = _write_mounted if files.mounted_path(root) else _write_to_store
     with files.staging_folder(f"{root}/{STAGING_FOLDER}") as staging:
         return write(balanced, files, staging, root)
@@ -78,9 +78,13 @@ def original_path(uri: Column) -> Column:
     return percent_decoded(percent_decoded(uri))
 
 
+def _addressed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("to", stored_path(F.col("snapshot_path"))).drop("snapshot_path")
+
+
 def _write_mounted(lines: DataFrame, files: FileSystem, staging: str, root: str) -> int:
-    written = mounted.write_parts(lines, "to", files.mounted_path(staging))
-    parts, measures = materialize_measured(written, line_count=F.zeroifnull(F.sum("line_count")))
+    written = mounted.write_parts(lines, "snapshot_path", files.mounted_path(staging))
+    parts, measures = materialize_measured(_addressed(written), line_count=F.zeroifnull(F.sum("line_count")))
     tasks = lines.sparkSession.sparkContext.defaultParallelism
     arrivals = parts.repartition(tasks, "to").groupBy("to").agg(F.sort_array(F.collect_list("folder")))
     if measures["row_count"] <= FEW_FILES:
@@ -94,7 +98,7 @@ def _write_mounted(lines: DataFrame, files: FileSystem, staging: str, root: str)
 def _write_to_store(lines: DataFrame, files: FileSystem, staging: str, root: str) -> int:
     """Stage one partition per snapshot, whose escaped name spells the path to which it is renamed."""
     staged = f"{staging}/snapshots"
-    watched, observation = observed(lines)
+    watched, observation = observed(_addressed(lines))
     watched.write.partitionBy("to").text(staged)
     entries = [entry for entry in files.names_in(staged) if entry.startswith("to=")]
     _publish(files, [(unquote(entry.removeprefix("to=")), [f"{staged}/{entry}"]) for entry in entries], root)

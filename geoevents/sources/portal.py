@@ -41,10 +41,15 @@ FILE_PIECES_PER_BLOCK = 16
 
 @dataclass(frozen=True)
 class PortalScan:
-    """The records that were read, and the `problems`: `pull_id`, `problem` and `detail`."""
+    """The records that were read, and the `problems`: `pull_id`, `problem` and `detail`.
+
+    `answered` holds the `pull_id` of each pull that has a record. Like the problems it follows from the
+    counts of the pages or files, so that reading it moves no records.
+    """
 
     records: DataFrame
     problems: DataFrame
+    answered: DataFrame
 
 
 @dataclass(frozen=True)
@@ -143,15 +148,16 @@ def scan_pages(pages: DataFrame, pulls: DataFrame | None = None) -> PortalScan:
         )
     )
     needed = with_earlier_totals(
-        parsed,
+        _counted(parsed),
         "pull_id",
         "page_offset",
         RECORDS_PER_BLOCK,
-        earlier_records=F.size("records"),
+        earlier_records=F.col("record_count"),
         earlier_ends=F.col("ends").cast("int"),
     ).where("earlier_ends = 0 AND earlier_records <= cap")
     is_broken = F.expr("failed AND earlier_records < cap")
-    return PortalScan(_numbered(needed), _failed_or_cut(needed, is_broken, "failed_page", F.col("page_offset")))
+    problems = _failed_or_cut(needed, is_broken, "failed_page", F.col("page_offset"))
+    return PortalScan(_numbered(needed), problems, _answered(needed))
 
 
 def scan_downloads(pulls: DataFrame) -> PortalScan:
@@ -177,18 +183,20 @@ def scan_downloads(pulls: DataFrame) -> PortalScan:
             .alias("failure"),
         )
     )
+    files = _counted(files)
     if "place" in files.columns:
-        counts = F.zeroifnull(F.array_size("records"))
+        counts = F.col("record_count")
         files = with_earlier_totals(files, "pull_id", "place", FILE_PIECES_PER_BLOCK, earlier_records=counts)
     else:
         files = files.withColumn("earlier_records", F.lit(0).cast("bigint"))
     failure = F.col("failure")
-    return PortalScan(_numbered(files, "file_name"), _failed_or_cut(files, failure.isNotNull(), "no_file", failure))
+    problems = _failed_or_cut(files, failure.isNotNull(), "no_file", failure)
+    return PortalScan(_numbered(files, "file_name"), problems, _answered(files))
 
 
-def complete_records(paged: PortalScan) -> DataFrame:
-    """The paged records of the pulls whose paging did not break off."""
-    return paged.records.join(paged.problems.where("problem = 'failed_page'"), "pull_id", "left_anti")
+def complete_pulls(paged: PortalScan) -> DataFrame:
+    """The `pull_id` of each pull whose pages gave records and did not break off."""
+    return paged.answered.join(paged.problems.where("problem = 'failed_page'"), "pull_id", "left_anti")
 
 
 def _passing(records: Column) -> Column:
@@ -201,6 +209,14 @@ def _passing(records: Column) -> Column:
     return F.filter(records, passes)
 
 
+def _counted(batches: DataFrame) -> DataFrame:
+    return batches.withColumn("record_count", F.zeroifnull(F.array_size("records")))
+
+
+def _answered(batches: DataFrame) -> DataFrame:
+    return batches.where("earlier_records = 0 AND record_count > 0 AND cap > 0").select("pull_id")
+
+
 def _numbered(batches: DataFrame, *kept: str) -> DataFrame:
     exploded = batches.select("*", F.posexplode("records").alias("position", "record"))
     numbered = exploded.withColumn("record_no", F.expr("earlier_records + position + 1"))
@@ -209,7 +225,7 @@ def _numbered(batches: DataFrame, *kept: str) -> DataFrame:
 
 def _failed_or_cut(batches: DataFrame, has_failed: Column, failure: str, detail: Column) -> DataFrame:
     """The problems of the batches that have failed, or that hold the first record beyond the cap."""
-    passes_cap = F.expr("cap - earlier_records BETWEEN 0 AND array_size(records) - 1")
+    passes_cap = F.expr("cap - earlier_records BETWEEN 0 AND record_count - 1")
     problem = F.when(has_failed, failure).otherwise("cut_at_cap")
     detail = F.when(has_failed, detail.cast("string")).otherwise(F.col("cap").cast("string"))
     return _problems(batches.where(has_failed | passes_cap), problem, detail)

@@ -48,6 +48,45 @@ def test_a_run_without_records_leaves_no_snapshot(spark, tmp_path):
     assert landed_records(spark, str(tmp_path)).collect() == []
 
 
+def test_paged_records_are_checkpointed_once_on_their_way_to_the_zone(spark, tmp_path, monkeypatch):
+    frames = type(spark.range(0))
+    checkpoint, stored = frames.checkpoint, []
+
+    def recording(rows):
+        stored.append(kept := checkpoint(rows))
+        return kept
+
+    monkeypatch.setattr(frames, "checkpoint", recording)
+    assert land(spark, tmp_path, [pull(1)], [page(1, 0, [{"CATEGORIE": "from a page"}])]).row_count == 1
+    assert sum("from a page" in str(rows.collect()) for rows in stored) == 1
+
+
+def test_the_last_pull_with_records_wins_with_its_pages_or_its_file(spark, tmp_path):
+    pulls = [
+        pull(1, dataset_name="kept"),
+        pull(2, dataset_name="kept", max_rows=0),
+        pull(3, dataset_name="kept", filters=["PDQ=absent"]),
+        pull(4, dataset_name="replaced"),
+        pull(5, dataset_name="replaced"),
+        pull(6, filters=["PDQ=page 1"]),
+        pull(7, max_rows=2),
+    ]
+    pages = [page(number, offset, [{"PDQ": f"page {offset}"}]) for number in range(1, 8) for offset in (0, 1)]
+    failed = [page(number, 2, None, http_status=503) for number in (5, 7)]
+
+    land(spark, tmp_path, pulls, pages + failed)
+
+    assert sorted(landed_records(spark, str(tmp_path)).select("pull_id", "record_no", "origin", "pdq").collect()) == [
+        (1, 1, "pages", "page 0"),
+        (1, 2, "pages", "page 1"),
+        (5, 1, "file", "1"),
+        (5, 2, "file", "2"),
+        (6, 1, "pages", "page 1"),
+        (7, 1, "pages", "page 0"),
+        (7, 2, "pages", "page 1"),
+    ]
+
+
 def test_writing_a_day_again_replaces_that_day_only(spark, tmp_path):
     root, other_day = str(tmp_path / "a zone"), date(2024, 3, 29)
     first = [crime(record_id=1), crime(record_id=2), crime(record_id=3, snapshot_date=other_day)]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from geoevents.plans.catalog import all_queries
 from geoevents.plans.inputs import Inputs
 from geoevents.profiles import CRIME
+from geoevents.sources.portal import scan_pages
 
 
 @pytest.fixture
@@ -39,6 +40,13 @@ def test_coordinates_are_parsed_once(inputs, plan_of):
     assert plan_of(inputs.curated(CRIME)).count("try_cast(latitude") == 1
 
 
+def test_the_problems_of_pages_are_found_without_shuffling_their_records(inputs, capsys):
+    scan_pages(inputs.pages(), inputs.pulls()).problems.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled
+    assert not re.search(r"\brecords#", "".join(shuffled))
+
+
 def test_a_lookup_reaches_the_scan(spark, inputs, plan_of):
     assert "EqualTo(area_id,7)" in plan_of(all_queries()["latest_scores"](spark, inputs.folder, "7"))
 
